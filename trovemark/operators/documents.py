@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +12,13 @@ _STRICT_JSON = {
 }
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of computing them again.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters use its value instead of computing it again.
 
     A filter is pushed below a projection by copying the projected expressions into it. It stays
-    above a generator, so the columns come from one that yields exactly one row.
+    above a generator, so the column comes from one that yields exactly one row.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -33,10 +30,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     """
     framed = F.concat(F.lit('{"content":['), text, F.lit('],"end_of_frame":true}'))
     schema = f"content array<struct<{fields}>>, end_of_frame boolean, damage string"
-    frame = F.col("_frame")
+    frame = F.col(name)
     complete = frame.end_of_frame & frame.damage.isNull() & (F.array_size(frame.content) == 1)
-    return (
-        with_columns_once(rows, {"_frame": F.from_json(framed, schema, _STRICT_JSON)})
-        .withColumn(name, F.when(complete, F.get(frame.content, 0)))
-        .drop("_frame")
-    )
+    parsed = with_column_once(rows, name, F.from_json(framed, schema, _STRICT_JSON))
+    return parsed.withColumn(name, F.when(complete, F.get(frame.content, 0)))

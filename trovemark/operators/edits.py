@@ -10,6 +10,8 @@ Both joins take texts from ``number_texts`` and pass only the numbers around.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def _piece(start: Column, end: Column | None = None) -> Column:
     return F.substr("text", start + 1) if end is None else F.substr("text", start + 1, end - start)
 
 
-def _gap_key(*pieces: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(name), *pieces).alias(name) for name in _KEY]
+def _gap_key(*pieces: Column) -> dict[str, Column]:
+    return {half: F.xxhash64(F.lit(half), *pieces) for half in _KEY}
 
 
 def _every_cut() -> Column:
@@ -45,7 +47,7 @@ def _one_gap_keys(texts: DataFrame, starts: Column) -> DataFrame:
         texts.withColumn("start", F.explode(starts))
         .withColumn("end", F.explode(F.array(start, start + 1)))
         .where(end <= F.length("text"))
-        .select("number", *_gap_key(F.left("text", start), _piece(end)))
+        .withColumns(_gap_key(F.left("text", start), _piece(end)))
     )
 
 
@@ -58,9 +60,7 @@ def _two_gap_keys(texts: DataFrame) -> DataFrame:
         .withColumn("inner_start", F.explode(F.array(start, start + 1)))
         .withColumn("inner_end", F.explode(F.array(end, end - 1)))
         .where((inner_start <= inner_end) & (end <= F.length("text")))
-        .select(
-            "number", *_gap_key(F.left("text", start), _piece(inner_start, inner_end), _piece(end))
-        )
+        .withColumns(_gap_key(F.left("text", start), _piece(inner_start, inner_end), _piece(end)))
     )
 
 
@@ -117,9 +117,16 @@ def _with_forks(texts: DataFrame) -> DataFrame:
 
 
 def _keys_by_distance(texts: DataFrame) -> DataFrame:
-    whole = texts.select("number", *_gap_key(F.col("text")), F.lit(0).alias("distance"))
-    one = _one_gap_keys(texts, F.col("starts")).withColumn("distance", F.lit(1))
-    return whole.union(one).union(_two_gap_keys(texts).withColumn("distance", F.lit(2)))
+    by_gaps = [
+        texts.withColumns(_gap_key(F.col("text"))),
+        _one_gap_keys(texts, F.col("starts")),
+        _two_gap_keys(texts),
+    ]
+    labelled = [
+        keys.select("number", "known", *_KEY, F.lit(gaps).alias("distance"))
+        for gaps, keys in enumerate(by_gaps)
+    ]
+    return reduce(DataFrame.union, labelled)
 
 
 def nearest_within_two_edits(texts: DataFrame) -> DataFrame:
@@ -127,11 +134,15 @@ def nearest_within_two_edits(texts: DataFrame) -> DataFrame:
 
     Returns ``number``, ``distance`` and ``nearest``, the least number at that distance.
     """
-    forked = materialise(_with_forks(texts))
+    forked = materialise(_with_forks(texts).repartition(shuffle_width(texts.sparkSession), "text"))
     offers = (
-        _keys_by_distance(forked.where("known"))
+        _keys_by_distance(forked)
         .groupBy(*_KEY)
-        .agg(F.min("number").alias("nearest"))
+        .agg(
+            F.min(F.when(F.col("known"), F.col("number"))).alias("nearest"),
+            F.bool_and("known").alias("unwanted"),
+        )
+        .where("nearest is not null and not unwanted")
     )
     return (
         lookup(_keys_by_distance(forked.where("not known")), offers, _KEY, "inner")

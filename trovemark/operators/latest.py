@@ -16,5 +16,7 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     shuffle, however many a key has. On a stream this is an aggregation for update mode.
     """
     ranked = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
+    # This aggregation sorts by its keys, and a leading hash settles most comparisons at once.
+    groups = rows.groupBy(F.hash(*keys).alias("_hash"), *keys)
+    winners = groups.agg(F.max(F.struct(*ranked)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)

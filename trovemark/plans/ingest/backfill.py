@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import time_literal
+from trovemark.functions.times import day_of
 from trovemark.runtime import cached, materialise, output_folder, run_together
 from trovemark.sources.events import (
     EVENT_TIME,
@@ -61,17 +61,17 @@ def history_backfill_merge(
     """Append the events that the histories lack to their working copies, and return them.
 
     Rows that an earlier try got in count as present, so a rerun adds only what is still missing.
-    Only the stretch of each history that the events fall into is read.
+    Only the stretch of days that the events fall into is compared.
     """
     folder = output_folder(spark, data_dir, output_dir)
     valid = valid_events(TOPIC_RECORDS.read(spark, data_dir))
     with cached(valid.select("target", *fields_of(), EVENT_TIME)) as events:
-        first, last = map(time_literal, events.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first())
+        days = events.agg(F.min(day_of(EVENT_TIME)), F.max(day_of(EVENT_TIME))).first()
         merges = []
         for kind in KINDS:
-            history = kind.history.working_copy(spark, data_dir, folder)
-            nearby = history.where(F.col(kind.history.time).between(first, last))
-            merges.append(partial(_insert_missing, kind.to_history(events), nearby, kind, folder))
+            original = kind.history.read_days(spark, data_dir, *days)
+            history = original.union(kind.history.appended(spark, folder))
+            merges.append(partial(_insert_missing, kind.to_history(events), history, kind, folder))
         inserted, counts = zip(*run_together(spark, *merges))
     replace_table(reduce(DataFrame.union, counts), folder, BACKFILL_REPORT)
     return side_by_side(inserted)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.text import decode_base64_text
-from trovemark.operators.documents import with_columns_once, with_json_object
+from trovemark.operators.documents import with_column_once, with_json_object
 from trovemark.plans.ingest.load import decoded_once, load_batch, loaded_events
 from trovemark.runtime import output_folder
 from trovemark.sources.events import (
@@ -42,7 +42,7 @@ def unpack_envelopes(envelopes: DataFrame) -> DataFrame:
     intact = parsed.isNotNull() & (parsed.records.isNull() | all_lists)
     bodies = with_json_object(envelopes, "_parsed", F.col("body"), "records variant")
     return (
-        with_columns_once(bodies, {"_lists": as_lists})
+        with_column_once(bodies, "_lists", as_lists)
         .withColumn("broken", ~intact)
         .select(
             "envelope_id",
@@ -86,7 +86,7 @@ def strict_statuses(envelopes: DataFrame) -> DataFrame:
     failed = F.bool_or(F.col("broken") | (F.col("is_record") & ~F.col("readable")))
 
     def tally(kind: EventKind) -> tuple[Column, Column]:
-        offered = (F.col("target") == kind.history.name) & ~skipped
+        offered = F.col("is_record") & kind.is_target() & ~skipped
         return F.count_if(offered), F.count_if(offered & F.col("reason").isNotNull())
 
     statuses, loaded = [], F.lit(0)

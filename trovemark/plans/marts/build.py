@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +89,7 @@ def portfolio_as_of(
     spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """The portfolio fact as it stood just before a cutoff, by default the last month's close."""
-    histories = Histories.read(spark, data_dir)
     if cutoff is None:
-        newest = histories.assets.agg(F.max("last_updated")).first()[0]
-        cutoff = newest and datetime(newest.year, newest.month, 1)
-    return portfolio_fact(histories.before(cutoff))
+        today = ASSETS_HISTORY.last_day(spark, data_dir) or date.today()
+        cutoff = datetime(today.year, today.month, 1)
+    return portfolio_fact(Histories.before(spark, data_dir, cutoff))

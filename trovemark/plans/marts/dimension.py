@@ -24,9 +24,12 @@ ATTRIBUTES = (
 NEWEST_SNAPSHOT = ("last_updated", *ATTRIBUTES)
 
 
-def newest_snapshots(assets_history: DataFrame) -> DataFrame:
-    """Each asset's newest staged snapshot with its surrogate key, of a table or a stream."""
-    newest = latest_by(stage_assets(assets_history), ["asset_id"], NEWEST_SNAPSHOT)
+def newest_snapshots(assets_history: DataFrame, *within: str) -> DataFrame:
+    """Each asset's newest staged snapshot with its surrogate key, of a table or a stream.
+
+    With ``within`` columns, the newest for each of their values.
+    """
+    newest = latest_by(stage_assets(assets_history), ["asset_id", *within], NEWEST_SNAPSHOT)
     return newest.select(surrogate_key("asset_id").alias("asset_sk"), "*")
 
 

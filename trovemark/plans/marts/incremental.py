@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import within_days
+from trovemark.functions.times import day_of
 from trovemark.plans.marts.dimension import (
     ATTRIBUTES,
     DIM_ASSETS,
@@ -20,11 +20,6 @@ from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.tables import ASSETS_HISTORY
 
 
-def stored_dimension(dimension: DataFrame, folder: str) -> KeyedTable:
-    """The table in ``folder`` that takes rows like ``dimension`` and keeps each asset's newest."""
-    return KeyedTable.like(dimension, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT)
-
-
 def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
     """The ``final`` dimension, with what happened to each asset since ``start``."""
     earlier = start.select(
@@ -50,17 +45,22 @@ def dim_assets_incremental_merge(
     A later run goes on with the first day that is not merged yet, so merge a day when it is over.
     Outcomes compare with the dimension that the table started from.
     """
-    history = ASSETS_HISTORY.read(spark, data_dir)
-    newest = history.agg(F.max("last_updated")).first()[0]
-    if newest is None:
-        return merge_outcomes(asset_dimension(history), asset_dimension(history))
+    folder = output_folder(spark, data_dir, output_dir)
+    last_day = ASSETS_HISTORY.last_day(spark, data_dir)
+    if last_day is None:
+        nothing = asset_dimension(ASSETS_HISTORY.read(spark, data_dir))
+        return merge_outcomes(nothing, nothing)
 
-    start_day = newest.date() - timedelta(days=days)
-    start = asset_dimension(history.where(within_days("last_updated", None, start_day)))
-    table = stored_dimension(start, output_folder(spark, data_dir, output_dir))
+    start_day = last_day - timedelta(days=days)
+    start = asset_dimension(ASSETS_HISTORY.read_days(spark, data_dir, None, start_day))
+    # A day's snapshot touches nearly every asset, so it is folded in at once.
+    table = KeyedTable.like(start, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT, max_pending=0)
     if table.last_step() is None:
         table.upsert(start, start_day.toordinal())
-    for step in range(table.last_step() + 1, newest.toordinal() + 1):
-        day = date.fromordinal(step)
-        table.upsert(newest_snapshots(history.where(within_days("last_updated", day, day))), step)
+
+    steps = range(table.last_step() + 1, last_day.toordinal() + 1)
+    unmerged = ASSETS_HISTORY.read_days(spark, data_dir, date.fromordinal(steps.start), last_day)
+    with cached(newest_snapshots(unmerged.withColumn("day", day_of("last_updated")), "day")) as new:
+        for step in steps:
+            table.upsert(new.where(F.col("day") == date.fromordinal(step)).drop("day"), step)
     return merge_outcomes(table.read_initial(), table.read())

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trovemark.functions.money import TOTAL, convert, total, value_of
-from trovemark.functions.times import day_of, within_days
+from trovemark.functions.times import day_of
 from trovemark.operators.joins import as_of, lookup, lookup_day
 from trovemark.operators.latest import latest_by
 from trovemark.plans.history.changes import daily_holdings, snapshot_days
@@ -16,7 +17,7 @@ from trovemark.plans.marts.staging import stage_prices
 from trovemark.plans.prices.rates import daily_valuation_rates
 from trovemark.runtime import output_folder
 from trovemark.sources.sinks import read_like, replace_partitions
-from trovemark.sources.tables import Histories
+from trovemark.sources.tables import ASSETS_HISTORY, Histories
 
 DAILY_VALUATIONS = "asset_daily_valuation"
 
@@ -140,9 +141,8 @@ def asset_daily_valuation(
     With ``first_day`` or ``last_day`` only the days in that range are computed and replaced.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    histories = Histories.read(spark, data_dir)
-    assets = histories.assets.where(within_days("last_updated", first_day, last_day))
-    valuations = daily_valuations(Histories(assets, histories.prices, histories.rates))
+    assets = ASSETS_HISTORY.read_days(spark, data_dir, first_day, last_day)
+    valuations = daily_valuations(replace(Histories.read(spark, data_dir), assets=assets))
     replace_partitions(valuations, folder, DAILY_VALUATIONS, "valuation_day")
     return read_like(valuations, folder, DAILY_VALUATIONS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
-from trovemark.operators.documents import with_columns_once
+from trovemark.operators.documents import with_column_once
 from trovemark.plans.prices.series import daily_closes, item_days, last_price_day, usable_prices
 from trovemark.sources.tables import PRICES_HISTORY
 
@@ -64,7 +64,7 @@ def outlying_closes(
         .withColumn("neighbours", F.array_size("before") + F.array_size("after"))
         .where(F.col("neighbours") >= least_neighbours)
     )
-    ranked = with_columns_once(around, {"ranked": F.sort_array(F.concat("before", "after"))})
+    ranked = with_column_once(around, "ranked", F.sort_array(F.concat("before", "after")))
 
     count, twice_close = F.col("neighbours"), F.col("close_usd") * 2
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)

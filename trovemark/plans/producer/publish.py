@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.parsing import parse_time
 from trovemark.functions.times import as_utc, time_literal
-from trovemark.operators.documents import with_columns_once
+from trovemark.operators.documents import with_column_once
 from trovemark.plans.marts.latest import HOME_CURRENCY, MARKET_CURRENCY
 from trovemark.plans.producer.inventory import with_defaults
 from trovemark.plans.producer.lookups import price_outcomes, rate_outcomes
@@ -24,7 +24,7 @@ from trovemark.sources.events import (
     fields_of,
 )
 from trovemark.sources.sinks import append_batch
-from trovemark.sources.tables import FX_RESPONSES, INVENTORY, PRICE_RESPONSES
+from trovemark.sources.tables import FX_RESPONSES, INVENTORY, PRICE_RESPONSES, no_rows
 
 EVENTS = "events"
 RUN_SUMMARY = "run_summary"
@@ -120,10 +120,10 @@ def producer_daily_run(
     folder = output_folder(spark, data_dir, output_dir)
     run_time = run_time or latest_run_time(spark, data_dir)
     if run_time is None:
-        records = spark.createDataFrame([], _RECORD)
+        records = no_rows(spark, _RECORD)
     else:
         records = publish_run(spark, data_dir, folder, run_time)
-    return with_columns_once(records, {"sent": F.from_json("payload", _PAYLOAD)}).select(
+    return with_column_once(records, "sent", F.from_json("payload", _PAYLOAD)).select(
         "topic",
         F.col("msg_key").alias("event_key"),
         *(f"sent.{name}" for name in fields_of()),

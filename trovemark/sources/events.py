@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.parsing import parse_date, parse_number, parse_time, parse_whole_number
 from trovemark.functions.times import as_utc
-from trovemark.operators.documents import with_columns_once, with_json_object
+from trovemark.operators.documents import with_column_once, with_json_object
 from trovemark.sources.tables import ASSETS_HISTORY, EXCHANGE_RATES, PRICES_HISTORY, History
 
 # The payload field with the event time, and the column that it is decoded to.
@@ -129,14 +129,14 @@ def decode_events(records: DataFrame, kinds: Sequence[EventKind] = KINDS) -> Dat
     as_text = ", ".join(f"{name} string" for name in names)
     text, typed = F.col("_text"), F.col("_typed")
     values = F.struct(*(_PARSERS[n](text[n]).alias(n) for n in names if n in _PARSERS))
-    parsed = with_json_object(records, "_text", F.col("payload"), as_text)
-    parsed = with_columns_once(parsed, {"target": route(F.col("topic")), "_typed": values})
+    routed = records.withColumn("target", route(F.col("topic")))
+    parsed = with_json_object(routed, "_text", F.col("payload"), as_text).withColumn("_typed", values)
     fault = F.coalesce(
         _fault(F.col("target").isNull(), "unknown_topic"),
         _fault(text.isNull(), "malformed"),
         *(_first_field_fault(kind) for kind in kinds),
     )
-    return parsed.withColumn("_fault", fault).select(
+    return with_column_once(parsed, "_fault", fault).select(
         *records.columns,
         "target",
         *((typed if name in _PARSERS else text)[name].alias(name) for name in fields_of(kinds)),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from trovemark.operators.latest import latest_by
 from trovemark.sources import folders
 from trovemark.sources.sinks import COMPLETE_MARK, overwrite
+from trovemark.sources.tables import no_rows
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -30,14 +31,20 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str]
-    max_pending: int = 8
+    max_pending: int
 
     @classmethod
     def like(
-        cls, rows: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str]
+        cls,
+        rows: DataFrame,
+        folder: str,
+        name: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_pending: int = 8,
     ) -> KeyedTable:
         """The table ``name`` in ``folder``, for rows with the columns of ``rows``."""
-        return cls(rows.sparkSession, f"{folder}/{name}", rows.schema, keys, order)
+        return cls(rows.sparkSession, f"{folder}/{name}", rows.schema, keys, order, max_pending)
 
     def last_step(self) -> int | None:
         """The greatest step that was merged to its end."""
@@ -79,5 +86,7 @@ class KeyedTable:
         return [(_SNAPSHOT, snapshots[-1]), *pending]
 
     def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{kind}={step}" for kind, step in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)

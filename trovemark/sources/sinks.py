@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trovemark.sources import folders
-from trovemark.sources.tables import table_path
+from trovemark.sources.tables import no_rows, table_path
 
 BATCH = "batch"
 COMPLETE_MARK = "_SUCCESS"
 
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table or partition at ``path`` whole, and return it as stored."""
@@ -47,15 +49,18 @@ def complete_batches(spark: SparkSession, folder: str, name: str) -> list[str]:
 def replace_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into, and leave the table's others alone.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Creating
+    a file takes time however little goes into it, so few rows are not gathered in a single task.
     """
     writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(table_path(folder, name))
+    with default_setting(rows.sparkSession, _LEAST_TASK_SIZE, "1b"):
+        writer.parquet(table_path(folder, name))
 
 
 def read_like(template: DataFrame, folder: str, name: str) -> DataFrame:
     """All of a written table, with the columns of ``template``; empty if it was never written."""
     spark, path = template.sparkSession, table_path(folder, name)
-    paths = [path] if folders.exists(spark, path) else []
-    return spark.read.schema(template.schema).parquet(*paths).select(*template.columns)
+    if not folders.exists(spark, path):
+        return no_rows(spark, template.schema)
+    return spark.read.schema(template.schema).parquet(path).select(*template.columns)

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trovemark.functions.times import time_literal
+from trovemark.functions.times import as_utc, day_of, time_literal
 from trovemark.sources import folders
 
+# The partition column of a compacted history.
+HISTORY_DAY = "history_day"
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, which the optimizer removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. Outputs follow the same rule, so one job can read another's folder."""
@@ -26,7 +35,7 @@ class Table:
     name: str
     ddl: str
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
@@ -36,8 +45,7 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The declared columns of the table in ``folder``."""
-        schema = self.schema
-        return spark.read.schema(schema).parquet(table_path(folder, self.name)).select(schema.names)
+        return self._scan(spark, folder).select(self.columns)
 
     def read_stream(
         self, spark: SparkSession, folder: str, options: Mapping[str, str]
@@ -47,8 +55,11 @@ class Table:
         if folders.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = table_path(folder, f"{{{self.name}}}")
-        schema = self.schema
-        return spark.readStream.schema(schema).options(**options).parquet(path).select(schema.names)
+        reader = spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(path).select(self.columns)
+
+    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(table_path(folder, self.name))
 
 
 @dataclass(frozen=True)
@@ -57,15 +68,33 @@ class History(Table):
 
     time: str
 
-    def working_copy(self, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-        """The history in ``data_dir`` plus the batches appended to it in ``output_dir``.
+    def read_days(
+        self, spark: SparkSession, folder: str, first_day: date | None, last_day: date | None
+    ) -> DataFrame:
+        """The rows of these days and those between; either end may be left open.
 
-        The original is read where it lies, so a working copy costs only its new rows.
+        Of a compacted history only the folders of those days are read.
         """
-        original = self.read(spark, data_dir)
-        if not folders.exists(spark, table_path(output_dir, self.name)):
-            return original
-        return original.union(self.read(spark, output_dir))
+        rows = self._scan(spark, folder)
+        day = F.col(HISTORY_DAY) if HISTORY_DAY in rows.columns else day_of(self.time)
+        if first_day is not None:
+            rows = rows.where(day >= first_day)
+        if last_day is not None:
+            rows = rows.where(day <= last_day)
+        return rows.select(self.columns)
+
+    def last_day(self, spark: SparkSession, folder: str) -> date | None:
+        """The day of the newest row."""
+        return self.read(spark, folder).agg(F.max(self.time).cast("date")).first()[0]
+
+    def appended(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The batches that jobs have appended in ``folder``, if any.
+
+        Together with the original, read where it lies, they are a working copy of the history.
+        """
+        if folders.exists(spark, table_path(folder, self.name)):
+            return self.read(spark, folder)
+        return no_rows(spark, self.schema)
 
 
 INVENTORY = Table(
@@ -132,10 +161,14 @@ class Histories:
 
     @classmethod
     def working_copies(cls, spark: SparkSession, data_dir: str, output_dir: str) -> Histories:
-        return cls(*(history.working_copy(spark, data_dir, output_dir) for history in HISTORIES))
+        """The histories in ``data_dir`` with the batches appended in ``output_dir``."""
+        return cls(
+            *(h.read(spark, data_dir).union(h.appended(spark, output_dir)) for h in HISTORIES)
+        )
 
-    def before(self, cutoff: datetime | None) -> Histories:
-        """The rows stamped strictly before ``cutoff``; none without a cutoff."""
-        frames = zip((self.assets, self.prices, self.rates), HISTORIES)
-        limit = time_literal(cutoff)
-        return Histories(*(rows.where(F.col(history.time) < limit) for rows, history in frames))
+    @classmethod
+    def before(cls, spark: SparkSession, data_dir: str, cutoff: datetime) -> Histories:
+        """The rows stamped strictly before ``cutoff``."""
+        last_day, limit = as_utc(cutoff).date(), time_literal(cutoff)
+        days = [history.read_days(spark, data_dir, None, last_day) for history in HISTORIES]
+        return cls(*(rows.where(F.col(h.time) < limit) for rows, h in zip(days, HISTORIES)))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from trovemark.runtime import cached
 from trovemark.sources import folders
 from trovemark.sources.sinks import BATCH, overwrite, replace_partitions
-from trovemark.sources.tables import table_path
+from trovemark.sources.tables import no_rows, table_path
 from trovemark.streaming.runner import Pace, follow, progress_folder
 
 DAY = "day"
@@ -50,9 +50,9 @@ class DailyTable:
         """The rows of ``days``, or all rows. The folders of other days are not even listed."""
         stored = set(self.days())
         chosen = stored if days is None else stored & set(days)
-        reader = self.spark.read.schema(self.schema)
         if not chosen:
-            return reader.parquet()
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
         paths = [self.path] if chosen == stored else [self._day_path(day) for day in chosen]
         return reader.option("basePath", self.path).parquet(*paths).select(self.schema.names)
 

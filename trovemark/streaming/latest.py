@@ -22,7 +22,7 @@ from trovemark.sources.events import (
     valid_events,
 )
 from trovemark.sources.keyed_table import KeyedTable
-from trovemark.sources.tables import TOPIC_RECORDS
+from trovemark.sources.tables import TOPIC_RECORDS, no_rows
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder
 
 
@@ -38,7 +38,7 @@ class LatestModel:
 
     def table(self, spark: SparkSession, folder: str) -> KeyedTable:
         """The model's stored table in ``folder``."""
-        no_history = spark.read.schema(self.kind.history.schema).parquet()
+        no_history = no_rows(spark, self.kind.history.schema)
         return KeyedTable.like(self.newest(no_history), folder, self.name, self.keys, self.order)
 
     def keep_current(self, records: DataFrame, folder: str, pace: Pace) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trovemark.runtime import default_setting
 from trovemark.sources.tables import Table
 
+# State grows with the number of keys, so it is kept on disk rather than on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,19 +44,6 @@ def progress_folder(folder: str, name: str) -> str:
     return f"{folder}/_progress/{name}"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB rather than on the heap, unless the session has made its own choice."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def follow(
     stream: DataFrame, store: Callable[[DataFrame, int], None], progress_dir: str, pace: Pace
 ) -> None:
@@ -66,7 +54,7 @@ def follow(
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         query = writer.option("checkpointLocation", progress_dir).start()
     try:
         query.awaitTermination()
