@@ -6,7 +6,6 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trovemark.operators.quality import require_passed, run_tests
 from trovemark.plans.marts.dimension import DIM_ASSETS, asset_dimension

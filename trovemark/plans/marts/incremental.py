@@ -15,7 +15,7 @@ from trovemark.plans.marts.dimension import (
     asset_dimension,
     newest_snapshots,
 )
-from trovemark.runtime import output_folder
+from trovemark.runtime import cached, output_folder
 from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.tables import ASSETS_HISTORY
 
