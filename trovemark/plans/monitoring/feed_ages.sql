@@ -1,0 +1,17 @@
+WITH newest (table_name, usable_rows, newest_at) AS (
+    SELECT 'assets_history', count(*), max(last_updated) FROM assets_history
+    UNION ALL
+    SELECT 'prices_history', count(*), max(fetched_at) FROM ${usable_prices}
+    UNION ALL
+    SELECT 'exchange_rates', count(*), max(fetched_at)
+    FROM ${staged_rates}
+    WHERE from_currency = 'USD' AND to_currency = 'PLN' AND rate > 0
+),
+aged AS (
+    SELECT *, (epoch_us(max(newest_at) OVER ()) - epoch_us(newest_at)) / 3600e6 AS age_hours
+    FROM newest
+)
+SELECT
+    *,
+    CASE WHEN age_hours <= 26 THEN 'pass' WHEN age_hours <= 50 THEN 'warn' ELSE 'error' END AS status
+FROM aged

@@ -14,6 +14,7 @@ from trovemark.operators.joins import as_of, lookup, lookup_day
 from trovemark.operators.latest import latest_by
 from trovemark.plans.history.changes import daily_holdings, snapshot_days
 from trovemark.plans.marts.staging import stage_prices
+from trovemark.plans.prices.market import INDEX_BASE
 from trovemark.plans.prices.rates import daily_valuation_rates
 from trovemark.runtime import output_folder
 from trovemark.sources.sinks import read_like, replace_partitions
@@ -22,37 +23,46 @@ from trovemark.sources.tables import ASSETS_HISTORY, Histories
 DAILY_VALUATIONS = "asset_daily_valuation"
 
 
-def daily_valuations(histories: Histories) -> DataFrame:
-    """Each asset on each day it was held, valued as the fact would have been that evening.
+def value_on_day(holdings: DataFrame, item_days: DataFrame, histories: Histories) -> DataFrame:
+    """Add the ``price_usd``, ``rate``, ``value_pln`` and ``pnl_pln`` of each holding's ``day``.
 
-    Prices and rates are settled per item and day before they meet the assets, so the many
-    assets of a popular item never pass through a window.
+    ``item_days`` is any cheap table that has every ``item_id`` and ``day`` of the holdings. Prices
+    and rates are settled for those first, so the many assets of a popular item never pass through
+    a window.
     """
-    held = histories.assets.select("item_id", day_of("last_updated").alias("day"))
     dated_prices = stage_prices(histories.prices).withColumn("day", day_of("fetched_at"))
     last_prices = latest_by(dated_prices, ["item_id", "day"], ["fetched_at"]).drop("fetched_at")
-    prices = as_of(held, last_prices, ["item_id"], "day").drop("known_on")
-    rates = as_of(held, daily_valuation_rates(histories.rates), [], "day").drop("known_on")
-
-    priced = lookup(daily_holdings(histories.assets), prices, ["item_id", "day"])
+    prices = as_of(item_days, last_prices, ["item_id"], "day").drop("known_on")
+    rates = as_of(item_days, daily_valuation_rates(histories.rates), [], "day").drop("known_on")
     price_pln, quantity = F.col("price_pln"), F.col("quantity")
     return (
-        lookup_day(priced, rates, "day")
+        lookup_day(lookup(holdings, prices, ["item_id", "day"]), rates, "day")
         .withColumn("price_pln", convert(F.col("price_usd"), F.col("rate")))
-        .select(
-            F.col("day").alias("valuation_day"),
-            "asset_id",
-            "item_id",
-            "quantity",
-            F.col("buy_price").alias("buy_price_pln"),
-            F.col("price_usd").alias("current_price_usd"),
-            F.col("rate").alias("usd_pln_rate"),
-            value_of(price_pln, quantity).alias("current_value_pln"),
-            value_of(price_pln - F.col("buy_price"), quantity).alias("pnl_total_pln"),
+        .withColumns(
+            {
+                "value_pln": value_of(price_pln, quantity),
+                "pnl_pln": value_of(price_pln - F.col("buy_price"), quantity),
+            }
         )
     )
 
 
+def daily_valuations(histories: Histories) -> DataFrame:
+    """Each asset on each day it was held, valued as the fact would have been that evening."""
+    item_days = histories.assets.select("item_id", day_of("last_updated").alias("day"))
+    return value_on_day(daily_holdings(histories.assets), item_days, histories).select(
+        F.col("day").alias("valuation_day"),
+        "asset_id",
+        "item_id",
+        "quantity",
+        F.col("buy_price").alias("buy_price_pln"),
+        F.col("price_usd").alias("current_price_usd"),
+        F.col("rate").alias("usd_pln_rate"),
+        F.col("value_pln").alias("current_value_pln"),
+        F.col("pnl_pln").alias("pnl_total_pln"),
+    )
+
+
 def _change(value: str) -> Column:
     """The change since the previous row of a table that has one row per day."""
     return (F.col(value) - F.lag(value).over(Window.orderBy("valuation_day"))).cast(TOTAL)
@@ -73,18 +83,16 @@ def daily_totals(valuations: DataFrame) -> DataFrame:
     )
 
 
-def attribute_changes(histories: Histories) -> DataFrame:
-    """Split each day's change in value into price, rate and holdings effects.
+def _revalued(histories: Histories) -> DataFrame:
+    """The daily valuations, with what became of the holding of the snapshot day before.
 
-    For assets valued as the same item on both days, the earlier quantity is revalued first at
-    the new price and then at the new rate. Whatever that leaves is due to changed holdings.
+    An asset is ``carried`` if it is valued as the same item on both days. Its earlier quantity,
+    worth ``opening`` then, is ``repriced`` at the new price and ``reconverted`` at the new rate.
     """
     calendar = snapshot_days(histories.assets).select(
         F.col("day").alias("valuation_day"), "day_before"
     )
-    state = F.struct(
-        "valuation_day", "item_id", "quantity", "usd_pln_rate", "current_value_pln"
-    )
+    state = F.struct("valuation_day", "item_id", "quantity", "usd_pln_rate", "current_value_pln")
     before = F.col("before")
     carried = (
         (before.valuation_day == F.col("day_before"))
@@ -99,21 +107,32 @@ def attribute_changes(histories: Histories) -> DataFrame:
 
     by_day = Window.partitionBy("asset_id").orderBy("valuation_day")
     steps = daily_valuations(histories).withColumn("before", F.lag(state).over(by_day))
-    explained = F.col("price_effect_pln") + F.col("rate_effect_pln")
     return (
         lookup_day(steps, calendar, "valuation_day")
         .withColumn("carried", carried)
         .withColumns(
             {
+                "opening": before.current_value_pln,
                 "repriced": at_new_price(before.usd_pln_rate),
                 "reconverted": at_new_price(F.col("usd_pln_rate")),
             }
         )
+    )
+
+
+def attribute_changes(histories: Histories) -> DataFrame:
+    """Split each day's change in value into price, rate and holdings effects.
+
+    Whatever the new prices and the new rate leave unexplained is due to changed holdings.
+    """
+    explained = F.col("price_effect_pln") + F.col("rate_effect_pln")
+    return (
+        _revalued(histories)
         .groupBy("valuation_day")
         .agg(
             F.count_if("carried").alias("carried_assets"),
             total("current_value_pln").alias("value_pln"),
-            total(F.col("repriced") - before.current_value_pln).alias("price_effect_pln"),
+            total(F.col("repriced") - F.col("opening")).alias("price_effect_pln"),
             total(F.col("reconverted") - F.col("repriced")).alias("rate_effect_pln"),
         )
         .withColumn("change_pln", _change("value_pln"))
@@ -129,6 +148,27 @@ def attribute_changes(histories: Histories) -> DataFrame:
     )
 
 
+def chained_returns(histories: Histories) -> DataFrame:
+    """The portfolio's performance as an index that buying and selling do not move.
+
+    A day's factor is what the holdings of the day before are worth now, over what they were
+    worth then. Only those worth something on both days count; without any the index stays.
+    """
+    counts = (F.col("opening") > 0) & (F.col("reconverted") > 0)
+    factor = F.try_divide(F.col("closing_pln").cast("double"), F.col("opening_pln").cast("double"))
+    growth = F.exp(F.sum(F.ln("daily_factor")).over(Window.orderBy("valuation_day")))
+    return (
+        _revalued(histories)
+        .groupBy("valuation_day")
+        .agg(
+            total(F.when(counts, F.col("opening"))).alias("opening_pln"),
+            total(F.when(counts, F.col("reconverted"))).alias("closing_pln"),
+        )
+        .withColumn("daily_factor", F.coalesce(factor, F.lit(1.0)))
+        .withColumn("index_level", INDEX_BASE * growth)
+    )
+
+
 def asset_daily_valuation(
     spark: SparkSession,
     data_dir: str,
@@ -155,3 +195,8 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's change came from prices, from the rate and from holdings."""
     return attribute_changes(Histories.read(spark, data_dir))
+
+
+def time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily performance index of the portfolio, to set against the category indices."""
+    return chained_returns(Histories.read(spark, data_dir))
