@@ -5,7 +5,7 @@ most one character left out at each cut. Those pieces, hashed to 128 bits, are a
 texts that share a key are within the distance, so each key needs only its least text, however
 many share it.
 
-Both joins take texts from ``number_texts`` and pass only the numbers around.
+Both joins take each ``text`` with a unique ``number``, and pass only the numbers around.
 """
 
 from __future__ import annotations
@@ -21,13 +21,6 @@ from trovemark.runtime import materialise, shuffle_width
 _KEY = ["key_high", "key_low"]
 
 
-def number_texts(rows: DataFrame, order: str) -> DataFrame:
-    """Add a ``number`` that rises with ``order`` and is fixed from here on."""
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), order)
-    numbered = ranges.sortWithinPartitions(order).withColumn("number", F.monotonically_increasing_id())
-    return materialise(numbered)
-
-
 def _piece(start: Column, end: Column | None = None) -> Column:
     """The characters of ``text`` between two cuts, counted from 0."""
     return F.substr("text", start + 1) if end is None else F.substr("text", start + 1, end - start)

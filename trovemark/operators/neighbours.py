@@ -29,6 +29,9 @@ _MISS_CHANCE = 0.03
 _LEAST_BANDS = 12
 _LEAST_PLANES = 2
 
+_HASHED = """id string, shape binary, positions array<int>, values array<double>,
+    buckets array<bigint>"""
+
 
 def banding(vectors: int, bucket_size: int, least_similarity: float) -> tuple[int, int]:
     """The bands, and the planes in each, that suit this many vectors."""
@@ -51,8 +54,8 @@ def _add_buckets(bands: int, planes: int, batches):
     """Add each vector's bucket in every band. A position seeds its own part of the planes."""
     for batch in batches:
         used, matrix = _dense(batch)
-        seeds = (int(position) % 2**32 for position in used)
-        normals = np.array([np.random.default_rng(s).standard_normal(bands * planes) for s in seeds])
+        sources = (np.random.default_rng(int(position) % 2**32) for position in used)
+        normals = np.array([source.standard_normal(bands * planes) for source in sources])
         buckets = (matrix @ normals > 0).reshape(-1, planes) @ (1 << np.arange(planes))
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
@@ -122,11 +125,8 @@ def nearest_by_cosine(
     bands, planes = banding(count, bucket_size, least_similarity)
 
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("id"))
-    searched = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= keep).drop("copy_no")
-    hashed = searched.mapInArrow(
-        partial(_add_buckets, bands, planes),
-        "id string, shape binary, positions array<int>, values array<double>, buckets array<bigint>",
-    )
+    searched = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= keep)
+    hashed = searched.drop("copy_no").mapInArrow(partial(_add_buckets, bands, planes), _HASHED)
     members = materialise(hashed).select("*", F.posexplode("buckets").alias("band", "bucket"))
     scored = (
         _tiles(members, count * bands, 2 * bucket_size)
@@ -139,13 +139,14 @@ def nearest_by_cosine(
     )
 
     ranking = Window.partitionBy("shape").orderBy(F.round("similarity", 12).desc(), "neighbour")
+    placed = F.struct("place", "neighbour", "similarity")
     best = (
         scored.groupBy("shape", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= keep)
         .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("best"))
+        .agg(F.sort_array(F.collect_list(placed)).alias("best"))
     )
     others = F.filter("best", lambda found: found.neighbour != F.col("id"))
     return (

@@ -32,7 +32,8 @@ def fit_least_absolute(
     ]
     weight, coefficients = F.lit(1.0), {}
     for _ in range(passes):
-        system = np.reshape(rows.withColumn("_weight", weight).agg(*sums).first(), (len(features), -1))
+        totals = rows.withColumn("_weight", weight).agg(*sums).first()
+        system = np.reshape(totals, (len(features), -1))
         solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-10)[0]
         coefficients = dict(zip(features, solution.tolist()))
         residual = F.abs(F.col(label) - predict(coefficients))

@@ -1,8 +1,8 @@
-"""Running aggregates over sequences that are too long for one task.
+"""Looking back and ahead along each key's rows, also where a key is too large for one task.
 
-A window gives all rows of a key to a single task. Here a sequence is cut into blocks: each block
-is scanned on its own, and what the earlier blocks add up to is joined back from their totals.
-Only one row per block ever meets in one place.
+A window gives all rows of a key to a single task, so it is used only under a small proven bound.
+Otherwise the table is sorted into blocks of about equal size. Each block is scanned on its own,
+and the few keys that reach across a border get what lies beyond it from the blocks' totals.
 """
 
 from __future__ import annotations
@@ -10,63 +10,95 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trovemark.operators.joins import lookup
-from trovemark.runtime import materialise
+from trovemark.operators.joins import broadcast_if_few, lookup
+from trovemark.runtime import materialise, shuffle_width
+
+# The most rows of one key that are left to a plain window.
+_WINDOW_ROWS = 10_000
+# A row number holds its block above this many bits.
+_BLOCK_SHIFT = 33
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 class Running(NamedTuple):
-    """An aggregate whose results over two parts of a sequence can be merged."""
+    """A window function that can be put together from blocks.
+
+    ``over`` applies it to the rows of a block, and again to the ``total`` of every block.
+    ``merge`` combines those two results.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    total: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def running_sum(value: Column) -> Running:
-    """The sum of ``value``, 0 over no rows."""
-    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+def previous(value: Column) -> Running:
+    """``value`` in the row before. It must never be null, which a struct ensures."""
+    return Running(value, lambda v, w: F.lag(v).over(w), lambda v: F.max_by(v, "_no"), F.coalesce)
+
+
+def following(value: Column) -> Running:
+    """``value`` in the row after. It must never be null, which a struct ensures."""
+    return Running(value, lambda v, w: F.lead(v).over(w), lambda v: F.min_by(v, "_no"), F.coalesce)
+
+
+def max_before(value: Column) -> Running:
+    """The greatest ``value`` of all earlier rows; null if there is none."""
+    return Running(value, lambda v, w: F.max(v).over(w.rowsBetween(*_EARLIER)), F.max, F.greatest)
+
+
+def sum_before(value: Column) -> Running:
+    """The sum of ``value`` over all earlier rows; null if there is none."""
 
+    def add(left: Column, right: Column) -> Column:
+        return F.coalesce(left + right, left, right)
 
-def running_max(value: Column) -> Running:
-    """The greatest ``value``. Of a struct that starts with the order, that is the previous row."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, lambda v, w: F.sum(v).over(w.rowsBetween(*_EARLIER)), F.sum, add)
 
 
-def with_preceding(
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a number that rises with ``order``, with gaps, and is fixed from here on."""
+    blocks = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    in_order = blocks.sortWithinPartitions(*order)
+    return materialise(in_order.withColumn(name, F.monotonically_increasing_id()))
+
+
+def count_values(rows: DataFrame, column: str) -> int:
+    """The distinct values of a column. No key can have more rows that differ in it."""
+    return rows.select(column).distinct().count()
+
+
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[Column | str],
     columns: Mapping[str, Running],
+    most_per_key: int | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows of the same key that come strictly earlier in ``order``.
-
-    ``block`` must never decrease along ``order``. The rows are read twice, so they are
-    materialised first, which also fixes each row's block.
-    """
-    blocked = materialise(rows.withColumn("_block", block))
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-
-    totals, carried, local, merged = [], [], {}, []
-    for name, (value, aggregate, merge) in columns.items():
-        totals.append(aggregate(value).alias(name))
-        carried.append(aggregate(F.col(name)).over(earlier_blocks).alias(f"_carried_{name}"))
-        local[name] = aggregate(value).over(earlier_rows)
-        merged.append(merge(F.col(f"_carried_{name}"), F.col(name)).alias(name))
-
-    carries = blocked.groupBy(*keys, "_block").agg(*totals).select(*keys, "_block", *carried)
-    joined = lookup(blocked.withColumns(local), carries, [*keys, "_block"], nulls_match=True)
+    """Add ``columns`` over each key's rows in ``order``, which must leave no ties within a key."""
+    if most_per_key is not None and most_per_key <= _WINDOW_ROWS:
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({n: run.over(run.value, whole_key) for n, run in columns.items()})
+
+    blocked = number_rows(rows, [*keys, *order], "_no")
+    blocked = blocked.withColumn("_block", F.shiftright("_no", _BLOCK_SHIFT))
+    within_block = Window.partitionBy("_block", *keys).orderBy("_no")
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
+
+    totals, beyond, local, merged = [], {}, {}, []
+    for name, run in columns.items():
+        totals.append(run.total(run.value).alias(name))
+        beyond[f"_beyond_{name}"] = run.over(F.col(name), across_blocks)
+        local[name] = run.over(run.value, within_block)
+        merged.append(run.merge(F.col(name), F.col(f"_beyond_{name}")).alias(name))
+
+    block_totals = blocked.groupBy("_block", *keys).agg(*totals)
+    crossing = block_totals.withColumns(beyond).drop(*columns).dropna("all", subset=list(beyond))
+    # Only a block's first and last key can reach into another block.
+    crossing = broadcast_if_few(crossing, 2 * shuffle_width(rows.sparkSession))
+    joined = lookup(blocked.withColumns(local), crossing, ["_block", *keys], nulls_match=True)
     return joined.select(*rows.columns, *merged)
-
-
-def with_preceding_overall(
-    rows: DataFrame, order: Sequence[Column | str], columns: Mapping[str, Running]
-) -> DataFrame:
-    """Add aggregates over all earlier rows of the table, in blocks of about equal size."""
-    ranges = rows.repartitionByRange(*order)
-    return with_preceding(ranges, [], F.spark_partition_id(), order, columns)

@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from trovemark.functions.times import day_of
 from trovemark.runtime import output_folder, run_together
 from trovemark.sources.sinks import read_like, replace_partitions
-from trovemark.sources.tables import HISTORIES, History
-
-DAY = "history_day"
+from trovemark.sources.tables import HISTORIES, HISTORY_DAY, History
 
 
 def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
     """Write the distinct rows with one folder per day, and count each day before and after."""
-    compacted = rows.distinct().withColumn(DAY, day_of(history.time))
-    replace_partitions(compacted, folder, history.name, DAY)
-    before = rows.select(day_of(history.time).alias(DAY), F.lit(False).alias("written"))
-    after = read_like(compacted, folder, history.name).select(DAY, F.lit(True))
+    compacted = rows.distinct().withColumn(HISTORY_DAY, day_of(history.time))
+    replace_partitions(compacted, folder, history.name, HISTORY_DAY)
+    before = rows.select(day_of(history.time).alias(HISTORY_DAY), F.lit(False).alias("written"))
+    after = read_like(compacted, folder, history.name).select(HISTORY_DAY, F.lit(True))
     return (
         before.union(after)
-        .groupBy(F.lit(history.name).alias("table_name"), DAY)
+        .groupBy(F.lit(history.name).alias("table_name"), HISTORY_DAY)
         .agg(
             F.count_if(~F.col("written")).alias("rows_before"),
             F.count_if("written").alias("rows_after"),

@@ -2,99 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.text import surrogate_key
-from trovemark.functions.times import month_of
-from trovemark.operators.joins import lookup
 from trovemark.operators.latest import latest_by
+from trovemark.operators.running import (
+    Running,
+    count_values,
+    following,
+    previous,
+    sum_before,
+    with_running,
+)
 from trovemark.plans.marts.dimension import ATTRIBUTES
 from trovemark.plans.marts.staging import stage_assets
-from trovemark.runtime import materialise, output_folder
+from trovemark.runtime import output_folder
 from trovemark.sources.sinks import replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
 
 ASSET_VERSIONS = "asset_versions"
 
 
-def _stretches(assets_history: DataFrame) -> DataFrame:
-    """The unbroken stretches of equal snapshots that each asset has within each month."""
-    snapshots = latest_by(stage_assets(assets_history), ["asset_id", "last_updated"], ATTRIBUTES)
-    month = Window.partitionBy("asset_id", "month")
-    in_order = month.orderBy("last_updated")
-    return (
-        snapshots.select(
-            "asset_id",
-            "last_updated",
-            month_of("last_updated").alias("month"),
-            F.struct(*ATTRIBUTES).alias("state"),
-        )
-        .withColumns(
-            {
-                "repeats": F.col("state").eqNullSafe(F.lag("state").over(in_order)),
-                "seen_before": F.lag("last_updated").over(in_order),
-                "month_end": F.max("last_updated").over(month),
-            }
-        )
-        .where(~F.col("repeats"))
-        .select(
-            "asset_id",
-            "month",
-            "state",
-            F.row_number().over(in_order).alias("position"),
-            F.col("last_updated").alias("first_seen"),
-            F.coalesce(F.lead("seen_before").over(in_order), "month_end").alias("last_seen"),
-        )
-    )
-
-
-def _numbered(stretches: DataFrame) -> DataFrame:
-    """Give each stretch its version. One that continues the previous month's last shares it."""
-    by_month = Window.partitionBy("asset_id").orderBy("month")
-    placed = F.struct("position", "state")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_month))
-    offsets = (
-        stretches.groupBy("asset_id", "month")
-        .agg(
-            F.count("*").alias("stretches"),
-            F.min(placed).state.alias("opening"),
-            F.max(placed).state.alias("closing"),
-        )
-        .withColumn("begun", F.col("stretches") - continues.cast("int"))
-        .select(
-            "asset_id", "month", (F.sum("begun").over(by_month) - F.col("stretches")).alias("offset")
-        )
-    )
-    version_no = (F.col("offset") + F.col("position")).cast("int")
-    return lookup(stretches, offsets, ["asset_id", "month"]).withColumn("version_no", version_no)
-
-
 def asset_versions(assets_history: DataFrame) -> DataFrame:
     """One row per version of an asset, valid until the next version begins.
 
     A version begins wherever the staged attributes differ from the snapshot before, also when
-    they change back. Months are scanned apart and stitched from their summaries, so no task has
-    to hold an asset's whole life.
+    they change back. Only the snapshots that open or close a version go on to be numbered.
     """
-    versions = (
-        _numbered(materialise(_stretches(assets_history)))
-        .groupBy("asset_id", "version_no", "state")
-        .agg(F.min("first_seen").alias("valid_from"), F.max("last_seen").alias("last_seen"))
-    )
-    endings = versions.select(
-        "asset_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("valid_from").alias("valid_to"),
+    runs = count_values(assets_history, "last_updated")
+    state, time, after = F.col("state"), F.col("last_updated"), F.col("after")
+
+    def over_time(rows: DataFrame, **columns: Running) -> DataFrame:
+        return with_running(rows, ["asset_id"], [time], columns, most_per_key=runs)
+
+    snapshots = latest_by(stage_assets(assets_history), ["asset_id", "last_updated"], ATTRIBUTES)
+    compared = over_time(
+        snapshots.select("asset_id", time, F.struct(*ATTRIBUTES).alias("state")),
+        before=previous(state),
+        after=following(F.struct(time, state)),
     )
-    return versions.join(endings, ["asset_id", "version_no"], "left").select(
-        surrogate_key("asset_id", "version_no").alias("version_sk"),
+    edges = compared.select(
         "asset_id",
-        "version_no",
-        "state.*",
-        "valid_from",
-        "valid_to",
-        "last_seen",
+        time,
+        state,
+        after.last_updated.alias("valid_to"),
+        (~state.eqNullSafe(F.col("before"))).alias("opens"),
+        (~state.eqNullSafe(after.state)).alias("closes"),
+    ).where("opens or closes")
+    return (
+        over_time(edges, closed=sum_before(F.col("closes").cast("int")), opened=previous(time))
+        .where("closes")
+        .withColumn("version_no", (F.zeroifnull("closed") + 1).cast("int"))
+        .select(
+            surrogate_key("asset_id", "version_no").alias("version_sk"),
+            "asset_id",
+            "version_no",
+            "state.*",
+            F.when(F.col("opens"), time).otherwise(F.col("opened")).alias("valid_from"),
+            "valid_to",
+            time.alias("last_seen"),
+        )
     )
 
 

@@ -18,7 +18,7 @@ from trovemark.sources.events import (
     side_by_side,
     valid_events,
 )
-from trovemark.sources.sinks import append_batch, replace_table
+from trovemark.sources.sinks import append_batch, write_report
 from trovemark.sources.tables import TOPIC_RECORDS
 
 BACKFILL_REPORT = "backfill_report"
@@ -64,7 +64,7 @@ def history_backfill_merge(
     Only the stretch of days that the events fall into is compared.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    valid = valid_events(TOPIC_RECORDS.read(spark, data_dir))
+    valid = valid_events(TOPIC_RECORDS.read_to_parse(spark, data_dir))
     with cached(valid.select("target", *fields_of(), EVENT_TIME)) as events:
         days = events.agg(F.min(day_of(EVENT_TIME)), F.max(day_of(EVENT_TIME))).first()
         merges = []
@@ -73,5 +73,5 @@ def history_backfill_merge(
             history = original.union(kind.history.appended(spark, folder))
             merges.append(partial(_insert_missing, kind.to_history(events), history, kind, folder))
         inserted, counts = zip(*run_together(spark, *merges))
-    replace_table(reduce(DataFrame.union, counts), folder, BACKFILL_REPORT)
+    write_report(reduce(DataFrame.union, counts), folder, BACKFILL_REPORT)
     return side_by_side(inserted)

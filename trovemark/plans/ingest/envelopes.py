@@ -116,7 +116,7 @@ def consumer_envelope_ingest(
     the next run writes it again in the same place.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    envelopes = EVENT_ENVELOPES.read(spark, data_dir)
+    envelopes = EVENT_ENVELOPES.read_to_parse(spark, data_dir)
     batches_done = len(complete_batches(spark, folder, LOADED_ENVELOPES))
     batch = f"envelopes-{batches_done}"
     if batches_done:
@@ -132,4 +132,4 @@ def consumer_envelope_ingest(
 
 def envelope_strict_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's status per table under all-or-nothing loading."""
-    return strict_statuses(EVENT_ENVELOPES.read(spark, data_dir))
+    return strict_statuses(EVENT_ENVELOPES.read_to_parse(spark, data_dir))

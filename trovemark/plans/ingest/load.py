@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trovemark.runtime import cached, run_together
 from trovemark.sources.events import KINDS, accepted, side_by_side
-from trovemark.sources.sinks import append_batch, read_like
+from trovemark.sources.sinks import append_batch, read_like, write_report
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
@@ -43,13 +43,14 @@ def load_batch(decoded: DataFrame, folder: str, batch: str, lineage: Sequence[st
     """Append valid events to the histories in ``folder``, and quarantine the other records.
 
     Every table gets the batch under the same name, so after a stop between two of the writes the
-    whole batch can simply be loaded again. ``lineage`` columns tell where each row came from.
+    whole batch can simply be loaded again. Its counts are reported last, once they are true.
+    ``lineage`` columns tell where each row came from.
     """
     tables = {kind.history.name: kind.to_history(accepted(decoded), *lineage) for kind in KINDS}
     tables[QUARANTINE] = rejected(decoded, lineage)
-    tables[LOAD_REPORT] = load_counts(decoded)
     appends = [partial(append_batch, rows, folder, name, batch) for name, rows in tables.items()]
     run_together(decoded.sparkSession, *appends)
+    write_report(load_counts(decoded), folder, LOAD_REPORT, batch)
 
 
 def loaded_events(decoded: DataFrame, folder: str, lineage: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemark.operators.running import running_max, with_preceding
+from trovemark.operators.running import max_before, with_running
 from trovemark.plans.ingest.load import rejected
 from trovemark.runtime import output_folder
 from trovemark.sources.events import EVENT_TIME, decode_events
@@ -20,11 +20,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected(decode_events(records), RECORD_ID).distinct()
 
 
-def audit_offsets(records: DataFrame, block_bits: int = 16) -> DataFrame:
+def audit_offsets(records: DataFrame) -> DataFrame:
     """Per topic partition: redeliveries, skipped offsets, and events behind a newer one.
 
-    A partition can hold any share of the records, so it is scanned in blocks of at most
-    ``2 ** block_bits`` offsets.
+    A partition can hold any share of the records, so its offsets are scanned in blocks.
     """
     offset, event_time = F.col("offset_no"), F.col(EVENT_TIME)
     distinct_records = (
@@ -35,12 +34,11 @@ def audit_offsets(records: DataFrame, block_bits: int = 16) -> DataFrame:
             F.max(F.when(F.col("reason").isNull(), event_time)).alias(EVENT_TIME),
         )
     )
-    ordered = with_preceding(
+    ordered = with_running(
         distinct_records,
         keys=["topic", "partition_no"],
-        block=F.shiftright(offset, block_bits),
         order=[offset],
-        columns={"previous_offset": running_max(offset), "newest_before": running_max(event_time)},
+        columns={"previous_offset": max_before(offset), "newest_before": max_before(event_time)},
     )
     gap = F.zeroifnull(offset - F.col("previous_offset") - 1)
     return ordered.groupBy("topic", "partition_no").agg(
@@ -59,10 +57,10 @@ def ingest_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every retained record that the consumer does not load, with its original payload."""
-    rows = rejected_records(TOPIC_RECORDS.read(spark, data_dir))
+    rows = rejected_records(TOPIC_RECORDS.read_to_parse(spark, data_dir))
     return replace_table(rows, output_folder(spark, data_dir, output_dir), REJECTED_RECORDS)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, skipped offsets and late events of every topic partition."""
-    return audit_offsets(TOPIC_RECORDS.read(spark, data_dir))
+    return audit_offsets(TOPIC_RECORDS.read_to_parse(spark, data_dir))

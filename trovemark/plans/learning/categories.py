@@ -1,45 +1,64 @@
-"""An item's category from its name, as a better guess than the fixed default."""
+"""An item's category from its name, as a better guess than the fixed default.
+
+The model is a decision list (Yarowsky, 1994): every word of a name points to the category that
+it is most often seen with, and the most reliable word decides. It is a table of one rule per
+word, so it is learned by grouping and applied by a join, for any number of words and categories.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.text import name_words
+from trovemark.operators.joins import lookup
+from trovemark.operators.latest import latest_by
 from trovemark.plans.learning.holdout import HOLDOUT, TRAIN, item_set
-from trovemark.runtime import materialise, output_folder
-from trovemark.sources.sinks import replace_table
+from trovemark.runtime import output_folder
+from trovemark.sources.sinks import replace_table, write_report
 from trovemark.sources.tables import INVENTORY
 
 CATEGORY_GUESSES = "category_guesses"
 CATEGORY_ERRORS = "category_guess_errors"
 
-# The model knows the most frequent categories and words, which fixes its size at any scale.
-_MODEL_CATEGORIES = 128
-_MODEL_WORDS = 2**15
+# A clue that every name has, which yields the commonest category when no word is known.
+_ANY_NAME = "*"
+# Marks the first word of a name, which usually tells the kind of item.
+_LEADING = "^"
+# A word counts as if it had also been seen with this weight in other categories.
+_WORD_DOUBT = 2.0
+_LEADING_WORD_DOUBT = 0.2
 
 
-def _with_words(names: DataFrame) -> DataFrame:
-    """Add a name's words. The first one usually tells the kind of item, so it is also marked."""
+def _with_clues(names: DataFrame) -> DataFrame:
     words = name_words(F.col("item_id"))
-    first = F.concat_ws("", F.lit("^"), F.get(words, 0))
-    return names.withColumn("words", F.array_append(words, first))
-
+    extra = F.array(F.concat_ws("", F.lit(_LEADING), F.get(words, 0)), F.lit(_ANY_NAME))
+    return names.withColumn("clue", F.explode(F.array_union(words, extra)))
 
-def _by_frequency(counted: DataFrame) -> DataFrame:
-    totals = counted.groupBy("known_category").agg(F.sum("count").alias("assets"))
-    return totals.orderBy(F.desc("assets"), "known_category").select("known_category")
 
-
-def guess_categories(inventory: DataFrame) -> DataFrame:
-    """A predicted category for every named asset, by naive Bayes on the words of its name.
+def learn_rules(training: DataFrame) -> DataFrame:
+    """Each ``clue`` with its ``predicted_category`` and the ``reliability`` of that rule.
 
     A name's weight grows only with the logarithm of its assets, so one popular item cannot decide
     what its words mean.
     """
+    labels = training.groupBy("item_id", "known_category").count()
+    names = latest_by(labels, ["item_id"], ["count"])
+    doubt = F.when(F.col("clue").startswith(_LEADING), _LEADING_WORD_DOUBT).otherwise(_WORD_DOUBT)
+    return (
+        _with_clues(names)
+        .groupBy("clue", "known_category")
+        .agg(F.sum(F.log1p("count").cast("decimal(9,6)")).alias("weight"))
+        .groupBy("clue")
+        .agg(
+            F.max(F.struct("weight", "known_category")).known_category.alias("predicted_category"),
+            (F.max("weight") / (F.sum("weight") + doubt)).alias("reliability"),
+        )
+    )
+
+
+def guess_categories(inventory: DataFrame) -> DataFrame:
+    """A predicted category for every named asset. Held-out categories play no part."""
     known = F.nullif(F.lower(F.trim("category")), F.lit(""))
     assets = inventory.where(F.col("item_id").isNotNull()).select(
         "asset_id",
@@ -47,42 +66,23 @@ def guess_categories(inventory: DataFrame) -> DataFrame:
         item_set(known, "unlabelled").alias("asset_set"),
         known.alias("known_category"),
     )
-    training = assets.where(F.col("asset_set") == TRAIN)
-    counted = materialise(training.groupBy("item_id", "known_category").count())
-    categories = [row[0] for row in _by_frequency(counted).take(_MODEL_CATEGORIES)]
-    if len(categories) < 2:
-        only = F.lit(categories[0] if categories else None).cast("string")
-        return assets.withColumn("predicted_category", only)
-
-    examples = (
-        _with_words(counted)
-        .withColumn("label", F.array_position(F.lit(categories), F.col("known_category")) - 1.0)
-        .withColumn("weight", F.log1p("count"))
-        .where("label >= 0")
-    )
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MODEL_WORDS, binary=True),
-        NaiveBayes(smoothing=0.3, weightCol="weight"),
-    ]
-    predicted = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    return (
-        Pipeline(stages=stages)
-        .fit(examples)
-        .transform(_with_words(assets))
-        .select(*assets.columns, predicted.alias("predicted_category"))
-    )
+    rules = learn_rules(assets.where(F.col("asset_set") == TRAIN))
+    applying = lookup(_with_clues(assets.select("item_id").distinct()), rules, ["clue"], "inner")
+    guesses = latest_by(applying.drop("clue"), ["item_id"], ["reliability"])
+    return lookup(assets, guesses.drop("reliability"), ["item_id"])
 
 
 def guess_errors(guesses: DataFrame) -> DataFrame:
     """The share of wrong guesses on held-out assets: the model's, and the commonest category's."""
     training = guesses.where(F.col("asset_set") == TRAIN).groupBy("known_category").count()
+    commonest = training.select(F.max(F.struct("count", "known_category")).known_category)
 
     def error(guess: str) -> Column:
         return F.avg((F.col(guess) != F.col("known_category")).cast("double"))
 
     return (
         guesses.where(F.col("asset_set") == HOLDOUT)
-        .withColumn("commonest", _by_frequency(training).limit(1).scalar())
+        .withColumn("commonest", commonest.scalar())
         .agg(
             F.count("*").alias("rows_tested"),
             error("predicted_category").alias("model_error"),
@@ -98,5 +98,5 @@ def category_from_name(
     folder = output_folder(spark, data_dir, output_dir)
     guesses = guess_categories(INVENTORY.read(spark, data_dir))
     stored = replace_table(guesses, folder, CATEGORY_GUESSES)
-    replace_table(guess_errors(stored), folder, CATEGORY_ERRORS)
+    write_report(guess_errors(stored), folder, CATEGORY_ERRORS)
     return stored

@@ -13,7 +13,7 @@ from trovemark.plans.learning.holdout import HOLDOUT, TRAIN, item_set
 from trovemark.plans.marts.dimension import asset_dimension
 from trovemark.plans.marts.latest import newest_prices
 from trovemark.runtime import materialise, output_folder
-from trovemark.sources.sinks import replace_table
+from trovemark.sources.sinks import replace_table, write_report
 from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY
 
 ESTIMATES = "price_estimates"
@@ -59,17 +59,19 @@ def estimate_prices(dimension: DataFrame, prices_history: DataFrame) -> DataFram
     is never given a ``label``, so nothing downstream can see it.
     """
     log_cost = F.ln(F.when(F.col("buy_price") > 0, F.col("buy_price")))
+    terms = [F.trim("buy_currency").alias("currency"), F.trim("category").alias("category")]
     purchases = materialise(
-        dimension.groupBy(
-            "item_id", F.trim("buy_currency").alias("currency"), F.trim("category").alias("category")
-        ).agg(F.avg(log_cost).alias("log_cost"), F.count(log_cost).alias("lots"))
+        dimension.groupBy("item_id", *terms).agg(
+            F.avg(log_cost).alias("log_cost"), F.count(log_cost).alias("lots")
+        )
     )
     prices = newest_prices(prices_history.where(is_usable(F.col("price_usd"))))
+    price = F.col("price_usd")
     items = materialise(
         purchases.select("item_id")
         .distinct()
-        .join(prices.select("item_id", F.col("price_usd").alias("actual_usd")), "item_id", "left")
-        .select("item_id", item_set(F.col("actual_usd"), "unpriced").alias("item_set"), "actual_usd")
+        .join(prices, "item_id", "left")
+        .select("item_id", item_set(price, "unpriced").alias("item_set"), price.alias("actual_usd"))
     )
     log_price = F.when(F.col("item_set") == TRAIN, F.ln("actual_usd"))
     mean = items.agg(F.avg(log_price)).first()[0]
@@ -123,5 +125,5 @@ def unpriced_item_estimates(
     dimension = asset_dimension(ASSETS_HISTORY.read(spark, data_dir))
     estimates = estimate_prices(dimension, PRICES_HISTORY.read(spark, data_dir))
     stored = replace_table(estimates, folder, ESTIMATES)
-    replace_table(estimate_errors(stored), folder, ESTIMATE_ERRORS)
+    write_report(estimate_errors(stored), folder, ESTIMATE_ERRORS)
     return stored

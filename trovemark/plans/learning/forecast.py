@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trovemark.operators.regression import fit_least_absolute, predict
 from trovemark.plans.prices.series import daily_closes, item_days, last_price_day, with_growth
 from trovemark.runtime import materialise, output_folder
-from trovemark.sources.sinks import replace_table
+from trovemark.sources.sinks import replace_table, write_report
 from trovemark.sources.tables import PRICES_HISTORY
 
 FORECASTS = "price_forecasts"
@@ -99,5 +99,5 @@ def price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, data_dir, output_dir)
     forecasts = forecast_prices(PRICES_HISTORY.read(spark, data_dir))
     stored = replace_table(forecasts, folder, FORECASTS)
-    replace_table(forecast_errors(stored), folder, FORECAST_ERRORS)
+    write_report(forecast_errors(stored), folder, FORECAST_ERRORS)
     return stored

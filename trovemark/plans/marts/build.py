@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from trovemark.plans.marts.dimension import DIM_ASSETS, asset_dimension
 from trovemark.plans.marts.fact import FCT_PORTFOLIO, portfolio_fact, value_assets
 from trovemark.plans.marts.latest import newest_prices, newest_rates
 from trovemark.plans.marts.staging import offer_view, stage_assets, stage_prices, stage_rates
-from trovemark.runtime import output_folder
-from trovemark.sources.sinks import replace_table
+from trovemark.runtime import materialise, output_folder, run_together
+from trovemark.sources.sinks import replace_table, write_report
 from trovemark.sources.tables import ASSETS_HISTORY, Histories
 
 TEST_REPORT = "test_report"
@@ -39,9 +40,10 @@ def fact_tests(fact: DataFrame) -> DataFrame:
 
 
 def build_marts(histories: Histories, folder: str, strict: bool = False) -> Marts:
-    """Offer the five views, replace both marts in ``folder``, then test them.
+    """Replace both marts in ``folder``, offer every model as a view, then test the marts.
 
-    Failed tests never undo the build. With ``strict`` they raise once the report is written.
+    The three histories are reduced side by side. Failed tests never undo the build; with
+    ``strict`` they raise once the report is written.
     """
     offer_view(stage_assets(histories.assets), "stg_assets")
     offer_view(stage_prices(histories.prices), "stg_prices")
@@ -49,9 +51,17 @@ def build_marts(histories: Histories, folder: str, strict: bool = False) -> Mart
     prices = offer_view(newest_prices(histories.prices), "latest_prices")
     rates = offer_view(newest_rates(histories.rates), "latest_exchange_rates")
 
-    dimension = replace_table(asset_dimension(histories.assets), folder, DIM_ASSETS)
+    dimension, prices, rates = run_together(
+        prices.sparkSession,
+        partial(replace_table, asset_dimension(histories.assets), folder, DIM_ASSETS),
+        partial(materialise, prices),
+        partial(materialise, rates),
+    )
     fact = replace_table(value_assets(dimension, prices, rates), folder, FCT_PORTFOLIO)
-    report = replace_table(dimension_tests(dimension).union(fact_tests(fact)), folder, TEST_REPORT)
+    offer_view(dimension, DIM_ASSETS)
+    offer_view(fact, FCT_PORTFOLIO)
+
+    report = write_report(dimension_tests(dimension).union(fact_tests(fact)), folder, TEST_REPORT)
     if strict:
         require_passed(report)
     return Marts(dimension, fact, report)
@@ -64,7 +74,7 @@ def dim_assets_build(
     folder = output_folder(spark, data_dir, output_dir)
     history = ASSETS_HISTORY.read(spark, data_dir)
     dimension = replace_table(asset_dimension(history), folder, DIM_ASSETS)
-    replace_table(dimension_tests(dimension), folder, TEST_REPORT)
+    write_report(dimension_tests(dimension), folder, TEST_REPORT)
     return dimension
 
 

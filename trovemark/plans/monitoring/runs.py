@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.money import is_usable
 from trovemark.functions.times import day_of
-from trovemark.operators.running import running_max, with_preceding
+from trovemark.operators.running import count_values, previous, with_running
 from trovemark.plans.marts.latest import is_valuation_pair
 from trovemark.sources.tables import ASSETS_HISTORY, Histories
 
@@ -36,12 +36,12 @@ def run_deliveries(histories: Histories, cut_below_pct: int = 80) -> DataFrame:
         .groupBy(F.col("timestamp").alias("run_ts"))
         .agg(F.count("*").alias("rates"))
     )
-    runs = with_preceding(
+    runs = with_running(
         assets.join(items, "run_ts").join(rates, "run_ts", "left"),
         keys=[],
-        block=day_of("run_ts"),
         order=["run_ts"],
-        columns={"previous": running_max(F.struct("run_ts", "assets"))},
+        columns={"previous": previous(F.struct("run_ts", "assets"))},
+        most_per_key=count_values(snapshots, "run_ts"),
     )
     shrunk = F.col("assets") * 100 < F.col("previous.assets") * cut_below_pct
     return runs.select(

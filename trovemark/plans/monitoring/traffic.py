@@ -50,7 +50,7 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delay between a run and its events reaching the broker."""
-    return ingest_lags(TOPIC_RECORDS.read(spark, data_dir))
+    return ingest_lags(TOPIC_RECORDS.read_to_parse(spark, data_dir))
 
 
 def approx_hot_topic_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.text import fold_name
 from trovemark.operators.components import connected_components
-from trovemark.operators.edits import links_within_one_edit, nearest_within_two_edits, number_texts
+from trovemark.operators.edits import links_within_one_edit, nearest_within_two_edits
 from trovemark.operators.joins import lookup
+from trovemark.operators.running import number_rows
 from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY
 
 
@@ -17,7 +18,7 @@ def _held_names(assets_history: DataFrame) -> DataFrame:
 
 
 def _numbered(names: DataFrame) -> DataFrame:
-    return number_texts(names.withColumn("text", fold_name(F.col("item_id"))), "item_id")
+    return number_rows(names.withColumn("text", fold_name(F.col("item_id"))), ["item_id"], "number")
 
 
 def suggest_names(assets_history: DataFrame, prices_history: DataFrame) -> DataFrame:

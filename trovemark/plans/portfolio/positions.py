@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trovemark.functions.money import TOTAL, total
 from trovemark.functions.times import seconds_between
 from trovemark.operators.joins import lookup
-from trovemark.operators.running import running_sum, with_preceding_overall
+from trovemark.operators.running import sum_before, with_running
 from trovemark.plans.marts.dimension import asset_dimension
 from trovemark.plans.marts.fact import portfolio_fact
 from trovemark.plans.marts.staging import stage_prices
@@ -82,15 +82,16 @@ def ranked_positions(fact: DataFrame) -> DataFrame:
         )
     )
     whole = positions.select(F.sum(value).cast("double")).scalar()
-    ranked = with_preceding_overall(
+    ranked = with_running(
         positions,
+        keys=[],
         order=[value.desc(), F.col("item_id")],
-        columns={"ahead": running_sum(F.lit(1)), "value_ahead": running_sum(value)},
+        columns={"ahead": sum_before(F.lit(1)), "value_ahead": sum_before(value)},
     )
-    reached = (F.col("value_ahead") + value).cast("double")
+    reached = (F.zeroifnull("value_ahead") + value).cast("double")
     return ranked.select(
         *positions.columns,
-        (F.col("ahead") + 1).alias("value_rank"),
+        (F.zeroifnull("ahead") + 1).alias("value_rank"),
         F.try_divide(value.cast("double"), whole).alias("value_share"),
         F.try_divide(reached, whole).alias("cumulative_share"),
     )
@@ -118,10 +119,11 @@ def doubtful_valuations(
 ) -> DataFrame:
     """Assets whose latest price is missing, unusable or older than ``max_age`` at the last run."""
     timed = F.struct("fetched_at", "price_usd")
+    usable = F.when(F.col("price_usd") > 0, timed)
     prices = (
         stage_prices(prices_history)
         .groupBy("item_id")
-        .agg(F.max(timed).alias("latest"), F.max(F.when(F.col("price_usd") > 0, timed)).alias("good"))
+        .agg(F.max(timed).alias("latest"), F.max(usable).alias("good"))
     )
     now = assets_history.select(F.max("last_updated")).scalar()
     latest = F.col("latest")

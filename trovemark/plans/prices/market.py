@@ -1,4 +1,4 @@
-"""Items against each other: category indices and bands, market beta and items that move together."""
+"""Items against each other: category indices and bands, market beta, and who moves with whom."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def closest_movers(
         .groupBy(F.col("item_id").alias("id"))
         .agg(F.sort_array(F.collect_list(move)).alias("moves"))
         .where(F.array_size("moves") >= least_moves)
-        .select("id", F.col("moves.position").alias("positions"), F.col("moves.value").alias("values"))
+        .selectExpr("id", "moves.position AS positions", "moves.value AS values")
     )
     found = nearest_by_cosine(series, partners, least_similarity)
     return found.toDF("item_id", "partner_item_id", "similarity")

@@ -31,10 +31,14 @@ def quotes(prices_history: DataFrame) -> DataFrame:
 
 
 def daily_closes(prices_history: DataFrame) -> DataFrame:
-    """Each item's last quote of each day, as ``price_day`` and ``close_usd``."""
-    dated = usable_prices(prices_history).withColumn("price_day", day_of("fetched_at"))
-    closes = latest_by(dated, ["item_id", "price_day"], ["fetched_at"])
-    return closes.select("item_id", "price_day", F.col("price_usd").alias("close_usd"))
+    """Each item's last quote of each day, as ``price_day`` and ``close_usd``.
+
+    Rounding keeps the order of prices, so only the winners are turned into decimals.
+    """
+    price = F.col("price_usd")
+    dated = prices_history.where(is_usable(price)).withColumn("price_day", day_of("timestamp"))
+    closes = latest_by(dated, ["item_id", "price_day"], ["timestamp"])
+    return closes.select("item_id", "price_day", to_money(price).alias("close_usd"))
 
 
 def item_days() -> WindowSpec:

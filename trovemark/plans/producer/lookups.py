@@ -121,7 +121,7 @@ def request_health(responses: DataFrame) -> DataFrame:
 
 def price_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one USD price for every landed price lookup."""
-    return price_outcomes(PRICE_RESPONSES.read(spark, data_dir))
+    return price_outcomes(PRICE_RESPONSES.read_to_parse(spark, data_dir))
 
 
 def fx_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +131,10 @@ def fx_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory events, price events and rate of every landed run."""
-    return run_summaries(PRICE_RESPONSES.read(spark, data_dir), FX_RESPONSES.read(spark, data_dir))
+    price_responses = PRICE_RESPONSES.read_to_parse(spark, data_dir)
+    return run_summaries(price_responses, FX_RESPONSES.read(spark, data_dir))
 
 
 def price_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price requests of each run and attempt ended."""
-    return request_health(PRICE_RESPONSES.read(spark, data_dir))
+    return request_health(PRICE_RESPONSES.read_to_parse(spark, data_dir))

@@ -15,6 +15,7 @@ from trovemark.plans.marts.latest import HOME_CURRENCY, MARKET_CURRENCY
 from trovemark.plans.producer.inventory import with_defaults
 from trovemark.plans.producer.lookups import price_outcomes, rate_outcomes
 from trovemark.runtime import output_folder, run_together
+from trovemark.sources.broker import Broker
 from trovemark.sources.events import (
     EVENT_TIME,
     INVENTORY_EVENTS,
@@ -23,7 +24,7 @@ from trovemark.sources.events import (
     TIME_FIELD,
     fields_of,
 )
-from trovemark.sources.sinks import append_batch
+from trovemark.sources.sinks import append_batch, write_report
 from trovemark.sources.tables import FX_RESPONSES, INVENTORY, PRICE_RESPONSES, no_rows
 
 EVENTS = "events"
@@ -106,7 +107,7 @@ def publish_run(spark: SparkSession, data_dir: str, folder: str, run_time: datet
         lambda: append_batch(events, folder, EVENTS, batch, "topic"),
         lambda: append_batch(unnamed, folder, UNNAMED_ASSETS, batch),
     )
-    append_batch(summarise_events(records, run_time), folder, RUN_SUMMARY, batch)
+    write_report(summarise_events(records, run_time), folder, RUN_SUMMARY, batch)
     return records
 
 
@@ -115,14 +116,20 @@ def producer_daily_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
+    to_broker: bool = False,
 ) -> DataFrame:
-    """Publish a run, by default the last one landed, and return its events read back."""
+    """Publish a run, by default the last one landed, and return its events read back.
+
+    With ``to_broker`` the stored records are also sent to the broker that the session names.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     run_time = run_time or latest_run_time(spark, data_dir)
     if run_time is None:
         records = no_rows(spark, _RECORD)
     else:
         records = publish_run(spark, data_dir, folder, run_time)
+    if to_broker:
+        Broker.from_session(spark).send(records)
     return with_column_once(records, "sent", F.from_json("payload", _PAYLOAD)).select(
         "topic",
         F.col("msg_key").alias("event_key"),

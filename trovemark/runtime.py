@@ -55,6 +55,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the sake of a cache or state store on the way."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a tuning setting for a block, unless the session has made its own choice."""
@@ -70,9 +75,13 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block of actions. Lost partitions are recomputed from their lineage."""
+    """Cache ``rows`` for a block of actions. Lost partitions are recomputed from their lineage.
+
+    The cache is filled first, since actions that run side by side would each compute it.
+    """
     rows.persist()
     try:
+        compute(rows.select())
         yield rows
     finally:
         rows.unpersist()

@@ -36,12 +36,16 @@ def to_broker_rows(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Broker:
-    """A broker that is reached over TLS with SCRAM credentials."""
+    """A broker that is reached over TLS with SCRAM credentials.
+
+    A topic partition with more than ``records_per_task`` in a batch is read by several tasks.
+    """
 
     servers: str
     user: str
     password: str = field(repr=False)
     records_per_batch: int = 50_000_000
+    records_per_task: int = 250_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Broker:
@@ -64,6 +68,7 @@ class Broker:
             "subscribe": ",".join(kind.topic for kind in KINDS),
             "startingOffsets": "latest",
             "maxOffsetsPerTrigger": str(self.records_per_batch),
+            "maxRecordsPerPartition": str(self.records_per_task),
         }
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

@@ -130,13 +130,13 @@ def decode_events(records: DataFrame, kinds: Sequence[EventKind] = KINDS) -> Dat
     text, typed = F.col("_text"), F.col("_typed")
     values = F.struct(*(_PARSERS[n](text[n]).alias(n) for n in names if n in _PARSERS))
     routed = records.withColumn("target", route(F.col("topic")))
-    parsed = with_json_object(routed, "_text", F.col("payload"), as_text).withColumn("_typed", values)
+    parsed = with_json_object(routed, "_text", F.col("payload"), as_text)
     fault = F.coalesce(
         _fault(F.col("target").isNull(), "unknown_topic"),
         _fault(text.isNull(), "malformed"),
         *(_first_field_fault(kind) for kind in kinds),
     )
-    return with_column_once(parsed, "_fault", fault).select(
+    return with_column_once(parsed.withColumn("_typed", values), "_fault", fault).select(
         *records.columns,
         "target",
         *((typed if name in _PARSERS else text)[name].alias(name) for name in fields_of(kinds)),

@@ -24,10 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of the single file at ``path``; ``None`` for a folder or if nothing is there."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def partition_values(spark: SparkSession, table: str, column: str, holding: str = "") -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trovemark.operators.latest import latest_by
+from trovemark.runtime import compute
 from trovemark.sources import folders
 from trovemark.sources.sinks import COMPLETE_MARK, overwrite
 from trovemark.sources.tables import no_rows
@@ -65,7 +66,7 @@ class KeyedTable:
         parts = self._current_parts()
         if parts and step <= parts[-1][1]:
             # A stream saves its state only when a batch's rows are computed, also on a replay.
-            rows.write.format("noop").mode("overwrite").save()
+            compute(rows)
             return
         if 0 < len(parts) <= self.max_pending:
             overwrite(rows, f"{self.path}/{_CHANGES}={step}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trovemark.runtime import default_setting
@@ -11,6 +13,7 @@ from trovemark.sources.tables import no_rows, table_path
 BATCH = "batch"
 COMPLETE_MARK = "_SUCCESS"
 
+_LOG = logging.getLogger(__name__)
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -36,6 +39,18 @@ def append_batch(
     return overwrite(rows, f"{table_path(folder, name)}/{BATCH}={batch}", *partition_by)
 
 
+def write_report(report: DataFrame, folder: str, name: str, batch: str | None = None) -> DataFrame:
+    """Store a report of a fixed few rows, as a whole table or as one batch of it, and log it."""
+    if batch is None:
+        stored = replace_table(report, folder, name)
+    else:
+        stored = append_batch(report, folder, name, batch)
+    if _LOG.isEnabledFor(logging.INFO):
+        for row in stored.collect():
+            _LOG.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+    return stored
+
+
 def read_batch(template: DataFrame, folder: str, name: str, batch: str) -> DataFrame:
     """One batch of a table, with the columns of ``template``."""
     reader = template.sparkSession.read.schema(template.schema)

@@ -17,6 +17,11 @@ from trovemark.sources import folders
 # The partition column of a compacted history.
 HISTORY_DAY = "history_day"
 
+# The compressed JSON that is worth a task of its own, and the size from which on a file has enough
+# row groups for a core to get one.
+_PARSED_BYTES_PER_TASK = 128 * 2**10
+_SCANNED_BYTES_PER_CORE = 4 * 2**20
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame, which the optimizer removes from any plan."""
@@ -47,17 +52,34 @@ class Table:
         """The declared columns of the table in ``folder``."""
         return self._scan(spark, folder).select(self.columns)
 
+    def read_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table, for a job that parses the JSON in each of its rows."""
+        return self.spread(self.read(spark, folder), folder)
+
     def read_stream(
         self, spark: SparkSession, folder: str, options: Mapping[str, str]
     ) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""
         path = table_path(folder, self.name)
-        if folders.is_file(spark, path):
+        if folders.file_size(spark, path) is not None:
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = table_path(folder, f"{{{self.name}}}")
         reader = spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(path).select(self.columns)
 
+    def spread(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Deal the table's ``rows`` out to the idle cores if it is one small file.
+
+        Parsing costs many times more than reading, and a scan cannot split a row group. Any
+        larger table already fills the cluster and is left as it is, without a shuffle.
+        """
+        size = folders.file_size(rows.sparkSession, table_path(folder, self.name)) or 0
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, size // _PARSED_BYTES_PER_TASK)
+        if tasks < 2 or size >= cores * _SCANNED_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(tasks)
+
     def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(table_path(folder, self.name))
 

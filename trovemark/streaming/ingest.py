@@ -64,7 +64,7 @@ def consumer_stream_ingest(
 
     Redelivered records are appended again unless ``redelivery_horizon`` is given.
     """
-    records = pace.read(spark, TOPIC_RECORDS, data_dir)
+    records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir)
     if redelivery_horizon:
         records = drop_recent_redeliveries(records, redelivery_horizon)
     return ingest_records(records, output_folder(spark, data_dir, output_dir), progress_dir, pace)

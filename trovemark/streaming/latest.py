@@ -41,16 +41,22 @@ class LatestModel:
         no_history = no_rows(spark, self.kind.history.schema)
         return KeyedTable.like(self.newest(no_history), folder, self.name, self.keys, self.order)
 
+    def winners(self, events: DataFrame) -> DataFrame:
+        """The model over valid ``events``, of which only its own kind counts."""
+        return self.newest(self.kind.to_history(events))
+
     def keep_current(self, records: DataFrame, folder: str, pace: Pace) -> DataFrame:
         """Upsert the winners of each batch of a stream of topic records, and return the table."""
         table = self.table(records.sparkSession, folder)
-        winners = self.newest(self.kind.to_history(valid_events(records, [self.kind])))
+        winners = self.winners(valid_events(records, [self.kind]))
         follow(winners, table.upsert, progress_folder(folder, self.name), pace)
         return table.read()
 
 
 ASSETS = LatestModel(DIM_ASSETS, INVENTORY_EVENTS, newest_snapshots, ["asset_id"], NEWEST_SNAPSHOT)
-PRICES = LatestModel("latest_prices", PRICE_EVENTS, newest_prices, ["item_id"], ["price_fetched_at"])
+PRICES = LatestModel(
+    "latest_prices", PRICE_EVENTS, newest_prices, ["item_id"], ["price_fetched_at"]
+)
 RATES = LatestModel("latest_exchange_rates", RATE_EVENTS, newest_rates, PAIR, ["rate_fetched_at"])
 
 
@@ -58,7 +64,7 @@ def stream_dim_assets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the asset dimension current from the inventory topic."""
-    records = pace.read(spark, TOPIC_RECORDS, data_dir)
+    records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir)
     return ASSETS.keep_current(records, output_folder(spark, data_dir, output_dir), pace)
 
 
@@ -66,7 +72,7 @@ def stream_latest_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every item's newest price current from the price topic."""
-    records = pace.read(spark, TOPIC_RECORDS, data_dir)
+    records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir)
     return PRICES.keep_current(records, output_folder(spark, data_dir, output_dir), pace)
 
 

@@ -60,8 +60,9 @@ def value_runs(ingredients: DataFrame) -> DataFrame:
     holdings = ingredients.dropna(subset="asset_id").drop("price_usd", "usd_pln_rate")
     assets = latest_by(holdings, [DAY, "run_ts", "asset_id"], ["item_id", "quantity"])
     priced = lookup(assets, highest("price_usd", "run_ts", "item_id"), ["run_ts", "item_id"])
+    rated = lookup(priced, highest("usd_pln_rate", "run_ts"), ["run_ts"])
     value = (F.col("price_usd") * F.col("usd_pln_rate")).cast("double") * F.col("quantity")
-    return lookup(priced, highest("usd_pln_rate", "run_ts"), ["run_ts"]).withColumn("value_pln", value)
+    return rated.withColumn("value_pln", value)
 
 
 def stream_run_valuation(
@@ -69,7 +70,7 @@ def stream_run_valuation(
 ) -> DataFrame:
     """Match the three topics run by run, which also shows the prices and rates that are missing."""
     folder = output_folder(spark, data_dir, output_dir)
-    ingredients = run_ingredients(pace.read(spark, TOPIC_RECORDS, data_dir))
+    ingredients = run_ingredients(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
     return keep_days_current(ingredients, value_runs, folder, RUN_VALUATIONS, pace)
 
 
@@ -91,7 +92,7 @@ def stream_portfolio_refresh(
     def store(rows: DataFrame, batch: int) -> None:
         with decoded_once(rows) as events:
             upserts = [
-                partial(table.upsert, model.newest(model.kind.to_history(accepted(events))), batch + 1)
+                partial(table.upsert, model.winners(accepted(events)), batch + 1)
                 for model, table in models
             ]
             load = partial(load_batch, events, folder, batch_name(rows, batch), RECORD_ID)
@@ -104,7 +105,7 @@ def stream_portfolio_refresh(
         if table.last_step() is None
     ]
     run_together(spark, *starts)
-    records = pace.read(spark, TOPIC_RECORDS, data_dir).select(*RECORD_ID, "payload")
+    records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir).select(*RECORD_ID, "payload")
     follow(decode_events(records), store, progress_folder(folder, FCT_PORTFOLIO), pace)
     if not folders.exists(spark, table_path(folder, FCT_PORTFOLIO)):
         return replace_table(current_fact(), folder, FCT_PORTFOLIO)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from trovemark.functions.money import is_usable, to_money
 from trovemark.functions.times import day_of
 from trovemark.operators.latest import latest_by
-from trovemark.operators.running import running_max, with_preceding
+from trovemark.operators.running import count_values, previous, with_running
 from trovemark.runtime import output_folder
 from trovemark.sources.events import EVENT_TIME, PRICE_EVENTS, valid_events
 from trovemark.sources.sinks import append_batch, complete_batches, read_batch
@@ -61,21 +61,21 @@ def _quotes(events: DataFrame) -> DataFrame:
 
 def sharp_moves(events: DataFrame, least_pct: int = 10) -> DataFrame:
     """The quotes that differ from the same item's previous one by ``least_pct`` or more."""
-    quotes = with_preceding(
+    quotes = with_running(
         _quotes(events),
         keys=["item_id"],
-        block=F.col(DAY),
         order=[EVENT_TIME],
-        columns={"previous": running_max(F.struct(EVENT_TIME, "price_usd"))},
+        columns={"before": previous(F.struct(EVENT_TIME, "price_usd"))},
+        most_per_key=count_values(events, EVENT_TIME),
     )
-    previous = F.col("previous")
-    change = F.col("price_usd") - previous.price_usd
-    return quotes.where(F.abs(change) * 100 >= previous.price_usd * least_pct).select(
+    before = F.col("before")
+    change = F.col("price_usd") - before.price_usd
+    return quotes.where(F.abs(change) * 100 >= before.price_usd * least_pct).select(
         "item_id",
         EVENT_TIME,
         "price_usd",
-        previous[EVENT_TIME].alias("previous_ts"),
-        previous.price_usd.alias("previous_usd"),
+        before[EVENT_TIME].alias("previous_ts"),
+        before.price_usd.alias("previous_usd"),
         F.when(change > 0, "up").otherwise("down").alias("direction"),
         DAY,
     )
@@ -108,7 +108,7 @@ def stream_price_daily_bars(
 ) -> DataFrame:
     """Keep each item's daily price range, mean and close current, by event time."""
     folder = output_folder(spark, data_dir, output_dir)
-    events = price_events(pace.read(spark, TOPIC_RECORDS, data_dir))
+    events = price_events(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
     return keep_days_current(events, daily_bars, folder, DAILY_BARS, pace)
 
 
@@ -121,7 +121,7 @@ def stream_price_move_alerts(
     the days from its earliest one, starting from every item's last quote before that.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    events = price_events(pace.read(spark, TOPIC_RECORDS, data_dir))
+    events = price_events(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
     quotes = DailyTable.like(_quotes(events), folder, f"{MOVE_ALERTS}_arrivals")
     alerts = DailyTable(spark, folder, MOVE_ALERTS, StructType.fromDDL(_ALERT))
 

@@ -35,6 +35,10 @@ class Pace:
             limit = {"maxBytesPerTrigger": str(self.bytes_per_batch)}
         return table.read_stream(spark, data_dir, limit)
 
+    def read_to_parse(self, spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
+        """The same, for a job that parses the JSON in each row."""
+        return table.spread(self.read(spark, table, data_dir), data_dir)
+
 
 CATCH_UP = Pace()
 
