@@ -73,6 +73,11 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(folder: Path | str, sql: str) -> pa.Table:
+    with connect(folder) as database:
+        return database.sql(sql).to_arrow_table()
+
+
 def envelope_body(lists: dict[str, list]) -> str:
     """An envelope whose entries are the given payloads: dicts as JSON, bytes as they are."""
 
