@@ -141,7 +141,7 @@ class _Maker(Random):
         if self.random() < 0.3:
             name = self.choice(list(ODD_FIELDS))
             fields[name] = self.choice(ODD_FIELDS[name])
-        return self.damaged(json.dumps(fields, ensure_ascii=self.random() < 0.5))
+        return self.damaged(json.dumps(fields, default=str, ensure_ascii=self.random() < 0.5))
 
     def record(self, offset: int) -> tuple:
         topic = self.choice(TOPICS)
