@@ -1,21 +1,20 @@
-"""The Spark session, the shared tables and the means to stop a job half way."""
+"""The Spark session, the shared tables, and running slow cases side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from tests.rough_tables import rough_rows
 from tests.support import data_dir, write_tables
 from trovemark.session import build_session
 
-_STOPPED = "stopped on purpose"
 
-
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
@@ -42,6 +41,12 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "rough"])
+def folder(request) -> str:
+    """Runs a test on the sample tables and again on the rough ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
@@ -53,29 +58,22 @@ def tables(tmp_path) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path / "in", **rows)
 
 
+@pytest.fixture(scope="module")
+def started(request, run_case) -> Iterator[dict[str, Future]]:
+    """The module's ``run_case``, started with the parameters of each test that wants its outcome.
+
+    On small tables planning dwarfs the work, so several cases at a time keep the cores busy.
+    """
+    cases = [
+        test
+        for test in request.session.items
+        if test.path == request.path and "outcome" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test.nodeid: pool.submit(run_case, **test.callspec.params) for test in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def stopping(monkeypatch) -> Callable[[Callable[[], DataFrame], int], bool]:
-    """Run a job that is stopped right after its n-th write. Tells whether it came that far."""
-    write = DataFrameWriter.parquet
-
-    def run(job: Callable[[], DataFrame], writes: int) -> bool:
-        numbers = count(1)
-
-        def write_until_stopped(writer: DataFrameWriter, path: str) -> None:
-            number = next(numbers)
-            if number <= writes:
-                write(writer, path)
-            if number >= writes:
-                raise OSError(_STOPPED)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(DataFrameWriter, "parquet", write_until_stopped)
-            try:
-                job()
-            except Exception as error:
-                if _STOPPED not in str(error):
-                    raise
-                return True
-        return False
-
-    return run
+def outcome(request, started) -> Any:
+    return started[request.node.nodeid].result()

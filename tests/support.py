@@ -40,7 +40,7 @@ def frame(spark: SparkSession, table: Table, rows: list) -> DataFrame:
     return spark.createDataFrame(to_arrow(table, rows), table.schema)
 
 
-def add_file(folder: Path, table: Table, rows: list | pa.Table) -> None:
+def add_file(folder: Path | str, table: Table, rows: list | pa.Table) -> None:
     """Add one file to a table, dated after its others so that a stream reads it last."""
     path = Path(table_path(str(folder), table.name))
     path.mkdir(parents=True, exist_ok=True)

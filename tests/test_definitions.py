@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.definitions import DEFINITIONS, expected
@@ -20,28 +18,18 @@ def folders(sample, rough, empty):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, folders):
-    """The selected cases, started several at a time since planning dwarfs their work."""
-
-    def run(job, kind):
-        return JOBS[job](spark, folders[kind]).toArrow()
-
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["job"], case["kind"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def run_case(spark, folders):
+    return lambda job, kind: JOBS[job](spark, folders[kind]).toArrow()
 
 
 @pytest.mark.parametrize("kind", ["sample", "rough", "empty"])
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_returns_what_its_sql_does(runs, folders, job, kind):
-    result = runs[job, kind].result()
-    assert_same_rows(result, expected(job, folders[kind]))
-    assert result.num_rows or kind == "empty"
+def test_job_returns_what_its_sql_does(outcome, folders, job, kind):
+    assert_same_rows(outcome, expected(job, folders[kind]))
+    assert outcome.num_rows or kind == "empty"
 
 
 @pytest.mark.parametrize("kind", ["rough", "empty"])
 @pytest.mark.parametrize("job", WITHOUT_SQL)
-def test_job_without_sql_copes_with_the_tables(runs, job, kind):
-    result = runs[job, kind].result()
-    assert not result.num_rows or kind == "rough"
+def test_job_without_sql_copes_with_the_tables(outcome, job, kind):
+    assert not outcome.num_rows or kind == "rough"
