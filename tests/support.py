@@ -115,10 +115,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-
-
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan as adaptive execution left it, after running ``rows``."""
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("\n+- == Initial Plan ==")[0]

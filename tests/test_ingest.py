@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from datetime import UTC
+from pathlib import Path
 
 import pytest
 
 from tests.support import add_file, at, envelope_body, stored, tuples
+from trovemark.operators.quality import QualityError
 from trovemark.plans.ingest.backfill import history_backfill_merge
 from trovemark.plans.ingest.envelopes import consumer_envelope_ingest, envelope_strict_status
 from trovemark.sources.broker import Broker, from_broker_rows, to_broker_rows
@@ -88,6 +90,12 @@ def test_bad_record_costs_only_itself_and_is_accounted_for(spark, deliveries, ou
         assert stored(spark, out, history.name).select(history.columns).schema == history.schema
 
 
+def test_strict_load_fails_on_broken_json_and_writes_nothing(spark, deliveries, out):
+    with pytest.raises(QualityError, match="2 unreadable .* envelope 2"):
+        consumer_envelope_ingest(spark, deliveries, out, strict=True)
+    assert not Path(out).exists()
+
+
 def test_later_run_loads_only_new_envelopes(spark, deliveries, out):
     consumer_envelope_ingest(spark, deliveries, out)
     add_file(deliveries, EVENT_ENVELOPES, [(9, NOON, envelope_body({PRICES: [PRICE]}))])

@@ -151,7 +151,8 @@ def test_rewriting_a_day_of_valuations_leaves_the_others(spark, tables, out):
 
 
 def test_compacted_histories_give_the_same_marts_and_shrink_no_further(spark, rough, out):
-    history_compaction(spark, rough, out)
+    history_compaction(spark, rough, out, last_day=TUESDAY.date())
+    history_compaction(spark, rough, out, first_day=MONDAY.date())
     assert history_compaction(spark, out).where("rows_removed != 0").isEmpty()
     fact = portfolio_fact(Histories.read(spark, out))
     assert_same_rows(fact, expected("fct_portfolio_build", rough))

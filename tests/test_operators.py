@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import tuples
 from trovemark.operators import running
+from trovemark.operators.calendar import fill_months
 from trovemark.operators.components import connected_components
 from trovemark.operators.edits import links_within_one_edit, nearest_within_two_edits
 from trovemark.operators.joins import as_of, lookup
@@ -21,6 +22,7 @@ from trovemark.operators.latest import latest_by
 from trovemark.operators.neighbours import nearest_by_cosine
 from trovemark.operators.quality import QualityError, require_passed, run_tests
 from trovemark.operators.regression import fit_least_absolute
+from trovemark.operators.spells import STEPS, pack_steps, winning_spells
 
 
 def test_latest_row_is_whole_and_independent_of_order_and_repeats(spark):
@@ -51,6 +53,37 @@ def test_as_of_never_looks_ahead_and_keeps_a_known_null(spark):
     ]
 
 
+def test_months_are_filled_from_the_last_value_however_old(spark):
+    months = [date(2025, number, 1) for number in (1, 2, 5, 6)]
+    wanted = spark.createDataFrame([("a", month) for month in months * 2], "key string, month date")
+    known = {date(2025, 2, 3): 7, date(2025, 3, 31): 8, date(2025, 6, 1): 9, date(2025, 6, 3): None}
+    rows = [("a", day, value) for day, value in known.items()]
+    series = spark.createDataFrame(rows, "key string, day date, value int")
+    assert tuples(fill_months(wanted, series, ["key"], "value"), "month", "by_day") == [
+        (months[0], [None] * 31),
+        (months[1], [None] * 2 + [7] * 29),
+        (months[2], [8] * 31),
+        (months[3], [9] * 2 + [None] * 29),
+    ]
+
+
+def test_spells_are_the_unbroken_stretches_of_each_steps_winner(spark):
+    make = Random(1)
+    rows = [("steady", None, step) for step in range(STEPS)] * 2
+    rows += [("hot", make.randrange(10**6), make.randrange(STEPS)) for _ in range(5000)]
+    rows += [(key, make.choice([None, 1, 2]), make.randrange(STEPS)) for key in "abcdef" * 50]
+    table = spark.createDataFrame(rows, "key string, value int, step int")
+    spells = winning_spells(pack_steps(table, ["key", "value"], F.col("step")), ["key"], ["value"])
+
+    weakest_first = sorted(rows, key=lambda row: -1 if row[1] is None else row[1])
+    winners = {(key, step): value for key, value, step in weakest_first}
+    wanted = []
+    for (key, step), value in sorted(winners.items()):
+        goes_on = winners.get((key, step - 1), "absent") == value
+        wanted.append((key, value, wanted.pop()[2] if goes_on else step, step))
+    assert sorted(tuples(spells), key=lambda spell: spell[::2]) == wanted
+
+
 @pytest.mark.parametrize("most_per_key", [None, 600], ids=["blocks", "window"])
 def test_running_values_cross_the_borders_of_blocks(spark, most_per_key):
     make = Random(1)

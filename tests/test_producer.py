@@ -96,6 +96,14 @@ def test_cycle_quarantines_a_bad_date_but_keeps_its_price(spark, tables, out):
     assert tuples(stored(spark, out, "test_report"), "passed") == [(True,)] * 8
 
 
+def test_cycle_values_an_inventory_that_was_just_seeded(spark, tables, out):
+    put = '{"asset_id":{"S":"a"},"item_id":{"S":"Axe"},"quantity":{"N":"2.9"}}'
+    folder = tables(inventory=INVENTORY, inventory_puts=[(1, RUN, put)], **LANDED)
+    inventory_upsert(spark, folder, out, seed=True)
+    fact = daily_cycle(spark, folder, inventory_dir=out)
+    assert tuples(fact, "asset_id", "current_value_usd") == [("a", 2469)]
+
+
 def test_live_lookups_ask_once_per_item_retry_and_fall_back(spark, tables, out, tmp_path):
     log = tmp_path / "requests"
 
@@ -125,6 +133,8 @@ def test_live_lookups_ask_once_per_item_retry_and_fall_back(spark, tables, out,
         ("c", None, None, 3),
     ]
     assert tuples(fx_lookup_outcomes(spark, out)) == [(RUN, "USD", 3.97, 1, True)]
+    events = producer_daily_run(spark, folder, responses_dir=out).where("asset_id is null")
+    assert tuples(events, "event_key") == [("USD_PLN",), ("Ż +",), ("Ż +",)]
 
 
 def test_pauses_double_between_three_tries(monkeypatch):

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tests.support import add_file, at, stored, tuples
+from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.tables import RUN_LOG, TOPIC_RECORDS
 from trovemark.streaming.ingest import consumer_stream_ingest, stream_replay_dedupe
 from trovemark.streaming.monitoring import stream_function_alarms, stream_ingest_sessions
@@ -42,6 +45,20 @@ def feed(spark, tables, out):
     return catch_up
 
 
+def test_upserts_keep_the_greatest_row_in_at_most_two_snapshots(spark, out):
+    def rows(*values: tuple):
+        return spark.createDataFrame(list(values), "key string, version int")
+
+    table = replace(KeyedTable.like(rows(), out, "table", ["key"], ["version"]), max_pending=1)
+    table.upsert(rows(), 0)
+    assert table.last_step() is None and table.read().isEmpty()
+    for step, version in enumerate([5, 7, 6, 1, 2, 3], 8):
+        table.upsert(rows(("a", version), ("b", step)), step)
+    table.upsert(rows(("a", 99)), 13)
+    assert (table.last_step(), tuples(table.read())) == (13, [("a", 7), ("b", 13)])
+    assert len(list(Path(out).rglob("snapshot=*"))) == 2
+
+
 def test_late_quote_adds_and_withdraws_alerts(feed):
     def alerts(*quotes) -> list[tuple]:
         rows = tuples(feed(stream_price_move_alerts, *quotes), "previous_ts", "event_ts")

@@ -27,13 +27,16 @@ _HELP = {
     "output_dir": "the folder for the tables that the job writes",
     "progress_dir": "where the stream keeps its offsets (default: under the output folder)",
     "puts_dir": "the folder with the put requests (default: the input folder)",
+    "inventory_dir": "the folder with the inventory (default: the input folder)",
+    "responses_dir": "the folder with the landed lookups (default: the input folder)",
+    "seed": "start from an empty inventory",
     "run_time": "the time of the run, in ISO 8601",
     "cutoff": "use only rows from before this time, in ISO 8601",
     "now": "the time to count ages from, in ISO 8601",
     "first_day": "the first day to write",
     "last_day": "the last day to write",
     "days": "how many of the last days a new table gets one by one",
-    "strict": "end with status 1 if a test of the marts fails",
+    "strict": "end with status 1 if the data fails a check",
     "to_broker": "also send the events to the broker",
     "redelivery_horizon": "drop records that come again within this time, such as '2 hours'",
 }

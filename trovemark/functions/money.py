@@ -30,6 +30,11 @@ def to_cents(amount: Column) -> Column:
     return amount.try_cast(CENTS)
 
 
+def rankable(raw_amount: Column) -> Column:
+    """A raw amount that ranks as its money would, so that only winners need to be converted."""
+    return F.when(F.abs(raw_amount) < _LIMIT, raw_amount)
+
+
 def is_usable(raw_amount: Column) -> Column:
     """Whether a raw price or rate is positive as money, in a form that Parquet scans can apply."""
     return (raw_amount >= _LEAST_POSITIVE) & (raw_amount < _LIMIT)

@@ -1,15 +1,25 @@
-"""Estimated quantiles."""
+"""Estimated quantiles, from KLL sketches (Karnin, Lang and Liberty, 2016)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An estimate's rank is off by at most one part in this many.
-_ACCURACY = 2000
+# Up to this many values a sketch is exact. Beyond, a rank is off by about a thousandth at most.
+_SKETCH_SIZE = 4096
 
 
-def estimated_quantiles(value: Column, **fractions: float) -> list[Column]:
-    """Aggregates named like the keywords. They all read from one mergeable sketch per group."""
-    estimates = F.percentile_approx(value, list(fractions.values()), _ACCURACY)
+def quantile_sketch(value: Column) -> Column:
+    """Aggregate: a sketch of the values, whose size hardly grows with their number."""
+    return F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+
+
+def merged_sketch(sketch: Column) -> Column:
+    """Aggregate: one sketch of all the values behind many."""
+    return F.kll_merge_agg_double(sketch, _SKETCH_SIZE)
+
+
+def quantiles(sketch: Column, **fractions: float) -> list[Column]:
+    """The sketch's estimate for each fraction, named like its keyword."""
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(fractions.values())))
     return [estimates[position].alias(name) for position, name in enumerate(fractions)]

@@ -6,7 +6,7 @@ the session's time zone and its daylight saving cannot move a value.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def period_of(time: str, length: timedelta) -> Column:
+    """The start of the tumbling window of this ``length`` that a time column falls into."""
+    return F.window(time, f"{length.total_seconds()} seconds").start
+
+
 def week_of(time: str) -> Column:
     """The Monday that begins the UTC week of a time column."""
     return F.trunc(day_of(time), "week")

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trovemark.functions.times import month_of
+
+_LONGEST_MONTH = 31
+
 
 def carry_forward(series: DataFrame, keys: Sequence[str], day: str, last_day: Column) -> DataFrame:
     """Repeat each row on every day before its key's next row, and the last one to ``last_day``.
@@ -22,3 +26,37 @@ def carry_forward(series: DataFrame, keys: Sequence[str], day: str, last_day: Co
         .withColumn(day, F.date_from_unix_date(day))
         .drop("_until")
     )
+
+
+def fill_months(wanted: DataFrame, series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For each distinct key and ``month`` of ``wanted``, the ``value`` in force on each day.
+
+    ``series`` has at most one row per key and ``day``. A value, also a null, holds until the next
+    row, however many months later that is. The array ``by_day`` starts with the month's first day.
+    """
+    changes = F.col("changes")
+    change = F.struct(F.dayofmonth("day").alias("since"), F.col(value).alias("value"))
+    known = series.select(*keys, month_of("day").alias("month"), change.alias("change"))
+    months = (
+        known.unionByName(wanted.select(*keys, "month").distinct(), allowMissingColumns=True)
+        .repartition(*keys)
+        .groupBy(*keys, "month")
+        .agg(
+            F.sort_array(F.collect_list("change")).alias("changes"),
+            F.bool_or(F.col("change").isNull()).alias("wanted"),
+        )
+    )
+
+    earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.last(F.try_element_at(changes, F.lit(-1)), ignorenulls=True).over(earlier)
+    opening = F.struct(F.lit(1).alias("since"), closing.value.alias("value"))
+
+    def until_next(current: Column, position: Column) -> Column:
+        end = F.coalesce(F.get(changes, position + 1).since, F.lit(_LONGEST_MONTH + 1))
+        return F.array_repeat(current.value, end - current.since)
+
+    return (
+        months.withColumn("changes", F.concat(F.array(opening), changes))
+        .where("wanted")
+        .select(*keys, "month", F.flatten(F.transform(changes, until_next)).alias("by_day"))
+    )

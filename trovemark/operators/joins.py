@@ -1,4 +1,4 @@
-"""Joins of many rows to at most one, built to withstand hot keys."""
+"""Joins of many rows to one or a few, built to withstand hot keys."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 class QualityError(Exception):
-    """Raised on request when a declared test has failures."""
+    """Raised on request when data fails a check."""
 
 
 def _test_pass(rows: DataFrame, unique: str | None, not_null: Sequence[str]) -> DataFrame:

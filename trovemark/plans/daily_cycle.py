@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trovemark.plans.ingest.load import decoded_once, load_batch
 from trovemark.plans.marts.build import build_marts
-from trovemark.plans.producer.publish import latest_run_time, publish_run, run_name
+from trovemark.plans.producer.publish import RunInputs, publish_run, run_name
 from trovemark.runtime import output_folder
 from trovemark.sources.events import decode_events
 from trovemark.sources.tables import Histories
@@ -19,6 +19,8 @@ def daily_cycle(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
+    inventory_dir: str | None = None,
+    responses_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Publish a run, load its events, rebuild and test the marts, and return the fact.
@@ -27,9 +29,10 @@ def daily_cycle(
     replaces what an earlier try of the same run left, so the cycle can be restarted at any point.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    run_time = run_time or latest_run_time(spark, data_dir)
+    inputs = RunInputs.read(spark, inventory_dir or data_dir, responses_dir or data_dir)
+    run_time = run_time or inputs.last_run_time()
     if run_time is not None:
-        records = publish_run(spark, data_dir, folder, run_time)
+        records = publish_run(inputs, folder, run_time)
         with decoded_once(decode_events(records.select("topic", "payload"))) as decoded:
             load_batch(decoded, folder, run_name(run_time), lineage=["topic"])
     return build_marts(Histories.working_copies(spark, data_dir, folder), folder, strict).fact

@@ -5,38 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import day_of
 from trovemark.operators.joins import lookup_day
-from trovemark.operators.latest import latest_by
-from trovemark.plans.marts.dimension import NEWEST_SNAPSHOT, asset_dimension
-from trovemark.plans.marts.staging import stage_assets
+from trovemark.plans.history.holdings import holding_spells, snapshot_days
+from trovemark.plans.marts.dimension import asset_dimension
 from trovemark.plans.producer.inventory import with_defaults
 from trovemark.sources.tables import ASSETS_HISTORY, INVENTORY
 
 
-def daily_holdings(assets_history: DataFrame) -> DataFrame:
-    """Each asset's item, quantity and price in its newest snapshot of each ``day``.
-
-    Ties are broken as in the dimension. Attributes that rank after the quantity cannot change
-    the outcome, so they are not read.
-    """
-    deciding = NEWEST_SNAPSHOT[: NEWEST_SNAPSHOT.index("quantity") + 1]
-    snapshots = stage_assets(assets_history).select(
-        "asset_id", day_of("last_updated").alias("day"), *deciding
-    )
-    newest = latest_by(snapshots, ["asset_id", "day"], deciding)
-    return newest.select("day", "asset_id", "item_id", "quantity", "buy_price")
-
-
-def snapshot_days(assets_history: DataFrame) -> DataFrame:
-    """Each ``day`` that has a snapshot, with the ``day_before`` and ``day_after`` that have one."""
-    in_order = Window.orderBy("day")
-    days = assets_history.select(day_of("last_updated").alias("day")).distinct()
-    return days.withColumns(
-        {"day_before": F.lag("day").over(in_order), "day_after": F.lead("day").over(in_order)}
-    )
-
-
 def _change(day: str, change_type: Column, old: Column, new: Column) -> Column:
     return F.struct(
         F.col(day).alias("snapshot_day"),
@@ -49,16 +24,20 @@ def _change(day: str, change_type: Column, old: Column, new: Column) -> Column:
 def daily_changes(assets_history: DataFrame) -> DataFrame:
     """Assets added, removed, returned or resized since the previous day with a snapshot.
 
-    Each day on which an asset is present looks back for its own change and ahead for its
-    removal, so absent days never have to be spelled out.
+    Nothing changes within a spell. Its first day looks back for an arrival or a new quantity,
+    and its last day looks ahead for a removal, so absent days never have to be spelled out.
     """
-    by_day = Window.partitionBy("asset_id").orderBy("day")
-    neighbours = {
-        "seen_before": F.lag("day").over(by_day),
-        "seen_after": F.lead("day").over(by_day),
-        "quantity_before": F.lag("quantity").over(by_day),
-    }
-    holdings = daily_holdings(assets_history).withColumns(neighbours)
+    in_order = Window.partitionBy("asset_id").orderBy("first_day")
+    spells = holding_spells(assets_history).withColumns(
+        {
+            "seen_before": F.lag("last_day").over(in_order),
+            "seen_after": F.lead("first_day").over(in_order),
+            "quantity_before": F.lag("quantity").over(in_order),
+        }
+    )
+    calendar = snapshot_days(assets_history)
+    for end, neighbour in (("first_day", "day_before"), ("last_day", "day_after")):
+        spells = lookup_day(spells, calendar.select(F.col("day").alias(end), neighbour), end)
 
     quantity, quantity_before = F.col("quantity"), F.col("quantity_before")
     stayed = F.col("seen_before") == F.col("day_before")
@@ -70,12 +49,11 @@ def daily_changes(assets_history: DataFrame) -> DataFrame:
     )
     departure = F.when(~F.col("seen_after").eqNullSafe(F.col("day_after")), "removed")
     changes = F.array(
-        _change("day", arrival, F.when(stayed, quantity_before), quantity),
+        _change("first_day", arrival, F.when(stayed, quantity_before), quantity),
         _change("day_after", departure, quantity, F.lit(None).cast("bigint")),
     )
     return (
-        lookup_day(holdings, snapshot_days(assets_history), "day")
-        .select("asset_id", "item_id", F.inline(changes))
+        spells.select("asset_id", "item_id", F.inline(changes))
         .where(F.col("change_type").isNotNull())
         .select(
             "snapshot_day", "asset_id", "item_id", "change_type", "old_quantity", "new_quantity"
@@ -112,5 +90,5 @@ def inventory_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_dim_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets never loaded, removed but still valued, or loaded with other values."""
-    dimension = asset_dimension(ASSETS_HISTORY.read(spark, data_dir))
+    dimension = asset_dimension(ASSETS_HISTORY.read(spark, data_dir), through="quantity")
     return reconcile(INVENTORY.read(spark, data_dir), dimension)

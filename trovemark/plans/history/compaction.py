@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,20 @@ def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
 
 
 def history_compaction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Write compacted copies of the three histories, and report what each day lost.
 
     Only rows equal in every column are merged, so the marts come out the same from the copies.
+    With ``first_day`` or ``last_day`` only the days in that range are read and replaced.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    jobs = [partial(compact, table.read(spark, data_dir), table, folder) for table in HISTORIES]
+    jobs = [
+        partial(compact, history.read_days(spark, data_dir, first_day, last_day), history, folder)
+        for history in HISTORIES
+    ]
     return reduce(DataFrame.union, run_together(spark, *jobs))

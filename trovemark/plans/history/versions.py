@@ -6,47 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.text import surrogate_key
-from trovemark.operators.latest import latest_by
-from trovemark.operators.running import (
-    Running,
-    count_values,
-    following,
-    previous,
-    sum_before,
-    with_running,
-)
+from trovemark.operators.joins import broadcast_if_few
+from trovemark.operators.running import Running, following, previous, sum_before, with_running
+from trovemark.operators.spells import STEPS, pack_steps, winning_spells
 from trovemark.plans.marts.dimension import ATTRIBUTES
 from trovemark.plans.marts.staging import stage_assets
-from trovemark.runtime import output_folder
+from trovemark.runtime import materialise, output_folder
 from trovemark.sources.sinks import replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
 
 ASSET_VERSIONS = "asset_versions"
 
 
+def _spells_of_runs(assets_history: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
+    """Each asset's staged ``state`` over consecutive runs, from ``first_seen`` to ``last_seen``."""
+    counted = with_running(runs, [], ["last_updated"], {"run_no": sum_before(F.lit(1))}, run_count)
+    numbers = broadcast_if_few(counted.fillna({"run_no": 0}), run_count)
+    run_no, block = F.col("run_no"), F.col("block")
+    packed = pack_steps(
+        assets_history.join(numbers, "last_updated"),
+        ["asset_id", (run_no - run_no % STEPS).alias("block"), *ATTRIBUTES],
+        run_no % STEPS,
+    )
+    return (
+        winning_spells(stage_assets(packed), ["asset_id", "block"], ATTRIBUTES)
+        .withColumns({"first": block + F.col("first"), "last": block + F.col("last")})
+        .join(numbers.toDF("first_seen", "first"), "first", "left")
+        .join(numbers.toDF("last_seen", "last"), "last", "left")
+        .select("asset_id", "first_seen", "last_seen", F.struct(*ATTRIBUTES).alias("state"))
+    )
+
+
 def asset_versions(assets_history: DataFrame) -> DataFrame:
     """One row per version of an asset, valid until the next version begins.
 
     A version begins wherever the staged attributes differ from the snapshot before, also when
-    they change back. Only the snapshots that open or close a version go on to be numbered.
+    they change back. Only the spells that open or close a version go on to be numbered.
     """
-    runs = count_values(assets_history, "last_updated")
-    state, time, after = F.col("state"), F.col("last_updated"), F.col("after")
+    runs = materialise(assets_history.select("last_updated").distinct())
+    run_count = runs.count()
+    state, time, after = F.col("state"), F.col("first_seen"), F.col("after")
 
     def over_time(rows: DataFrame, **columns: Running) -> DataFrame:
-        return with_running(rows, ["asset_id"], [time], columns, most_per_key=runs)
+        return with_running(rows, ["asset_id"], [time], columns, most_per_key=run_count)
 
-    snapshots = latest_by(stage_assets(assets_history), ["asset_id", "last_updated"], ATTRIBUTES)
     compared = over_time(
-        snapshots.select("asset_id", time, F.struct(*ATTRIBUTES).alias("state")),
+        _spells_of_runs(assets_history, runs, run_count),
         before=previous(state),
         after=following(F.struct(time, state)),
     )
     edges = compared.select(
         "asset_id",
         time,
+        "last_seen",
         state,
-        after.last_updated.alias("valid_to"),
+        after.first_seen.alias("valid_to"),
         (~state.eqNullSafe(F.col("before"))).alias("opens"),
         (~state.eqNullSafe(after.state)).alias("closes"),
     ).where("opens or closes")
@@ -61,7 +75,7 @@ def asset_versions(assets_history: DataFrame) -> DataFrame:
             "state.*",
             F.when(F.col("opens"), time).otherwise(F.col("opened")).alias("valid_from"),
             "valid_to",
-            time.alias("last_seen"),
+            "last_seen",
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.text import decode_base64_text
 from trovemark.operators.documents import with_column_once, with_json_object
+from trovemark.operators.quality import QualityError
 from trovemark.plans.ingest.load import decoded_once, load_batch, loaded_events
 from trovemark.runtime import output_folder
 from trovemark.sources.events import (
@@ -76,6 +77,17 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _is_unreadable() -> Column:
+    return F.col("broken") | (F.col("is_record") & ~F.col("readable"))
+
+
+def require_readable(decoded: DataFrame) -> None:
+    """Raise ``QualityError`` if an envelope or one of its records is no JSON object."""
+    count, first = decoded.where(_is_unreadable()).agg(F.count("*"), F.min("envelope_id")).first()
+    if count:
+        raise QualityError(f"{count} unreadable bodies or records, the first in envelope {first}")
+
+
 def strict_statuses(envelopes: DataFrame) -> DataFrame:
     """What all-or-nothing loading would make of each envelope.
 
@@ -83,7 +95,7 @@ def strict_statuses(envelopes: DataFrame) -> DataFrame:
     rows for its table. Only inventory records without an asset id are skipped one by one.
     """
     skipped = F.col("reason").eqNullSafe("missing_asset_id")
-    failed = F.bool_or(F.col("broken") | (F.col("is_record") & ~F.col("readable")))
+    failed = F.bool_or(_is_unreadable())
 
     def tally(kind: EventKind) -> tuple[Column, Column]:
         offered = F.col("is_record") & kind.is_target() & ~skipped
@@ -108,12 +120,13 @@ def strict_statuses(envelopes: DataFrame) -> DataFrame:
 
 
 def consumer_envelope_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the envelopes that are not loaded yet, and return all rows appended so far.
 
     A batch's envelope ids are recorded last. Until they are, the batch counts as not done, and
-    the next run writes it again in the same place.
+    the next run writes it again in the same place. With ``strict``, broken JSON fails the whole
+    batch before anything is written, instead of going to the quarantine.
     """
     folder = output_folder(spark, data_dir, output_dir)
     envelopes = EVENT_ENVELOPES.read_to_parse(spark, data_dir)
@@ -125,6 +138,8 @@ def consumer_envelope_ingest(
         envelopes = envelopes.join(done, "envelope_id", "left_anti")
 
     with decoded_once(decode_envelopes(envelopes).where("broken or is_record")) as decoded:
+        if strict:
+            require_readable(decoded)
         load_batch(decoded, folder, batch, _LINEAGE)
     append_batch(envelopes.select("envelope_id"), folder, LOADED_ENVELOPES, batch)
     return loaded_events(decoded, folder, _LINEAGE)

@@ -122,7 +122,7 @@ def unpriced_item_estimates(
 ) -> DataFrame:
     """Write an estimated price for every held item, and the errors on held-out items."""
     folder = output_folder(spark, data_dir, output_dir)
-    dimension = asset_dimension(ASSETS_HISTORY.read(spark, data_dir))
+    dimension = asset_dimension(ASSETS_HISTORY.read(spark, data_dir), through="category")
     estimates = estimate_prices(dimension, PRICES_HISTORY.read(spark, data_dir))
     stored = replace_table(estimates, folder, ESTIMATES)
     write_report(estimate_errors(stored), folder, ESTIMATE_ERRORS)

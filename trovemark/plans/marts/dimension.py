@@ -24,25 +24,35 @@ ATTRIBUTES = (
 NEWEST_SNAPSHOT = ("last_updated", *ATTRIBUTES)
 
 
+def attributes_through(last: str | None) -> tuple[str, ...]:
+    """The attributes up to ``last``, or all. Later ones cannot change which of these win a tie."""
+    return ATTRIBUTES[: ATTRIBUTES.index(last) + 1] if last else ATTRIBUTES
+
+
 def newest_snapshots(assets_history: DataFrame, *within: str) -> DataFrame:
     """Each asset's newest staged snapshot with its surrogate key, of a table or a stream.
 
     With ``within`` columns, the newest for each of their values.
     """
-    newest = latest_by(stage_assets(assets_history), ["asset_id", *within], NEWEST_SNAPSHOT)
+    order = [name for name in NEWEST_SNAPSHOT if name in assets_history.columns]
+    newest = latest_by(stage_assets(assets_history), ["asset_id", *within], order)
     return newest.select(surrogate_key("asset_id").alias("asset_sk"), "*")
 
 
-def asset_dimension(assets_history: DataFrame) -> DataFrame:
+def asset_dimension(assets_history: DataFrame, through: str | None = None) -> DataFrame:
     """One row per asset that was ever seen. An asset missing from later snapshots stays.
 
     Daily snapshots nearly always repeat the day before. A hash aggregation folds those repeats
-    first, so staging and the comparison of whole rows only see an asset's distinct versions.
+    first, so staging and the comparison of whole rows only see an asset's distinct versions. A
+    stream allows just one aggregation and goes without that.
+
+    The attributes after ``through`` are left out and not read.
     """
-    versions = assets_history.groupBy("asset_id", *ATTRIBUTES).agg(
-        F.max("last_updated").alias("last_updated")
-    )
-    return newest_snapshots(versions)
+    version = ["asset_id", *attributes_through(through)]
+    snapshots = assets_history.select(*version, "last_updated")
+    if not snapshots.isStreaming:
+        snapshots = snapshots.groupBy(version).agg(F.max("last_updated").alias("last_updated"))
+    return newest_snapshots(snapshots)
 
 
 def item_categories(dimension: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trovemark.functions.money import convert, ratio, to_cents, value_of
@@ -14,6 +16,25 @@ from trovemark.sources.tables import Histories
 FCT_PORTFOLIO = "fct_portfolio"
 
 
+@cache
+def _measures() -> tuple[Column, ...]:
+    """The columns that the fact adds to the dimension. A stream needs them again for each batch."""
+    price, price_pln, gain = F.col("price_usd"), F.col("price_pln"), F.col("gain_pln")
+    quantity = F.col("quantity")
+    return (
+        price.alias("current_price_usd"),
+        to_cents(price_pln).alias("current_price_pln"),
+        F.col("price_fetched_at"),
+        F.col("fx.rate").alias("usd_pln_rate"),
+        F.col("fx.rate_fetched_at").alias("rate_fetched_at"),
+        value_of(price, quantity).alias("current_value_usd"),
+        value_of(price_pln, quantity).alias("current_value_pln"),
+        to_cents(gain).alias("pnl_per_unit_pln"),
+        value_of(gain, quantity).alias("pnl_total_pln"),
+        to_cents(ratio(gain, F.col("buy_price_pln")) * 100).alias("pnl_pct"),
+    )
+
+
 def value_assets(dimension: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Value every asset at the newest ``prices`` and ``rates``.
 
@@ -21,42 +42,24 @@ def value_assets(dimension: DataFrame, prices: DataFrame, rates: DataFrame) -> D
     price counts as PLN whatever its currency. Totals are rounded once, not built from the
     rounded unit amounts. The one rate needed reaches the tasks as a scalar, without a join.
     """
+    assets = dimension.drop("last_updated").withColumnRenamed("buy_price", "buy_price_pln")
     valuation_rate = rates.where(is_valuation_pair()).select(F.struct("rate", "rate_fetched_at"))
-    price, price_pln, gain = F.col("price_usd"), F.col("price_pln"), F.col("gain_pln")
-    quantity, cost = F.col("quantity"), F.col("buy_price")
     return (
-        lookup(dimension, prices, ["item_id"])
+        lookup(assets, prices, ["item_id"])
         .withColumn("fx", valuation_rate.scalar())
-        .withColumn("price_pln", convert(price, F.col("fx.rate")))
-        .withColumn("gain_pln", price_pln - cost)
-        .select(
-            "asset_sk",
-            "asset_id",
-            "item_id",
-            "buy_date",
-            cost.alias("buy_price_pln"),
-            "buy_currency",
-            "quantity",
-            "category",
-            "purchase_channel",
-            price.alias("current_price_usd"),
-            to_cents(price_pln).alias("current_price_pln"),
-            "price_fetched_at",
-            F.col("fx.rate").alias("usd_pln_rate"),
-            F.col("fx.rate_fetched_at").alias("rate_fetched_at"),
-            value_of(price, quantity).alias("current_value_usd"),
-            value_of(price_pln, quantity).alias("current_value_pln"),
-            to_cents(gain).alias("pnl_per_unit_pln"),
-            value_of(gain, quantity).alias("pnl_total_pln"),
-            to_cents(ratio(gain, cost) * 100).alias("pnl_pct"),
-        )
+        .withColumn("price_pln", convert(F.col("price_usd"), F.col("fx.rate")))
+        .withColumn("gain_pln", F.col("price_pln") - F.col("buy_price_pln"))
+        .select(*assets.columns, *_measures())
     )
 
 
-def portfolio_fact(histories: Histories) -> DataFrame:
-    """The fact straight from the histories, as one lazy plan."""
+def portfolio_fact(histories: Histories, through: str | None = None) -> DataFrame:
+    """The fact straight from the histories, as one lazy plan.
+
+    The assets' attributes after ``through`` are left out and not read.
+    """
     return value_assets(
-        asset_dimension(histories.assets),
+        asset_dimension(histories.assets, through),
         newest_prices(histories.prices),
-        newest_rates(histories.rates),
+        newest_rates(histories.rates.where(is_valuation_pair())),
     )

@@ -17,8 +17,11 @@ from trovemark.plans.marts.dimension import (
 )
 from trovemark.runtime import cached, output_folder
 from trovemark.sources.keyed_table import KeyedTable
+from trovemark.sources.sinks import read_like, replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
 
+STARTING_DIMENSION = "dim_assets_start"
+
 
 def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
     """The ``final`` dimension, with what happened to each asset since ``start``."""
@@ -43,7 +46,8 @@ def dim_assets_incremental_merge(
 
     An empty ``output_dir`` first gets the dimension of everything before the last ``days``.
     A later run goes on with the first day that is not merged yet, so merge a day when it is over.
-    Outcomes compare with the dimension that the table started from.
+    Outcomes compare with the dimension that the table started from. However many days a run
+    catches up on, it rewrites the whole table once.
     """
     folder = output_folder(spark, data_dir, output_dir)
     last_day = ASSETS_HISTORY.last_day(spark, data_dir)
@@ -53,14 +57,16 @@ def dim_assets_incremental_merge(
 
     start_day = last_day - timedelta(days=days)
     start = asset_dimension(ASSETS_HISTORY.read_days(spark, data_dir, None, start_day))
-    # A day's snapshot touches nearly every asset, so it is folded in at once.
-    table = KeyedTable.like(start, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT, max_pending=0)
-    if table.last_step() is None:
-        table.upsert(start, start_day.toordinal())
+    table = KeyedTable.like(start, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT)
+    merged = table.last_step()
+    if merged is None:
+        merged = start_day.toordinal()
+        table.upsert(replace_table(start, folder, STARTING_DIMENSION), merged)
 
-    steps = range(table.last_step() + 1, last_day.toordinal() + 1)
+    steps = range(merged + 1, last_day.toordinal() + 1)
     unmerged = ASSETS_HISTORY.read_days(spark, data_dir, date.fromordinal(steps.start), last_day)
     with cached(newest_snapshots(unmerged.withColumn("day", day_of("last_updated")), "day")) as new:
         for step in steps:
-            table.upsert(new.where(F.col("day") == date.fromordinal(step)).drop("day"), step)
-    return merge_outcomes(table.read_initial(), table.read())
+            of_day = new.where(F.col("day") == date.fromordinal(step)).drop("day")
+            table.upsert(of_day, step, fold=step == steps[-1])
+    return merge_outcomes(read_like(start, folder, STARTING_DIMENSION), table.read())

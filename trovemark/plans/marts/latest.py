@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemark.functions.money import rankable
 from trovemark.operators.latest import latest_by
 from trovemark.plans.marts.staging import offer_view, stage_prices, stage_rates
 from trovemark.sources.tables import EXCHANGE_RATES, PRICES_HISTORY
@@ -23,10 +24,11 @@ def is_valuation_pair() -> Column:
     return (F.col("from_currency") == MARKET_CURRENCY) & (F.col("to_currency") == HOME_CURRENCY)
 
 
-def newest_prices(prices_history: DataFrame) -> DataFrame:
-    """One row per item: ``price_usd`` and ``price_fetched_at``."""
-    newest = latest_by(stage_prices(prices_history), ["item_id"], ["fetched_at"])
-    return newest.withColumnRenamed("fetched_at", "price_fetched_at")
+def newest_prices(prices_history: DataFrame, *within: str) -> DataFrame:
+    """One row per item and value of ``within``: ``price_usd`` and ``price_fetched_at``."""
+    ranked = prices_history.withColumn("price_usd", rankable(F.col("price_usd")))
+    newest = latest_by(ranked, ["item_id", *within], ["timestamp", "price_usd"])
+    return stage_prices(newest).withColumnRenamed("fetched_at", "price_fetched_at")
 
 
 def newest_rates(exchange_rates: DataFrame) -> DataFrame:

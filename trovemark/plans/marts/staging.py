@@ -9,16 +9,13 @@ from trovemark.functions.money import to_money
 from trovemark.functions.text import capitalise_words
 from trovemark.sources.tables import ASSETS_HISTORY, EXCHANGE_RATES, PRICES_HISTORY
 
+_ASSET_RULES = {"buy_price": to_money, "buy_currency": F.upper, "category": capitalise_words}
+
 
 def stage_assets(assets_history: DataFrame) -> DataFrame:
     """Asset snapshots with an exact price, upper-case currency and capitalised category."""
-    return assets_history.withColumns(
-        {
-            "buy_price": to_money(F.col("buy_price")),
-            "buy_currency": F.upper("buy_currency"),
-            "category": capitalise_words(F.col("category")),
-        }
-    )
+    present = [name for name in assets_history.columns if name in _ASSET_RULES]
+    return assets_history.withColumns({name: _ASSET_RULES[name](F.col(name)) for name in present})
 
 
 def stage_prices(prices_history: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trovemark.functions.quantiles import estimated_quantiles
-from trovemark.functions.times import week_of
+from trovemark.functions.quantiles import quantile_sketch, quantiles
+from trovemark.functions.times import period_of, week_of
 from trovemark.runtime import output_folder
 from trovemark.sources.sinks import replace_table
 from trovemark.sources.tables import RUN_LOG
@@ -17,7 +18,7 @@ ALERTS = "alerts"
 
 # The alarm settings: the period judged, each function's time limit, the duration that counts as
 # too close to it, and the errors per period that raise an alarm.
-PERIOD = "300 seconds"
+PERIOD = timedelta(seconds=300)
 TIME_LIMIT_MS = {"producer": 60000.0, "consumer": 30000.0}
 DURATION_THRESHOLD_MS = {"producer": 48000.0, "consumer": 24000.0}
 ERROR_THRESHOLD = 1.0
@@ -35,37 +36,44 @@ def watched_invocations(run_log: DataFrame) -> DataFrame:
     return watched.select(RUN_LOG.columns).distinct()
 
 
+def period_totals(run_log: DataFrame) -> DataFrame:
+    """Each function's errors, longest duration and invocations in each period that has any."""
+    return (
+        watched_invocations(run_log)
+        .withColumn("period_start", period_of("ts", PERIOD))
+        .groupBy("function_name", "period_start")
+        .agg(
+            F.sum(F.col("errors").cast("double")).alias("errors"),
+            F.max(F.when(~F.isnan("duration_ms"), F.col("duration_ms"))).alias("longest_ms"),
+            F.count("*").alias("invocations"),
+        )
+    )
+
+
 def _metric(name: str, observed: Column, threshold: Column) -> Column:
     return F.struct(
         F.lit(name).alias("metric"), observed.alias("observed"), threshold.alias("threshold")
     )
 
 
-def breaches(run_log: DataFrame) -> DataFrame:
+def breaches(totals: DataFrame) -> DataFrame:
     """The periods in which a function's errors or longest duration reach their threshold.
 
     Each period is judged alone, and one without values does not breach.
     """
-    duration = F.when(~F.isnan("duration_ms"), F.col("duration_ms"))
     metrics = F.array(
         _metric("errors", F.col("errors"), F.lit(ERROR_THRESHOLD)),
         _metric("duration", F.col("longest_ms"), _of_function(DURATION_THRESHOLD_MS)),
     )
+    length = F.make_dt_interval(secs=F.lit(PERIOD.total_seconds()))
     return (
-        watched_invocations(run_log)
-        .groupBy("function_name", F.window("ts", PERIOD))
-        .agg(
-            F.sum(F.col("errors").cast("double")).alias("errors"),
-            F.max(duration).alias("longest_ms"),
-            F.count("*").alias("invocations"),
-        )
-        .select("*", F.inline(metrics))
+        totals.select("*", F.inline(metrics))
         .where(F.col("observed") >= F.col("threshold"))
         .select(
             "function_name",
             "metric",
-            F.col("window.start").alias("period_start"),
-            F.col("window.end").alias("period_end"),
+            "period_start",
+            (F.col("period_start") + length).alias("period_end"),
             "observed",
             "threshold",
             "invocations",
@@ -102,20 +110,20 @@ def weekly_durations(run_log: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("invocations"),
             F.count_if(duration >= _of_function(TIME_LIMIT_MS)).alias("timeouts"),
-            *estimated_quantiles(duration, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99),
+            *quantiles(quantile_sketch(duration), p50_ms=0.5, p95_ms=0.95, p99_ms=0.99),
         )
     )
 
 
 def function_alarms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the error and duration alarms, and write the breaches to the alerts table."""
-    alerts = breaches(RUN_LOG.read(spark, data_dir))
+    alerts = breaches(period_totals(RUN_LOG.read(spark, data_dir)))
     return replace_table(alerts, output_folder(spark, data_dir, output_dir), ALERTS)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row each time an alarm went off, with the time it cleared."""
-    return episodes(breaches(RUN_LOG.read(spark, data_dir)))
+    return episodes(breaches(period_totals(RUN_LOG.read(spark, data_dir))))
 
 
 def approx_duration_headroom(spark: SparkSession, data_dir: str) -> DataFrame:

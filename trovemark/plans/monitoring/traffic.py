@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemark.functions.quantiles import estimated_quantiles
+from trovemark.functions.quantiles import quantile_sketch, quantiles
 from trovemark.functions.times import day_of, seconds_between
 from trovemark.sources.events import EVENT_TIME, valid_events
 from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
@@ -16,6 +16,7 @@ from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
 def ingest_lags(records: DataFrame) -> DataFrame:
     """Per topic and day of arrival, how long valid events took to reach the broker."""
     lag = seconds_between(F.col(EVENT_TIME), F.col("appended_at")).cast("double")
+    lags = quantile_sketch(F.col("lag"))
     return (
         valid_events(records)
         .select(*RECORD_ID, day_of("appended_at").alias("arrival_day"), lag.alias("lag"))
@@ -24,7 +25,7 @@ def ingest_lags(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("event_count"),
             F.max("lag").alias("max_lag_s"),
-            *estimated_quantiles(F.col("lag"), p50_lag_s=0.5, p95_lag_s=0.95, p99_lag_s=0.99),
+            *quantiles(lags, p50_lag_s=0.5, p95_lag_s=0.95, p99_lag_s=0.99),
         )
     )
 

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemark.functions.money import convert, value_of
 from trovemark.functions.times import day_of
+from trovemark.operators.joins import as_of, lookup, lookup_day
 from trovemark.plans.marts.dimension import asset_dimension
-from trovemark.plans.portfolio.timeline import value_on_day
+from trovemark.plans.prices.rates import valuation_rates_on
+from trovemark.plans.prices.series import daily_last_prices
 from trovemark.runtime import materialise
 from trovemark.sources.tables import INVENTORY, Histories
 
@@ -19,20 +22,23 @@ from trovemark.sources.tables import INVENTORY, Histories
 def exit_values(inventory: DataFrame, histories: Histories) -> DataFrame:
     """Each asset of the history that the inventory lacks, with its last value and profit."""
     gone = materialise(
-        asset_dimension(histories.assets)
+        asset_dimension(histories.assets, through="quantity")
         .join(inventory, "asset_id", "left_anti")
         .withColumn("day", day_of("last_updated"))
         .select("asset_id", "item_id", "buy_date", "day", "quantity", "buy_price")
     )
-    return value_on_day(gone, gone, histories).select(
+    prices = as_of(gone, daily_last_prices(histories.prices), ["item_id"], "day")
+    rates = valuation_rates_on(gone, histories.rates)
+    price_pln, quantity = convert(F.col("price_usd"), F.col("rate")), F.col("quantity")
+    return lookup_day(lookup(gone, prices, ["item_id", "day"]), rates, "day").select(
         "asset_id",
         "item_id",
         "buy_date",
         F.col("day").alias("last_held_day"),
         F.datediff("day", "buy_date").alias("days_held"),
         "quantity",
-        F.col("value_pln").alias("exit_value_pln"),
-        F.col("pnl_pln").alias("realised_pnl_pln"),
+        value_of(price_pln, quantity).alias("exit_value_pln"),
+        value_of(price_pln - F.col("buy_price"), quantity).alias("realised_pnl_pln"),
     )
 
 

@@ -133,7 +133,7 @@ def doubtful_valuations(
         .when(seconds_between(latest.fetched_at, now) > max_age.total_seconds(), "stale")
     )
     return (
-        lookup(asset_dimension(assets_history), prices, ["item_id"])
+        lookup(asset_dimension(assets_history, through="item_id"), prices, ["item_id"])
         .select(
             "asset_id",
             "item_id",
@@ -153,12 +153,12 @@ def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position per item, with its average cost and its weight in the portfolio."""
-    return ranked_positions(portfolio_fact(Histories.read(spark, data_dir)))
+    return ranked_positions(portfolio_fact(Histories.read(spark, data_dir), through="quantity"))
 
 
 def top_gainers_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest unrealised gains and losses in each category."""
-    return leaders(portfolio_fact(Histories.read(spark, data_dir)))
+    return leaders(portfolio_fact(Histories.read(spark, data_dir), through="category"))
 
 
 def stale_valuations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from trovemark.operators.joins import as_of, lookup, lookup_day
 from trovemark.plans.marts.dimension import asset_dimension
 from trovemark.plans.marts.fact import portfolio_fact
 from trovemark.plans.marts.latest import HOME_CURRENCY
-from trovemark.plans.prices.rates import daily_rates, daily_valuation_rates
+from trovemark.plans.prices.rates import daily_rates, valuation_rates_on
 from trovemark.plans.prices.series import daily_closes
 from trovemark.runtime import materialise
 from trovemark.sources.tables import Histories
@@ -73,8 +73,7 @@ def purchase_premiums(histories: Histories, max_price_age_days: int = 7) -> Data
     recent = as_of(purchases, closes, ["item_id"], "day").where(
         F.datediff("day", "known_on") <= max_price_age_days
     )
-    usable_rates = daily_valuation_rates(histories.rates.where(is_usable(F.col("rate"))))
-    rates = as_of(purchases, usable_rates, [], "day").select("day", "rate").dropna()
+    rates = valuation_rates_on(purchases, histories.rates.where(is_usable(F.col("rate")))).dropna()
     market_value = (F.col("close_usd") * F.col("rate")).cast("double") * F.col("units")
     return (
         lookup_day(lookup(purchases, recent, ["item_id", "day"], "inner"), rates, "day", "inner")
@@ -119,7 +118,7 @@ def internal_returns(fact: DataFrame, today: Column) -> DataFrame:
 def converted_cost_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrealised profit with foreign-currency purchases converted at their day's rate."""
     histories = Histories.read(spark, data_dir)
-    return converted_costs(portfolio_fact(histories), histories.rates)
+    return converted_costs(portfolio_fact(histories, through="quantity"), histories.rates)
 
 
 def channel_purchase_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +130,4 @@ def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's internal rate of return up to the day of the last snapshot."""
     histories = Histories.read(spark, data_dir)
     today = histories.assets.select(F.max("last_updated").cast("date")).scalar()
-    return internal_returns(portfolio_fact(histories), today)
+    return internal_returns(portfolio_fact(histories, through="quantity"), today)

@@ -59,4 +59,4 @@ def value_at_risk(fact: DataFrame, prices_history: DataFrame, one_day_in: int =
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day 95 percent value at risk and expected shortfall of each category."""
     histories = Histories.read(spark, data_dir)
-    return value_at_risk(portfolio_fact(histories), histories.prices)
+    return value_at_risk(portfolio_fact(histories, through="category"), histories.prices)

@@ -1,4 +1,8 @@
-"""The portfolio over time: each day valued with only what was known on that day."""
+"""The portfolio over time: each day valued with only what was known on that day.
+
+Holdings meet their prices as spells, a month at a time. They are spread out into days only after
+the last shuffle, on their way into a sum or a file.
+"""
 
 from __future__ import annotations
 
@@ -9,57 +13,67 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trovemark.functions.money import TOTAL, convert, total, value_of
-from trovemark.functions.times import day_of
-from trovemark.operators.joins import as_of, lookup, lookup_day
-from trovemark.operators.latest import latest_by
-from trovemark.plans.history.changes import daily_holdings, snapshot_days
-from trovemark.plans.marts.staging import stage_prices
+from trovemark.functions.times import month_of
+from trovemark.operators.calendar import fill_months
+from trovemark.operators.joins import lookup, lookup_day
+from trovemark.plans.history.holdings import holding_spells, snapshot_days
 from trovemark.plans.prices.market import INDEX_BASE
-from trovemark.plans.prices.rates import daily_valuation_rates
+from trovemark.plans.prices.rates import valuation_rates_on
+from trovemark.plans.prices.series import daily_last_prices
 from trovemark.runtime import output_folder
-from trovemark.sources.sinks import read_like, replace_partitions
+from trovemark.sources.sinks import read_like, write_partitions
 from trovemark.sources.tables import ASSETS_HISTORY, Histories
 
 DAILY_VALUATIONS = "asset_daily_valuation"
 
 
-def value_on_day(holdings: DataFrame, item_days: DataFrame, histories: Histories) -> DataFrame:
-    """Add the ``price_usd``, ``rate``, ``value_pln`` and ``pnl_pln`` of each holding's ``day``.
-
-    ``item_days`` is any cheap table that has every ``item_id`` and ``day`` of the holdings. Prices
-    and rates are settled for those first, so the many assets of a popular item never pass through
-    a window.
-    """
-    dated_prices = stage_prices(histories.prices).withColumn("day", day_of("fetched_at"))
-    last_prices = latest_by(dated_prices, ["item_id", "day"], ["fetched_at"]).drop("fetched_at")
-    prices = as_of(item_days, last_prices, ["item_id"], "day").drop("known_on")
-    rates = as_of(item_days, daily_valuation_rates(histories.rates), [], "day").drop("known_on")
-    price_pln, quantity = F.col("price_pln"), F.col("quantity")
+def priced_spells(histories: Histories) -> DataFrame:
+    """Each holding spell with ``prices``: its item's price as known on each of its days."""
+    held = histories.assets.select("item_id", month_of("last_updated").alias("month"))
+    months = fill_months(held, daily_last_prices(histories.prices), ["item_id"], "price_usd")
+    days = F.datediff("last_day", "first_day") + 1
     return (
-        lookup_day(lookup(holdings, prices, ["item_id", "day"]), rates, "day")
-        .withColumn("price_pln", convert(F.col("price_usd"), F.col("rate")))
-        .withColumns(
-            {
-                "value_pln": value_of(price_pln, quantity),
-                "pnl_pln": value_of(price_pln - F.col("buy_price"), quantity),
-            }
-        )
+        lookup(holding_spells(histories.assets), months, ["item_id", "month"])
+        .withColumn("prices", F.slice("by_day", F.dayofmonth("first_day"), days))
+        .drop("by_day")
     )
 
 
-def daily_valuations(histories: Histories) -> DataFrame:
-    """Each asset on each day it was held, valued as the fact would have been that evening."""
-    item_days = histories.assets.select("item_id", day_of("last_updated").alias("day"))
-    return value_on_day(daily_holdings(histories.assets), item_days, histories).select(
+def valuation_calendar(histories: Histories) -> DataFrame:
+    """Each ``valuation_day`` with its ``rate``, and with the snapshot day and rate before it."""
+    in_order = Window.orderBy("day")
+    return valuation_rates_on(snapshot_days(histories.assets), histories.rates).select(
         F.col("day").alias("valuation_day"),
-        "asset_id",
-        "item_id",
-        "quantity",
-        F.col("buy_price").alias("buy_price_pln"),
-        F.col("price_usd").alias("current_price_usd"),
-        F.col("rate").alias("usd_pln_rate"),
-        F.col("value_pln").alias("current_value_pln"),
-        F.col("pnl_pln").alias("pnl_total_pln"),
+        "rate",
+        F.lag("day").over(in_order).alias("day_before"),
+        F.lag("rate").over(in_order).alias("rate_before"),
+    )
+
+
+def _each_day(spells: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per day of each priced spell. ``day_no`` counts those days from 0."""
+    days = spells.select("*", F.posexplode("prices").alias("day_no", "price_usd"))
+    dated = days.withColumn("valuation_day", F.date_add("first_day", "day_no"))
+    return lookup_day(dated, calendar, "valuation_day")
+
+
+def daily_valuations(spells: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each asset on each day it was held, valued as the fact would have been that evening."""
+    price_pln, quantity, cost = F.col("price_pln"), F.col("quantity"), F.col("buy_price")
+    return (
+        _each_day(spells, calendar)
+        .withColumn("price_pln", convert(F.col("price_usd"), F.col("rate")))
+        .select(
+            "valuation_day",
+            "asset_id",
+            "item_id",
+            "quantity",
+            cost.alias("buy_price_pln"),
+            F.col("price_usd").alias("current_price_usd"),
+            F.col("rate").alias("usd_pln_rate"),
+            value_of(price_pln, quantity).alias("current_value_pln"),
+            value_of(price_pln - cost, quantity).alias("pnl_total_pln"),
+        )
     )
 
 
@@ -89,32 +103,35 @@ def _revalued(histories: Histories) -> DataFrame:
     An asset is ``carried`` if it is valued as the same item on both days. Its earlier quantity,
     worth ``opening`` then, is ``repriced`` at the new price and ``reconverted`` at the new rate.
     """
-    calendar = snapshot_days(histories.assets).select(
-        F.col("day").alias("valuation_day"), "day_before"
-    )
-    state = F.struct("valuation_day", "item_id", "quantity", "usd_pln_rate", "current_value_pln")
-    before = F.col("before")
-    carried = (
-        (before.valuation_day == F.col("day_before"))
-        & (before.item_id == F.col("item_id"))
-        & before.current_value_pln.isNotNull()
-        & F.col("current_value_pln").isNotNull()
-    )
+    in_order = Window.partitionBy("asset_id").orderBy("first_day")
+    ending = F.struct("last_day", "item_id", "quantity", F.element_at("prices", -1).alias("price"))
+    spells = priced_spells(histories).withColumn("before", F.lag(ending).over(in_order))
+
+    before, within_spell = F.col("before"), F.col("day_no") > 0
+    adjoins = (before.last_day == F.col("day_before")) & (before.item_id == F.col("item_id"))
 
-    def at_new_price(rate: Column) -> Column:
-        value = value_of(convert(F.col("current_price_usd"), rate), before.quantity)
-        return F.when(F.col("carried"), value)
+    def on_day_before(own: Column, of_spell_before: Column) -> Column:
+        return F.when(within_spell, own).when(adjoins, of_spell_before)
 
-    by_day = Window.partitionBy("asset_id").orderBy("valuation_day")
-    steps = daily_valuations(histories).withColumn("before", F.lag(state).over(by_day))
+    def worth(price: str, rate: str, quantity: str) -> Column:
+        return value_of(convert(F.col(price), F.col(rate)), F.col(quantity))
+
+    carried = F.col("carried")
     return (
-        lookup_day(steps, calendar, "valuation_day")
-        .withColumn("carried", carried)
+        _each_day(spells, valuation_calendar(histories))
+        .withColumns(
+            {
+                "price_before": on_day_before(F.get("prices", F.col("day_no") - 1), before.price),
+                "quantity_before": on_day_before(F.col("quantity"), before.quantity),
+                "current_value_pln": worth("price_usd", "rate", "quantity"),
+            }
+        )
+        .withColumn("opening", worth("price_before", "rate_before", "quantity_before"))
+        .withColumn("carried", F.isnotnull("opening") & F.isnotnull("current_value_pln"))
         .withColumns(
             {
-                "opening": before.current_value_pln,
-                "repriced": at_new_price(before.usd_pln_rate),
-                "reconverted": at_new_price(F.col("usd_pln_rate")),
+                "repriced": F.when(carried, worth("price_usd", "rate_before", "quantity_before")),
+                "reconverted": F.when(carried, worth("price_usd", "rate", "quantity_before")),
             }
         )
     )
@@ -182,14 +199,17 @@ def asset_daily_valuation(
     """
     folder = output_folder(spark, data_dir, output_dir)
     assets = ASSETS_HISTORY.read_days(spark, data_dir, first_day, last_day)
-    valuations = daily_valuations(replace(Histories.read(spark, data_dir), assets=assets))
-    replace_partitions(valuations, folder, DAILY_VALUATIONS, "valuation_day")
+    histories = replace(Histories.read(spark, data_dir), assets=assets)
+    by_month = priced_spells(histories).repartitionByRange("month", "asset_id")
+    valuations = daily_valuations(by_month, valuation_calendar(histories))
+    write_partitions(valuations, folder, DAILY_VALUATIONS, "valuation_day")
     return read_like(valuations, folder, DAILY_VALUATIONS)
 
 
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's value and unrealised profit on each day."""
-    return daily_totals(daily_valuations(Histories.read(spark, data_dir)))
+    histories = Histories.read(spark, data_dir)
+    return daily_totals(daily_valuations(priced_spells(histories), valuation_calendar(histories)))
 
 
 def value_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ def daily_rates(exchange_rates: DataFrame) -> DataFrame:
     return latest_by(dated, [*PAIR, "day"], ["fetched_at"])
 
 
-def daily_valuation_rates(exchange_rates: DataFrame) -> DataFrame:
-    """``day`` and ``rate`` of the pair that the portfolio is valued with."""
-    return daily_rates(exchange_rates.where(is_valuation_pair())).select("day", "rate")
+def valuation_rates_on(days: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Each distinct ``day`` with the ``rate`` in force for the pair that values the portfolio."""
+    series = daily_rates(exchange_rates.where(is_valuation_pair())).select("day", "rate")
+    return as_of(days, series, [], "day").select("day", "rate")
 
 
 def rate_calendar(exchange_rates: DataFrame) -> DataFrame:

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from trovemark.functions.money import is_usable, to_money
 from trovemark.functions.times import day_of
 from trovemark.operators.latest import latest_by
+from trovemark.plans.marts.latest import newest_prices
 from trovemark.plans.marts.staging import stage_prices
 
 
+def daily_last_prices(prices_history: DataFrame) -> DataFrame:
+    """Each item's newest ``price_usd`` of each ``day``, usable or not, as the fact takes it."""
+    newest = newest_prices(prices_history.withColumn("day", day_of("timestamp")), "day")
+    return newest.select("item_id", day_of("price_fetched_at").alias("day"), "price_usd")
+
+
 def usable_prices(prices_history: DataFrame) -> DataFrame:
     """The staged rows whose price is positive, repeats included."""
     return stage_prices(prices_history.where(is_usable(F.col("price_usd"))))

@@ -12,7 +12,7 @@ from trovemark.operators.joins import lookup
 from trovemark.operators.latest import latest_by
 from trovemark.runtime import output_folder, run_together
 from trovemark.sources.sinks import replace_table
-from trovemark.sources.tables import INVENTORY, INVENTORY_PUTS
+from trovemark.sources.tables import INVENTORY, INVENTORY_PUTS, no_rows
 
 REJECTED_PUTS = "rejected_puts"
 LISTINGS_URL = "https://market.example/listings/"
@@ -110,13 +110,21 @@ def same_day_purchases(inventory: DataFrame) -> DataFrame:
 
 
 def inventory_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, puts_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    puts_dir: str | None = None,
+    seed: bool = False,
 ) -> DataFrame:
-    """Apply the pending puts, writing a new inventory and the puts that were set aside."""
+    """Apply the pending puts, writing a new inventory and the puts that were set aside.
+
+    With ``seed`` there is no inventory yet, and the puts make the first one.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     puts = decode_puts(INVENTORY_PUTS.read(spark, puts_dir or data_dir))
     rejected = puts.where(F.col("reason").isNotNull()).select(*INVENTORY_PUTS.columns, "reason")
-    updated = apply_puts(INVENTORY.read(spark, data_dir), puts)
+    inventory = no_rows(spark, INVENTORY.schema) if seed else INVENTORY.read(spark, data_dir)
+    updated = apply_puts(inventory, puts)
     stored, _ = run_together(
         spark,
         lambda: replace_table(updated, folder, INVENTORY.name),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +47,30 @@ def run_name(run_time: datetime) -> str:
     return as_utc(run_time).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def latest_run_time(spark: SparkSession, data_dir: str) -> datetime | None:
-    """The time of the last run whose price lookups were landed."""
-    return PRICE_RESPONSES.read(spark, data_dir).agg(F.max("run_ts")).first()[0]
+class RunInputs(NamedTuple):
+    """What runs are published from."""
 
+    inventory: DataFrame
+    price_responses: DataFrame
+    fx_responses: DataFrame
 
-def run_events(
-    inventory: DataFrame, price_responses: DataFrame, fx_responses: DataFrame, run_time: datetime
-) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, inventory_dir: str, responses_dir: str) -> RunInputs:
+        responses = (table.read(spark, responses_dir) for table in (PRICE_RESPONSES, FX_RESPONSES))
+        return cls(INVENTORY.read(spark, inventory_dir), *responses)
+
+    def last_run_time(self) -> datetime | None:
+        """The time of the last run whose price lookups were landed."""
+        return self.price_responses.agg(F.max("run_ts")).first()[0]
+
+
+def run_events(inputs: RunInputs, run_time: datetime) -> DataFrame:
     """The keyed JSON records of one run, all stamped with ``run_time``.
 
     Each named asset gives an inventory event, and a price event if its own lookup found a price.
     The rate is sent once, unless none was found or the inventory is empty.
     """
+    inventory, price_responses, fx_responses = inputs
     of_run = F.col("run_ts") == time_literal(run_time)
     assets = with_defaults(inventory.where(F.col("item_id").isNotNull()))
     prices = price_outcomes(price_responses.where(of_run)).where(F.col("price_usd").isNotNull())
@@ -93,17 +105,15 @@ def summarise_events(records: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def publish_run(spark: SparkSession, data_dir: str, folder: str, run_time: datetime) -> DataFrame:
+def publish_run(inputs: RunInputs, folder: str, run_time: datetime) -> DataFrame:
     """Write a run's records by topic, its summary and the assets skipped for lack of a name.
 
     Publishing the same run again replaces it. Returns the records as stored.
     """
-    inventory, batch = INVENTORY.read(spark, data_dir), run_name(run_time)
-    responses = PRICE_RESPONSES.read(spark, data_dir), FX_RESPONSES.read(spark, data_dir)
-    events = run_events(inventory, *responses, run_time)
-    unnamed = inventory.where(F.col("item_id").isNull())
+    events, batch = run_events(inputs, run_time), run_name(run_time)
+    unnamed = inputs.inventory.where(F.col("item_id").isNull())
     records, _ = run_together(
-        spark,
+        events.sparkSession,
         lambda: append_batch(events, folder, EVENTS, batch, "topic"),
         lambda: append_batch(unnamed, folder, UNNAMED_ASSETS, batch),
     )
@@ -116,6 +126,7 @@ def producer_daily_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
+    responses_dir: str | None = None,
     to_broker: bool = False,
 ) -> DataFrame:
     """Publish a run, by default the last one landed, and return its events read back.
@@ -123,11 +134,9 @@ def producer_daily_run(
     With ``to_broker`` the stored records are also sent to the broker that the session names.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    run_time = run_time or latest_run_time(spark, data_dir)
-    if run_time is None:
-        records = no_rows(spark, _RECORD)
-    else:
-        records = publish_run(spark, data_dir, folder, run_time)
+    inputs = RunInputs.read(spark, data_dir, responses_dir or data_dir)
+    run_time = run_time or inputs.last_run_time()
+    records = publish_run(inputs, folder, run_time) if run_time else no_rows(spark, _RECORD)
     if to_broker:
         Broker.from_session(spark).send(records)
     return with_column_once(records, "sent", F.from_json("payload", _PAYLOAD)).select(

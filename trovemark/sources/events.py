@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,6 +118,19 @@ def _first_field_fault(kind: EventKind) -> Column:
     return F.when(kind.is_target(), F.coalesce(*faults))
 
 
+@cache
+def _rules(*kinds: EventKind) -> tuple[Column, Column]:
+    """The typed fields of a parsed payload, and its first fault. Both are slow to put together."""
+    text = F.col("_text")
+    typed = [name for name in (*fields_of(kinds), TIME_FIELD) if name in _PARSERS]
+    fault = F.coalesce(
+        _fault(F.col("target").isNull(), "unknown_topic"),
+        _fault(text.isNull(), "malformed"),
+        *(_first_field_fault(kind) for kind in kinds),
+    )
+    return F.struct(*(_PARSERS[name](text[name]).alias(name) for name in typed)), fault
+
+
 def decode_events(records: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
     """Parse and judge every record, given its ``topic`` and JSON ``payload``. No shuffle.
 
@@ -125,23 +138,15 @@ def decode_events(records: DataFrame, kinds: Sequence[EventKind] = KINDS) -> Dat
     complete JSON object), and the ``reason`` and ``field_name`` of a record that is not a valid
     event. A bad record never affects another.
     """
-    names = [*fields_of(kinds), TIME_FIELD]
-    as_text = ", ".join(f"{name} string" for name in names)
-    text, typed = F.col("_text"), F.col("_typed")
-    values = F.struct(*(_PARSERS[n](text[n]).alias(n) for n in names if n in _PARSERS))
+    as_text = ", ".join(f"{name} string" for name in (*fields_of(kinds), TIME_FIELD))
+    typed, fault = _rules(*kinds)
     routed = records.withColumn("target", route(F.col("topic")))
     parsed = with_json_object(routed, "_text", F.col("payload"), as_text)
-    fault = F.coalesce(
-        _fault(F.col("target").isNull(), "unknown_topic"),
-        _fault(text.isNull(), "malformed"),
-        *(_first_field_fault(kind) for kind in kinds),
-    )
-    return with_column_once(parsed.withColumn("_typed", values), "_fault", fault).select(
-        *records.columns,
-        "target",
-        *((typed if name in _PARSERS else text)[name].alias(name) for name in fields_of(kinds)),
-        typed[TIME_FIELD].alias(EVENT_TIME),
-        text.isNotNull().alias("readable"),
+    return with_column_once(parsed.withColumn("_typed", typed), "_fault", fault).select(
+        *routed.columns,
+        *(f"_typed.{name}" if name in _PARSERS else f"_text.{name}" for name in fields_of(kinds)),
+        F.col("_typed")[TIME_FIELD].alias(EVENT_TIME),
+        F.col("_text").isNotNull().alias("readable"),
         F.get("_fault", 0).alias("reason"),
         F.get("_fault", 1).alias("field_name"),
     )

@@ -1,11 +1,13 @@
-"""A stored table of one row per key that takes upserts, on plain Parquet."""
+"""A sink for upserts on plain Parquet, which has no ``MERGE``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trovemark.operators.latest import latest_by
@@ -18,13 +20,19 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+class _Part(NamedTuple):
+    step: int
+    copy: int
+    path: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which, for each key, the row that is greatest in ``order`` wins.
 
-    An upsert writes only its own rows, as ``changes=<step>``. After ``max_pending`` of those the
-    next one folds everything into a new ``snapshot=<step>``. Readers see the newest complete
-    snapshot with the complete changes after it, so a write that stops half way changes nothing.
+    An upsert writes only its own rows, beside a snapshot. After ``max_pending`` of those the next
+    one folds everything into a new snapshot. Two copies take turns at that, so the one being read
+    is never the one being replaced, and a write that stops half way changes nothing.
     """
 
     spark: SparkSession
@@ -32,24 +40,18 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str]
-    max_pending: int
+    max_pending: int = 8
 
     @classmethod
     def like(
-        cls,
-        rows: DataFrame,
-        folder: str,
-        name: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        max_pending: int = 8,
+        cls, rows: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str]
     ) -> KeyedTable:
         """The table ``name`` in ``folder``, for rows with the columns of ``rows``."""
-        return cls(rows.sparkSession, f"{folder}/{name}", rows.schema, keys, order, max_pending)
+        return cls(rows.sparkSession, f"{folder}/{name}", rows.schema, keys, order)
 
     def last_step(self) -> int | None:
-        """The greatest step that was merged to its end."""
-        return max((step for _, step in self._current_parts()), default=None)
+        """The greatest step that was merged to its end; ``None`` while the table has no rows."""
+        return max((part.step for part in self._current_parts()), default=None)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -57,37 +59,44 @@ class KeyedTable:
         rows = self._scan(parts)
         return latest_by(rows, self.keys, self.order) if len(parts) > 1 else rows
 
-    def read_initial(self) -> DataFrame:
-        """The rows of the very first upsert."""
-        return self._scan([(_SNAPSHOT, step) for step in self._steps(_SNAPSHOT)[:1]])
+    def upsert(self, rows: DataFrame, step: int, fold: bool = False) -> None:
+        """Merge ``rows``, at most one per key. Steps must rise; one already merged is skipped.
 
-    def upsert(self, rows: DataFrame, step: int) -> None:
-        """Merge ``rows``, at most one per key. Steps must rise; one already merged is skipped."""
+        With ``fold`` a new snapshot is written however few changes are pending.
+        """
         parts = self._current_parts()
-        if parts and step <= parts[-1][1]:
+        if not parts:
+            self._write_snapshot(rows, step, copy=0)
+        elif step <= parts[-1].step:
             # A stream saves its state only when a batch's rows are computed, also on a replay.
             compute(rows)
-            return
-        if 0 < len(parts) <= self.max_pending:
-            overwrite(rows, f"{self.path}/{_CHANGES}={step}")
-            return
-        if parts:
-            rows = latest_by(rows.unionByName(self._scan(parts)), self.keys, self.order)
-        overwrite(rows, f"{self.path}/{_SNAPSHOT}={step}")
-
-    def _steps(self, kind: str) -> list[int]:
-        steps = folders.partition_values(self.spark, self.path, kind, COMPLETE_MARK)
-        return sorted(int(step) for step in steps)
-
-    def _current_parts(self) -> list[tuple[str, int]]:
-        snapshots = self._steps(_SNAPSHOT)
-        if not snapshots:
+        elif fold or len(parts) > self.max_pending:
+            merged = latest_by(rows.unionByName(self._scan(parts)), self.keys, self.order)
+            self._write_snapshot(merged, step, copy=1 - parts[0].copy)
+        else:
+            overwrite(rows, f"{self._copy_path(parts[0].copy)}/{_CHANGES}={step}")
+
+    def _copy_path(self, copy: int) -> str:
+        return f"{self.path}/copy={copy}"
+
+    def _write_snapshot(self, rows: DataFrame, step: int, copy: int) -> None:
+        overwrite(rows.withColumn(_SNAPSHOT, F.lit(step)), self._copy_path(copy), _SNAPSHOT)
+
+    def _complete_parts(self, copy: int) -> list[_Part]:
+        path = self._copy_path(copy)
+        if not folders.exists(self.spark, f"{path}/{COMPLETE_MARK}"):
             return []
-        pending = [(_CHANGES, step) for step in self._steps(_CHANGES) if step > snapshots[-1]]
-        return [(_SNAPSHOT, snapshots[-1]), *pending]
+        return sorted(
+            _Part(int(step), copy, f"{path}/{kind}={step}")
+            for kind, mark in ((_SNAPSHOT, ""), (_CHANGES, COMPLETE_MARK))
+            for step in folders.partition_values(self.spark, path, kind, mark)
+        )
+
+    def _current_parts(self) -> list[_Part]:
+        """The newer snapshot, followed by its changes."""
+        return max(self._complete_parts(0), self._complete_parts(1))
 
-    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{kind}={step}" for kind, step in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))

@@ -62,16 +62,20 @@ def complete_batches(spark: SparkSession, folder: str, name: str) -> list[str]:
     return folders.partition_values(spark, table_path(folder, name), BATCH, COMPLETE_MARK)
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
+def write_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into, and leave the table's others alone.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. Creating
-    a file takes time however little goes into it, so few rows are not gathered in a single task.
+    Each task writes a file for every partition that it has rows of. Creating a file takes time
+    however little goes into it, so few rows are not gathered in a single task.
     """
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with default_setting(rows.sparkSession, _LEAST_TASK_SIZE, "1b"):
-        writer.parquet(table_path(folder, name))
+        writer.partitionBy(*partition_by).parquet(table_path(folder, name))
+
+
+def replace_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
+    """The same for rows in any order: a small partition gets one file, a large one many tasks."""
+    write_partitions(rows.hint("rebalance", *partition_by), folder, name, *partition_by)
 
 
 def read_like(template: DataFrame, folder: str, name: str) -> DataFrame:

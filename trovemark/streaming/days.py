@@ -78,17 +78,12 @@ class DailyTable:
 
 
 def keep_days_current(
-    stream: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    folder: str,
-    name: str,
-    pace: Pace,
-    after_batch: Callable[[DataFrame], object] | None = None,
+    stream: DataFrame, summarise: Callable[..., DataFrame], folder: str, name: str, pace: Pace
 ) -> DataFrame:
     """Keep table ``name`` equal to ``summarise`` of all that the stream has brought.
 
     The stream and the summary both have a ``day``, and a day's summary may depend only on that
-    day's rows. ``after_batch`` gets the whole table after each change. Returns the table.
+    day's rows. Returns the table.
     """
     arrivals = DailyTable.like(stream, folder, f"{name}_arrivals")
     summary = DailyTable.like(summarise(arrivals.read([])), folder, name)
@@ -97,8 +92,6 @@ def keep_days_current(
         days = arrivals.append(rows, batch)
         if days:
             summary.replace(summarise(arrivals.read(days)), days)
-            if after_batch:
-                after_batch(summary.read())
 
     follow(stream, store, progress_folder(folder, name), pace)
     return summary.read().drop(DAY)

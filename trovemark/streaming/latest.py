@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trovemark.plans.marts.dimension import DIM_ASSETS, NEWEST_SNAPSHOT, newest_snapshots
+from trovemark.plans.marts.dimension import DIM_ASSETS, NEWEST_SNAPSHOT, asset_dimension
 from trovemark.plans.marts.latest import PAIR, newest_prices, newest_rates
 from trovemark.runtime import output_folder
 from trovemark.sources.events import (
@@ -53,7 +53,7 @@ class LatestModel:
         return table.read()
 
 
-ASSETS = LatestModel(DIM_ASSETS, INVENTORY_EVENTS, newest_snapshots, ["asset_id"], NEWEST_SNAPSHOT)
+ASSETS = LatestModel(DIM_ASSETS, INVENTORY_EVENTS, asset_dimension, ["asset_id"], NEWEST_SNAPSHOT)
 PRICES = LatestModel(
     "latest_prices", PRICE_EVENTS, newest_prices, ["item_id"], ["price_fetched_at"]
 )

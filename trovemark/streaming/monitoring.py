@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import day_of, seconds_between
-from trovemark.plans.monitoring.alarms import ALERTS, breaches
+from trovemark.functions.times import period_of, seconds_between
+from trovemark.plans.monitoring.alarms import ALERTS, PERIOD, breaches, period_totals
 from trovemark.runtime import output_folder
-from trovemark.sources.sinks import read_like, replace_table
 from trovemark.sources.tables import RECORD_ID, RUN_LOG, TOPIC_RECORDS
-from trovemark.streaming.days import DAY, keep_days_current
+from trovemark.streaming.periods import PeriodReport
 from trovemark.streaming.runner import CATCH_UP, Pace
 
-SESSIONS = "ingest_sessions"
-
-# A longer silence ends a session. It divides a day, so no slot reaches over midnight.
-SESSION_GAP_S = 300
-
+# A longer silence ends a session.
+SESSION_GAP = timedelta(seconds=300)
 
-def _dated_breaches(run_log: DataFrame) -> DataFrame:
-    return breaches(run_log).withColumn(DAY, day_of("period_start"))
 
+def activity(arrivals: DataFrame) -> DataFrame:
+    """Each topic's distinct records, summed up in periods as long as the session gap.
 
-def activity_slots(arrivals: DataFrame) -> DataFrame:
-    """Each topic's distinct records, summed up in slots as long as the session gap.
-
-    Records of one slot are always in one session, so sessions can be built from these few
+    Records of one period are always in one session, so sessions can be built from these few
     hundred rows per topic and day, however busy the topic is.
     """
     return (
         arrivals.distinct()
-        .groupBy("topic", DAY, F.window("appended_at", f"{SESSION_GAP_S} seconds"))
+        .withColumn("period_start", period_of("appended_at", SESSION_GAP))
+        .groupBy("topic", "period_start")
         .agg(
             F.min("appended_at").alias("first_at"),
             F.max("appended_at").alias("last_at"),
             F.count("*").alias("record_count"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
-        .drop("window")
     )
 
 
-def sessions(slots: DataFrame) -> DataFrame:
-    """Join each topic's slots into sessions wherever no longer silence parts them."""
+def sessions(periods: DataFrame) -> DataFrame:
+    """Join each topic's active periods into sessions wherever no longer silence parts them."""
     in_order = Window.partitionBy("topic").orderBy("first_at")
     silence = seconds_between(F.lag("last_at").over(in_order), F.col("first_at"))
-    begins = silence.isNull() | (silence > SESSION_GAP_S)
+    begins = silence.isNull() | (silence > SESSION_GAP.total_seconds())
     return (
-        slots.withColumn("begun", F.when(begins, F.col("first_at")))
+        periods.withColumn("begun", F.when(begins, F.col("first_at")))
         .withColumn("begun", F.max("begun").over(in_order))
         .groupBy("topic", F.col("begun").alias("first_at"))
         .agg(
@@ -59,30 +54,22 @@ def sessions(slots: DataFrame) -> DataFrame:
     )
 
 
+ALARMS = PeriodReport(ALERTS, "function_name", "ts", PERIOD, period_totals, breaches)
+SESSIONS = PeriodReport("ingest_sessions", "topic", "appended_at", SESSION_GAP, activity, sessions)
+
+
 def stream_function_alarms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the alerts table current while the invocation log streams in."""
-    folder = output_folder(spark, data_dir, output_dir)
-    run_log = pace.read(spark, RUN_LOG, data_dir).withColumn(DAY, day_of("ts"))
-    return keep_days_current(run_log, _dated_breaches, folder, ALERTS, pace)
+    run_log = pace.read(spark, RUN_LOG, data_dir)
+    return ALARMS.keep_current(run_log, output_folder(spark, data_dir, output_dir), pace)
 
 
 def stream_ingest_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each topic's bursts of publishing. A late record can extend or join them."""
-    folder = output_folder(spark, data_dir, output_dir)
-    arrivals = pace.read(spark, TOPIC_RECORDS, data_dir).select(
-        *RECORD_ID,
-        "appended_at",
-        F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
-        day_of("appended_at").alias(DAY),
-    )
-
-    def store_sessions(slots: DataFrame) -> None:
-        replace_table(sessions(slots), folder, SESSIONS)
-
-    name = f"{SESSIONS}_slots"
-    slots = keep_days_current(arrivals, activity_slots, folder, name, pace, store_sessions)
-    return read_like(sessions(slots), folder, SESSIONS)
+    size = F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
+    arrivals = pace.read(spark, TOPIC_RECORDS, data_dir).select(*RECORD_ID, "appended_at", size)
+    return SESSIONS.keep_current(arrivals, output_folder(spark, data_dir, output_dir), pace)

@@ -12,10 +12,10 @@ from trovemark.functions.times import day_of
 from trovemark.operators.joins import lookup
 from trovemark.operators.latest import latest_by
 from trovemark.plans.ingest.load import decoded_once, load_batch
+from trovemark.plans.marts.dimension import DIM_ASSETS
 from trovemark.plans.marts.fact import FCT_PORTFOLIO, value_assets
 from trovemark.plans.marts.latest import is_valuation_pair
 from trovemark.runtime import output_folder, run_together
-from trovemark.sources import folders
 from trovemark.sources.events import (
     EVENT_TIME,
     INVENTORY_EVENTS,
@@ -25,8 +25,8 @@ from trovemark.sources.events import (
     decode_events,
     valid_events,
 )
-from trovemark.sources.sinks import read_like, replace_table
-from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS, table_path
+from trovemark.sources.sinks import replace_table
+from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
 from trovemark.streaming.days import DAY, keep_days_current
 from trovemark.streaming.ingest import batch_name
 from trovemark.streaming.latest import ASSETS, PRICES, RATES
@@ -80,33 +80,37 @@ def stream_portfolio_refresh(
     """Append events to working copies of the histories, and refresh both marts after each batch.
 
     The histories are read once, to start the tables of newest assets, prices and rates. After
-    that a batch only upserts into those. The fact is rewritten from them whole, because one new
-    rate changes every row of it.
+    that a batch only upserts into those. The marts are rewritten from them whole, because one new
+    rate changes every row of the fact.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    models = [(model, model.table(spark, folder)) for model in (ASSETS, PRICES, RATES)]
+    models = (ASSETS, PRICES, RATES)
+    assets, prices, rates = tables = [model.table(spark, f"{folder}/_newest") for model in models]
 
-    def current_fact() -> DataFrame:
-        return value_assets(*(table.read() for _, table in models))
+    def refresh_marts() -> DataFrame:
+        dimension = replace_table(assets.read(), folder, DIM_ASSETS)
+        fact = value_assets(dimension, prices.read(), rates.read())
+        return replace_table(fact, folder, FCT_PORTFOLIO)
+
+    fact = None
 
     def store(rows: DataFrame, batch: int) -> None:
+        nonlocal fact
         with decoded_once(rows) as events:
             upserts = [
                 partial(table.upsert, model.winners(accepted(events)), batch + 1)
-                for model, table in models
+                for model, table in zip(models, tables)
             ]
             load = partial(load_batch, events, folder, batch_name(rows, batch), RECORD_ID)
             run_together(spark, load, *upserts)
-        replace_table(current_fact(), folder, FCT_PORTFOLIO)
+        fact = refresh_marts()
 
     starts = [
         partial(table.upsert, model.newest(model.kind.history.read(spark, data_dir)), 0)
-        for model, table in models
+        for model, table in zip(models, tables)
         if table.last_step() is None
     ]
     run_together(spark, *starts)
     records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir).select(*RECORD_ID, "payload")
     follow(decode_events(records), store, progress_folder(folder, FCT_PORTFOLIO), pace)
-    if not folders.exists(spark, table_path(folder, FCT_PORTFOLIO)):
-        return replace_table(current_fact(), folder, FCT_PORTFOLIO)
-    return read_like(current_fact(), folder, FCT_PORTFOLIO)
+    return refresh_marts() if fact is None else fact
