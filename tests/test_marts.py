@@ -124,12 +124,13 @@ def test_merge_goes_on_with_the_days_that_were_added(spark, tables, out):
     folder = tables(assets_history=[*start, asset("same", last_updated=TUESDAY)])
     dim_assets_incremental_merge(spark, folder, out, days=1)
     later = [asset(name, quantity=3, last_updated=WEDNESDAY) for name in ("grown", "new")]
-    add_file(folder, ASSETS_HISTORY, later)
+    add_file(folder, ASSETS_HISTORY, [*later, asset("late", last_updated=TUESDAY)])
     for _ in range(2):
-        merged = dim_assets_incremental_merge(spark, folder, out, days=1)
+        merged = dim_assets_incremental_merge(spark, folder, out, days=1, look_back_days=1)
         assert tuples(merged, "asset_id", "outcome") == [
             ("grown", "updated"),
             ("idle", "untouched"),
+            ("late", "inserted"),
             ("new", "inserted"),
             ("same", "refreshed"),
         ]

@@ -71,6 +71,15 @@ def test_late_quote_adds_and_withdraws_alerts(feed):
     assert alerts(quote(5, 104), quote(9, 10)) == [(6, 9)]
 
 
+def test_quote_is_compared_with_one_that_came_late_for_a_day_long_past(feed):
+    def other(day: int) -> tuple:
+        return event("market-price-events", day, item_id="Bow", price_usd=1)
+
+    for batch in ([quote(2, 100)], [other(6)], [other(1), quote(5, 105)], [other(8)]):
+        feed(stream_price_move_alerts, *batch)
+    assert tuples(feed(stream_price_move_alerts, quote(8, 50)), "previous_usd") == [(105,)]
+
+
 def test_late_record_joins_two_sessions_across_midnight(feed):
     first, last = quote(1, 1, seconds=0), quote(1, 1, seconds=600)
     assert tuples(feed(stream_ingest_sessions, first, last), "record_count") == [(1,), (1,)]

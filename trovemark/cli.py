@@ -36,6 +36,7 @@ _HELP = {
     "first_day": "the first day to write",
     "last_day": "the last day to write",
     "days": "how many of the last days a new table gets one by one",
+    "look_back_days": "how many merged days to read again for rows that came late",
     "strict": "end with status 1 if the data fails a check",
     "to_broker": "also send the events to the broker",
     "redelivery_horizon": "drop records that come again within this time, such as '2 hours'",

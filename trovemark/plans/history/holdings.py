@@ -21,23 +21,29 @@ def snapshot_days(assets_history: DataFrame) -> DataFrame:
     )
 
 
+def _main_runs(assets_history: DataFrame) -> DataFrame:
+    """Each ``day`` with the time that most of its snapshots have, and its place in its month."""
+    return (
+        assets_history.groupBy("last_updated")
+        .count()
+        .groupBy(day_of("last_updated").alias("day"))
+        .agg(F.max(F.struct("count", "last_updated")).last_updated.alias("main_run"))
+        .withColumns({"month": month_of("day"), "step": F.dayofmonth("day") - 1})
+    )
+
+
 def holding_spells(assets_history: DataFrame) -> DataFrame:
     """Each asset's item, quantity and price from ``first_day`` to ``last_day`` of a ``month``.
 
     The asset has a snapshot on every day of a spell. The day's newest one counts, with ties broken
-    as in the dimension. Times are taken relative to the day's last run, which keeps their order
+    as in the dimension. Times are taken relative to the day's main run, which keeps their order
     within the day and yet lets the snapshots of different days fold into one row.
     """
     deciding = attributes_through("quantity")
     dated = assets_history.withColumn("day", day_of("last_updated"))
-    last_runs = dated.groupBy("day").agg(
-        F.max("last_updated").alias("last_run"),
-        month_of("day").alias("month"),
-        (F.dayofmonth("day") - 1).alias("step"),
-    )
-    recency = (F.col("last_updated") - F.col("last_run")).alias("recency")
+    recency = (F.col("last_updated") - F.col("main_run")).alias("recency")
     packed = pack_steps(
-        lookup_day(dated, last_runs, "day"),
+        lookup_day(dated, _main_runs(assets_history), "day"),
         ["asset_id", "month", recency, *deciding],
         F.col("step"),
     )

@@ -40,14 +40,20 @@ def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
 
 
 def dim_assets_incremental_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = 7,
+    look_back_days: int = 0,
 ) -> DataFrame:
     """Merge each of the last days of history into the stored dimension, and report the outcome.
 
     An empty ``output_dir`` first gets the dimension of everything before the last ``days``.
     A later run goes on with the first day that is not merged yet, so merge a day when it is over.
-    Outcomes compare with the dimension that the table started from. However many days a run
-    catches up on, it rewrites the whole table once.
+    That day also takes along the ``look_back_days`` before it, for rows that came late. A run
+    that catches up on a week rewrites the whole table only once.
+
+    Outcomes compare with the dimension that the table started from.
     """
     folder = output_folder(spark, data_dir, output_dir)
     last_day = ASSETS_HISTORY.last_day(spark, data_dir)
@@ -64,8 +70,11 @@ def dim_assets_incremental_merge(
         table.upsert(replace_table(start, folder, STARTING_DIMENSION), merged)
 
     steps = range(merged + 1, last_day.toordinal() + 1)
-    unmerged = ASSETS_HISTORY.read_days(spark, data_dir, date.fromordinal(steps.start), last_day)
-    with cached(newest_snapshots(unmerged.withColumn("day", day_of("last_updated")), "day")) as new:
+    first_day = date.fromordinal(steps.start)
+    unmerged = ASSETS_HISTORY.read_days(
+        spark, data_dir, first_day - timedelta(days=look_back_days), last_day
+    ).withColumn("day", F.greatest(day_of("last_updated"), F.lit(first_day)))
+    with cached(newest_snapshots(unmerged, "day")) as new:
         for step in steps:
             of_day = new.where(F.col("day") == date.fromordinal(step)).drop("day")
             table.upsert(of_day, step, fold=step == steps[-1])

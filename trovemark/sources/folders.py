@@ -30,8 +30,14 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
+    """What the stars of ``pattern`` stand for in each path below ``folder`` that fits it."""
+    file_system, wanted = _locate(spark, f"{folder}/{pattern}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(wanted) or []]
+    shape = re.compile("/" + re.escape(pattern).replace(r"\*", "([^/]*)") + "$")
+    return sorted(shape.search(path).groups() for path in paths)
+
+
 def partition_values(spark: SparkSession, table: str, column: str, holding: str = "") -> list[str]:
     """The values of a table's ``column=value`` folders, or of those with the entry ``holding``."""
-    file_system, pattern = _locate(spark, f"{table}/{column}=*/{holding}")
-    found = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
-    return sorted(re.findall(f"/{column}=([^/]*)", path)[-1] for path in found)
+    return [value for (value,) in matches(spark, table, f"{column}=*/{holding}".rstrip("/"))]

@@ -51,12 +51,6 @@ def write_report(report: DataFrame, folder: str, name: str, batch: str | None =
     return stored
 
 
-def read_batch(template: DataFrame, folder: str, name: str, batch: str) -> DataFrame:
-    """One batch of a table, with the columns of ``template``."""
-    reader = template.sparkSession.read.schema(template.schema)
-    return reader.parquet(f"{table_path(folder, name)}/{BATCH}={batch}")
-
-
 def complete_batches(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The batches of a table that were written to their end."""
     return folders.partition_values(spark, table_path(folder, name), BATCH, COMPLETE_MARK)

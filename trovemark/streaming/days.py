@@ -46,6 +46,11 @@ class DailyTable:
         """The stored days in order."""
         return folders.partition_values(self.spark, self.path, DAY)
 
+    def batches(self) -> list[tuple[str, int]]:
+        """Each day with each batch that was filed under it."""
+        filed = folders.matches(self.spark, self.path, f"{DAY}=*/{BATCH}=*")
+        return [(day, int(batch)) for day, batch in filed]
+
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of ``days``, or all rows. The folders of other days are not even listed."""
         stored = set(self.days())

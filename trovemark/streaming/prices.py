@@ -11,8 +11,9 @@ from trovemark.functions.times import day_of
 from trovemark.operators.latest import latest_by
 from trovemark.operators.running import count_values, previous, with_running
 from trovemark.runtime import output_folder
+from trovemark.sources import folders
 from trovemark.sources.events import EVENT_TIME, PRICE_EVENTS, valid_events
-from trovemark.sources.sinks import append_batch, complete_batches, read_batch
+from trovemark.sources.sinks import BATCH, COMPLETE_MARK, overwrite
 from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
 from trovemark.streaming.days import DAY, DailyTable, keep_days_current
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder
@@ -81,26 +82,33 @@ def sharp_moves(events: DataFrame, least_pct: int = 10) -> DataFrame:
     )
 
 
-def _opening(quotes: DailyTable, day: str, batch: int) -> DataFrame:
-    """Each item's last quote before ``day``, which is the first day that ``batch`` touches.
+def _opening(quotes: DailyTable, day: str) -> DataFrame:
+    """Each item's last quote before ``day``.
 
-    Openings are stored, so that the next one need not go back to the first quote. The newest one
-    from this day or earlier still holds: every batch after it touched only later days.
+    Openings are stored, so that the next one need not go back to the first quote. Each is named
+    after the last batch with a quote before its day, and is out of date once there is a later one.
     """
-    earlier_days = [stored for stored in quotes.days() if stored < day]
-    if not earlier_days:
+    spark, openings = quotes.spark, f"{quotes.folder}/{_OPENINGS}"
+    earlier = [(filed, batch) for filed, batch in quotes.batches() if filed < day]
+    if not earlier:
         return quotes.read([])
-    names = complete_batches(quotes.spark, quotes.folder, _OPENINGS)
-    stored = [(int(number), start) for number, start in (name.split("_") for name in names)]
-    usable = [(number, start) for number, start in stored if number < batch and start <= day]
-    if usable:
-        number, start = max(usable)
-        known = quotes.read(stored for stored in earlier_days if stored >= start)
-        known = known.union(read_batch(known, quotes.folder, _OPENINGS, f"{number}_{start}"))
-    else:
-        known = quotes.read(earlier_days)
-    opening = latest_by(known, ["item_id"], [EVENT_TIME])
-    return append_batch(opening, quotes.folder, _OPENINGS, f"{batch}_{day}")
+
+    def version(start: str) -> int:
+        return max(batch for filed, batch in earlier if filed < start)
+
+    def path(start: str) -> str:
+        return f"{openings}/before={start}/{BATCH}={version(start)}"
+
+    def read(start: str) -> DataFrame:
+        return spark.read.schema(quotes.schema).parquet(path(start)) if start else quotes.read([])
+
+    stored = folders.partition_values(spark, openings, "before", COMPLETE_MARK)
+    start = next((s for s in reversed(stored) if s <= day and folders.exists(spark, path(s))), "")
+    if start < day:
+        since = quotes.read(filed for filed, _ in earlier if filed >= start)
+        opening = latest_by(read(start).union(since), ["item_id"], [EVENT_TIME])
+        overwrite(opening.withColumn(BATCH, F.lit(version(day))), f"{openings}/before={day}", BATCH)
+    return read(day)
 
 
 def stream_price_daily_bars(
@@ -129,7 +137,7 @@ def stream_price_move_alerts(
         touched = quotes.append(_quotes(rows), batch)
         if touched:
             days = [day for day in quotes.days() if day >= touched[0]]
-            opening = _opening(quotes, touched[0], batch)
+            opening = _opening(quotes, touched[0])
             alerts.replace(sharp_moves(opening.union(quotes.read(days))), days)
 
     follow(events.drop(*RECORD_ID), store, progress_folder(folder, MOVE_ALERTS), pace)
