@@ -26,6 +26,23 @@ def spark() -> SparkSession:
     return build_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session")
+def large(spark) -> SparkSession:
+    """A session that takes small tables for large ones, and that prints its plans in full."""
+    session = spark.newSession()
+    for name, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return data_dir("sf0.01")

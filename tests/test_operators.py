@@ -85,7 +85,7 @@ def test_spells_are_the_unbroken_stretches_of_each_steps_winner(spark):
 
 
 @pytest.mark.parametrize("most_per_key", [None, 600], ids=["blocks", "window"])
-def test_running_values_cross_the_borders_of_blocks(spark, most_per_key):
+def test_running_values_cross_the_borders_of_blocks(large, most_per_key):
     make = Random(1)
     keys, values = ["hot"] * 12 + [None, None, "a", "z"], [None, None, *range(-5, 50)]
     rows = [(make.choice(keys), step, make.choice(values)) for step in range(600)]
@@ -95,7 +95,7 @@ def test_running_values_cross_the_borders_of_blocks(spark, most_per_key):
         "peak": running.max_before(F.col("value")),
         "total": running.sum_before(F.col("value")),
     }
-    table = spark.createDataFrame(rows, "key string, step int, value int")
+    table = large.createDataFrame(rows, "key string, step int, value int")
     result = running.with_running(table, ["key"], ["step"], columns, most_per_key)
 
     def wanted(key, step, value):

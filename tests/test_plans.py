@@ -22,22 +22,6 @@ from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY, TOPIC_RECOR
 REPORTS = [job for job in JOBS if "output_dir" not in inspect.signature(JOBS[job]).parameters]
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session that takes small tables for large ones, and that prints its plans in full."""
-    session = spark.newSession()
-    for name, value in {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }.items():
-        session.conf.set(name, value)
-    return session
-
-
 def plan(rows: DataFrame) -> str:
     """The physical plan; once ``rows`` were collected, as adaptive execution left it."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -10,15 +10,17 @@ Both joins take each ``text`` with a unique ``number``, and pass only the number
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trovemark.operators.joins import lookup
-from trovemark.runtime import materialise, shuffle_width
+from trovemark.runtime import deal_out, materialise
 
 _KEY = ["key_high", "key_low"]
+# A text yields hundreds of keys.
+_TEXTS_PER_TASK = 1000
 
 
 def _piece(start: Column, end: Column | None = None) -> Column:
@@ -62,7 +64,7 @@ def links_within_one_edit(texts: DataFrame) -> DataFrame:
 
     Texts that share a key are tied to the least of them, not to each other.
     """
-    keys = _one_gap_keys(texts, _every_cut())
+    keys = _one_gap_keys(deal_out(texts, "number", texts.count(), _TEXTS_PER_TASK), _every_cut())
     hubs = (
         keys.groupBy(*_KEY)
         .agg(F.min("number").alias("a"), F.max("number").alias("last"))
@@ -127,7 +129,8 @@ def nearest_within_two_edits(texts: DataFrame) -> DataFrame:
 
     Returns ``number``, ``distance`` and ``nearest``, the least number at that distance.
     """
-    forked = materialise(_with_forks(texts).repartition(shuffle_width(texts.sparkSession), "text"))
+    spread = partial(deal_out, key="number", count=texts.count(), per_task=_TEXTS_PER_TASK)
+    forked = materialise(spread(_with_forks(spread(texts))))
     offers = (
         _keys_by_distance(forked)
         .groupBy(*_KEY)

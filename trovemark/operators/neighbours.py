@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemark.operators.joins import broadcast_if_few, lookup
-from trovemark.runtime import materialise, shuffle_width
+from trovemark.runtime import deal_out, materialise
 
 # Tasks get this module's code along with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,8 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MISS_CHANCE = 0.03
 _LEAST_BANDS = 12
 _LEAST_PLANES = 2
+_MEMBERS_PER_TASK = 20_000
 
-_HASHED = """id string, shape binary, positions array<int>, values array<double>,
+_HASHED = """id string, shape string, positions array<int>, values array<double>,
     buckets array<bigint>"""
 
 
@@ -119,7 +120,7 @@ def nearest_by_cosine(
     searched in full, spread over tasks of bounded size.
     """
     keep = neighbours + 1
-    shape = F.unhex(F.md5(F.to_json(F.struct("positions", "values"))))
+    shape = F.concat_ws(":", *(F.xxhash64(F.lit(half), "positions", "values") for half in (1, 2)))
     vectors = materialise(vectors.select("id", shape.alias("shape"), "positions", "values"))
     count = vectors.count()
     bands, planes = banding(count, bucket_size, least_similarity)
@@ -128,13 +129,13 @@ def nearest_by_cosine(
     searched = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= keep)
     hashed = searched.drop("copy_no").mapInArrow(partial(_add_buckets, bands, planes), _HASHED)
     members = materialise(hashed).select("*", F.posexplode("buckets").alias("band", "bucket"))
+    tiles = _tiles(members, count * bands, 2 * bucket_size)
     scored = (
-        _tiles(members, count * bands, 2 * bucket_size)
-        .repartition(shuffle_width(vectors.sparkSession), "tile")
+        deal_out(tiles, "tile", count * bands, _MEMBERS_PER_TASK)
         .groupBy("tile")
         .applyInArrow(
             lambda tile: _best_in_tile(tile, keep, least_similarity),
-            "shape binary, neighbour string, similarity double",
+            "shape string, neighbour string, similarity double",
         )
     )
 

@@ -62,8 +62,7 @@ def sum_before(value: Column) -> Running:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a number that rises with ``order``, with gaps, and is fixed from here on."""
-    blocks = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
-    in_order = blocks.sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialise(in_order.withColumn(name, F.monotonically_increasing_id()))
 
 

@@ -61,15 +61,15 @@ def history_backfill_merge(
     """Append the events that the histories lack to their working copies, and return them.
 
     Rows that an earlier try got in count as present, so a rerun adds only what is still missing.
-    Only the stretch of days that the events fall into is compared.
+    Only the days that the events fall into are compared.
     """
     folder = output_folder(spark, data_dir, output_dir)
     valid = valid_events(TOPIC_RECORDS.read_to_parse(spark, data_dir))
     with cached(valid.select("target", *fields_of(), EVENT_TIME)) as events:
-        days = events.agg(F.min(day_of(EVENT_TIME)), F.max(day_of(EVENT_TIME))).first()
+        days = events.agg(F.collect_set(day_of(EVENT_TIME))).first()[0]
         merges = []
         for kind in KINDS:
-            original = kind.history.read_days(spark, data_dir, *days)
+            original = kind.history.read_on(spark, data_dir, days)
             history = original.union(kind.history.appended(spark, folder))
             merges.append(partial(_insert_missing, kind.to_history(events), history, kind, folder))
         inserted, counts = zip(*run_together(spark, *merges))

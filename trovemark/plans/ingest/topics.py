@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trovemark.operators.running import max_before, with_running
@@ -14,42 +14,67 @@ from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
 
 REJECTED_RECORDS = "rejected_records"
 
+_PARTITION = ("topic", "partition_no")
+# The offsets that differ only in this many low bits are put in order by one task.
+_BLOCK_BITS = 12
+
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Each record that is not a valid event once, with the reason and the field at fault."""
     return rejected(decode_events(records), RECORD_ID).distinct()
 
 
-def audit_offsets(records: DataFrame) -> DataFrame:
-    """Per topic partition: redeliveries, skipped offsets, and events behind a newer one.
+def _stretches(records: DataFrame) -> DataFrame:
+    """Sum up the records in stretches of offsets without a gap or a new ``newest`` event time.
 
-    A partition can hold any share of the records, so its offsets are scanned in blocks.
+    A partition can hold any share of the records, so this looks only within small blocks of it.
     """
     offset, event_time = F.col("offset_no"), F.col(EVENT_TIME)
-    distinct_records = (
+    in_block = Window.partitionBy(*_PARTITION, "block").orderBy(offset)
+    return (
         decode_events(records)
         .groupBy(*RECORD_ID)
         .agg(
             F.count("*").alias("deliveries"),
             F.max(F.when(F.col("reason").isNull(), event_time)).alias(EVENT_TIME),
         )
+        .withColumn("block", F.shiftright(offset, _BLOCK_BITS))
+        .withColumns(
+            {
+                "skipped": offset - F.row_number().over(in_block),
+                "newest": F.max(event_time).over(in_block),
+            }
+        )
+        .groupBy(*_PARTITION, "block", "skipped", "newest")
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count(event_time).alias("events"),
+            F.count_if(event_time < F.col("newest")).alias("late_in_block"),
+        )
     )
-    ordered = with_running(
-        distinct_records,
-        keys=["topic", "partition_no"],
-        order=[offset],
-        columns={"previous_offset": max_before(offset), "newest_before": max_before(event_time)},
-    )
-    gap = F.zeroifnull(offset - F.col("previous_offset") - 1)
-    return ordered.groupBy("topic", "partition_no").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("distinct_records"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.count_if(gap > 0).alias("gaps"),
-        F.sum(gap).alias("missing_offsets"),
-        F.max(gap).alias("largest_gap"),
-        F.count_if(event_time < F.col("newest_before")).alias("late_events"),
+
+
+def audit_offsets(records: DataFrame) -> DataFrame:
+    """Per topic partition: redeliveries, skipped offsets, and events behind a newer one."""
+    first, last, newest = F.col("first_offset"), F.col("last_offset"), F.col("newest")
+    before = {"offset_before": max_before(last), "newest_before": max_before(newest)}
+    gap = F.zeroifnull(first - F.col("offset_before") - 1)
+    all_late = F.when(newest < F.col("newest_before"), F.col("events"))
+    return (
+        with_running(_stretches(records), _PARTITION, [first], before)
+        .groupBy(*_PARTITION)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(last - first + 1).alias("distinct_records"),
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            F.count_if(gap > 0).alias("gaps"),
+            F.sum(gap).alias("missing_offsets"),
+            F.max(gap).alias("largest_gap"),
+            F.sum(F.coalesce(all_late, "late_in_block")).alias("late_events"),
+        )
     )
 
 

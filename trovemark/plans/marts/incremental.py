@@ -15,9 +15,9 @@ from trovemark.plans.marts.dimension import (
     asset_dimension,
     newest_snapshots,
 )
-from trovemark.runtime import cached, output_folder
+from trovemark.runtime import output_folder
 from trovemark.sources.keyed_table import KeyedTable
-from trovemark.sources.sinks import read_like, replace_table
+from trovemark.sources.sinks import overwrite, read_like, replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
 
 STARTING_DIMENSION = "dim_assets_start"
@@ -74,8 +74,8 @@ def dim_assets_incremental_merge(
     unmerged = ASSETS_HISTORY.read_days(
         spark, data_dir, first_day - timedelta(days=look_back_days), last_day
     ).withColumn("day", F.greatest(day_of("last_updated"), F.lit(first_day)))
-    with cached(newest_snapshots(unmerged, "day")) as new:
-        for step in steps:
-            of_day = new.where(F.col("day") == date.fromordinal(step)).drop("day")
-            table.upsert(of_day, step, fold=step == steps[-1])
+    by_day = overwrite(newest_snapshots(unmerged, "day"), f"{folder}/_unmerged", "day")
+    for step in steps:
+        of_day = by_day.where(F.col("day") == date.fromordinal(step)).drop("day")
+        table.upsert(of_day, step, fold=step == steps[-1])
     return merge_outcomes(read_like(start, folder, STARTING_DIMENSION), table.read())

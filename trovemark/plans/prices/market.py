@@ -88,8 +88,8 @@ def closest_movers(
         daily_returns(prices_history)
         .where(F.col("log_return") != 0)
         .groupBy(F.col("item_id").alias("id"))
-        .agg(F.sort_array(F.collect_list(move)).alias("moves"))
-        .where(F.array_size("moves") >= least_moves)
+        .agg(F.sort_array(F.collect_list(move)).alias("moves"), F.count("*").alias("days"))
+        .where(F.col("days") >= least_moves)
         .selectExpr("id", "moves.position AS positions", "moves.value AS values")
     )
     found = nearest_by_cosine(series, partners, least_similarity)

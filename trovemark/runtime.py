@@ -41,12 +41,17 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+    """The most partitions that a shuffle gets in this session."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Naming it in a repartition stops adaptive execution from merging partitions that are small in
-    bytes but heavy in work.
+
+def deal_out(rows: DataFrame, key: str, count: int, per_task: int) -> DataFrame:
+    """Spread ``count`` rows that are small in bytes but heavy in work, by ``key``.
+
+    Adaptive execution sizes tasks by bytes, and would leave all of them to a few.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(count // per_task + 1, shuffle_width(rows.sparkSession)), key)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

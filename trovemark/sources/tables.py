@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
@@ -105,6 +105,11 @@ class History(Table):
             rows = rows.where(day <= last_day)
         return rows.select(self.columns)
 
+    def read_on(self, spark: SparkSession, folder: str, days: Collection[date]) -> DataFrame:
+        """The rows of just these days."""
+        span = self.read_days(spark, folder, min(days, default=None), max(days, default=None))
+        return span.where(day_of(self.time).isin(*days))
+
     def last_day(self, spark: SparkSession, folder: str) -> date | None:
         """The day of the newest row."""
         return self.read(spark, folder).agg(F.max(self.time).cast("date")).first()[0]
