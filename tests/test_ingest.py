@@ -96,11 +96,13 @@ def test_strict_load_fails_on_broken_json_and_writes_nothing(spark, deliveries,
     assert not Path(out).exists()
 
 
-def test_later_run_loads_only_new_envelopes(spark, deliveries, out):
+def test_later_run_loads_only_new_envelopes_whatever_their_ids(spark, deliveries, out):
     consumer_envelope_ingest(spark, deliveries, out)
-    add_file(deliveries, EVENT_ENVELOPES, [(9, NOON, envelope_body({PRICES: [PRICE]}))])
-    loaded = consumer_envelope_ingest(spark, deliveries, out)
-    assert tuples(loaded, "envelope_id") == [(0,), (0,), (0,), (1,), (2,), (9,)]
+    body = envelope_body({PRICES: [PRICE]})
+    add_file(deliveries, EVENT_ENVELOPES, [(9, NOON, body), (-1, NOON, body)])
+    for _ in range(2):
+        loaded = consumer_envelope_ingest(spark, deliveries, out)
+        assert tuples(loaded, "envelope_id") == [(-1,), (0,), (0,), (0,), (1,), (2,), (9,)]
 
 
 def test_all_or_nothing_statuses(spark, deliveries):

@@ -49,7 +49,7 @@ def test_upserts_keep_the_greatest_row_in_at_most_two_snapshots(spark, out):
     def rows(*values: tuple):
         return spark.createDataFrame(list(values), "key string, version int")
 
-    table = replace(KeyedTable.like(rows(), out, "table", ["key"], ["version"]), max_pending=1)
+    table = KeyedTable.like(rows(), out, "table", ["key"], ["version"])
     table.upsert(rows(), 0)
     assert table.last_step() is None and table.read().isEmpty()
     for step, version in enumerate([5, 7, 6, 1, 2, 3], 8):
@@ -59,6 +59,15 @@ def test_upserts_keep_the_greatest_row_in_at_most_two_snapshots(spark, out):
     assert len(list(Path(out).rglob("snapshot=*"))) == 2
 
 
+def test_small_upserts_leave_a_large_snapshot_alone_until_they_are_many(spark, out):
+    rows = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS version")
+    table = replace(KeyedTable.like(rows, out, "table", ["key"], ["version"]), max_pending=3)
+    table.upsert(rows, 0)
+    for step in range(1, 5):
+        table.upsert(rows.limit(1), step)
+    assert {path.name for path in Path(out).rglob("snapshot=*")} == {"snapshot=0", "snapshot=4"}
+
+
 def test_late_quote_adds_and_withdraws_alerts(feed):
     def alerts(*quotes) -> list[tuple]:
         rows = tuples(feed(stream_price_move_alerts, *quotes), "previous_ts", "event_ts")

@@ -11,6 +11,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` as UTC without a zone. A naive value is taken to be UTC already."""

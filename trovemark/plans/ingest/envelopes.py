@@ -119,6 +119,16 @@ def strict_statuses(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _except_loaded(envelopes: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The envelopes whose id is not among the ``loaded`` ones.
+
+    Ids tend to rise, so finding the least new one first spares reading the bodies of old files.
+    """
+    new_ids = envelopes.select("envelope_id").join(loaded, "envelope_id", "left_anti")
+    recent = F.col("envelope_id") >= F.lit(new_ids.agg(F.min("envelope_id")).first()[0])
+    return envelopes.where(recent).join(loaded.where(recent), "envelope_id", "left_anti")
+
+
 def consumer_envelope_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -135,7 +145,7 @@ def consumer_envelope_ingest(
     if batches_done:
         ledger = envelopes.select("envelope_id", F.lit(batch).alias(BATCH))
         done = read_like(ledger, folder, LOADED_ENVELOPES).where(F.col(BATCH) != batch)
-        envelopes = envelopes.join(done, "envelope_id", "left_anti")
+        envelopes = _except_loaded(envelopes, done)
 
     with decoded_once(decode_envelopes(envelopes).where("broken or is_record")) as decoded:
         if strict:

@@ -50,8 +50,8 @@ def dim_assets_incremental_merge(
 
     An empty ``output_dir`` first gets the dimension of everything before the last ``days``.
     A later run goes on with the first day that is not merged yet, so merge a day when it is over.
-    That day also takes along the ``look_back_days`` before it, for rows that came late. A run
-    that catches up on a week rewrites the whole table only once.
+    That day also takes along the ``look_back_days`` before it, for rows that came late. However
+    many days a run catches up on, it rewrites the whole table once.
 
     Outcomes compare with the dimension that the table started from.
     """

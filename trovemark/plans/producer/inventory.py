@@ -10,7 +10,7 @@ from trovemark.functions.text import percent_encode
 from trovemark.operators.documents import with_json_object
 from trovemark.operators.joins import lookup
 from trovemark.operators.latest import latest_by
-from trovemark.runtime import output_folder, run_together
+from trovemark.runtime import cached, output_folder, run_together
 from trovemark.sources.sinks import replace_table
 from trovemark.sources.tables import INVENTORY, INVENTORY_PUTS, no_rows
 
@@ -44,7 +44,8 @@ def _attribute(item: Column, name: str) -> Column:
 def decode_puts(puts: DataFrame) -> DataFrame:
     """Add the inventory row that each put holds, and the ``reason`` if it cannot be applied.
 
-    An attribute that is absent, wrongly tagged or out of range is null.
+    An attribute that is absent, wrongly tagged or out of range is null. Only the puts that cannot
+    be applied keep their document.
     """
     names, item = INVENTORY.columns, F.col("_item")
     tagged = ", ".join(f"{name} variant" for name in names)
@@ -55,6 +56,7 @@ def decode_puts(puts: DataFrame) -> DataFrame:
         with_json_object(puts, "_item", F.col("item_json"), tagged)
         .withColumns({name: _attribute(item, name) for name in names})
         .withColumn("reason", reason)
+        .withColumn("item_json", F.when(F.isnotnull("reason"), F.col("item_json")))
         .drop("_item")
     )
 
@@ -121,15 +123,14 @@ def inventory_upsert(
     With ``seed`` there is no inventory yet, and the puts make the first one.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    puts = decode_puts(INVENTORY_PUTS.read(spark, puts_dir or data_dir))
-    rejected = puts.where(F.col("reason").isNotNull()).select(*INVENTORY_PUTS.columns, "reason")
     inventory = no_rows(spark, INVENTORY.schema) if seed else INVENTORY.read(spark, data_dir)
-    updated = apply_puts(inventory, puts)
-    stored, _ = run_together(
-        spark,
-        lambda: replace_table(updated, folder, INVENTORY.name),
-        lambda: replace_table(rejected, folder, REJECTED_PUTS),
-    )
+    with cached(decode_puts(INVENTORY_PUTS.read_to_parse(spark, puts_dir or data_dir))) as puts:
+        rejected = puts.dropna(subset="reason").select(*INVENTORY_PUTS.columns, "reason")
+        stored, _ = run_together(
+            spark,
+            lambda: replace_table(apply_puts(inventory, puts), folder, INVENTORY.name),
+            lambda: replace_table(rejected, folder, REJECTED_PUTS),
+        )
     return stored
 
 

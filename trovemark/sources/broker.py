@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemark.functions.times import EPOCH, time_literal
 from trovemark.sources.events import KINDS
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
@@ -25,7 +26,7 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
         F.col("offset").alias("offset_no"),
         F.try_validate_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.try_validate_utf8(F.col("value").cast("string")).alias("payload"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("appended_at"),
+        (time_literal(EPOCH) + since_epoch).alias("appended_at"),
     )
 
 

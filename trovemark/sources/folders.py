@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes of the single file at ``path``; ``None`` for a folder or if nothing is there."""
     file_system, location = _locate(spark, path)

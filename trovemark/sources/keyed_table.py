@@ -30,9 +30,10 @@ class _Part(NamedTuple):
 class KeyedTable:
     """A table in which, for each key, the row that is greatest in ``order`` wins.
 
-    An upsert writes only its own rows, beside a snapshot. After ``max_pending`` of those the next
-    one folds everything into a new snapshot. Two copies take turns at that, so the one being read
-    is never the one being replaced, and a write that stops half way changes nothing.
+    An upsert writes only its own rows, beside a snapshot. Once those outweigh the snapshot, or
+    there are ``max_pending`` of them, the next one folds everything into a new snapshot. Two
+    copies take turns at that, so the one being read is never the one being replaced, and a write
+    that stops half way changes nothing.
     """
 
     spark: SparkSession
@@ -40,7 +41,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str]
-    max_pending: int = 8
+    max_pending: int = 200
 
     @classmethod
     def like(
@@ -59,10 +60,10 @@ class KeyedTable:
         rows = self._scan(parts)
         return latest_by(rows, self.keys, self.order) if len(parts) > 1 else rows
 
-    def upsert(self, rows: DataFrame, step: int, fold: bool = False) -> None:
+    def upsert(self, rows: DataFrame, step: int, fold: bool | None = None) -> None:
         """Merge ``rows``, at most one per key. Steps must rise; one already merged is skipped.
 
-        With ``fold`` a new snapshot is written however few changes are pending.
+        A caller that knows best when to write a new snapshot says so with ``fold``.
         """
         parts = self._current_parts()
         if not parts:
@@ -70,12 +71,18 @@ class KeyedTable:
         elif step <= parts[-1].step:
             # A stream saves its state only when a batch's rows are computed, also on a replay.
             compute(rows)
-        elif fold or len(parts) > self.max_pending:
+        elif self._is_due(parts) if fold is None else fold:
             merged = latest_by(rows.unionByName(self._scan(parts)), self.keys, self.order)
             self._write_snapshot(merged, step, copy=1 - parts[0].copy)
         else:
             overwrite(rows, f"{self._copy_path(parts[0].copy)}/{_CHANGES}={step}")
 
+    def _is_due(self, parts: list[_Part]) -> bool:
+        snapshot, *changes = parts
+        whole = folders.size(self.spark, self._copy_path(snapshot.copy))
+        outweighed = whole > 2 * folders.size(self.spark, snapshot.path)
+        return outweighed or len(changes) >= self.max_pending
+
     def _copy_path(self, copy: int) -> str:
         return f"{self.path}/copy={copy}"
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import day_of
 from trovemark.plans.ingest.load import decoded_once, load_batch, loaded_events
 from trovemark.runtime import output_folder
 from trovemark.sources.broker import Broker
 from trovemark.sources.events import decode_events
 from trovemark.sources.sinks import BATCH
 from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
-from trovemark.streaming.days import DAY, DailyTable
+from trovemark.streaming.days import DailyTable
+from trovemark.streaming.periods import read_periods_of, with_period
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder
 
 _WITHOUT_END = Pace(interval="1 minute")
@@ -84,17 +86,17 @@ def stream_replay_dedupe(
     """Copy the topic records so that each is there once, however late it is delivered again.
 
     A redelivery carries the record's original ``appended_at``. So a batch is checked only against
-    the ids already stored under its own days, and no other state is needed.
+    the ids already stored for the same minutes, and no other state is needed.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    records = pace.read(spark, TOPIC_RECORDS, data_dir).withColumn(DAY, day_of("appended_at"))
-    passed_on = DailyTable.like(records.withColumn(BATCH, F.lit(0)), folder, TOPIC_RECORDS.name)
+    records = pace.read(spark, TOPIC_RECORDS, data_dir)
+    records = with_period(records, "appended_at", timedelta(minutes=5))
+    passed_on = DailyTable.like(records, folder, TOPIC_RECORDS.name)
 
     def store(rows: DataFrame, batch: int) -> None:
         fresh = rows.dropDuplicates(list(RECORD_ID))
-        if passed_on.days():
-            days = rows.select(F.collect_set(F.col(DAY).cast("string"))).first()[0]
-            seen = passed_on.read(days).where(F.col(BATCH) < batch)
+        if batch > 0:
+            seen = read_periods_of(rows, passed_on).where(F.col(BATCH) < batch)
             fresh = fresh.join(seen, list(RECORD_ID), "left_anti")
         passed_on.append(fresh, batch)
 

@@ -1,4 +1,8 @@
-"""Reports over short periods of a stream, of which each batch redoes only the ones it touches."""
+"""Stream state that is looked up by short periods of time.
+
+A copy of a row has that row's time, however late it comes. So a batch need only meet the stored
+rows of its own periods: other days' folders are skipped, and so are files of other periods.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +13,29 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemark.functions.times import day_of, period_of
-from trovemark.operators.joins import broadcast_if_few
+from trovemark.functions.times import EPOCH, day_of, period_of, seconds_between, time_literal
 from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.sinks import BATCH, read_like, replace_table
 from trovemark.streaming.days import DAY, DailyTable
 from trovemark.streaming.runner import Pace, follow, progress_folder
 
+# A number, because Parquet scans cannot skip data by a time without a zone.
+_PERIOD = "period_second"
+
+
+def with_period(stream: DataFrame, time: str, period: timedelta) -> DataFrame:
+    """Add the columns under which a ``DailyTable`` files the rows and finds them again."""
+    second = seconds_between(time_literal(EPOCH), period_of(time, period)).cast("bigint")
+    return stream.withColumns({_PERIOD: second, DAY: day_of(time), BATCH: F.lit(0)})
+
+
+def read_periods_of(rows: DataFrame, table: DailyTable) -> DataFrame:
+    """What ``table`` holds in the periods of ``rows``. The calendar bounds the list of those."""
+    day = F.col(DAY).cast("string")
+    days, periods = rows.agg(F.collect_set(day), F.collect_set(_PERIOD)).first()
+    stored = table.read(days)
+    return stored.where(f"{_PERIOD} IN ({', '.join(map(str, periods))})") if periods else stored
+
 
 @dataclass(frozen=True)
 class PeriodReport:
@@ -33,26 +53,22 @@ class PeriodReport:
     report: Callable[[DataFrame], DataFrame]
 
     def keep_current(self, stream: DataFrame, folder: str, pace: Pace) -> DataFrame:
-        """Bring the table up to date after each batch, however late its rows, and return it."""
-        dated = stream.withColumns({DAY: day_of(self.time), BATCH: F.lit(0)})
-        arrivals = DailyTable.like(dated, folder, f"{self.name}_arrivals")
-        keys, no_totals = [self.key, "period_start"], self._touched_totals(arrivals, [], 0)
+        """Redo the periods that each batch touches, however late it is, and return the table."""
+
+        def totals_of(rows: DataFrame, batch: int) -> DataFrame:
+            return self.summarise(rows.select(stream.columns)).withColumn(BATCH, F.lit(batch))
+
+        filed = with_period(stream, self.time, self.period)
+        arrivals = DailyTable.like(filed, folder, f"{self.name}_arrivals")
+        keys, no_totals = [self.key, "period_start"], totals_of(arrivals.read([]), 0)
         totals = KeyedTable.like(no_totals, folder, f"{self.name}_totals", keys, [BATCH])
 
         def store(rows: DataFrame, batch: int) -> None:
-            days = arrivals.append(rows, batch)
-            totals.upsert(self._touched_totals(arrivals, days, batch), batch)
+            touched = arrivals.read(arrivals.append(rows, batch))
+            if batch > 0:
+                touched = read_periods_of(touched.where(F.col(BATCH) == batch), arrivals)
+            totals.upsert(totals_of(touched, batch), batch)
             replace_table(self.report(totals.read()), folder, self.name)
 
-        follow(dated, store, progress_folder(folder, self.name), pace)
+        follow(filed, store, progress_folder(folder, self.name), pace)
         return read_like(self.report(no_totals), folder, self.name)
-
-    def _touched_totals(self, arrivals: DailyTable, days: list[str], batch: int) -> DataFrame:
-        """The totals of the periods that ``batch`` has rows in, over all batches so far."""
-        rows = arrivals.read(days)
-        if batch > 0:
-            rows = rows.withColumn("_period", period_of(self.time, self.period))
-            touched = rows.where(F.col(BATCH) == batch).select("_period").distinct()
-            touched = broadcast_if_few(touched, timedelta(days=len(days)) // self.period)
-            rows = rows.join(touched, "_period", "left_semi").drop("_period")
-        return self.summarise(rows.drop(DAY, BATCH)).withColumn(BATCH, F.lit(batch))
