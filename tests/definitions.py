@@ -74,6 +74,8 @@ DEFINITIONS = {
     "inventory_preflight": "entry_findings",
     "closed_position_pnl": "exit_values",
     "time_weighted_return": "chained_returns",
+    "lookup_retry_list": "failed_items",
+    "event_schema_drift": "unloaded_fields",
 }
 
 

@@ -35,6 +35,7 @@ SUBJECTS: dict[str, list[Job]] = {
         lookups.price_lookup_outcomes,
         lookups.fx_lookup_outcomes,
         lookups.price_lookup_health,
+        lookups.lookup_retry_list,
         publish.producer_daily_run,
         lookups.producer_run_summary,
     ],
@@ -45,6 +46,7 @@ SUBJECTS: dict[str, list[Job]] = {
         envelopes.envelope_strict_status,
         topics.ingest_quarantine,
         topics.topic_offset_audit,
+        topics.event_schema_drift,
         backfill.history_backfill_merge,
     ],
     "Marts": [

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemark.operators.joins import broadcast_if_few, lookup
@@ -29,6 +29,8 @@ _MISS_CHANCE = 0.03
 _LEAST_BANDS = 12
 _LEAST_PLANES = 2
 _MEMBERS_PER_TASK = 20_000
+# Values and similarities that agree in this many decimals count as equal.
+_DECIMALS = 12
 
 _HASHED = """id string, shape string, positions array<int>, values array<double>,
     buckets array<bigint>"""
@@ -41,6 +43,12 @@ def banding(vectors: int, bucket_size: int, least_similarity: float) -> tuple[in
     return max(_LEAST_BANDS, math.ceil(-math.log(_MISS_CHANCE) / meet_in_band)), planes
 
 
+def _shape() -> Column:
+    """A 128-bit name that copies of a vector share, also those that differ by rounding noise."""
+    digits = F.transform("values", lambda value: F.rint(value * 10.0**_DECIMALS))
+    return F.concat_ws(":", *(F.xxhash64(F.lit(half), "positions", digits) for half in (1, 2)))
+
+
 def _dense(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The positions in use among sparse vectors, and the vectors as unit rows over those."""
     positions, values = vectors.column("positions"), vectors.column("values")
@@ -67,7 +75,7 @@ def _best_in_tile(tile: pa.Table, keep: int, least_similarity: float) -> pa.Tabl
     tile = tile.sort_by("id")
     _, matrix = _dense(tile)
     similarity = matrix @ matrix.T
-    rank = np.where(similarity >= least_similarity, similarity.round(12), -np.inf)
+    rank = np.where(similarity >= least_similarity, similarity.round(_DECIMALS), -np.inf)
     rows, found = np.arange(len(tile)), []
     for _ in range(keep):
         best = rank.argmax(axis=1)
@@ -120,8 +128,7 @@ def nearest_by_cosine(
     searched in full, spread over tasks of bounded size.
     """
     keep = neighbours + 1
-    shape = F.concat_ws(":", *(F.xxhash64(F.lit(half), "positions", "values") for half in (1, 2)))
-    vectors = materialise(vectors.select("id", shape.alias("shape"), "positions", "values"))
+    vectors = materialise(vectors.select("id", _shape().alias("shape"), "positions", "values"))
     count = vectors.count()
     bands, planes = banding(count, bucket_size, least_similarity)
 
@@ -139,7 +146,7 @@ def nearest_by_cosine(
         )
     )
 
-    ranking = Window.partitionBy("shape").orderBy(F.round("similarity", 12).desc(), "neighbour")
+    ranking = Window.partitionBy("shape").orderBy(-F.round("similarity", _DECIMALS), "neighbour")
     placed = F.struct("place", "neighbour", "similarity")
     best = (
         scored.groupBy("shape", "neighbour")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trovemark.operators.documents import with_column_once
 from trovemark.operators.running import max_before, with_running
 from trovemark.plans.ingest.load import rejected
 from trovemark.runtime import output_folder
-from trovemark.sources.events import EVENT_TIME, decode_events
+from trovemark.sources.events import EVENT_TIME, decode_events, extra_fields, valid_events
 from trovemark.sources.sinks import replace_table
 from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
 
@@ -78,6 +79,25 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_fields(records: DataFrame) -> DataFrame:
+    """The fields of valid events that their history has no column for, and when they came.
+
+    Few payloads have any, so only those are validated.
+    """
+    extended = with_column_once(records, "extra", extra_fields()).where("array_size(extra) > 0")
+    return (
+        valid_events(extended)
+        .select(*RECORD_ID, "target", "appended_at", F.explode("extra").alias("payload_field"))
+        .distinct()
+        .groupBy("target", "payload_field")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
+    )
+
+
 def ingest_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,3 +109,8 @@ def ingest_quarantine(
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, skipped offsets and late events of every topic partition."""
     return audit_offsets(TOPIC_RECORDS.read_to_parse(spark, data_dir))
+
+
+def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that publishers send but the consumer drops, while the topics still hold them."""
+    return unloaded_fields(TOPIC_RECORDS.read_to_parse(spark, data_dir))

@@ -74,7 +74,7 @@ def dim_assets_incremental_merge(
     unmerged = ASSETS_HISTORY.read_days(
         spark, data_dir, first_day - timedelta(days=look_back_days), last_day
     ).withColumn("day", F.greatest(day_of("last_updated"), F.lit(first_day)))
-    by_day = overwrite(newest_snapshots(unmerged, "day"), f"{folder}/_unmerged", "day")
+    by_day = overwrite(newest_snapshots(unmerged, "day"), f"{folder}/{DIM_ASSETS}_new_days", "day")
     for step in steps:
         of_day = by_day.where(F.col("day") == date.fromordinal(step)).drop("day")
         table.upsert(of_day, step, fold=step == steps[-1])

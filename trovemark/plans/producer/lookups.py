@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trovemark.functions.parsing import parse_dollars, parse_number
 from trovemark.operators.documents import with_json_object
 from trovemark.plans.marts.latest import MARKET_CURRENCY
-from trovemark.sources.tables import FX_RESPONSES, PRICE_RESPONSES
+from trovemark.sources.tables import FX_RESPONSES, INVENTORY, PRICE_RESPONSES
 
 _OK = 200
 _TOO_MANY_REQUESTS = 429
@@ -119,6 +119,38 @@ def request_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def failed_items(responses: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The held items for which the last run that asked found no price at all.
+
+    One is ``worth_retrying`` if that run only met timeouts, refusals and broken bodies. If the
+    market did answer, but without a price, the name is more likely at fault.
+    """
+    priced, last = F.col("priced"), F.col("last")
+    answered = F.col("status_code").eqNullSafe(_OK) & F.col("readable")
+    held = inventory.groupBy("item_id").agg(F.count("*").alias("assets"))
+    return (
+        read_prices(responses)
+        .groupBy("item_id", "run_ts")
+        .agg((F.count("price_usd") > 0).alias("priced"), F.bool_or(answered).alias("answered"))
+        .groupBy("item_id")
+        .agg(
+            F.max(F.struct("run_ts", "priced", "answered")).alias("last"),
+            F.max(F.when(priced, F.col("run_ts"))).alias("last_priced_at"),
+            F.count_if(~priced).alias("failed_runs"),
+        )
+        .where(~last.priced)
+        .join(held, "item_id")
+        .select(
+            "item_id",
+            "assets",
+            last.run_ts.alias("last_tried_at"),
+            "last_priced_at",
+            "failed_runs",
+            (~last.answered).alias("worth_retrying"),
+        )
+    )
+
+
 def price_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one USD price for every landed price lookup."""
     return price_outcomes(PRICE_RESPONSES.read_to_parse(spark, data_dir))
@@ -138,3 +170,9 @@ def producer_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price requests of each run and attempt ended."""
     return request_health(PRICE_RESPONSES.read_to_parse(spark, data_dir))
+
+
+def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held items that their last run left without a price, and whether to ask again."""
+    responses = PRICE_RESPONSES.read_to_parse(spark, data_dir)
+    return failed_items(responses, INVENTORY.read(spark, data_dir))

@@ -99,6 +99,13 @@ def route(topic: Column) -> Column:
     return F.coalesce(*(F.when(topic.contains(kind.topic), kind.history.name) for kind in KINDS))
 
 
+def extra_fields() -> Column:
+    """The names in a record's ``payload`` that the kind of its ``topic`` does not list."""
+    topic = F.col("topic")
+    listed = [F.when(topic.contains(k.topic), F.lit([*k.fields, TIME_FIELD])) for k in KINDS]
+    return F.array_except(F.json_object_keys("payload"), F.coalesce(*listed))
+
+
 def _fault(applies: Column, reason: str, field: str | None = None) -> Column:
     return F.when(applies, F.array(F.lit(reason), F.lit(field)))
 
