@@ -121,10 +121,10 @@ def test_cutoff_is_exclusive_and_may_carry_a_zone(spark, tables):
 
 def test_merge_goes_on_with_the_days_that_were_added(spark, tables, out):
     start = [asset(name) for name in ("idle", "same", "grown")]
-    folder = tables(assets_history=[*start, asset("same", last_updated=TUESDAY)])
-    dim_assets_incremental_merge(spark, folder, out, days=1)
-    later = [asset(name, quantity=3, last_updated=WEDNESDAY) for name in ("grown", "new")]
-    add_file(folder, ASSETS_HISTORY, [*later, asset("late", last_updated=TUESDAY)])
+    grown, new = (asset(name, quantity=3, last_updated=WEDNESDAY) for name in ("grown", "new"))
+    folder = tables(assets_history=[*start, asset("same", last_updated=TUESDAY), new])
+    dim_assets_incremental_merge(spark, folder, out, TUESDAY.date(), days=1)
+    add_file(folder, ASSETS_HISTORY, [grown, asset("late", last_updated=TUESDAY)])
     for _ in range(2):
         merged = dim_assets_incremental_merge(spark, folder, out, days=1, look_back_days=1)
         assert tuples(merged, "asset_id", "outcome") == [

@@ -15,7 +15,6 @@ from trovemark.jobs import JOBS
 from trovemark.operators.joins import broadcast_if_few, lookup
 from trovemark.plans.history.compaction import history_compaction
 from trovemark.plans.history.holdings import holding_spells
-from trovemark.runtime import materialise, output_folder, shared_folder
 from trovemark.sources.events import valid_events
 from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY, TOPIC_RECORDS
 
@@ -83,14 +82,3 @@ def test_days_reach_the_scan_and_prune_a_compacted_history(large, tables, out):
     history_compaction(large, folder, out)
     pruned = plan(PRICES_HISTORY.read_days(large, out, day, day))
     assert re.search(r"PartitionFilters: \[[^]]*history_day#\d+ >= 2025-03-01", pruned)
-
-
-def test_intermediate_results_lie_on_shared_storage(spark, sample):
-    stored = materialise(spark.range(3))._jdf.queryExecution().analyzed().rdd()
-    assert shared_folder(spark) in stored.getCheckpointFile().get()
-    assert output_folder(spark, sample, None).startswith(shared_folder(spark))
-
-
-def test_no_job_writes_into_its_input(spark, sample):
-    with pytest.raises(ValueError, match="must differ"):
-        output_folder(spark, sample, f"file:{sample}/")

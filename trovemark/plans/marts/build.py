@@ -39,6 +39,13 @@ def fact_tests(fact: DataFrame) -> DataFrame:
     return run_tests(fact, FCT_PORTFOLIO, ["asset_sk"], not_null)
 
 
+def _report(tests: DataFrame, folder: str, strict: bool) -> DataFrame:
+    report = write_report(tests, folder, TEST_REPORT)
+    if strict:
+        require_passed(report)
+    return report
+
+
 def build_marts(histories: Histories, folder: str, strict: bool = False) -> Marts:
     """Replace both marts in ``folder``, offer every model as a view, then test the marts.
 
@@ -61,20 +68,18 @@ def build_marts(histories: Histories, folder: str, strict: bool = False) -> Mart
     offer_view(dimension, DIM_ASSETS)
     offer_view(fact, FCT_PORTFOLIO)
 
-    report = write_report(dimension_tests(dimension).union(fact_tests(fact)), folder, TEST_REPORT)
-    if strict:
-        require_passed(report)
+    report = _report(dimension_tests(dimension).union(fact_tests(fact)), folder, strict)
     return Marts(dimension, fact, report)
 
 
 def dim_assets_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild and test the asset dimension alone."""
     folder = output_folder(spark, data_dir, output_dir)
     history = ASSETS_HISTORY.read(spark, data_dir)
     dimension = replace_table(asset_dimension(history), folder, DIM_ASSETS)
-    write_report(dimension_tests(dimension), folder, TEST_REPORT)
+    _report(dimension_tests(dimension), folder, strict)
     return dimension
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from trovemark.plans.marts.dimension import (
     newest_snapshots,
 )
 from trovemark.runtime import output_folder
+from trovemark.sources import folders
 from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.sinks import overwrite, read_like, replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
@@ -39,43 +41,49 @@ def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
     return final.join(earlier, "asset_id", "left").select(*final.columns, outcome.alias("outcome"))
 
 
+def merge_days(table: KeyedTable, snapshots: DataFrame) -> None:
+    """Merge each ``day`` of ``snapshots`` as a step of its own, rewriting the table at the last.
+
+    The history is read once for all days, into a folder for each.
+    """
+    staging = f"{table.path}_new_days"
+    newest = overwrite(newest_snapshots(snapshots, "day"), staging, "day")
+    days = list(map(date.fromisoformat, folders.partition_values(table.spark, staging, "day")))
+    for day in days:
+        of_day = newest.where(F.col("day") == day).drop("day")
+        table.upsert(of_day, day.toordinal(), fold=day == days[-1])
+
+
 def dim_assets_incremental_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    last_day: date | None = None,
     days: int = 7,
     look_back_days: int = 0,
 ) -> DataFrame:
     """Merge each of the last days of history into the stored dimension, and report the outcome.
 
-    An empty ``output_dir`` first gets the dimension of everything before the last ``days``.
-    A later run goes on with the first day that is not merged yet, so merge a day when it is over.
-    That day also takes along the ``look_back_days`` before it, for rows that came late. However
-    many days a run catches up on, it rewrites the whole table once.
-
-    Outcomes compare with the dimension that the table started from.
+    An empty ``output_dir`` first gets the dimension of everything before the last ``days``, and
+    outcomes compare with that. A later run goes on with the first day that is not merged yet, so
+    hold back a day that is not over with ``last_day``. For rows that came late, the first new day
+    takes along the ``look_back_days`` before it.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    last_day = ASSETS_HISTORY.last_day(spark, data_dir)
-    if last_day is None:
-        nothing = asset_dimension(ASSETS_HISTORY.read(spark, data_dir))
-        return merge_outcomes(nothing, nothing)
+    history = partial(ASSETS_HISTORY.read_days, spark, data_dir)
+    last_day = last_day or ASSETS_HISTORY.last_day(spark, data_dir) or date.today()
 
     start_day = last_day - timedelta(days=days)
-    start = asset_dimension(ASSETS_HISTORY.read_days(spark, data_dir, None, start_day))
+    start = asset_dimension(history(None, start_day))
     table = KeyedTable.like(start, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT)
     merged = table.last_step()
     if merged is None:
         merged = start_day.toordinal()
         table.upsert(replace_table(start, folder, STARTING_DIMENSION), merged)
 
-    steps = range(merged + 1, last_day.toordinal() + 1)
-    first_day = date.fromordinal(steps.start)
-    unmerged = ASSETS_HISTORY.read_days(
-        spark, data_dir, first_day - timedelta(days=look_back_days), last_day
-    ).withColumn("day", F.greatest(day_of("last_updated"), F.lit(first_day)))
-    by_day = overwrite(newest_snapshots(unmerged, "day"), f"{folder}/{DIM_ASSETS}_new_days", "day")
-    for step in steps:
-        of_day = by_day.where(F.col("day") == date.fromordinal(step)).drop("day")
-        table.upsert(of_day, step, fold=step == steps[-1])
+    if merged < last_day.toordinal():
+        first_day = date.fromordinal(merged + 1)
+        unmerged = history(first_day - timedelta(days=look_back_days), last_day)
+        day = F.greatest(day_of("last_updated"), F.lit(first_day))
+        merge_days(table, unmerged.withColumn("day", day))
     return merge_outcomes(read_like(start, folder, STARTING_DIMENSION), table.read())
