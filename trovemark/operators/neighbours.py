@@ -75,11 +75,11 @@ def _best_in_tile(tile: pa.Table, keep: int, least_similarity: float) -> pa.Tabl
     tile = tile.sort_by("id")
     _, matrix = _dense(tile)
     similarity = matrix @ matrix.T
-    rank = np.where(similarity >= least_similarity, similarity.round(_DECIMALS), -np.inf)
+    rank = similarity.round(_DECIMALS)
     rows, found = np.arange(len(tile)), []
     for _ in range(keep):
         best = rank.argmax(axis=1)
-        hit = np.isfinite(rank[rows, best])
+        hit = np.isfinite(rank[rows, best]) & (similarity[rows, best] >= least_similarity)
         found.append((rows[hit], best[hit]))
         rank[rows, best] = -np.inf
     own, other = np.concatenate(found, axis=1)
@@ -92,19 +92,43 @@ def _best_in_tile(tile: pa.Table, keep: int, least_similarity: float) -> pa.Tabl
     )
 
 
-def _tiles(members: DataFrame, most_members: int, piece_size: int) -> DataFrame:
-    """Cut crowded buckets into pieces, and send each member to its piece's meeting with each."""
-    crowded = (
-        members.groupBy("band", "bucket")
-        .agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
-        .where("pieces > 1")
+def _crowded_buckets(members: DataFrame, piece_size: int) -> DataFrame:
+    """The buckets that are too large for one task, and into how many pieces to cut them.
+
+    A crowd stays together from band to band. So after the first band a bucket's ``core``, the
+    most members that shared a bucket there, gets pieces of its own, which need not meet again.
+    """
+    later_band, size = F.col("band") > 0, F.col("size")
+    core_size = F.when(later_band, F.col("largest.count")).otherwise(0)
+    return (
+        members.groupBy("band", "bucket", F.get("buckets", 0).alias("first"))
+        .count()
+        .groupBy("band", "bucket")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "first")).alias("largest"))
+        .where(size > piece_size)
+        .select(
+            "band",
+            "bucket",
+            F.when(later_band, F.col("largest.first")).alias("core"),
+            F.ceil(core_size / piece_size).alias("core_pieces"),
+            F.ceil((size - core_size) / piece_size).alias("pieces"),
+        )
     )
-    crowded = broadcast_if_few(crowded, most_members // piece_size)
+
+
+def _tiles(members: DataFrame, most_members: int, piece_size: int) -> DataFrame:
+    """Send each member to its piece's meeting with every other piece that it has to meet."""
+    crowded = broadcast_if_few(_crowded_buckets(members, piece_size), most_members // piece_size)
+    pieces, core_pieces, lot = F.col("pieces"), F.col("core_pieces"), F.xxhash64("id")
+    in_core = F.get("buckets", 0) == F.col("core")
+    piece = F.when(in_core, pieces + F.pmod(lot, core_pieces)).otherwise(F.pmod(lot, pieces))
+    meetings = F.when(in_core, pieces).otherwise(pieces + core_pieces)
     return (
         lookup(members, crowded, ["band", "bucket"])
-        .fillna({"pieces": 1})
-        .withColumn("piece", F.pmod(F.xxhash64("id"), "pieces"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .fillna({"pieces": 1, "core_pieces": 0})
+        .where(meetings > 0)
+        .withColumn("piece", piece)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), meetings - 1)))
         .select(
             F.struct(
                 "band", "bucket", F.least("piece", "other"), F.greatest("piece", "other")
