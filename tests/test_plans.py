@@ -15,7 +15,7 @@ from trovemark.jobs import JOBS
 from trovemark.operators.joins import broadcast_if_few, lookup
 from trovemark.plans.history.compaction import history_compaction
 from trovemark.plans.history.holdings import holding_spells
-from trovemark.sources.events import valid_events
+from trovemark.sources.events import RATE_EVENTS, valid_events
 from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY, TOPIC_RECORDS
 
 REPORTS = [job for job in JOBS if "output_dir" not in inspect.signature(JOBS[job]).parameters]
@@ -71,6 +71,11 @@ def test_payload_is_parsed_once_and_without_a_shuffle(large, sample):
     assert re.findall("from_json|Exchange", plan(events)) == ["from_json"]
 
 
+def test_other_topics_are_skipped_by_the_scan(large, sample):
+    rates = valid_events(TOPIC_RECORDS.read(large, sample), [RATE_EVENTS])
+    assert "StringContains(topic,exchange-rate-events)" in plan(rates)
+
+
 def test_spells_are_far_fewer_than_snapshots(spark, sample):
     history = ASSETS_HISTORY.read(spark, sample)
     assert holding_spells(history).count() < history.count() / 5

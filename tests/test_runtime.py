@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from trovemark.runtime import (
-    default_setting,
+    default_settings,
     materialise,
     output_folder,
     run_together,
@@ -39,7 +39,7 @@ def test_no_job_writes_into_its_input(spark, sample):
 
 def test_default_setting_yields_to_the_session_and_is_taken_back(spark):
     name = "spark.trovemark.example"
-    with default_setting(spark, name, "first"), default_setting(spark, name, "second"):
+    with default_settings(spark, {name: "first"}), default_settings(spark, {name: "second"}):
         assert spark.conf.get(name) == "first"
     assert spark.conf.get(name, None) is None
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trovemark.functions.quantiles import merged_sketch, quantile_sketch, quantiles
+from trovemark.functions.quantiles import estimated_quantiles
 from trovemark.functions.times import month_of
 from trovemark.operators.joins import lookup, lookup_day
 from trovemark.operators.neighbours import nearest_by_cosine
@@ -35,25 +35,16 @@ def category_indices(dimension: DataFrame, prices_history: DataFrame) -> DataFra
 
 
 def category_price_bands(dimension: DataFrame, prices_history: DataFrame) -> DataFrame:
-    """Estimated low, middle and high price of each category per month, over every usable row.
-
-    An item's prices of a month become one sketch before they meet its categories, so a popular
-    item weighs no more in the join than any other.
-    """
-    item_months = (
-        usable_prices(prices_history)
-        .groupBy("item_id", month_of("fetched_at").alias("price_month"))
-        .agg(
-            F.count("*").alias("quotes"),
-            quantile_sketch(F.col("price_usd").cast("double")).alias("prices"),
-        )
+    """Estimated low, middle and high price of each category per month, over every usable row."""
+    prices = usable_prices(prices_history).select(
+        "item_id", month_of("fetched_at").alias("price_month"), F.col("price_usd").cast("double")
     )
     return (
-        lookup(item_months, item_categories(dimension), ["item_id"], "inner")
+        lookup(prices, item_categories(dimension), ["item_id"], "inner")
         .groupBy("category", "price_month")
         .agg(
-            F.sum("quotes").alias("quotes"),
-            *quantiles(merged_sketch(F.col("prices")), p05_usd=0.05, p50_usd=0.5, p95_usd=0.95),
+            F.count("*").alias("quotes"),
+            *estimated_quantiles(F.col("price_usd"), p05_usd=0.05, p50_usd=0.5, p95_usd=0.95),
         )
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,8 +167,11 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def valid_events(records: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
     """The valid events of ``kinds``, decoded. Records of other topics are not even parsed."""
-    wanted = route(F.col("topic")).isin([kind.history.name for kind in kinds])
-    return accepted(decode_events(records.where(wanted), kinds))
+    topic = F.col("topic")
+    wanted = route(topic).isin([kind.history.name for kind in kinds])
+    # This follows from the routing, but unlike that it can be pushed into a Parquet scan.
+    named = reduce(or_, (topic.contains(kind.topic) for kind in kinds))
+    return accepted(decode_events(records.where(named & wanted), kinds))
 
 
 def side_by_side(history_rows: Sequence[DataFrame], *lineage: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trovemark.runtime import default_setting
+from trovemark.runtime import default_settings
 from trovemark.sources import folders
 from trovemark.sources.tables import no_rows, table_path
 
@@ -14,7 +14,7 @@ BATCH = "batch"
 COMPLETE_MARK = "_SUCCESS"
 
 _LOG = logging.getLogger(__name__)
-_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -63,7 +63,7 @@ def write_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str
     however little goes into it, so few rows are not gathered in a single task.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with default_setting(rows.sparkSession, _LEAST_TASK_SIZE, "1b"):
+    with default_settings(rows.sparkSession, _SMALL_TASKS):
         writer.partitionBy(*partition_by).parquet(table_path(folder, name))
 
 

@@ -7,12 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trovemark.runtime import default_setting
+from trovemark.runtime import default_settings
 from trovemark.sources.tables import Table
 
-# State grows with the number of keys, so it is kept on disk rather than on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of keys, so it is kept on disk rather than on the heap, and a batch
+# saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ def follow(
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", progress_dir).start()
     try:
         query.awaitTermination()
