@@ -60,6 +60,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """The same as a Parquet table, for bulky rows: it is compressed, and read column by column."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/trovemark-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def compute(rows: DataFrame) -> None:
     """Compute every row and keep none, for the sake of a cache or state store on the way."""
     rows.write.format("noop").mode("overwrite").save()
