@@ -16,7 +16,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_MEMORY_BYTES = 40 * 2**20
+_MEMORY_BYTES = 64 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,16 +25,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or line feed that is surely not followed by white space.
+    """The texts cut into about single words and marks, and the bounds of each text's chunks.
 
-    A match of the split pattern always begins there, and the matches on either side are the same
-    with or without the other side. Also returns the bounds of each text's chunks.
+    Cuts lie before a space or line feed that is surely not followed by white space, and between
+    an ASCII letter and any other ASCII character. A match of the split pattern always begins
+    there, and the matches on either side are the same with or without the other side.
     """
     data, text_bounds = from_strings(texts)
-    gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-    following = data[gaps + 1]
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    solid = np.logical_and.reduce([data > 0x20, *(data != lead for lead in _WIDE_SPACE_LEADS)])
     cut = np.zeros(len(data) + 1, bool)
-    cut[gaps[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & solid[1:]
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[text_bounds] = True
     cuts = np.flatnonzero(cut)
     return as_strings(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds)
