@@ -22,6 +22,9 @@ HISTORY_DAY = "history_day"
 _PARSED_BYTES_PER_TASK = 128 * 2**10
 _SCANNED_BYTES_PER_CORE = 4 * 2**20
 
+# By default a file stream silently skips files dated a week before its newest one.
+_ANY_AGE = "100000d"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame, which the optimizer removes from any plan."""
@@ -64,7 +67,7 @@ class Table:
         if folders.file_size(spark, path) is not None:
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = table_path(folder, f"{{{self.name}}}")
-        reader = spark.readStream.schema(self.schema).options(**options)
+        reader = spark.readStream.schema(self.schema).options(maxFileAge=_ANY_AGE, **options)
         return reader.parquet(path).select(self.columns)
 
     def spread(self, rows: DataFrame, folder: str) -> DataFrame:
