@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -9,13 +11,17 @@ from tests.definitions import expected
 from tests.support import assert_same_rows
 from trovemark.jobs import JOBS
 
+# Jobs write side by side, and Spark fails if two threads remove the same block at once.
+_ONE_LOSS_AT_A_TIME = Lock()
+
 
 def lose_the_executor(spark: SparkSession) -> None:
     """Discard every shuffle output and cached block."""
     environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+    with _ONE_LOSS_AT_A_TIME:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
 
 
 @pytest.mark.parametrize("job", ["daily_cycle", "history_backfill_merge", "item_positions"])
