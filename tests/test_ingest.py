@@ -46,6 +46,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
     }
     broken = [None, "", "null", "5", whole[:-1], f"[{whole}]", f"{whole},{whole}", f"{whole}]}}"]
     broken += [whole.replace('"', "'"), whole.replace("2.5", "NaN"), f"{whole} x"]
+    broken += [whole + '],"x":[1', whole + ',{}],"x":[1', whole + ',{"_seal":""}]}']
     verdicts |= {(PRICES, text): ("malformed", None) for text in broken}
     decoded = decode_events(spark.createDataFrame(list(verdicts), "topic string, payload string"))
     rows = tuples(decoded, "topic", "payload", "reason", "field_name")
@@ -90,6 +91,14 @@ def test_bad_record_costs_only_itself_and_is_accounted_for(spark, deliveries, ou
         assert stored(spark, out, history.name).select(history.columns).schema == history.schema
 
 
+def test_repeated_key_or_odd_entry_spares_the_other_records(spark, tables):
+    body = envelope_body({PRICES: [PRICE, PRICE]}).replace('{"value"', '{"x":1,"x":2,"value"', 1)
+    folder = tables(event_envelopes=[(0, NOON, body), (1, NOON, body.replace("[", "[5,null,", 1))])
+    assert tuples(consumer_envelope_ingest(spark, folder), "envelope_id") == [(0,)] * 2 + [(1,)] * 2
+    statuses = tuples(envelope_strict_status(spark, folder), "envelope_id", "failed", "rows_loaded")
+    assert statuses == [(0, False, 2), (1, True, 0)]
+
+
 def test_strict_load_fails_on_broken_json_and_writes_nothing(spark, deliveries, out):
     with pytest.raises(QualityError, match="2 unreadable .* envelope 2"):
         consumer_envelope_ingest(spark, deliveries, out, strict=True)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SEAL = secrets.token_hex(8)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,13 +27,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add ``text`` parsed as a struct of ``fields``; null unless it is one complete JSON object.
 
-    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
-    whose end must be reached. Declare the fields as ``string`` or ``variant``, which take any
-    JSON value: a value of the wrong type can then be told from a broken document.
+    ``from_json`` ignores whatever follows the first value, so the text is parsed in a list whose
+    second and last element must be a seal that no text can know. Declare a field as ``string``,
+    which takes any JSON value, to tell a value of the wrong type from a broken document.
     """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"end_of_frame":true}'))
-    schema = f"content array<struct<{fields}>>, end_of_frame boolean, damage string"
+    framed = F.concat(F.lit('{"content":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    schema = f"content array<struct<{fields}, _seal string>>, damage string"
     frame = F.col(name)
-    complete = frame.end_of_frame & frame.damage.isNull() & (F.array_size(frame.content) == 1)
+    sealed = (F.array_size(frame.content) == 2) & (F.get(frame.content, 1)["_seal"] == _SEAL)
     parsed = with_column_once(rows, name, F.from_json(framed, schema, _STRICT_JSON))
-    return parsed.withColumn(name, F.when(complete, F.get(frame.content, 0)))
+    return parsed.withColumn(name, F.when(sealed & frame.damage.isNull(), F.get(frame.content, 0)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.text import decode_base64_text
-from trovemark.operators.documents import with_column_once, with_json_object
+from trovemark.operators.documents import with_json_object
 from trovemark.operators.quality import QualityError
 from trovemark.plans.ingest.load import decoded_once, load_batch, loaded_events
 from trovemark.runtime import output_folder
@@ -35,15 +35,13 @@ def unpack_envelopes(envelopes: DataFrame) -> DataFrame:
 
     So that no envelope goes unaccounted for, an empty list or envelope leaves a row that is not
     ``is_record``. One that is no JSON object with lists under ``records`` is ``broken``, and has
-    its whole body as the value.
+    its whole body as the value. Entries are parsed one by one, so an odd one costs only itself.
     """
-    parsed, lists = F.col("_parsed"), F.col("_lists")
-    as_lists = parsed.records.try_cast("map<string, array<struct<value: string>>>")
+    parsed, lists = F.col("_parsed"), F.col("_parsed.records")
     all_lists = lists.isNotNull() & F.forall(F.map_values(lists), lambda one: one.isNotNull())
-    intact = parsed.isNotNull() & (parsed.records.isNull() | all_lists)
-    bodies = with_json_object(envelopes, "_parsed", F.col("body"), "records variant")
+    intact = parsed.isNotNull() & (lists.isNull() | all_lists)
     return (
-        with_column_once(bodies, "_lists", as_lists)
+        with_json_object(envelopes, "_parsed", F.col("body"), "records map<string, array<string>>")
         .withColumn("broken", ~intact)
         .select(
             "envelope_id",
@@ -57,7 +55,7 @@ def unpack_envelopes(envelopes: DataFrame) -> DataFrame:
             "broken",
             F.col("position").isNotNull().alias("is_record"),
             "topic",
-            F.coalesce("entry.value", "body").alias("value"),
+            F.coalesce(F.get_json_object("entry", "$.value"), "body").alias("value"),
         )
     )
 

@@ -38,7 +38,8 @@ def with_defaults(inventory: DataFrame) -> DataFrame:
 def _attribute(item: Column, name: str) -> Column:
     if name in _NUMBERS:
         return parse_money(F.try_variant_get(item[name], "$.N", "string"))
-    return F.try_variant_get(item[name], "$.S", "string")
+    value = F.try_variant_get(item[name], "$.S", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def decode_puts(puts: DataFrame) -> DataFrame:

@@ -52,11 +52,11 @@ def rate_outcomes(responses: DataFrame) -> DataFrame:
 
     Within a try the day's own rate goes before the last published one.
     """
-    mid = F.try_variant_get(F.col("_body.rates"), "$[0].mid", "string")
+    mid = F.get_json_object(F.get("_body.rates", 0), "$.mid")
     rank = ["attempt", (F.col("endpoint") != "today").alias("is_later"), "response_id"]
     yielded = F.when(F.col("rate").isNotNull(), F.struct(*rank, "rate", "endpoint"))
     return (
-        with_json_object(responses, "_body", F.col("body"), "rates variant")
+        with_json_object(responses, "_body", F.col("body"), "rates array<string>")
         .withColumn("rate", F.when(F.col("status_code") == _OK, parse_number(mid)))
         .groupBy("run_ts", "currency")
         .agg(F.min(yielded).alias("first"))
