@@ -70,7 +70,6 @@ DEFINITIONS = {
     "stream_price_move_alerts": "sharp_moves",
     "stream_run_valuation": "run_valuations",
     "stream_ingest_sessions": "publishing_sessions",
-    "source_freshness": "feed_ages",
     "inventory_preflight": "entry_findings",
     "closed_position_pnl": "exit_values",
     "time_weighted_return": "chained_returns",

@@ -10,6 +10,7 @@ from trovemark.jobs import JOBS
 
 NEED_A_NETWORK = {"producer_live_lookups", "broker_live_ingest"}
 WITHOUT_SQL = [job for job in JOBS if job not in {*DEFINITIONS, *NEED_A_NETWORK}]
+ROWS_OF_NOTHING = {"source_freshness": 3}
 
 
 @pytest.fixture(scope="module")
@@ -32,4 +33,4 @@ def test_job_returns_what_its_sql_does(outcome, folders, job, kind):
 @pytest.mark.parametrize("kind", ["rough", "empty"])
 @pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_job_without_sql_copes_with_the_tables(outcome, job, kind):
-    assert not outcome.num_rows or kind == "rough"
+    assert outcome.num_rows == ROWS_OF_NOTHING.get(job, 0) or kind == "rough"

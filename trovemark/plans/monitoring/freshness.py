@@ -6,10 +6,10 @@ none of their tests. This check is the one that notices.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.money import is_usable
@@ -26,7 +26,7 @@ def feed_ages(
     """One row per history with the age of its newest row that a valuation can use.
 
     The defaults warn after one missed daily run and fail after two, or if there is no such row.
-    Without ``now``, ages count from the newest of the three.
+    Without ``now``, ages count from the clock: the tables cannot tell that all feeds have stopped.
     """
     useful = [
         histories.assets,
@@ -41,7 +41,7 @@ def feed_ages(
         )
         for history, rows in zip(HISTORIES, useful, strict=True)
     ]
-    moment = time_literal(now) if now else F.max("newest_at").over(Window.partitionBy())
+    moment = time_literal(now or datetime.now(UTC))
     age = F.col("age_hours")
     status = F.when(age <= warn_hours, "pass").when(age <= error_hours, "warn").otherwise("error")
     seconds = seconds_between(F.col("newest_at"), moment).cast("double")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemark.functions.distinct_counts import estimate, mark_of, register_of
 from trovemark.functions.money import is_usable
 from trovemark.functions.times import day_of
 from trovemark.operators.running import count_values, previous, with_running
 from trovemark.plans.marts.latest import is_valuation_pair
 from trovemark.sources.tables import ASSETS_HISTORY, Histories
 
-# 2 ** 14 buckets per sketch, for a standard error of about 0.8 percent.
-_SKETCH_BITS = 14
-
 
 def run_deliveries(histories: Histories, cut_below_pct: int = 80) -> DataFrame:
     """Per run, its assets, items, prices and rate, and whether it fell far short of the last."""
@@ -60,23 +58,33 @@ def active_holdings(assets_history: DataFrame) -> DataFrame:
     """Estimated distinct assets and items of each snapshot day and of the 30 days up to it.
 
     The history is read once into two HyperLogLog sketches per day. Only those are handed on to
-    the 30 days that they count for.
+    the 30 days that they count for. Neither repeats nor the order of rows move an estimate.
     """
-    daily = assets_history.groupBy(day_of("last_updated").alias("day")).agg(
-        F.count("*").alias("history_rows"),
-        F.hll_sketch_agg(F.xxhash64("asset_id"), _SKETCH_BITS).alias("assets"),
-        F.hll_sketch_agg(F.xxhash64("item_id"), _SKETCH_BITS).alias("items"),
+    marks = F.posexplode(F.array(mark_of("asset_id"), mark_of("item_id"))).alias("kind", "mark")
+    of_assets, of_items = F.col("kind") == 0, F.col("kind") == 1
+    daily = (
+        assets_history.select(day_of("last_updated").alias("day"), marks)
+        .groupBy("day", "kind", register_of("mark"))
+        .agg(F.max("mark").alias("mark"), F.count("*").alias("rows"))
+        .groupBy("day")
+        .agg(
+            F.sum(F.when(of_assets, F.col("rows"))).alias("history_rows"),
+            F.collect_list(F.when(of_assets, F.col("mark"))).alias("assets"),
+            F.collect_list(F.when(of_items, F.col("mark"))).alias("items"),
+        )
     )
-    own_day = F.col("ahead") == 0
+    own_day, kinds = F.col("ahead") == 0, ("assets", "items")
+
+    def distinct(sketches: Column | str) -> Column:
+        return estimate(F.flatten(F.collect_list(sketches)))
+
     return (
         daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(29))))
         .groupBy(F.date_add("day", "ahead").alias("snapshot_day"))
         .agg(
             F.max(F.when(own_day, F.col("history_rows"))).alias("history_rows"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("assets"))).alias("assets_1d"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("items"))).alias("items_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("assets")).alias("assets_30d"),
-            F.hll_sketch_estimate(F.hll_union_agg("items")).alias("items_30d"),
+            *(distinct(F.when(own_day, F.col(kind))).alias(f"{kind}_1d") for kind in kinds),
+            *(distinct(kind).alias(f"{kind}_30d") for kind in kinds),
         )
         .where(F.col("history_rows").isNotNull())
     )
