@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trovemark.runtime import materialise
+
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -15,6 +17,26 @@ def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(table) if most_rows <= _BROADCAST_ROWS else table
 
 
+def broadcast_if_counted(table: DataFrame) -> DataFrame:
+    """The same for a table without a known bound, which is computed once and counted."""
+    stored = materialise(table)
+    return broadcast_if_few(stored, stored.count())
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns.
+
+    Few keys are broadcast, so that the other rows are never shuffled. Days among the keys also
+    become a filter, by which a scan can skip data.
+    """
+    keys = materialise(keys.distinct())
+    dated = [name for name, kind in keys.dtypes if kind == "date"]
+    count, *days = keys.agg(F.count("*"), *map(F.collect_set, dated)).first()
+    for name, wanted in zip(dated, days):
+        rows = rows.where(F.col(name).isin(wanted))
+    return rows.join(broadcast_if_few(keys, count), keys.columns, "left_semi").select(rows.columns)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -40,8 +62,8 @@ def lookup(
 
 
 def lookup_day(rows: DataFrame, calendar: DataFrame, day: str, how: str = "left") -> DataFrame:
-    """Join a ``calendar`` of one narrow row per day, which no amount of data makes large."""
-    return rows.join(F.broadcast(calendar), day, how)
+    """Join a ``calendar`` of one narrow row per day, by a broadcast if the days are few."""
+    return rows.join(broadcast_if_counted(calendar), day, how)
 
 
 def as_of(wanted: DataFrame, series: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -9,17 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
-from trovemark.runtime import output_folder, run_together
-from trovemark.sources.sinks import read_like, replace_partitions
-from trovemark.sources.tables import HISTORIES, HISTORY_DAY, History
+from trovemark.runtime import default_settings, output_folder, run_together
+from trovemark.sources import folders
+from trovemark.sources.sinks import (
+    COMPLETE_MARK,
+    SMALL_TASKS,
+    overwrite,
+    read_like,
+    replace_partitions,
+    uncompacted_path,
+)
+from trovemark.sources.tables import BATCH, HISTORIES, HISTORY_DAY, History, no_rows, table_path
+
+# The folder of a store in which the days that are being replaced lie safe meanwhile.
+_IN_TRANSIT = "_compacting"
+
+
+def _filed(rows: DataFrame, history: History) -> DataFrame:
+    return rows.withColumns({HISTORY_DAY: day_of(history.time), BATCH: F.lit("compacted")})
 
 
 def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
     """Write the distinct rows with one folder per day, and count each day before and after."""
-    compacted = rows.distinct().withColumn(HISTORY_DAY, day_of(history.time))
-    replace_partitions(compacted, folder, history.name, HISTORY_DAY)
+    compacted = _filed(rows.distinct(), history)
+    replace_partitions(compacted, folder, history.name, HISTORY_DAY, BATCH)
     before = rows.select(day_of(history.time).alias(HISTORY_DAY), F.lit(False).alias("written"))
-    after = read_like(compacted, folder, history.name).select(HISTORY_DAY, F.lit(True))
+    after = read_like(compacted, folder, history.name).select(HISTORY_DAY, F.lit(True)).dropna()
     return (
         before.union(after)
         .groupBy(F.lit(history.name).alias("table_name"), HISTORY_DAY)
@@ -31,6 +46,36 @@ def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
     )
 
 
+def _absorb_batches(spark: SparkSession, store: str, history: History) -> None:
+    transit, appended = f"{store}/{_IN_TRANSIT}", uncompacted_path(store, history)
+    saved = table_path(transit, history.name)
+
+    def replace_saved_days() -> None:
+        rows = history.read(spark, transit)
+        replace_partitions(_filed(rows, history), store, history.name, HISTORY_DAY, BATCH)
+        overwrite(no_rows(spark, history.schema), saved)
+
+    if folders.exists(spark, f"{saved}/{COMPLETE_MARK}"):
+        replace_saved_days()
+    if files := folders.matches(spark, appended, "*/*"):
+        new = spark.read.schema(history.schema).parquet(appended)
+        days = new.agg(F.collect_set(day_of(history.time))).first()[0]
+        overwrite(history.read_on(spark, store, days).distinct(), saved)
+        replace_saved_days()
+        if folders.matches(spark, appended, "*/*") == files:
+            overwrite(_filed(no_rows(spark, history.schema), history), appended, BATCH)
+
+
+def compact_in_place(spark: SparkSession, store: str) -> None:
+    """Move the batches that were appended to the histories in ``store`` into their days' folders.
+
+    Only the days that got rows are rewritten. They are saved first, and the batches go last, so
+    the next run completes one that was stopped. Run it between loads, not beside a consumer.
+    """
+    with default_settings(spark, SMALL_TASKS):
+        run_together(spark, *(partial(_absorb_batches, spark, store, one) for one in HISTORIES))
+
+
 def history_compaction(
     spark: SparkSession,
     data_dir: str,
@@ -41,11 +86,15 @@ def history_compaction(
     """Write compacted copies of the three histories, and report what each day lost.
 
     Only rows equal in every column are merged, so the marts come out the same from the copies.
-    With ``first_day`` or ``last_day`` only the days in that range are read and replaced.
+    With ``first_day`` or ``last_day`` only the days in that range are read and replaced. The
+    consumers can append to the copies.
     """
     folder = output_folder(spark, data_dir, output_dir)
+    if folders.exists(spark, f"{folder}/{_IN_TRANSIT}"):
+        raise ValueError(f"the days in {folder} hold appended rows, which copies would replace")
     jobs = [
         partial(compact, history.read_days(spark, data_dir, first_day, last_day), history, folder)
         for history in HISTORIES
     ]
-    return reduce(DataFrame.union, run_together(spark, *jobs))
+    with default_settings(spark, SMALL_TASKS):
+        return reduce(DataFrame.union, run_together(spark, *jobs))

@@ -18,7 +18,7 @@ from trovemark.sources.events import (
     side_by_side,
     valid_events,
 )
-from trovemark.sources.sinks import append_batch, write_report
+from trovemark.sources.sinks import append_history, write_report
 from trovemark.sources.tables import TOPIC_RECORDS
 
 BACKFILL_REPORT = "backfill_report"
@@ -52,7 +52,7 @@ def _insert_missing(
         F.count_if(~F.col("present")).alias("rows_inserted"),
         F.count_if("present").alias("rows_present"),
     )
-    return append_batch(missing, folder, kind.history.name, f"backfill-{uuid.uuid4()}"), counts
+    return append_history(missing, folder, kind.history, f"backfill-{uuid.uuid4()}"), counts
 
 
 def history_backfill_merge(

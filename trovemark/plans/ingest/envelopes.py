@@ -17,8 +17,8 @@ from trovemark.sources.events import (
     EventKind,
     decode_events,
 )
-from trovemark.sources.sinks import BATCH, append_batch, complete_batches, read_like
-from trovemark.sources.tables import EVENT_ENVELOPES
+from trovemark.sources.sinks import append_batch, complete_batches, read_like
+from trovemark.sources.tables import BATCH, EVENT_ENVELOPES
 
 LOADED_ENVELOPES = "loaded_envelopes"
 
@@ -38,8 +38,11 @@ def unpack_envelopes(envelopes: DataFrame) -> DataFrame:
     its whole body as the value. Entries are parsed one by one, so an odd one costs only itself.
     """
     parsed, lists = F.col("_parsed"), F.col("_parsed.records")
-    all_lists = lists.isNotNull() & F.forall(F.map_values(lists), lambda one: one.isNotNull())
-    intact = parsed.isNotNull() & (lists.isNull() | all_lists)
+    intact = (
+        F.when(parsed.isNull(), False)
+        .when(lists.isNull(), ~F.array_contains(F.json_object_keys("body"), "records"))
+        .otherwise(F.forall(F.map_values(lists), lambda one: one.isNotNull()))
+    )
     return (
         with_json_object(envelopes, "_parsed", F.col("body"), "records map<string, array<string>>")
         .withColumn("broken", ~intact)

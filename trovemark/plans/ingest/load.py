@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trovemark.runtime import cached, run_together
 from trovemark.sources.events import KINDS, accepted, side_by_side
-from trovemark.sources.sinks import append_batch, read_like, write_report
+from trovemark.sources.sinks import append_batch, append_history, read_like, write_report
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
@@ -46,16 +46,18 @@ def load_batch(decoded: DataFrame, folder: str, batch: str, lineage: Sequence[st
     whole batch can simply be loaded again. Its counts are reported last, once they are true.
     ``lineage`` columns tell where each row came from.
     """
-    tables = {kind.history.name: kind.to_history(accepted(decoded), *lineage) for kind in KINDS}
-    tables[QUARANTINE] = rejected(decoded, lineage)
-    appends = [partial(append_batch, rows, folder, name, batch) for name, rows in tables.items()]
-    run_together(decoded.sparkSession, *appends)
+    events = {kind.history: kind.to_history(accepted(decoded), *lineage) for kind in KINDS}
+    run_together(
+        decoded.sparkSession,
+        *(partial(append_history, rows, folder, table, batch) for table, rows in events.items()),
+        partial(append_batch, rejected(decoded, lineage), folder, QUARANTINE, batch),
+    )
     write_report(load_counts(decoded), folder, LOAD_REPORT, batch)
 
 
 def loaded_events(decoded: DataFrame, folder: str, lineage: Sequence[str]) -> DataFrame:
-    """Everything that batches shaped like ``decoded`` have appended in ``folder``, in one frame."""
+    """What batches shaped like ``decoded`` have appended in ``folder`` since its compaction."""
     tables = [
         read_like(kind.to_history(decoded, *lineage), folder, kind.history.name) for kind in KINDS
     ]
-    return side_by_side(tables, *lineage)
+    return side_by_side(tables, *lineage).dropna("all", subset=list(lineage))

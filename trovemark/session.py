@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from trovemark.sources.tables import SPREAD_SMALL_FILES
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +23,7 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.ui.showConsoleProgress": "false",
+    SPREAD_SMALL_FILES: "true",
 }
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trovemark.runtime import default_settings
 from trovemark.sources import folders
-from trovemark.sources.tables import no_rows, table_path
+from trovemark.sources.tables import BATCH, HISTORY_DAY, History, no_rows, table_path
 
-BATCH = "batch"
 COMPLETE_MARK = "_SUCCESS"
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 _LOG = logging.getLogger(__name__)
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -39,6 +38,16 @@ def append_batch(
     return overwrite(rows, f"{table_path(folder, name)}/{BATCH}={batch}", *partition_by)
 
 
+def uncompacted_path(folder: str, history: History) -> str:
+    """Where a history keeps the batches that were appended since its last compaction."""
+    return f"{table_path(folder, history.name)}/{HISTORY_DAY}=__HIVE_DEFAULT_PARTITION__"
+
+
+def append_history(rows: DataFrame, folder: str, history: History, batch: str) -> DataFrame:
+    """Add a named batch to a history, compacted or not, and return that batch as stored."""
+    return overwrite(rows, f"{uncompacted_path(folder, history)}/{BATCH}={batch}")
+
+
 def write_report(report: DataFrame, folder: str, name: str, batch: str | None = None) -> DataFrame:
     """Store a report of a fixed few rows, as a whole table or as one batch of it, and log it."""
     if batch is None:
@@ -63,7 +72,7 @@ def write_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str
     however little goes into it, so few rows are not gathered in a single task.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with default_settings(rows.sparkSession, _SMALL_TASKS):
+    with default_settings(rows.sparkSession, SMALL_TASKS):
         writer.partitionBy(*partition_by).parquet(table_path(folder, name))
 
 

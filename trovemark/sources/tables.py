@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trovemark.functions.times import as_utc, day_of, time_literal
 from trovemark.sources import folders
 
-# The partition column of a compacted history.
+# A stored history has a folder per day, and in that one per batch. Compaction gives each day one
+# batch. Batches that were appended since lie under the null day.
 HISTORY_DAY = "history_day"
+BATCH = "batch"
+
+# The setting with which a session on one machine asks for small files to be dealt out to its cores.
+SPREAD_SMALL_FILES = "spark.trovemark.spreadSmallFiles"
 
 # The compressed JSON that is worth a task of its own, and the size from which on a file has enough
 # row groups for a core to get one.
@@ -55,6 +60,16 @@ class Table:
         """The declared columns of the table in ``folder``."""
         return self._scan(spark, folder).select(self.columns)
 
+    def read_with_batch(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The same with the ``batch`` of each row, if the table is partitioned by it."""
+        rows = self._scan(spark, folder)
+        return rows.select([name for name in rows.columns if name in (*self.columns, BATCH)])
+
+    def read_with_origin(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The same with ``origin``, a number that stands for the file that a row is in."""
+        file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+        return self._scan(spark, folder).select(*self.columns, F.xxhash64(*file).alias("origin"))
+
     def read_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table, for a job that parses the JSON in each of its rows."""
         return self.spread(self.read(spark, folder), folder)
@@ -71,11 +86,13 @@ class Table:
         return reader.parquet(path).select(self.columns)
 
     def spread(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Deal the table's ``rows`` out to the idle cores if it is one small file.
+        """Deal the table's ``rows`` out to the idle cores if it is one small file, on request.
 
         Parsing costs many times more than reading, and a scan cannot split a row group. Any
         larger table already fills the cluster and is left as it is, without a shuffle.
         """
+        if rows.sparkSession.conf.get(SPREAD_SMALL_FILES, "false") != "true":
+            return rows
         size = folders.file_size(rows.sparkSession, table_path(folder, self.name)) or 0
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(cores, size // _PARSED_BYTES_PER_TASK)
@@ -98,20 +115,27 @@ class History(Table):
     ) -> DataFrame:
         """The rows of these days and those between; either end may be left open.
 
-        Of a compacted history only the folders of those days are read.
+        Of a compacted history only the folders of those days and the batches since are read.
         """
-        rows = self._scan(spark, folder)
-        day = F.col(HISTORY_DAY) if HISTORY_DAY in rows.columns else day_of(self.time)
-        if first_day is not None:
-            rows = rows.where(day >= first_day)
-        if last_day is not None:
-            rows = rows.where(day <= last_day)
-        return rows.select(self.columns)
+
+        def wanted(day: Column) -> Column:
+            late_enough = day >= first_day if first_day else F.lit(True)
+            return late_enough & (day <= last_day) if last_day else late_enough
+
+        return self._read_where(spark, folder, wanted)
 
     def read_on(self, spark: SparkSession, folder: str, days: Collection[date]) -> DataFrame:
         """The rows of just these days."""
-        span = self.read_days(spark, folder, min(days, default=None), max(days, default=None))
-        return span.where(day_of(self.time).isin(*days))
+        return self._read_where(spark, folder, lambda day: day.isin(*days))
+
+    def _read_where(
+        self, spark: SparkSession, folder: str, wanted: Callable[[Column], Column]
+    ) -> DataFrame:
+        rows = self._scan(spark, folder)
+        if HISTORY_DAY in rows.columns:
+            filed_under = F.col(HISTORY_DAY).cast("date")
+            rows = rows.where(wanted(filed_under) | filed_under.isNull())
+        return rows.where(wanted(day_of(self.time))).select(self.columns)
 
     def last_day(self, spark: SparkSession, folder: str) -> date | None:
         """The day of the newest row."""
