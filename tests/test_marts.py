@@ -126,7 +126,7 @@ def test_merge_goes_on_with_the_days_that_were_added(spark, tables, out):
     dim_assets_incremental_merge(spark, folder, out, TUESDAY.date(), days=1)
     add_file(folder, ASSETS_HISTORY, [grown, asset("late", last_updated=TUESDAY)])
     for _ in range(2):
-        merged = dim_assets_incremental_merge(spark, folder, out, days=1, look_back_days=1)
+        merged = dim_assets_incremental_merge(spark, folder, out)
         assert tuples(merged, "asset_id", "outcome") == [
             ("grown", "updated"),
             ("idle", "untouched"),
@@ -136,6 +136,15 @@ def test_merge_goes_on_with_the_days_that_were_added(spark, tables, out):
         ]
 
 
+def test_merge_takes_late_rows_second_runs_and_days_out_of_order(spark, tables, out):
+    folder = tables(assets_history=[asset(last_updated=WEDNESDAY)])
+    dim_assets_incremental_merge(spark, folder, out)
+    times = {"early": TUESDAY, "old": at("2024-01-01 07:00"), "rerun": at("2025-03-12 19:00")}
+    add_file(folder, ASSETS_HISTORY, [asset(name, last_updated=times[name]) for name in times])
+    merged = dim_assets_incremental_merge(spark, folder, out)
+    assert_same_rows(merged.drop("outcome"), expected("dim_assets_build", folder))
+
+
 def test_rewriting_a_day_of_valuations_leaves_the_others(spark, tables, out):
     folder = tables(
         assets_history=[asset(last_updated=time) for time in (MONDAY, TUESDAY, WEDNESDAY)],

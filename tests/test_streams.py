@@ -10,13 +10,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, at, stored, tuples
+from tests.support import add_file, at, tuples
+from trovemark.plans.marts.incremental import dim_assets_incremental_merge
 from trovemark.sources.keyed_table import KeyedTable
 from trovemark.sources.tables import RUN_LOG, TOPIC_RECORDS
 from trovemark.streaming.ingest import consumer_stream_ingest, stream_replay_dedupe
+from trovemark.streaming.latest import (
+    stream_dim_assets,
+    stream_latest_exchange_rates,
+    stream_latest_prices,
+)
 from trovemark.streaming.monitoring import stream_function_alarms, stream_ingest_sessions
-from trovemark.streaming.portfolio import stream_portfolio_refresh
-from trovemark.streaming.prices import stream_price_move_alerts
+from trovemark.streaming.portfolio import LiveMarts, stream_portfolio_refresh, stream_run_valuation
+from trovemark.streaming.prices import stream_price_daily_bars, stream_price_move_alerts
 
 START = at("2025-05-01 23:55")
 OFFSETS = count()
@@ -32,6 +38,20 @@ def quote(day: int, price: float, seconds: int = 0) -> tuple:
     return event("market-price-events", day, seconds, item_id="Axe", price_usd=price)
 
 
+def holding(day: int, asset_id: str, item_id: str = "Axe", **fields) -> tuple:
+    return event("db-inventory-events", day, asset_id=asset_id, item_id=item_id, **fields)
+
+
+def rate(day: int, value: float, currency: str = "USD") -> tuple:
+    return event("exchange-rate-events", day, from_currency=currency, to_currency="PLN", rate=value)
+
+
+def last_written(spark, out: str, name: str, *columns: str) -> list[tuple]:
+    """The rows of the last step of a table that takes upserts."""
+    step = max(Path(out, name).glob("*/step=*"), key=lambda path: int(path.name[5:]))
+    return tuples(spark.read.parquet(str(step)), *columns)
+
+
 @pytest.fixture
 def feed(spark, tables, out):
     """Add rows to a streamed table and let a job catch up with them."""
@@ -50,22 +70,23 @@ def test_upserts_keep_the_greatest_row_in_at_most_two_snapshots(spark, out):
         return spark.createDataFrame(list(values), "key string, version int")
 
     table = KeyedTable.like(rows(), out, "table", ["key"], ["version"])
-    table.upsert(rows(), 0)
-    assert table.last_step() is None and table.read().isEmpty()
+    table.upsert(rows())
+    assert table.is_new() and table.read().isEmpty()
     for step, version in enumerate([5, 7, 6, 1, 2, 3], 8):
-        table.upsert(rows(("a", version), ("b", step)), step)
-    table.upsert(rows(("a", 99)), 13)
-    assert (table.last_step(), tuples(table.read())) == (13, [("a", 7), ("b", 13)])
-    assert len(list(Path(out).rglob("snapshot=*"))) == 2
+        table.upsert(rows(("a", version), ("b", step)))
+    table.upsert(rows(("a", 3), ("b", 13)), fold=False)
+    assert tuples(table.read()) == [("a", 7), ("b", 13)]
+    assert len(list(Path(table.path).iterdir())) == 2
+    assert ("a", 7) in tuples(spark.read.parquet(table.path), "key", "version")
 
 
 def test_small_upserts_leave_a_large_snapshot_alone_until_they_are_many(spark, out):
     rows = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS version")
     table = replace(KeyedTable.like(rows, out, "table", ["key"], ["version"]), max_pending=3)
-    table.upsert(rows, 0)
-    for step in range(1, 5):
-        table.upsert(rows.limit(1), step)
-    assert {path.name for path in Path(out).rglob("snapshot=*")} == {"snapshot=0", "snapshot=4"}
+    table.upsert(rows)
+    for steps in ([0, 1], [0, 1, 2], [0, 1, 2, 3], [4]):
+        table.upsert(rows.limit(1))
+        assert tuples(table.versions().select("step").distinct()) == list(zip(steps))
 
 
 def test_late_quote_adds_and_withdraws_alerts(feed):
@@ -109,11 +130,10 @@ def test_late_invocation_raises_and_clears_an_alarm(feed):
 def test_new_rate_revalues_assets_that_have_no_event(spark, feed, out):
     def values(*records) -> list[tuple]:
         feed(stream_portfolio_refresh, *records)
-        return tuples(stored(spark, out, "fct_portfolio"), "current_value_usd", "current_value_pln")
+        return tuples(LiveMarts(spark, out).fact.read(), "current_value_usd", "current_value_pln")
 
-    rate = event("exchange-rate-events", 3, from_currency="USD", to_currency="PLN", rate=4)
     assert values(quote(3, 10)) == [(20, None)]
-    assert values(rate, quote(2, 99)) == [(20, 80)]
+    assert values(rate(3, 4), quote(2, 99)) == [(20, 80)]
 
 
 def test_redelivery_is_dropped_but_a_lower_offset_is_not(feed):
@@ -127,3 +147,56 @@ def test_consumer_drops_redeliveries_within_its_horizon(feed):
     feed(consumer_stream_ingest, first, first, redelivery_horizon="1 hour")
     loaded = feed(consumer_stream_ingest, first, second, redelivery_horizon="1 hour")
     assert tuples(loaded, "price_usd") == [(5.0,), (6.0,)]
+
+
+def test_quote_three_weeks_late_writes_only_the_alerts_that_it_changes(spark, feed, out):
+    def series(item: str) -> list[tuple]:
+        days = range(1, 28, 2)
+        return [event("market-price-events", day, item_id=item, price_usd=day) for day in days]
+
+    feed(stream_price_move_alerts, *series("Axe"), *series("Bow"))
+    feed(stream_price_move_alerts, quote(4, 5))
+    written = last_written(spark, out, "price_move_alerts", "item_id", "event_ts", "direction")
+    assert [(item, time.day, way) for item, time, way in written] == [
+        ("Axe", 4, "up"),
+        ("Axe", 5, None),
+    ]
+
+
+def test_only_the_assets_of_a_batch_are_revalued_unless_the_rate_is_new(spark, feed, out):
+    feed(stream_portfolio_refresh, holding(2, "b", "Bow"), holding(2, "c", "Cap"), rate(2, 4))
+    feed(stream_portfolio_refresh, quote(3, 10), holding(3, "c", quantity=1), rate(1, 9))
+    feed(stream_portfolio_refresh, event("market-price-events", 4))
+    written = last_written(spark, out, "fct_portfolio", "asset_id", "current_value_pln")
+    assert written == [("a", 80), ("c", 40)]
+
+
+def test_bar_counts_a_record_once_and_equal_events_twice(feed):
+    first = quote(1, 10)
+    feed(stream_price_daily_bars, first, first, quote(2, 5), quote(2, 0))
+    bars = feed(stream_price_daily_bars, first, quote(1, 10), quote(1, 40))
+    assert [row[2:] for row in tuples(bars)] == [(3, 10, 40, 20, 40), (1, 5, 5, 5, 5)]
+
+
+def test_run_is_valued_only_by_its_own_price_and_rate_whenever_they_come(feed):
+    def values(*records) -> list[tuple]:
+        return [row[3:] for row in tuples(feed(stream_run_valuation, *records))]
+
+    held = holding(1, "a", quantity=2), holding(2, "a", quantity=3)
+    assert values(*held, rate(1, 4)) == [(2, None, 4, None), (3, None, None, None)]
+    assert values(quote(1, 10), quote(2, 7)) == [(2, 10, 4, 80), (3, 7, None, None)]
+    assert values(quote(1, 9), rate(2, 5), holding(1, "a")) == [(2, 10, 4, 80), (3, 7, 5, 105)]
+
+
+def test_late_events_lose_and_ties_go_to_the_highest(feed):
+    feed(stream_latest_prices, quote(2, 5), rate(2, 4), rate(1, 9, "usd"))
+    assert tuples(feed(stream_latest_prices, quote(1, 9), quote(2, 6)), "price_usd") == [(6,)]
+    rates = feed(stream_latest_exchange_rates, rate(1, 7), rate(2, 3))
+    assert tuples(rates, "from_currency", "rate") == [("USD", 4), ("usd", 9)]
+
+
+def test_stream_goes_on_from_a_merged_dimension(feed):
+    feed(dim_assets_incremental_merge)
+    records = holding(2, "b", category="old KEY"), holding(3, "b", quantity=0.5), holding(1, "a")
+    dimension = tuples(feed(stream_dim_assets, *records), "asset_id", "quantity", "category")
+    assert dimension == [("a", 2, None), ("b", None, "Old Key")]

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,13 @@ from trovemark.plans.marts.dimension import (
     asset_dimension,
     newest_snapshots,
 )
-from trovemark.runtime import output_folder
-from trovemark.sources import folders
+from trovemark.runtime import materialise, output_folder
 from trovemark.sources.keyed_table import KeyedTable
-from trovemark.sources.sinks import overwrite, read_like, replace_table
+from trovemark.sources.sinks import append_batch, overwrite, read_like, replace_table
 from trovemark.sources.tables import ASSETS_HISTORY
 
 STARTING_DIMENSION = "dim_assets_start"
+MERGED_DAYS = "dim_assets_merged_days"
 
 
 def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
@@ -34,24 +34,19 @@ def merge_outcomes(start: DataFrame, final: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("old_time").isNull(), "inserted")
+        .when(F.col("old_attributes") != F.struct(*ATTRIBUTES), "updated")
         .when(F.col("old_time") == F.col("last_updated"), "untouched")
-        .when(F.col("old_attributes") == F.struct(*ATTRIBUTES), "refreshed")
-        .otherwise("updated")
+        .otherwise("refreshed")
     )
     return final.join(earlier, "asset_id", "left").select(*final.columns, outcome.alias("outcome"))
 
 
-def merge_days(table: KeyedTable, snapshots: DataFrame) -> None:
-    """Merge each ``day`` of ``snapshots`` as a step of its own, rewriting the table at the last.
-
-    The history is read once for all days, into a folder for each.
-    """
-    staging = f"{table.path}_new_days"
-    newest = overwrite(newest_snapshots(snapshots, "day"), staging, "day")
-    days = list(map(date.fromisoformat, folders.partition_values(table.spark, staging, "day")))
-    for day in days:
-        of_day = newest.where(F.col("day") == day).drop("day")
-        table.upsert(of_day, day.toordinal(), fold=day == days[-1])
+def day_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``day`` of the history, with numbers that change whenever it gets a row or a file."""
+    rows = ASSETS_HISTORY.read_with_origin(spark, data_dir)
+    files = rows.groupBy(day_of("last_updated").alias("day"), "origin").count()
+    state = F.sum("count").alias("rows"), F.bit_xor("origin").alias("files")
+    return files.groupBy("day").agg(*state)
 
 
 def dim_assets_incremental_merge(
@@ -60,30 +55,34 @@ def dim_assets_incremental_merge(
     output_dir: str | None = None,
     last_day: date | None = None,
     days: int = 7,
-    look_back_days: int = 0,
 ) -> DataFrame:
     """Merge each of the last days of history into the stored dimension, and report the outcome.
 
     An empty ``output_dir`` first gets the dimension of everything before the last ``days``, and
-    outcomes compare with that. A later run goes on with the first day that is not merged yet, so
-    hold back a day that is not over with ``last_day``. For rows that came late, the first new day
-    takes along the ``look_back_days`` before it.
+    outcomes compare with that. The state of each merged day is recorded. A later run merges the
+    days up to ``last_day`` that are new or have changed since, so no row is ever too late.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    history = partial(ASSETS_HISTORY.read_days, spark, data_dir)
-    last_day = last_day or ASSETS_HISTORY.last_day(spark, data_dir) or date.today()
+    states = materialise(day_states(spark, data_dir))
+    last_day = last_day or states.agg(F.max("day")).first()[0] or date.today()
+    start_day, day = last_day - timedelta(days=days), F.col("day")
+
+    def record(merged: DataFrame) -> None:
+        append_batch(merged.coalesce(1), folder, MERGED_DAYS, f"merge-{uuid.uuid4()}")
 
-    start_day = last_day - timedelta(days=days)
-    start = asset_dimension(history(None, start_day))
+    start = asset_dimension(ASSETS_HISTORY.read_days(spark, data_dir, None, start_day))
     table = KeyedTable.like(start, folder, DIM_ASSETS, ["asset_id"], NEWEST_SNAPSHOT)
-    merged = table.last_step()
-    if merged is None:
-        merged = start_day.toordinal()
-        table.upsert(replace_table(start, folder, STARTING_DIMENSION), merged)
+    if read_like(states, folder, MERGED_DAYS).isEmpty():
+        table.upsert(replace_table(start, folder, STARTING_DIMENSION))
+        record(states.where(day <= start_day))
 
-    if merged < last_day.toordinal():
-        first_day = date.fromordinal(merged + 1)
-        unmerged = history(first_day - timedelta(days=look_back_days), last_day)
-        day = F.greatest(day_of("last_updated"), F.lit(first_day))
-        merge_days(table, unmerged.withColumn("day", day))
+    changed = states.where(day <= last_day).subtract(read_like(states, folder, MERGED_DAYS))
+    if pending := sorted(changed.agg(F.collect_set(day)).first()[0]):
+        # The history is read once for all days, into a folder for each.
+        snapshots = ASSETS_HISTORY.read_on(spark, data_dir, pending)
+        newest = newest_snapshots(snapshots.withColumn("day", day_of("last_updated")), "day")
+        staged = overwrite(newest, f"{table.path}_new_days", "day")
+        for one in pending:
+            table.upsert(staged.where(day == one).drop("day"), fold=one == pending[-1])
+            record(states.where(day == one))
     return merge_outcomes(read_like(start, folder, STARTING_DIMENSION), table.read())

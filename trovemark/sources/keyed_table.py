@@ -4,36 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trovemark.operators.joins import among
 from trovemark.operators.latest import latest_by
-from trovemark.runtime import compute
 from trovemark.sources import folders
 from trovemark.sources.sinks import COMPLETE_MARK, overwrite
 from trovemark.sources.tables import no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
-
-class _Part(NamedTuple):
-    step: int
-    copy: int
-    path: str
+STEP = "step"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which, for each key, the row that is greatest in ``order`` wins.
+    """A table that keeps each key's row that is greatest in ``order``, or else was written last.
 
-    An upsert writes only its own rows, beside a snapshot. Once those outweigh the snapshot, or
-    there are ``max_pending`` of them, the next one folds everything into a new snapshot. Two
-    copies take turns at that, so the one being read is never the one being replaced, and a write
-    that stops half way changes nothing.
+    An upsert writes only its own rows, as a step after a snapshot. Once those outweigh the
+    snapshot, or there are ``max_pending`` of them, the next one folds everything into a new
+    snapshot. Two copies take turns at that, so the one being read is never the one being replaced,
+    and a write that stops half way changes nothing. Upserting the same rows again does no harm.
     """
 
     spark: SparkSession
@@ -45,65 +37,64 @@ class KeyedTable:
 
     @classmethod
     def like(
-        cls, rows: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str]
+        cls, rows: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str] = ()
     ) -> KeyedTable:
         """The table ``name`` in ``folder``, for rows with the columns of ``rows``."""
         return cls(rows.sparkSession, f"{folder}/{name}", rows.schema, keys, order)
 
-    def last_step(self) -> int | None:
-        """The greatest step that was merged to its end; ``None`` while the table has no rows."""
-        return max((part.step for part in self._current_parts()), default=None)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = self._current_parts()
-        rows = self._scan(parts)
-        return latest_by(rows, self.keys, self.order) if len(parts) > 1 else rows
-
-    def upsert(self, rows: DataFrame, step: int, fold: bool | None = None) -> None:
-        """Merge ``rows``, at most one per key. Steps must rise; one already merged is skipped.
-
-        A caller that knows best when to write a new snapshot says so with ``fold``.
-        """
-        parts = self._current_parts()
-        if not parts:
-            self._write_snapshot(rows, step, copy=0)
-        elif step <= parts[-1].step:
-            # A stream saves its state only when a batch's rows are computed, also on a replay.
-            compute(rows)
-        elif self._is_due(parts) if fold is None else fold:
-            merged = latest_by(rows.unionByName(self._scan(parts)), self.keys, self.order)
-            self._write_snapshot(merged, step, copy=1 - parts[0].copy)
+    def is_new(self) -> bool:
+        """Whether no row was ever stored."""
+        return not self._current()[0]
+
+    def versions(self) -> DataFrame:
+        """All stored rows with their ``step``, superseded ones too. This needs no shuffle."""
+        steps, copy = self._current()
+        if not steps:
+            return no_rows(self.spark, self.schema).withColumn(STEP, F.lit(0))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._path(copy))
+        return reader.parquet(*(self._path(copy, step) for step in steps))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``only`` in its key columns."""
+        rows = self.versions() if only is None or self.is_new() else among(self.versions(), only)
+        return self._winners(rows) if len(self._current()[0]) > 1 else rows.drop(STEP)
+
+    def upsert(self, rows: DataFrame, fold: bool | None = None) -> None:
+        """Merge ``rows``, at most one per key. ``fold`` asks for a new snapshot, or for none."""
+        steps, copy = self._current()
+        if not steps:
+            self.replace(rows)
+        elif self._is_due(steps, copy) if fold is None else fold:
+            newest = rows.withColumn(STEP, F.lit(steps[-1] + 1))
+            self.replace(self._winners(self.versions().unionByName(newest)))
         else:
-            overwrite(rows, f"{self._copy_path(parts[0].copy)}/{_CHANGES}={step}")
-
-    def _is_due(self, parts: list[_Part]) -> bool:
-        snapshot, *changes = parts
-        whole = folders.size(self.spark, self._copy_path(snapshot.copy))
-        outweighed = whole > 2 * folders.size(self.spark, snapshot.path)
-        return outweighed or len(changes) >= self.max_pending
-
-    def _copy_path(self, copy: int) -> str:
-        return f"{self.path}/copy={copy}"
-
-    def _write_snapshot(self, rows: DataFrame, step: int, copy: int) -> None:
-        overwrite(rows.withColumn(_SNAPSHOT, F.lit(step)), self._copy_path(copy), _SNAPSHOT)
-
-    def _complete_parts(self, copy: int) -> list[_Part]:
-        path = self._copy_path(copy)
-        if not folders.exists(self.spark, f"{path}/{COMPLETE_MARK}"):
-            return []
-        return sorted(
-            _Part(int(step), copy, f"{path}/{kind}={step}")
-            for kind, mark in ((_SNAPSHOT, ""), (_CHANGES, COMPLETE_MARK))
-            for step in folders.partition_values(self.spark, path, kind, mark)
-        )
-
-    def _current_parts(self) -> list[_Part]:
-        """The newer snapshot, followed by its changes."""
-        return max(self._complete_parts(0), self._complete_parts(1))
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+            overwrite(rows, self._path(copy, steps[-1] + 1))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They are sorted, so that scans can skip by the keys."""
+        steps, copy = self._current()
+        snapshot = rows.withColumn(STEP, F.lit(steps[-1] + 1 if steps else 0))
+        overwrite(snapshot.sortWithinPartitions(STEP, *self.keys), self._path(1 - copy), STEP)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, self.keys, self.order or [STEP]).drop(STEP)
+
+    def _is_due(self, steps: list[int], copy: int) -> bool:
+        whole = folders.size(self.spark, self._path(copy))
+        outweighed = whole > 2 * folders.size(self.spark, self._path(copy, steps[0]))
+        return outweighed or len(steps) > self.max_pending
+
+    def _path(self, copy: int, step: int | None = None) -> str:
+        return f"{self.path}/copy={copy}" + ("" if step is None else f"/{STEP}={step}")
+
+    def _complete_steps(self, copy: int) -> list[int]:
+        def steps(holding: str) -> list[int]:
+            return sorted(map(int, folders.partition_values(self.spark, path, STEP, holding)))
+
+        path = self._path(copy)
+        has_snapshot = folders.exists(self.spark, f"{path}/{COMPLETE_MARK}")
+        return steps("")[:1] + steps(COMPLETE_MARK) if has_snapshot else []
+
+    def _current(self) -> tuple[list[int], int]:
+        """The steps of the newer snapshot and of its changes, and their copy."""
+        return max((self._complete_steps(copy), copy) for copy in (0, 1))

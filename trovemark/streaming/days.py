@@ -2,24 +2,22 @@
 
 No event is ever too late for these jobs, so a watermark cannot bound their state, and a state
 store would have to hold every record ever seen. Instead each batch is filed under the days it
-belongs to, and only those days are worked out again. Old days cost nothing until an event for
+belongs to, and only those days are read again. Old days cost nothing until an event for
 them arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trovemark.runtime import cached
 from trovemark.sources import folders
-from trovemark.sources.sinks import BATCH, overwrite, replace_partitions
-from trovemark.sources.tables import no_rows, table_path
-from trovemark.streaming.runner import Pace, follow, progress_folder
+from trovemark.sources.sinks import replace_partitions
+from trovemark.sources.tables import BATCH, no_rows, table_path
 
 DAY = "day"
 
@@ -46,11 +44,6 @@ class DailyTable:
         """The stored days in order."""
         return folders.partition_values(self.spark, self.path, DAY)
 
-    def batches(self) -> list[tuple[str, int]]:
-        """Each day with each batch that was filed under it."""
-        filed = folders.matches(self.spark, self.path, f"{DAY}=*/{BATCH}=*")
-        return [(day, int(batch)) for day, batch in filed]
-
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of ``days``, or all rows. The folders of other days are not even listed."""
         stored = set(self.days())
@@ -66,37 +59,5 @@ class DailyTable:
         replace_partitions(rows.withColumn(BATCH, F.lit(batch)), self.folder, self.name, DAY, BATCH)
         return folders.partition_values(self.spark, self.path, DAY, f"{BATCH}={batch}")
 
-    def replace(self, rows: DataFrame, days: Iterable[str]) -> None:
-        """Make ``rows`` the content of ``days``. One of them that gets no rows is emptied."""
-        outdated = set(self.days()) & set(days)
-        if not outdated:
-            replace_partitions(rows, self.folder, self.name, DAY)
-            return
-        with cached(rows):
-            replace_partitions(rows, self.folder, self.name, DAY)
-            filled = rows.select(F.collect_set(F.col(DAY).cast("string"))).first()[0]
-        for day in outdated.difference(filled):
-            overwrite(rows.drop(DAY).limit(0), self._day_path(day))
-
     def _day_path(self, day: str) -> str:
         return f"{self.path}/{DAY}={day}"
-
-
-def keep_days_current(
-    stream: DataFrame, summarise: Callable[..., DataFrame], folder: str, name: str, pace: Pace
-) -> DataFrame:
-    """Keep table ``name`` equal to ``summarise`` of all that the stream has brought.
-
-    The stream and the summary both have a ``day``, and a day's summary may depend only on that
-    day's rows. Returns the table.
-    """
-    arrivals = DailyTable.like(stream, folder, f"{name}_arrivals")
-    summary = DailyTable.like(summarise(arrivals.read([])), folder, name)
-
-    def store(rows: DataFrame, batch: int) -> None:
-        days = arrivals.append(rows, batch)
-        if days:
-            summary.replace(summarise(arrivals.read(days)), days)
-
-    follow(stream, store, progress_folder(folder, name), pace)
-    return summary.read().drop(DAY)

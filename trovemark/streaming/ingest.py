@@ -11,8 +11,7 @@ from trovemark.plans.ingest.load import decoded_once, load_batch, loaded_events
 from trovemark.runtime import output_folder
 from trovemark.sources.broker import Broker
 from trovemark.sources.events import decode_events
-from trovemark.sources.sinks import BATCH
-from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
+from trovemark.sources.tables import BATCH, RECORD_ID, TOPIC_RECORDS
 from trovemark.streaming.days import DailyTable
 from trovemark.streaming.periods import read_periods_of, with_period
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder

@@ -49,7 +49,8 @@ class LatestModel:
         """Upsert the winners of each batch of a stream of topic records, and return the table."""
         table = self.table(records.sparkSession, folder)
         winners = self.winners(valid_events(records, [self.kind]))
-        follow(winners, table.upsert, progress_folder(folder, self.name), pace)
+        progress = progress_folder(folder, self.name)
+        follow(winners, lambda rows, batch: table.upsert(rows), progress, pace)
         return table.read()
 
 

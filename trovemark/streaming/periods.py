@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemark.functions.times import EPOCH, day_of, period_of, seconds_between, time_literal
+from trovemark.operators.joins import among
 from trovemark.sources.keyed_table import KeyedTable
-from trovemark.sources.sinks import BATCH, read_like, replace_table
+from trovemark.sources.sinks import read_like, replace_table
+from trovemark.sources.tables import BATCH
 from trovemark.streaming.days import DAY, DailyTable
 from trovemark.streaming.runner import Pace, follow, progress_folder
 
@@ -30,11 +32,10 @@ def with_period(stream: DataFrame, time: str, period: timedelta) -> DataFrame:
 
 
 def read_periods_of(rows: DataFrame, table: DailyTable) -> DataFrame:
-    """What ``table`` holds in the periods of ``rows``. The calendar bounds the list of those."""
+    """What ``table`` holds in the periods of ``rows``."""
     day = F.col(DAY).cast("string")
-    days, periods = rows.agg(F.collect_set(day), F.collect_set(_PERIOD)).first()
-    stored = table.read(days)
-    return stored.where(f"{_PERIOD} IN ({', '.join(map(str, periods))})") if periods else stored
+    days, first, last = rows.agg(F.collect_set(day), F.min(_PERIOD), F.max(_PERIOD)).first()
+    return among(table.read(days).where(F.col(_PERIOD).between(first, last)), rows.select(_PERIOD))
 
 
 @dataclass(frozen=True)
@@ -55,19 +56,19 @@ class PeriodReport:
     def keep_current(self, stream: DataFrame, folder: str, pace: Pace) -> DataFrame:
         """Redo the periods that each batch touches, however late it is, and return the table."""
 
-        def totals_of(rows: DataFrame, batch: int) -> DataFrame:
-            return self.summarise(rows.select(stream.columns)).withColumn(BATCH, F.lit(batch))
+        def totals_of(rows: DataFrame) -> DataFrame:
+            return self.summarise(rows.select(stream.columns))
 
         filed = with_period(stream, self.time, self.period)
         arrivals = DailyTable.like(filed, folder, f"{self.name}_arrivals")
-        keys, no_totals = [self.key, "period_start"], totals_of(arrivals.read([]), 0)
-        totals = KeyedTable.like(no_totals, folder, f"{self.name}_totals", keys, [BATCH])
+        keys, no_totals = [self.key, "period_start"], totals_of(arrivals.read([]))
+        totals = KeyedTable.like(no_totals, folder, f"{self.name}_totals", keys)
 
         def store(rows: DataFrame, batch: int) -> None:
             touched = arrivals.read(arrivals.append(rows, batch))
             if batch > 0:
                 touched = read_periods_of(touched.where(F.col(BATCH) == batch), arrivals)
-            totals.upsert(totals_of(touched, batch), batch)
+            totals.upsert(totals_of(touched))
             replace_table(self.report(totals.read()), folder, self.name)
 
         follow(filed, store, progress_folder(folder, self.name), pace)

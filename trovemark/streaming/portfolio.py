@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.money import is_usable, to_money
 from trovemark.functions.times import day_of
-from trovemark.operators.joins import lookup
+from trovemark.operators.joins import among, lookup
 from trovemark.operators.latest import latest_by
 from trovemark.plans.ingest.load import decoded_once, load_batch
-from trovemark.plans.marts.dimension import DIM_ASSETS
 from trovemark.plans.marts.fact import FCT_PORTFOLIO, value_assets
 from trovemark.plans.marts.latest import is_valuation_pair
-from trovemark.runtime import output_folder, run_together
+from trovemark.runtime import materialise, output_folder, run_together
 from trovemark.sources.events import (
     EVENT_TIME,
     INVENTORY_EVENTS,
@@ -25,15 +24,20 @@ from trovemark.sources.events import (
     decode_events,
     valid_events,
 )
-from trovemark.sources.sinks import replace_table
-from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
-from trovemark.streaming.days import DAY, keep_days_current
+from trovemark.sources.keyed_table import KeyedTable
+from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS, no_rows
+from trovemark.streaming.days import DAY
 from trovemark.streaming.ingest import batch_name
 from trovemark.streaming.latest import ASSETS, PRICES, RATES
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder
 
 RUN_VALUATIONS = "run_valuations"
 
+_RUN = [DAY, "run_ts"]
+_HOLDING = [*_RUN, "asset_id", "item_id", "quantity"]
+_VALUATION = f"""{DAY} date, run_ts timestamp_ntz, asset_id string, item_id string, quantity bigint,
+    price_usd decimal(18,9), usd_pln_rate decimal(18,9), value_pln double"""
+
 
 def run_ingredients(records: DataFrame) -> DataFrame:
     """What each valid event adds to its run: a holding, a usable price or a usable rate."""
@@ -51,27 +55,96 @@ def run_ingredients(records: DataFrame) -> DataFrame:
     )
 
 
-def value_runs(ingredients: DataFrame) -> DataFrame:
-    """Each asset of each run at that run's own price and rate; null where they never came."""
+def _highest(ingredients: DataFrame, amount: str, *keys: str) -> DataFrame:
+    return ingredients.dropna(subset=amount).groupBy(*keys).agg(F.max(amount).alias(amount))
+
 
-    def highest(amount: str, *keys: str) -> DataFrame:
-        return ingredients.dropna(subset=amount).groupBy(*keys).agg(F.max(amount).alias(amount))
+def _valuation_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A run's holding, price and rate can only be displaced by greater ones, and so can its row."""
+    order = ["item_id", "quantity", "price_usd", "usd_pln_rate"]
+    rows = no_rows(spark, _VALUATION)
+    return KeyedTable.like(rows, folder, RUN_VALUATIONS, [*_RUN, "asset_id"], order)
 
-    holdings = ingredients.dropna(subset="asset_id").drop("price_usd", "usd_pln_rate")
-    assets = latest_by(holdings, [DAY, "run_ts", "asset_id"], ["item_id", "quantity"])
-    priced = lookup(assets, highest("price_usd", "run_ts", "item_id"), ["run_ts", "item_id"])
-    rated = lookup(priced, highest("usd_pln_rate", "run_ts"), ["run_ts"])
-    value = (F.col("price_usd") * F.col("usd_pln_rate")).cast("double") * F.col("quantity")
-    return rated.withColumn("value_pln", value)
+
+def stored_run_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """The valuations of the runs as the last batch left them in ``folder``."""
+    return _valuation_table(spark, folder).read().drop(DAY)
 
 
 def stream_run_valuation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match the three topics run by run, which also shows the prices and rates that are missing."""
+    """Match the three topics run by run, which also shows the prices and rates that are missing.
+
+    A batch values its own holdings, and those stored ones that it brings a price or a rate for.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     ingredients = run_ingredients(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
-    return keep_days_current(ingredients, value_runs, folder, RUN_VALUATIONS, pace)
+
+    def amounts(amount: str, *keys: str) -> KeyedTable:
+        rows = _highest(ingredients, amount, *keys)
+        return KeyedTable.like(rows, folder, f"{RUN_VALUATIONS}_{amount}", keys, [amount])
+
+    valuations = _valuation_table(spark, folder)
+    tables = amounts("price_usd", *_RUN, "item_id"), amounts("usd_pln_rate", *_RUN)
+
+    def take_in(table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Store the prices or the rates among ``rows``, and return the holdings that they value."""
+        new = _highest(rows, *table.order, *table.keys)
+        table.upsert(new)
+        return among(valuations.versions(), new.select(*table.keys)).select(_HOLDING)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        rows = materialise(rows)
+        repriced, reconverted = run_together(spark, *(partial(take_in, t, rows) for t in tables))
+        held = rows.dropna(subset="asset_id").select(_HOLDING).union(repriced).union(reconverted)
+        valued = held = materialise(latest_by(held, valuations.keys, ["item_id", "quantity"]))
+        for table in tables:
+            valued = lookup(valued, table.read(held.select(*table.keys)), table.keys)
+        value = (F.col("price_usd") * F.col("usd_pln_rate")).cast("double") * F.col("quantity")
+        valuations.upsert(valued.withColumn("value_pln", value))
+
+    follow(ingredients, store, progress_folder(folder, RUN_VALUATIONS), pace)
+    return stored_run_valuations(spark, folder)
+
+
+class LiveMarts:
+    """Both marts, and the newest prices and rates, as tables in ``folder`` that take upserts."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.sources = [(model, model.table(spark, folder)) for model in (ASSETS, PRICES, RATES)]
+        self.dimension, self.prices, self.rates = (table for _, table in self.sources)
+        self.fact = KeyedTable.like(self._whole_fact(), folder, FCT_PORTFOLIO, ["asset_id"])
+
+    def _whole_fact(self) -> DataFrame:
+        return value_assets(self.dimension.read(), self.prices.read(), self.rates.read())
+
+    def start_from(self, spark: SparkSession, data_dir: str) -> None:
+        """Take in the histories, and value every asset."""
+        starts = [
+            partial(table.upsert, model.newest(model.kind.history.read(spark, data_dir)))
+            for model, table in self.sources
+        ]
+        run_together(spark, *starts)
+        self.fact.replace(self._whole_fact())
+
+    def take_in(self, events: DataFrame) -> None:
+        """Revalue the assets and items of valid ``events``; all assets only for a newest rate."""
+        assets, prices, rates = winners = [model.winners(events) for model, _ in self.sources]
+        targets = events.agg(F.collect_set("target")).first()[0]
+        upserts = [
+            partial(table.upsert, rows)
+            for (model, table), rows in zip(self.sources, winners)
+            if model.kind.history.name in targets
+        ]
+        run_together(events.sparkSession, *upserts)
+        if not rates.where(is_valuation_pair()).intersect(self.rates.read()).isEmpty():
+            self.fact.replace(self._whole_fact())
+        elif set(targets) - {RATES.kind.history.name}:
+            holders = among(self.dimension.versions(), prices.select("item_id")).select("asset_id")
+            touched = materialise(self.dimension.read(holders.union(assets.select("asset_id"))))
+            their_prices = self.prices.read(touched.select("item_id"))
+            self.fact.upsert(value_assets(touched, their_prices, self.rates.read()))
 
 
 def stream_portfolio_refresh(
@@ -79,38 +152,19 @@ def stream_portfolio_refresh(
 ) -> DataFrame:
     """Append events to working copies of the histories, and refresh both marts after each batch.
 
-    The histories are read once, to start the tables of newest assets, prices and rates. After
-    that a batch only upserts into those. The marts are rewritten from them whole, because one new
-    rate changes every row of the fact.
+    The histories are read once, to start the marts. After that a batch writes only the rows that
+    it changes, and the marts stay readable through ``LiveMarts`` all the while.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    models = (ASSETS, PRICES, RATES)
-    assets, prices, rates = tables = [model.table(spark, f"{folder}/_newest") for model in models]
-
-    def refresh_marts() -> DataFrame:
-        dimension = replace_table(assets.read(), folder, DIM_ASSETS)
-        fact = value_assets(dimension, prices.read(), rates.read())
-        return replace_table(fact, folder, FCT_PORTFOLIO)
-
-    fact = None
+    marts = LiveMarts(spark, folder)
+    if marts.fact.is_new():
+        marts.start_from(spark, data_dir)
 
     def store(rows: DataFrame, batch: int) -> None:
-        nonlocal fact
         with decoded_once(rows) as events:
-            upserts = [
-                partial(table.upsert, model.winners(accepted(events)), batch + 1)
-                for model, table in zip(models, tables)
-            ]
             load = partial(load_batch, events, folder, batch_name(rows, batch), RECORD_ID)
-            run_together(spark, load, *upserts)
-        fact = refresh_marts()
-
-    starts = [
-        partial(table.upsert, model.newest(model.kind.history.read(spark, data_dir)), 0)
-        for model, table in zip(models, tables)
-        if table.last_step() is None
-    ]
-    run_together(spark, *starts)
+            run_together(spark, load, partial(marts.take_in, accepted(events)))
+
     records = pace.read_to_parse(spark, TOPIC_RECORDS, data_dir).select(*RECORD_ID, "payload")
     follow(decode_events(records), store, progress_folder(folder, FCT_PORTFOLIO), pace)
-    return refresh_marts() if fact is None else fact
+    return marts.fact.read()

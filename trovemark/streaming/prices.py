@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trovemark.functions.money import is_usable, to_money
 from trovemark.functions.times import day_of
+from trovemark.operators.joins import among, broadcast_if_counted
 from trovemark.operators.latest import latest_by
 from trovemark.operators.running import count_values, previous, with_running
-from trovemark.runtime import output_folder
-from trovemark.sources import folders
+from trovemark.runtime import materialise, output_folder
 from trovemark.sources.events import EVENT_TIME, PRICE_EVENTS, valid_events
-from trovemark.sources.sinks import BATCH, COMPLETE_MARK, overwrite
-from trovemark.sources.tables import RECORD_ID, TOPIC_RECORDS
-from trovemark.streaming.days import DAY, DailyTable, keep_days_current
+from trovemark.sources.keyed_table import KeyedTable
+from trovemark.sources.tables import BATCH, RECORD_ID, TOPIC_RECORDS, no_rows
 from trovemark.streaming.runner import CATCH_UP, Pace, follow, progress_folder
 
 DAILY_BARS = "price_daily_bars"
 MOVE_ALERTS = "price_move_alerts"
 
-_OPENINGS = f"{MOVE_ALERTS}_openings"
+_BAR_KEY = ["price_day", "item_id"]
+_BAR = f"""item_id string, price_day date, price_events bigint, low_usd decimal(18,9),
+    high_usd decimal(18,9), mean_usd double, close_usd decimal(18,9), close_ts timestamp_ntz,
+    total_usd decimal(38,9), {BATCH} bigint"""
+_QUOTE_KEY = ["item_id", EVENT_TIME]
 _ALERT = """item_id string, event_ts timestamp_ntz, price_usd decimal(18,9),
-    previous_ts timestamp_ntz, previous_usd decimal(18,9), direction string, day date"""
+    previous_ts timestamp_ntz, previous_usd decimal(18,9), direction string"""
 
 
 def price_events(records: DataFrame) -> DataFrame:
@@ -34,90 +36,128 @@ def price_events(records: DataFrame) -> DataFrame:
         .select(
             *RECORD_ID,
             "item_id",
-            day_of(EVENT_TIME).alias(DAY),
+            day_of(EVENT_TIME).alias("price_day"),
             EVENT_TIME,
             to_money(F.col("price_usd")).alias("price_usd"),
         )
     )
 
 
-def daily_bars(events: DataFrame) -> DataFrame:
-    """Range, mean and close of each item and day, counting a redelivered record once."""
+def extend_bars(bars: DataFrame, events: DataFrame, batch: int) -> DataFrame:
+    """The ``bars`` with ``events`` added, but for those that already have this ``batch``."""
+    price = F.col("price_usd")
+    alone = events.select(
+        *_BAR_KEY,
+        F.lit(1).alias("price_events"),
+        *(price.alias(f"{part}_usd") for part in ("low", "high", "close", "total")),
+        F.col(EVENT_TIME).alias("close_ts"),
+    )
+    close = F.max(F.struct("close_ts", "close_usd"))
     return (
-        events.distinct()
-        .groupBy("item_id", F.col(DAY).alias("price_day"), DAY)
+        bars.unionByName(alone, allowMissingColumns=True)
+        .groupBy("item_id", "price_day")
         .agg(
-            F.count("*").alias("price_events"),
-            F.min("price_usd").alias("low_usd"),
-            F.max("price_usd").alias("high_usd"),
-            (F.sum("price_usd").cast("double") / F.count("*")).alias("mean_usd"),
-            F.max(F.struct(EVENT_TIME, "price_usd")).price_usd.alias("close_usd"),
+            F.sum("price_events").alias("price_events"),
+            F.min("low_usd").alias("low_usd"),
+            F.max("high_usd").alias("high_usd"),
+            (F.sum("total_usd").cast("double") / F.sum("price_events")).alias("mean_usd"),
+            close.close_usd.alias("close_usd"),
+            close.close_ts.alias("close_ts"),
+            F.sum("total_usd").alias("total_usd"),
+            F.max(BATCH).alias(BATCH),
         )
+        .where(~F.col(BATCH).eqNullSafe(batch))
+        .withColumn(BATCH, F.lit(batch).cast("bigint"))
     )
 
 
 def _quotes(events: DataFrame) -> DataFrame:
-    return events.groupBy("item_id", DAY, EVENT_TIME).agg(F.max("price_usd").alias("price_usd"))
+    return events.groupBy(*_QUOTE_KEY).agg(F.max("price_usd").alias("price_usd"))
+
 
+def _around(new: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each item of ``new``, its ``quotes`` in the span of the new ones and one on each side.
 
-def sharp_moves(events: DataFrame, least_pct: int = 10) -> DataFrame:
-    """The quotes that differ from the same item's previous one by ``least_pct`` or more."""
-    quotes = with_running(
-        _quotes(events),
+    The sides shrink to their nearest quote before the shuffle. The one before ``is_opening``.
+    """
+    time, first, last = F.col(EVENT_TIME), F.col("first"), F.col("last")
+    spans = new.groupBy("item_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    placed = quotes.join(broadcast_if_counted(spans), "item_id").select(
+        *_QUOTE_KEY,
+        "price_usd",
+        (time < first).alias("is_opening"),
+        F.when(time.between(first, last), time).alias("within"),
+        F.when(time > last, last - time).otherwise(time - first).alias("nearness"),
+    )
+    nearest = latest_by(placed, ["item_id", "is_opening", "within"], ["nearness", "price_usd"])
+    return materialise(nearest.drop("within", "nearness"))
+
+
+def moves(quotes: DataFrame, least_pct: int = 10) -> DataFrame:
+    """Each quote with its item's previous one, and a ``direction`` if ``least_pct`` parts them."""
+    paired = with_running(
+        quotes,
         keys=["item_id"],
         order=[EVENT_TIME],
         columns={"before": previous(F.struct(EVENT_TIME, "price_usd"))},
-        most_per_key=count_values(events, EVENT_TIME),
+        most_per_key=count_values(quotes, EVENT_TIME),
     )
     before = F.col("before")
     change = F.col("price_usd") - before.price_usd
-    return quotes.where(F.abs(change) * 100 >= before.price_usd * least_pct).select(
-        "item_id",
-        EVENT_TIME,
-        "price_usd",
+    sharp = F.abs(change) * 100 >= before.price_usd * least_pct
+    return paired.select(
+        *quotes.columns,
         before[EVENT_TIME].alias("previous_ts"),
         before.price_usd.alias("previous_usd"),
-        F.when(change > 0, "up").otherwise("down").alias("direction"),
-        DAY,
+        F.when(sharp, F.when(change > 0, "up").otherwise("down")).alias("direction"),
     )
 
 
-def _opening(quotes: DailyTable, day: str) -> DataFrame:
-    """Each item's last quote before ``day``.
+def _bar_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable.like(no_rows(spark, _BAR), folder, DAILY_BARS, _BAR_KEY)
 
-    Openings are stored, so that the next one need not go back to the first quote. Each is named
-    after the last batch with a quote before its day, and is out of date once there is a later one.
-    """
-    spark, openings = quotes.spark, f"{quotes.folder}/{_OPENINGS}"
-    earlier = [(filed, batch) for filed, batch in quotes.batches() if filed < day]
-    if not earlier:
-        return quotes.read([])
 
-    def version(start: str) -> int:
-        return max(batch for filed, batch in earlier if filed < start)
+def _alert_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable.like(no_rows(spark, _ALERT), folder, MOVE_ALERTS, _QUOTE_KEY)
 
-    def path(start: str) -> str:
-        return f"{openings}/before={start}/{BATCH}={version(start)}"
 
-    def read(start: str) -> DataFrame:
-        return spark.read.schema(quotes.schema).parquet(path(start)) if start else quotes.read([])
+def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars as the last batch left them in ``folder``."""
+    return _bar_table(spark, folder).read().drop("close_ts", "total_usd", BATCH)
 
-    stored = folders.partition_values(spark, openings, "before", COMPLETE_MARK)
-    start = next((s for s in reversed(stored) if s <= day and folders.exists(spark, path(s))), "")
-    if start < day:
-        since = quotes.read(filed for filed, _ in earlier if filed >= start)
-        opening = latest_by(read(start).union(since), ["item_id"], [EVENT_TIME])
-        overwrite(opening.withColumn(BATCH, F.lit(version(day))), f"{openings}/before={day}", BATCH)
-    return read(day)
+
+def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts as the last batch left them in ``folder``. A withdrawn one has no direction."""
+    return _alert_table(spark, folder).read().dropna(subset="direction")
 
 
 def stream_price_daily_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each item's daily price range, mean and close current, by event time."""
+    """Keep each item's daily price range, mean and close current, by event time.
+
+    A batch drops the records that an earlier one brought, and adds the others to their bars.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     events = price_events(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
-    return keep_days_current(events, daily_bars, folder, DAILY_BARS, pace)
+    record, bars = ["price_day", *RECORD_ID], _bar_table(spark, folder)
+
+    def receipts(rows: DataFrame, batch: int) -> DataFrame:
+        return rows.select(*record, F.lit(batch).cast("bigint").alias(BATCH))
+
+    counted = KeyedTable.like(receipts(events, 0), folder, f"{DAILY_BARS}_records", record)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        fresh = materialise(rows.distinct())
+        if not counted.is_new():
+            earlier = among(counted.versions().where(F.col(BATCH) < batch), fresh.select(record))
+            fresh = materialise(fresh.join(earlier, record, "left_anti"))
+        if not fresh.isEmpty():
+            counted.upsert(receipts(fresh, batch))
+            bars.upsert(extend_bars(bars.read(fresh.select(_BAR_KEY)), fresh, batch))
+
+    follow(events, store, progress_folder(folder, DAILY_BARS), pace)
+    return stored_bars(spark, folder)
 
 
 def stream_price_move_alerts(
@@ -125,20 +165,24 @@ def stream_price_move_alerts(
 ) -> DataFrame:
     """Keep a table of the price moves of a tenth or more from one quote to the next.
 
-    A late quote can add or withdraw alerts, but only from its own day on. So each batch redoes
-    the days from its earliest one, starting from every item's last quote before that.
+    A quote, however late, can only add or withdraw its own alert and that of its successor. So a
+    batch looks at its own items around its own times, and writes the alerts that changed.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    events = price_events(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir))
-    quotes = DailyTable.like(_quotes(events), folder, f"{MOVE_ALERTS}_arrivals")
-    alerts = DailyTable(spark, folder, MOVE_ALERTS, StructType.fromDDL(_ALERT))
+    events = price_events(pace.read_to_parse(spark, TOPIC_RECORDS, data_dir)).drop(*RECORD_ID)
+    name, alerts = f"{MOVE_ALERTS}_quotes", _alert_table(spark, folder)
+    quotes = KeyedTable.like(_quotes(events), folder, name, _QUOTE_KEY, ["price_usd"])
 
     def store(rows: DataFrame, batch: int) -> None:
-        touched = quotes.append(_quotes(rows), batch)
-        if touched:
-            days = [day for day in quotes.days() if day >= touched[0]]
-            opening = _opening(quotes, touched[0])
-            alerts.replace(sharp_moves(opening.union(quotes.read(days))), days)
-
-    follow(events.drop(*RECORD_ID), store, progress_folder(folder, MOVE_ALERTS), pace)
-    return alerts.read().drop(DAY)
+        new = materialise(_quotes(rows))
+        if new.isEmpty():
+            return
+        quotes.upsert(new)
+        judged = moves(_around(new, quotes.versions())).where("NOT is_opening")
+        alert = F.when(F.col("direction").isNotNull(), F.struct(*alerts.schema.names))
+        before = alerts.read(judged.select(_QUOTE_KEY)).select(*_QUOTE_KEY, alert.alias("before"))
+        changed = judged.join(before, _QUOTE_KEY, "left").where(~alert.eqNullSafe(F.col("before")))
+        alerts.upsert(changed.select(alerts.schema.names))
+
+    follow(events, store, progress_folder(folder, MOVE_ALERTS), pace)
+    return stored_alerts(spark, folder)
