@@ -10,13 +10,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, frame
 from trovemark.jobs import JOBS
 from trovemark.operators.joins import broadcast_if_few, lookup
 from trovemark.plans.history.compaction import history_compaction
-from trovemark.plans.history.holdings import holding_spells
+from trovemark.plans.history.holdings import holding_spells, snapshot_days
+from trovemark.plans.marts.fact import portfolio_fact
+from trovemark.plans.producer.publish import RunInputs, run_events, run_name
 from trovemark.sources.events import RATE_EVENTS, valid_events
-from trovemark.sources.tables import ASSETS_HISTORY, PRICES_HISTORY, TOPIC_RECORDS
+from trovemark.sources.sinks import append_batch
+from trovemark.sources.tables import (
+    ASSETS_HISTORY,
+    EXCHANGE_RATES,
+    FX_RESPONSES,
+    PRICE_RESPONSES,
+    PRICES_HISTORY,
+    TOPIC_RECORDS,
+    Histories,
+)
 
 REPORTS = [job for job in JOBS if "output_dir" not in inspect.signature(JOBS[job]).parameters]
 
@@ -78,7 +89,7 @@ def test_other_topics_are_skipped_by_the_scan(large, sample):
 
 def test_spells_are_far_fewer_than_snapshots(spark, sample):
     history = ASSETS_HISTORY.read(spark, sample)
-    assert holding_spells(history).count() < history.count() / 5
+    assert holding_spells(history, snapshot_days(history)).count() < history.count() / 5
 
 
 def test_days_reach_the_scan_and_prune_a_compacted_history(large, tables, out):
@@ -87,3 +98,24 @@ def test_days_reach_the_scan_and_prune_a_compacted_history(large, tables, out):
     history_compaction(large, folder, out)
     pruned = plan(PRICES_HISTORY.read_days(large, out, day, day))
     assert re.search(r"PartitionFilters: \[[^]]*history_day#\d+ >= 2025-03-01", pruned)
+
+
+def test_run_reads_only_its_own_landed_batch(large, empty, out):
+    run = at("2025-05-07 07:00")
+    for table in (PRICE_RESPONSES, FX_RESPONSES):
+        append_batch(frame(large, table, []), out, table.name, run_name(run))
+    events = plan(run_events(RunInputs.read(large, empty, out), run))
+    assert len(re.findall(rf"PartitionFilters: \[[^]]*= {run_name(run)}", events)) == 2
+
+
+def test_popular_item_is_split_in_the_join_of_the_fact(large):
+    rows = large.range(0, 60_000, 1, 8).selectExpr(
+        "string(id) AS asset_id",
+        "string(if(id % 3 = 0, 0, id)) AS item_id",
+        "timestamp_ntz'2025-03-01' AS last_updated",
+    )
+    assets = rows.unionByName(frame(large, ASSETS_HISTORY, []), allowMissingColumns=True)
+    prices = rows.selectExpr("item_id", "1d AS price_usd", "last_updated AS timestamp")
+    fact = portfolio_fact(Histories(assets, prices, frame(large, EXCHANGE_RATES, [])))
+    total = fact.agg(F.sum("current_price_usd"), F.max("asset_sk"))
+    assert total.collect()[0][0] == 60_000 and "skew=true" in plan(total)

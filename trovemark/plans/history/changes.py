@@ -28,14 +28,14 @@ def daily_changes(assets_history: DataFrame) -> DataFrame:
     and its last day looks ahead for a removal, so absent days never have to be spelled out.
     """
     in_order = Window.partitionBy("asset_id").orderBy("first_day")
-    spells = holding_spells(assets_history).withColumns(
+    calendar = snapshot_days(assets_history)
+    spells = holding_spells(assets_history, calendar).withColumns(
         {
             "seen_before": F.lag("last_day").over(in_order),
             "seen_after": F.lead("first_day").over(in_order),
             "quantity_before": F.lag("quantity").over(in_order),
         }
     )
-    calendar = snapshot_days(assets_history)
     for end, neighbour in (("first_day", "day_before"), ("last_day", "day_after")):
         spells = lookup_day(spells, calendar.select(F.col("day").alias(end), neighbour), end)
 

@@ -10,40 +10,39 @@ from trovemark.operators.joins import lookup_day
 from trovemark.operators.spells import pack_steps, winning_spells
 from trovemark.plans.marts.dimension import attributes_through
 from trovemark.plans.marts.staging import stage_assets
+from trovemark.runtime import materialise
 
 
 def snapshot_days(assets_history: DataFrame) -> DataFrame:
-    """Each ``day`` that has a snapshot, with the ``day_before`` and ``day_after`` that have one."""
-    in_order = Window.orderBy("day")
-    days = assets_history.select(day_of("last_updated").alias("day")).distinct()
-    return days.withColumns(
-        {"day_before": F.lag("day").over(in_order), "day_after": F.lead("day").over(in_order)}
-    )
-
+    """Each ``day`` that has a snapshot, with the ``day_before`` and ``day_after`` that have one.
 
-def _main_runs(assets_history: DataFrame) -> DataFrame:
-    """Each ``day`` with the time that most of its snapshots have, and its place in its month."""
-    return (
+    ``main_run`` is the time that most of its snapshots have. The result is computed once.
+    """
+    in_order = Window.orderBy("day")
+    return materialise(
         assets_history.groupBy("last_updated")
         .count()
         .groupBy(day_of("last_updated").alias("day"))
         .agg(F.max(F.struct("count", "last_updated")).last_updated.alias("main_run"))
-        .withColumns({"month": month_of("day"), "step": F.dayofmonth("day") - 1})
+        .withColumn("day_before", F.lag("day").over(in_order))
+        .withColumn("day_after", F.lead("day").over(in_order))
     )
 
 
-def holding_spells(assets_history: DataFrame) -> DataFrame:
+def holding_spells(assets_history: DataFrame, days: DataFrame) -> DataFrame:
     """Each asset's item, quantity and price from ``first_day`` to ``last_day`` of a ``month``.
 
     The asset has a snapshot on every day of a spell. The day's newest one counts, with ties broken
     as in the dimension. Times are taken relative to the day's main run, which keeps their order
-    within the day and yet lets the snapshots of different days fold into one row.
+    within the day and yet lets the snapshots of different days fold into one row. ``days`` are
+    the history's ``snapshot_days``.
     """
     deciding = attributes_through("quantity")
     dated = assets_history.withColumn("day", day_of("last_updated"))
     recency = (F.col("last_updated") - F.col("main_run")).alias("recency")
+    in_month = {"month": month_of("day"), "step": F.dayofmonth("day") - 1}
     packed = pack_steps(
-        lookup_day(dated, _main_runs(assets_history), "day"),
+        lookup_day(dated, days.withColumns(in_month), "day"),
         ["asset_id", "month", recency, *deciding],
         F.col("step"),
     )

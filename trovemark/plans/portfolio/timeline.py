@@ -6,7 +6,6 @@ the last shuffle, on their way into a sum or a file.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,29 +19,32 @@ from trovemark.plans.history.holdings import holding_spells, snapshot_days
 from trovemark.plans.prices.market import INDEX_BASE
 from trovemark.plans.prices.rates import valuation_rates_on
 from trovemark.plans.prices.series import daily_last_prices
-from trovemark.runtime import output_folder
+from trovemark.runtime import materialise, output_folder
 from trovemark.sources.sinks import read_like, write_partitions
-from trovemark.sources.tables import ASSETS_HISTORY, Histories
+from trovemark.sources.tables import ASSETS_HISTORY, HISTORIES, Histories
 
 DAILY_VALUATIONS = "asset_daily_valuation"
 
 
-def priced_spells(histories: Histories) -> DataFrame:
-    """Each holding spell with ``prices``: its item's price as known on each of its days."""
-    held = histories.assets.select("item_id", month_of("last_updated").alias("month"))
-    months = fill_months(held, daily_last_prices(histories.prices), ["item_id"], "price_usd")
-    days = F.datediff("last_day", "first_day") + 1
+def priced_spells(histories: Histories, days: DataFrame, since: date | None = None) -> DataFrame:
+    """Each holding spell with ``prices``: its item's price as known on each of its days.
+
+    ``days`` are the snapshot days, of which none is before ``since``.
+    """
+    spells = materialise(holding_spells(histories.assets, days))
+    prices = daily_last_prices(histories.prices, since)
+    length = F.datediff("last_day", "first_day") + 1
     return (
-        lookup(holding_spells(histories.assets), months, ["item_id", "month"])
-        .withColumn("prices", F.slice("by_day", F.dayofmonth("first_day"), days))
+        lookup(spells, fill_months(spells, prices, ["item_id"], "price_usd"), ["item_id", "month"])
+        .withColumn("prices", F.slice("by_day", F.dayofmonth("first_day"), length))
         .drop("by_day")
     )
 
 
-def valuation_calendar(histories: Histories) -> DataFrame:
+def valuation_calendar(histories: Histories, days: DataFrame) -> DataFrame:
     """Each ``valuation_day`` with its ``rate``, and with the snapshot day and rate before it."""
     in_order = Window.orderBy("day")
-    return valuation_rates_on(snapshot_days(histories.assets), histories.rates).select(
+    return valuation_rates_on(days, histories.rates).select(
         F.col("day").alias("valuation_day"),
         "rate",
         F.lag("day").over(in_order).alias("day_before"),
@@ -105,7 +107,8 @@ def _revalued(histories: Histories) -> DataFrame:
     """
     in_order = Window.partitionBy("asset_id").orderBy("first_day")
     ending = F.struct("last_day", "item_id", "quantity", F.element_at("prices", -1).alias("price"))
-    spells = priced_spells(histories).withColumn("before", F.lag(ending).over(in_order))
+    days = snapshot_days(histories.assets)
+    spells = priced_spells(histories, days).withColumn("before", F.lag(ending).over(in_order))
 
     before, within_spell = F.col("before"), F.col("day_no") > 0
     adjoins = (before.last_day == F.col("day_before")) & (before.item_id == F.col("item_id"))
@@ -118,7 +121,7 @@ def _revalued(histories: Histories) -> DataFrame:
 
     carried = F.col("carried")
     return (
-        _each_day(spells, valuation_calendar(histories))
+        _each_day(spells, valuation_calendar(histories, days))
         .withColumns(
             {
                 "price_before": on_day_before(F.get("prices", F.col("day_no") - 1), before.price),
@@ -199,9 +202,10 @@ def asset_daily_valuation(
     """
     folder = output_folder(spark, data_dir, output_dir)
     assets = ASSETS_HISTORY.read_days(spark, data_dir, first_day, last_day)
-    histories = replace(Histories.read(spark, data_dir), assets=assets)
-    by_month = priced_spells(histories).repartitionByRange("month", "asset_id")
-    valuations = daily_valuations(by_month, valuation_calendar(histories))
+    known = (table.read_days(spark, data_dir, None, last_day) for table in HISTORIES[1:])
+    histories, days = Histories(assets, *known), snapshot_days(assets)
+    by_month = priced_spells(histories, days, first_day).repartitionByRange("month", "asset_id")
+    valuations = daily_valuations(by_month, valuation_calendar(histories, days))
     write_partitions(valuations, folder, DAILY_VALUATIONS, "valuation_day")
     return read_like(valuations, folder, DAILY_VALUATIONS)
 
@@ -209,7 +213,9 @@ def asset_daily_valuation(
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's value and unrealised profit on each day."""
     histories = Histories.read(spark, data_dir)
-    return daily_totals(daily_valuations(priced_spells(histories), valuation_calendar(histories)))
+    days = snapshot_days(histories.assets)
+    spells, calendar = priced_spells(histories, days), valuation_calendar(histories, days)
+    return daily_totals(daily_valuations(spells, calendar))
 
 
 def value_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

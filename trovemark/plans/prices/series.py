@@ -7,6 +7,8 @@ is safe to give to a window.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ from trovemark.plans.marts.latest import newest_prices
 from trovemark.plans.marts.staging import stage_prices
 
 
-def daily_last_prices(prices_history: DataFrame) -> DataFrame:
-    """Each item's newest ``price_usd`` of each ``day``, usable or not, as the fact takes it."""
-    newest = newest_prices(prices_history.withColumn("day", day_of("timestamp")), "day")
+def daily_last_prices(prices_history: DataFrame, since: date | None = None) -> DataFrame:
+    """Each item's newest ``price_usd`` of each ``day``, usable or not, as the fact takes it.
+
+    Of the days up to ``since``, only each item's last one is returned.
+    """
+    day = F.greatest(day_of("timestamp"), F.lit(since))
+    newest = newest_prices(prices_history.withColumn("day", day), "day")
     return newest.select("item_id", day_of("price_fetched_at").alias("day"), "price_usd")
 
 

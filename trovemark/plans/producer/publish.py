@@ -26,7 +26,7 @@ from trovemark.sources.events import (
     fields_of,
 )
 from trovemark.sources.sinks import append_batch, write_report
-from trovemark.sources.tables import FX_RESPONSES, INVENTORY, PRICE_RESPONSES, no_rows
+from trovemark.sources.tables import BATCH, FX_RESPONSES, INVENTORY, PRICE_RESPONSES, no_rows
 
 EVENTS = "events"
 RUN_SUMMARY = "run_summary"
@@ -35,6 +35,7 @@ UNNAMED_ASSETS = "unnamed_assets"
 # The publisher that rate events name as their source.
 RATE_SOURCE = "NBP"
 
+_RUN_NAME = r"^\d{8}T\d{12}Z$"
 _RECORD = "topic string, msg_key string, payload string"
 _PAYLOAD = """asset_id string, item_id string, buy_date string, buy_price double,
     buy_currency string, quantity bigint, category string, purchase_channel string,
@@ -56,7 +57,8 @@ class RunInputs(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, inventory_dir: str, responses_dir: str) -> RunInputs:
-        responses = (table.read(spark, responses_dir) for table in (PRICE_RESPONSES, FX_RESPONSES))
+        tables = PRICE_RESPONSES, FX_RESPONSES
+        responses = (table.read_with_batch(spark, responses_dir) for table in tables)
         return cls(INVENTORY.read(spark, inventory_dir), *responses)
 
     def last_run_time(self) -> datetime | None:
@@ -64,19 +66,27 @@ class RunInputs(NamedTuple):
         return self.price_responses.agg(F.max("run_ts")).first()[0]
 
 
+def _of_run(responses: DataFrame, run_time: datetime) -> DataFrame:
+    """One run's responses. The batches that are named after other runs are not read."""
+    if BATCH in responses.columns:
+        batch = F.col(BATCH).cast("string")
+        responses = responses.where((batch == run_name(run_time)) | ~batch.rlike(_RUN_NAME))
+    return responses.where(F.col("run_ts") == time_literal(run_time))
+
+
 def run_events(inputs: RunInputs, run_time: datetime) -> DataFrame:
     """The keyed JSON records of one run, all stamped with ``run_time``.
 
     Each named asset gives an inventory event, and a price event if its own lookup found a price.
     The rate is sent once, unless none was found or the inventory is empty.
     """
-    inventory, price_responses, fx_responses = inputs
-    of_run = F.col("run_ts") == time_literal(run_time)
+    inventory, *responses = inputs
+    price_responses, fx_responses = (_of_run(rows, run_time) for rows in responses)
     assets = with_defaults(inventory.where(F.col("item_id").isNotNull()))
-    prices = price_outcomes(price_responses.where(of_run)).where(F.col("price_usd").isNotNull())
+    prices = price_outcomes(price_responses).where(F.col("price_usd").isNotNull())
     held_prices = prices.join(assets, ["asset_id", "item_id"], "left_semi")
     rate = (
-        rate_outcomes(fx_responses.where(of_run & (F.col("currency") == MARKET_CURRENCY)))
+        rate_outcomes(fx_responses.where(F.col("currency") == MARKET_CURRENCY))
         .where(F.col("rate").isNotNull() & inventory.exists())
         .select(
             F.col("currency").alias("from_currency"),
