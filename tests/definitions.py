@@ -70,6 +70,10 @@ DEFINITIONS = {
     "stream_price_move_alerts": "sharp_moves",
     "stream_run_valuation": "run_valuations",
     "stream_ingest_sessions": "publishing_sessions",
+    "shared_history_cycle": "fact_from_shared_history",
+    "mart_atomic_publish": "last_two_builds",
+    "history_retention_archive": "retention_counts",
+    "inventory_audit_trail": "changes_by_put",
     "inventory_preflight": "entry_findings",
     "closed_position_pnl": "exit_values",
     "time_weighted_return": "chained_returns",

@@ -10,7 +10,7 @@ from trovemark.jobs import JOBS
 
 NEED_A_NETWORK = {"producer_live_lookups", "broker_live_ingest"}
 WITHOUT_SQL = [job for job in JOBS if job not in {*DEFINITIONS, *NEED_A_NETWORK}]
-ROWS_OF_NOTHING = {"source_freshness": 3}
+ROWS_OF_NOTHING = {"source_freshness": 3, "model_catalog": 70}
 
 
 @pytest.fixture(scope="module")

@@ -82,7 +82,11 @@ def run_case(spark, in_three_files, countdowns, tmp_path_factory):
     return run
 
 
-@pytest.mark.parametrize("job", [job for job in reversed(DEFINITIONS) if takes(job, "output_dir")])
+# What a publication returns depends on the builds before it. It has restart tests of its own.
+WRITERS = [j for j in DEFINITIONS if takes(j, "output_dir") and j != "mart_atomic_publish"]
+
+
+@pytest.mark.parametrize("job", WRITERS[::-1])
 def test_job_ends_right_after_being_stopped(outcome, in_three_files, job):
     stops, rows = outcome
     assert stops > 0

@@ -32,11 +32,14 @@ _HELP = {
     "seed": "start from an empty inventory",
     "run_time": "the time of the run, in ISO 8601",
     "cutoff": "use only rows from before this time, in ISO 8601",
-    "now": "the time to count ages from, in ISO 8601",
+    "now": "the time to count ages from, in ISO 8601 (default: the clock)",
     "first_day": "the first day to write",
     "last_day": "the last day to write",
     "days": "how many of the last days a new table gets one by one",
-    "look_back_days": "how many merged days to read again for rows that came late",
+    "archive_dir": "the folder with the archive (default: under the output folder)",
+    "keep_days": "how many days before the newest one stay whole",
+    "as_of": "also restore the inventory as it was at this time, in ISO 8601",
+    "once": "publish one build only, even if it is the first",
     "strict": "end with status 1 if the data fails a check",
     "to_broker": "also send the events to the broker",
     "redelivery_horizon": "drop records that come again within this time, such as '2 hours'",

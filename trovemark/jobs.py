@@ -7,15 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from trovemark.plans.daily_cycle import daily_cycle
-from trovemark.plans.history import changes, compaction, versions
+from trovemark.plans.history import changes, compaction, retention, versions
 from trovemark.plans.ingest import backfill, envelopes, topics
 from trovemark.plans.learning import categories, estimates, forecast, segments
-from trovemark.plans.marts import build, incremental, latest, staging
+from trovemark.plans.marts import build, catalogue, incremental, latest, publication, staging
 from trovemark.plans.monitoring import alarms, freshness, runs, traffic
 from trovemark.plans.names import spellings
 from trovemark.plans.portfolio import disposals, positions, purchases, risk, timeline
 from trovemark.plans.prices import faults, market, rates, trends
-from trovemark.plans.producer import inventory, live, lookups, preflight, publish
+from trovemark.plans.producer import audit, inventory, live, lookups, preflight, publish
+from trovemark.plans.shared_history import shared_history_cycle
 from trovemark.streaming import ingest as stream_ingest
 from trovemark.streaming import latest as stream_latest
 from trovemark.streaming import monitoring as stream_monitoring
@@ -25,9 +26,10 @@ from trovemark.streaming import prices as stream_prices
 Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, list[Job]] = {
-    "The whole day": [daily_cycle],
+    "The whole day": [daily_cycle, shared_history_cycle],
     "Inventory and producer": [
         inventory.inventory_upsert,
+        audit.inventory_audit_trail,
         preflight.inventory_preflight,
         inventory.duplicate_purchases,
         inventory.item_listing_urls,
@@ -58,11 +60,14 @@ SUBJECTS: dict[str, list[Job]] = {
         build.dim_assets_build,
         incremental.dim_assets_incremental_merge,
         build.fct_portfolio_build,
+        publication.mart_atomic_publish,
         build.mart_quality_tests,
+        catalogue.model_catalog,
         build.portfolio_as_of,
     ],
     "History": [
         compaction.history_compaction,
+        retention.history_retention_archive,
         versions.asset_version_history,
         changes.inventory_daily_changes,
         changes.inventory_dim_reconciliation,

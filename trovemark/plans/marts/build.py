@@ -46,11 +46,10 @@ def _report(tests: DataFrame, folder: str, strict: bool) -> DataFrame:
     return report
 
 
-def build_marts(histories: Histories, folder: str, strict: bool = False) -> Marts:
-    """Replace both marts in ``folder``, offer every model as a view, then test the marts.
+def write_marts(histories: Histories, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the dimension and the fact in ``folder``, and offer every model as a view.
 
-    The three histories are reduced side by side. Failed tests never undo the build; with
-    ``strict`` they raise once the report is written.
+    The three histories are reduced side by side.
     """
     offer_view(stage_assets(histories.assets), "stg_assets")
     offer_view(stage_prices(histories.prices), "stg_prices")
@@ -65,13 +64,20 @@ def build_marts(histories: Histories, folder: str, strict: bool = False) -> Mart
         partial(materialise, rates),
     )
     fact = replace_table(value_assets(dimension, prices, rates), folder, FCT_PORTFOLIO)
-    offer_view(dimension, DIM_ASSETS)
-    offer_view(fact, FCT_PORTFOLIO)
+    return offer_view(dimension, DIM_ASSETS), offer_view(fact, FCT_PORTFOLIO)
+
 
+def tested(dimension: DataFrame, fact: DataFrame, folder: str, strict: bool) -> Marts:
+    """The marts with their test report. With ``strict``, failures raise once it is written."""
     report = _report(dimension_tests(dimension).union(fact_tests(fact)), folder, strict)
     return Marts(dimension, fact, report)
 
 
+def build_marts(histories: Histories, folder: str, strict: bool = False) -> Marts:
+    """Replace both marts in ``folder``, then test them. Failed tests never undo the build."""
+    return tested(*write_marts(histories, folder), folder, strict)
+
+
 def dim_assets_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -27,7 +27,7 @@ DEFAULTS = {
 }
 
 # A put tags these attributes as numbers ("N") and all others as text ("S").
-_NUMBERS = ("buy_price", "quantity")
+NUMBERS = ("buy_price", "quantity")
 
 
 def with_defaults(inventory: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def with_defaults(inventory: DataFrame) -> DataFrame:
 
 
 def _attribute(item: Column, name: str) -> Column:
-    if name in _NUMBERS:
+    if name in NUMBERS:
         return parse_money(F.try_variant_get(item[name], "$.N", "string"))
     value = F.try_variant_get(item[name], "$.S", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -62,6 +62,11 @@ def decode_puts(puts: DataFrame) -> DataFrame:
     )
 
 
+def rejected_puts(decoded_puts: DataFrame) -> DataFrame:
+    """The puts that cannot be applied, with the reason."""
+    return decoded_puts.dropna(subset="reason").select(*INVENTORY_PUTS.columns, "reason")
+
+
 def apply_puts(inventory: DataFrame, decoded_puts: DataFrame) -> DataFrame:
     """The inventory after each asset's last valid put has replaced its row whole, or added one."""
     names, order = INVENTORY.columns, ["put_at", "put_id"]
@@ -126,11 +131,10 @@ def inventory_upsert(
     folder = output_folder(spark, data_dir, output_dir)
     inventory = no_rows(spark, INVENTORY.schema) if seed else INVENTORY.read(spark, data_dir)
     with cached(decode_puts(INVENTORY_PUTS.read_to_parse(spark, puts_dir or data_dir))) as puts:
-        rejected = puts.dropna(subset="reason").select(*INVENTORY_PUTS.columns, "reason")
         stored, _ = run_together(
             spark,
             lambda: replace_table(apply_puts(inventory, puts), folder, INVENTORY.name),
-            lambda: replace_table(rejected, folder, REJECTED_PUTS),
+            lambda: replace_table(rejected_puts(puts), folder, REJECTED_PUTS),
         )
     return stored
 

@@ -1,20 +1,6 @@
-WITH puts AS (
-    SELECT *, CASE WHEN json_valid(item_json) THEN item_json::JSON END AS item FROM inventory_puts
-),
-winners AS (
-    SELECT
-        item ->> '$.asset_id.S' AS asset_id,
-        item ->> '$.item_id.S' AS item_id,
-        try_cast(item ->> '$.buy_price.N' AS DECIMAL(18, 9)) AS buy_price,
-        item ->> '$.buy_currency.S' AS buy_currency,
-        item ->> '$.buy_date.S' AS buy_date,
-        item ->> '$.category.S' AS category,
-        item ->> '$.purchase_channel.S' AS purchase_channel,
-        try_cast(item ->> '$.quantity.N' AS DECIMAL(18, 9)) AS quantity,
-        item ->> '$.updated_at.S' AS updated_at,
-        item ->> '$.listing_url.S' AS listing_url
-    FROM puts
-    WHERE asset_id <> ''
+WITH winners AS (
+    SELECT * EXCLUDE (put_id, put_at)
+    FROM ${valid_puts}
     QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY put_at DESC, put_id DESC) = 1
 )
 SELECT *, if(asset_id IN (SELECT asset_id FROM inventory), 'replaced', 'inserted') AS outcome
