@@ -29,6 +29,12 @@ LAYOUTS = {
         <div class="post">{BODY}</div><div id="comments">{COMMENTS}</div></div>""",
     "unnamed": f"""<div class="q1"><ul>{LINKS}</ul></div><div class="q2">{SMALL}</div>
         <div class="q3">{BODY}</div><div class="q4"><p>{SMALL} <a href=/t>terms</a></div>""",
+    "unnamed_comments": f"""<div class="q1"><ul>{LINKS}</ul></div><div class="q2">{BODY}</div>
+        <div class="q3"><h3>5 answers</h3>{COMMENTS}</div>""",
+    "wordy_notice": f"""<div class="q1"><p>{prose(31, 150)}</p></div><ul>{LINKS}</ul>
+        <div class="q2">{BODY}<div>Try it <a href=/buy>now</a></div></div>""",
+    "site_headline": f"""<div><h1>Site</h1><p>Motto</p></div><div><h2>Title</h2><p>{FIRST}
+        <p>{SECOND}<p>{THIRD}</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>{SMALL}</table>",
     "interrupted": f"""<div><h1>Title</h1><div class="part"><p>{FIRST}</p></div>
         <div class="ad-slot">{SMALL}</div><div class="part"><p>{SECOND}<p>{THIRD}</div></div>""",
@@ -54,9 +60,10 @@ def test_article_is_found_whole_and_alone(layout):
         ("<div><p>cut off <a href=", "cut off"),
         ("</div></p><p>1 < 2", "1 < 2"),
         (f"<nav>{SMALL}</nav><ul>{LINKS}</ul>", ""),
+        ("<![odd]><p>a &#" + "9" * 5000 + ";<!-- open", "a \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "inline", "plain", "cut", "stray", "furniture", "deep"],
+    ids=["references", "inline", "plain", "cut", "stray", "furniture", "broken", "deep"],
 )
 def test_text_rules(page, text):
     assert article_text(page) == text

@@ -35,6 +35,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 TEXT = "#text"
 
@@ -53,6 +55,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    paragraphs: int = 0  # only its own children that are blocks of text
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -81,6 +84,10 @@ class _TreeBuilder(HTMLParser):
             self._open[self._current.tag] -= 1
             self._current = self._current.parent
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a browser does. The base class fails on keywords it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
             return
@@ -89,6 +96,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         node = self._add(Node(tag, self._current, hidden=tag in _NOT_PROSE))
+        node.parent.paragraphs += tag in BLOCKS and tag not in CONTAINERS
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 node.names += f" {value}"
@@ -113,7 +121,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of a page in document order, the body first. Any text is some page."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html))
     # The parser holds back a tag or comment that the page ends in, and would close it as text.
     if not builder.rawdata.startswith("<"):
         builder.close()

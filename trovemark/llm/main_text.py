@@ -4,8 +4,8 @@ Prose has many characters per tag and few links. Every node gets such a link-adj
 the node whose children's densities have the greatest sum is the heart of the article. The least
 density on the path from there to the body is the threshold for what else belongs to it.
 
-Density cannot tell an article from a long reader comment or a wordy notice, so whatever the markup
-itself declares to be page furniture is set aside first.
+Density cannot tell an article from a long reader comment or a wordy notice. So whatever the markup
+shows to be page furniture is set aside first, and prose under the headline has an advantage.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ _ARTICLE_TAGS = {"article", "main"}
 _LINK_LIST_SHARE = 0.5
 # An unrelated block continues the article if its density sum has this share of the greatest.
 _CONTINUATION_SHARE = 0.6
+# The prose under the headline is the article if its density sum has this share of the greatest.
+_HEADLINE_SHARE = 0.25
+# The most characters of an author's name or a date beside a comment.
+_LABEL_CHARS = 60
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:
@@ -53,6 +57,19 @@ def _furniture_marks(node: Node) -> set[str]:
     return _FURNITURE_NAMES.intersection(map(str.lower, words)) | (_FURNITURE_TAGS & {node.tag})
 
 
+def _is_comment(node: Node) -> bool:
+    """Whether a box begins with a short label that is neither a heading nor a plain paragraph."""
+    label, *rest = [child for child in node.children if child.chars] or [node]
+    plain = label.tag in TEXT_BLOCKS and not label.tags
+    return node.tag in CONTAINERS and bool(rest) and label.chars <= _LABEL_CHARS and not plain
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether an element consists of several comments or teasers, but for a caption."""
+    comments = [child.chars for child in node.children if _is_comment(child)]
+    return len(comments) > 1 and node.chars - sum(comments) <= _LABEL_CHARS
+
+
 def _hide_furniture(nodes: list[Node]) -> None:
     """Hide marked elements, except an article's own header and wrappers of the whole article."""
     body, around_article, in_article = nodes[0], set(), set()
@@ -70,6 +87,8 @@ def _hide_furniture(nodes: list[Node]) -> None:
             whole_page = marks == {"form"} and node.chars == body.chars
             title = marks == {"header"} and node in in_article and node in around_article
             node.hidden |= not (wrapper or whole_page or title)
+        elif body in around_article and node not in around_article and node.tag != "article":
+            node.hidden |= _is_thread(node)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -86,9 +105,28 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(plainness, base)
 
 
+def _peak(nodes: list[Node]) -> Node:
+    """The node with the greatest density sum, the innermost among equals."""
+    return max(reversed(nodes), key=lambda node: node.density_sum)
+
+
+def _under_headline(shown: list[Node]) -> list[Node]:
+    """The smallest subtree that holds the last headline and some prose, unless that is the body."""
+    headline = next((node for node in reversed(shown) if node.tag == "h1"), None)
+    wider = (n for n in _path_to_body(headline) if n.chars - n.link_chars > headline.chars)
+    subtree = {next(wider, shown[0])} - {shown[0]}
+    for node in shown:
+        if node.parent in subtree:
+            subtree.add(node)
+    return [node for node in shown if node in subtree]
+
+
 def _select(shown: list[Node]) -> tuple[set[Node], float]:
     """The subtrees that hold the article, and the density threshold."""
-    peak = max(reversed(shown), key=lambda node: node.density_sum)
+    peak, headed = _peak(shown), _under_headline(shown)
+    within = set(shown)
+    if headed and _peak(headed).density_sum >= _HEADLINE_SHARE * peak.density_sum:
+        peak, within = _peak(headed), set(headed)
     path = list(_path_to_body(next(n for n in _path_to_body(peak) if n.tag in CONTAINERS)))
     threshold = min(node.density for node in path)
     if article := next((node for node in path if node.tag == "article"), None):
@@ -97,24 +135,23 @@ def _select(shown: list[Node]) -> tuple[set[Node], float]:
     chosen = {path[0]}
     for inner, outer in zip(path, path[1:]):
         for other in outer.children:
-            if other is inner or other.hidden:
-                continue
             twin = (other.tag, other.names) == (inner.tag, inner.names)
-            continues = (
-                other.tag in TEXT_BLOCKS
-                or other.density_sum >= _CONTINUATION_SHARE * peak.density_sum
-            )
             same_series = twin and (other.names or other.tag == "section")
-            if other.tag == "h1" or same_series or continues and other.density >= threshold:
+            weighty = other.density_sum >= _CONTINUATION_SHARE * peak.density_sum
+            continues = (weighty or other.tag in TEXT_BLOCKS) and other.density >= threshold
+            belongs = same_series or other in within and (continues or other.tag == "h1")
+            if belongs and other is not inner:
                 chosen.add(other)
     return chosen, threshold
 
 
 def _is_noise(node: Node, threshold: float) -> bool:
-    """Whether a block is a list of links."""
+    """Whether a block below the threshold is a list of links, or a box between paragraphs."""
     if node.tag not in CONTAINERS and node.tag not in ("ul", "ol") or node.density >= threshold:
         return False
-    return node.link_chars > _LINK_LIST_SHARE * node.chars
+    if node.link_chars > _LINK_LIST_SHARE * node.chars:
+        return True
+    return node.tag == "div" and node.parent.paragraphs > 0 and not node.paragraphs
 
 
 def _text_of(body: Node, chosen: set[Node], threshold: float) -> str:
