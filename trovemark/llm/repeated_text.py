@@ -128,7 +128,7 @@ def _repeated_units(docs: DataFrame, repeats: Repeats) -> DataFrame:
     by_rank = F.col("doc_id").asc_nulls_last(), "text_key", "first"
     place = F.rank().over(Window.partitionBy("digest", "check", "salt").orderBy(*by_rank))
     later = units.withColumn("place", place).where("place > 1 OR salt != 0")
-    ranges = F.sort_array(F.collect_list(F.struct("first", "end"))).alias("units")
+    ranges = F.sort_array(F.collect_set(F.struct("first", "end"))).alias("units")
     return later.repartition(*ROW).groupBy(*ROW).agg(ranges)
 
 
