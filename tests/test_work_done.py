@@ -61,8 +61,11 @@ def run_case(spark, tmp_path_factory):
     "job", ["stream_price_daily_bars", "stream_price_move_alerts", "stream_run_valuation"]
 )
 def test_equal_batches_shuffle_equally_much(outcome, job):
-    """Now and then a batch also folds a table's changes into a snapshot; the least counts."""
-    assert ITEMS <= min(outcome[-3:]) <= 1.1 * min(outcome[1:3]), outcome
+    """Only the third batch finds every table filled, since first quotes raise no alert.
+
+    Now and then a batch also folds changes into a snapshot, so the least of three is compared.
+    """
+    assert ITEMS <= min(outcome[5:8]) <= 1.05 * min(outcome[2:5]), outcome
 
 
 @pytest.mark.parametrize(
