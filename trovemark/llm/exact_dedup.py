@@ -72,14 +72,20 @@ def _leaf_runs(slabs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield dict(zip(("shard", "node", "run"), zip(*folded)))
 
 
+def _exchange(runs: DataFrame, reach: int) -> DataFrame:
+    """One round: each run goes to the last node before it whose number ``reach`` divides."""
+    receiver = (F.col("node") - F.col("node") % reach).alias("node")
+    return runs.groupBy("shard", receiver).agg(F.collect_list("run").alias("runs"))
+
+
 def _merge_runs(slab: pa.RecordBatch) -> Columns:
     meetings = slab["runs"].to_pylist()
     merged = (heapq.merge(*(struct.iter_unpack(_RECORD, run) for run in runs)) for runs in meetings)
     return {"run": [_fold(records) for records in merged]}
 
 
-def _copied_texts(slab: pa.RecordBatch) -> Columns:
-    records = struct.iter_unpack(_RECORD, b"".join(slab["run"].to_pylist()))
+def _merge_at_root(slab: pa.RecordBatch) -> Columns:
+    records = struct.iter_unpack(_RECORD, b"".join(_merge_runs(slab)["run"]))
     copied = [record for record in records if record[-1] > 1]
     return {name: [record[place] for record in copied] for place, name in enumerate(_FIELDS)}
 
@@ -93,13 +99,12 @@ def _merge_tree(entries: DataFrame, fan_in: int, run_records: int) -> DataFrame:
     leaves = entries.select(shard, "node", *_FIELDS)
     runs = map_partitions(leaves.sortWithinPartitions(*leaves.columns), _leaf_runs, _RUNS)
 
-    reach = 1
+    reach = fan_in
     while reach <= (last_node or 0):
+        runs = map_slabs(_exchange(runs, reach), _merge_runs, _RUNS)
         reach *= fan_in
-        receiver = (F.col("node") - F.col("node") % reach).alias("node")
-        met = runs.groupBy("shard", receiver).agg(F.collect_list("run").alias("runs"))
-        runs = map_slabs(met, _merge_runs, _RUNS)
-    return map_slabs(runs, _copied_texts, ", ".join(map(" ".join, _FIELDS.items())))
+    schema = ", ".join(map(" ".join, _FIELDS.items()))
+    return map_slabs(_exchange(runs, reach), _merge_at_root, schema)
 
 
 def _compare_texts(docs: DataFrame, copied: DataFrame) -> None:
