@@ -60,7 +60,8 @@ def _shared_shingles(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
 
     keys = broadcast_if_few(nodes.select(*ROW, "node"), nodes.count())
     rows = join_rows(keyed_texts(docs), keys).select("node", "text").dropDuplicates(["node"])
-    sets = materialise(map_slabs(rows, shingle, "node bigint, tokens array<bigint>"))
+    # Shingling twice costs less than storing the sets, which are larger than their texts.
+    sets = map_slabs(rows, shingle, "node bigint, tokens array<bigint>")
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
