@@ -123,6 +123,17 @@ def _count_words(endings: int, slabs: Iterator[pa.RecordBatch]) -> Iterator[Colu
         yield summed(held)
 
 
+def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    """A histogram of the counts comes first, lest every partition offer that many candidates."""
+    short = vocabulary.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
+    band, found = F.floor(8 * F.log2("count")), 0
+    for lowest, words in sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+        if (found := found + words) >= wanted:
+            short = short.where(band >= lowest)
+            break
+    return short.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
+
+
 def _with_boundaries(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The texts' units or classes in a row, with the boundary before, between and after them."""
     return np.insert(values, bounds, BOUNDARY)
@@ -179,8 +190,7 @@ def train_class_model(
         rows, partial(_count_words, endings), "word string, ending int, count bigint"
     )
     vocabulary = materialise(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
-    head = short.orderBy(F.desc("count"), "word").limit(max(listed_words, own_units)).toArrow()
+    head = _most_frequent(vocabulary, max(listed_words, own_units))
     words, own_units = head["word"].combine_chunks(), min(own_units, len(head))
     lexicon = Lexicon(words, head["count"].to_numpy(), endings, own_units)
 
