@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trovemark.functions.money import TOTAL, convert, total, value_of
-from trovemark.functions.times import month_of
 from trovemark.operators.calendar import fill_months
 from trovemark.operators.joins import lookup, lookup_day
 from trovemark.plans.history.holdings import holding_spells, snapshot_days
