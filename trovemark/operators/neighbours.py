@@ -3,13 +3,17 @@
 Each band of hyperplanes sorts the vectors into buckets. More vectors get more planes per band,
 which keeps the buckets the same size, and more bands, which keeps the recall. Inside a bucket a
 matrix product gives exact cosines, and only each vector's best few leave the task.
+
+Nearly equal vectors fill one bucket however many planes there are. Such a crowd is split around its
+own centre, which takes work in proportion to its size. Where its probes show that this loses
+neighbours, as among vectors that differ only by noise in many dimensions, it is searched in full.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trovemark.operators.crowds import BUCKET, HUB, MEMBER, PROBE, SKETCH_AXES, split_crowds
 from trovemark.operators.joins import broadcast_if_few, lookup
 from trovemark.runtime import deal_out, materialise
 
@@ -29,11 +34,15 @@ _MISS_CHANCE = 0.03
 _LEAST_BANDS = 12
 _LEAST_PLANES = 2
 _MEMBERS_PER_TASK = 20_000
+# Up to so many times the usual size, searching a bucket in full costs no more than splitting it.
+_CROWD_FACTOR = 8
 # Values and similarities that agree in this many decimals count as equal.
 _DECIMALS = 12
 
 _HASHED = """id string, shape string, positions array<int>, values array<double>,
-    buckets array<bigint>"""
+    buckets array<bigint>, sketch array<double>"""
+_SCORED = "shape string, neighbour string, similarity double, probed boolean"
+_VECTOR = ("id", "shape", "positions", "values")
 
 
 def banding(vectors: int, bucket_size: int, least_similarity: float) -> tuple[int, int]:
@@ -60,23 +69,33 @@ def _dense(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_buckets(bands: int, planes: int, batches):
-    """Add each vector's bucket in every band. A position seeds its own part of the planes."""
+    """Add each vector's bucket in every band, and its sketch.
+
+    A position seeds its own part of the planes, so all tasks agree on them.
+    """
     for batch in batches:
         used, matrix = _dense(batch)
         sources = (np.random.default_rng(int(position) % 2**32) for position in used)
-        normals = np.array([source.standard_normal(bands * planes) for source in sources])
-        buckets = (matrix @ normals > 0).reshape(-1, planes) @ (1 << np.arange(planes))
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
+        normals = [source.standard_normal(bands * planes + SKETCH_AXES) for source in sources]
+        heights, sketches = np.hsplit(matrix @ np.array(normals), [bands * planes])
+        buckets = (heights > 0).reshape(-1, bands, planes) @ (1 << np.arange(planes))
+        for name, rows in (("buckets", buckets), ("sketch", sketches)):
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rows.shape[1]
+            batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, rows.ravel()))
+        yield batch
 
 
 def _best_in_tile(tile: pa.Table, keep: int, least_similarity: float) -> pa.Table:
-    """Each vector's ``keep`` most similar ones in the tile, itself included."""
+    """Each vector's ``keep`` most similar ones in the tile, itself included.
+
+    A visiting hub can only be found, and a visiting probe can only search.
+    """
     tile = tile.sort_by("id")
-    _, matrix = _dense(tile)
-    similarity = matrix @ matrix.T
+    (_, matrix), roles = _dense(tile), tile["role"].to_numpy()
+    seeking, offered = np.flatnonzero(roles != HUB), np.flatnonzero(roles != PROBE)
+    similarity = matrix[seeking] @ matrix[offered].T
     rank = similarity.round(_DECIMALS)
-    rows, found = np.arange(len(tile)), []
+    rows, found = np.arange(len(seeking)), []
     for _ in range(keep):
         best = rank.argmax(axis=1)
         hit = np.isfinite(rank[rows, best]) & (similarity[rows, best] >= least_similarity)
@@ -85,9 +104,10 @@ def _best_in_tile(tile: pa.Table, keep: int, least_similarity: float) -> pa.Tabl
     own, other = np.concatenate(found, axis=1)
     return pa.table(
         {
-            "shape": tile["shape"].take(own),
-            "neighbour": tile["id"].take(other),
+            "shape": tile["shape"].take(seeking[own]),
+            "neighbour": tile["id"].take(offered[other]),
             "similarity": np.minimum(similarity[own, other], 1.0),
+            "probed": roles[seeking[own]] == PROBE,
         }
     )
 
@@ -133,14 +153,59 @@ def _tiles(members: DataFrame, most_members: int, piece_size: int) -> DataFrame:
             F.struct(
                 "band", "bucket", F.least("piece", "other"), F.greatest("piece", "other")
             ).alias("tile"),
-            "id",
-            "shape",
-            "positions",
-            "values",
+            F.lit(MEMBER).alias("role"),
+            *_VECTOR,
         )
     )
 
 
+def _score(tiles: DataFrame, members: int, keep: int, least_similarity: float) -> DataFrame:
+    """What the vectors find in each of their tiles, which hold about so many ``members`` in all."""
+    return (
+        deal_out(tiles, "tile", members, _MEMBERS_PER_TASK)
+        .groupBy("tile")
+        .applyInArrow(lambda tile: _best_in_tile(tile, keep, least_similarity), _SCORED)
+    )
+
+
+def _best(scored: DataFrame, keep: int) -> DataFrame:
+    """Each shape's best finds with their ``place``. Those that only a probe made are ``probed``."""
+    ranking = Window.partitionBy("shape").orderBy(-F.round("similarity", _DECIMALS), "neighbour")
+    return (
+        scored.groupBy("shape", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.every("probed").alias("probed"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= keep)
+    )
+
+
+def _settled_buckets(probes: DataFrame, best: DataFrame) -> DataFrame:
+    """The split buckets whose probes had found nearly all their neighbours as plain members."""
+    finds = probes.select(*BUCKET, "id", "shape").join(best, "shape")
+    missed = F.avg(F.col("probed").cast("int")).alias("missed")
+    judged = finds.where(F.col("neighbour") != F.col("id")).groupBy(BUCKET).agg(missed)
+    return judged.where(F.col("missed") <= _MISS_CHANCE).select(BUCKET)
+
+
+def _search(
+    members: DataFrame, most_members: int, bucket_size: int, keep: int, least_similarity: float
+) -> DataFrame:
+    """Search the crowds leaf by leaf, then in full every bucket that this has not settled."""
+    score = partial(_score, members=most_members, keep=keep, least_similarity=least_similarity)
+    sizes = members.groupBy(BUCKET).count()
+    crowds = materialise(sizes.where(F.col("count") > _CROWD_FACTOR * bucket_size))
+    finds = []
+    if count := crowds.count():
+        crowded = members.join(broadcast_if_few(crowds, count), BUCKET, "left_semi")
+        leaves, probes = split_crowds(crowded.drop("buckets"), bucket_size)
+        tiles = leaves.select(F.struct(*BUCKET, "leaf").alias("tile"), "role", *_VECTOR)
+        finds.append(materialise(_best(score(tiles), keep).drop("place")))
+        settled = materialise(_settled_buckets(probes, finds[0]))
+        members = members.join(broadcast_if_few(settled, count), BUCKET, "left_anti")
+    finds.append(score(_tiles(members, most_members, 2 * bucket_size)))
+    return _best(reduce(DataFrame.unionByName, finds), keep)
+
+
 def nearest_by_cosine(
     vectors: DataFrame, neighbours: int, least_similarity: float, bucket_size: int = 512
 ) -> DataFrame:
@@ -148,8 +213,8 @@ def nearest_by_cosine(
 
     ``vectors`` holds a text ``id`` with the ``positions`` and ``values`` of a sparse, non-zero
     vector. Ties go to the least id. Copies of a vector share one search, in which only the first
-    few take part, since no later one can win a tie. A bucket that is crowded all the same is
-    searched in full, spread over tasks of bounded size.
+    few take part, since no later one can win a tie. No bucket is cut short, and every task has a
+    bounded size.
     """
     keep = neighbours + 1
     vectors = materialise(vectors.select("id", _shape().alias("shape"), "positions", "values"))
@@ -160,26 +225,10 @@ def nearest_by_cosine(
     searched = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= keep)
     hashed = searched.drop("copy_no").mapInArrow(partial(_add_buckets, bands, planes), _HASHED)
     members = materialise(hashed).select("*", F.posexplode("buckets").alias("band", "bucket"))
-    tiles = _tiles(members, count * bands, 2 * bucket_size)
-    scored = (
-        deal_out(tiles, "tile", count * bands, _MEMBERS_PER_TASK)
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: _best_in_tile(tile, keep, least_similarity),
-            "shape string, neighbour string, similarity double",
-        )
-    )
+    finds = _search(members, count * bands, bucket_size, keep, least_similarity)
 
-    ranking = Window.partitionBy("shape").orderBy(-F.round("similarity", _DECIMALS), "neighbour")
     placed = F.struct("place", "neighbour", "similarity")
-    best = (
-        scored.groupBy("shape", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= keep)
-        .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(placed)).alias("best"))
-    )
+    best = finds.groupBy("shape").agg(F.sort_array(F.collect_list(placed)).alias("best"))
     others = F.filter("best", lambda found: found.neighbour != F.col("id"))
     return (
         lookup(vectors.select("id", "shape"), best, ["shape"], "inner")
