@@ -20,6 +20,12 @@ BODY = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(10, 18))
 COMMENTS = "".join(f"<div><a href=/u>user</a><p>{prose(n, 90)}</p></div>" for n in range(20, 25))
 SMALL = prose(30, 12)
+UNTITLED = f"<div><p>Title<p>{FIRST}<p>{SECOND}<p>{THIRD}</div>"
+
+
+def thread(entry: str) -> str:
+    return "".join(entry.format(prose(n, 90)) for n in range(20, 28))
+
 
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><style>p{{}}</style><script>s="</p>"</script></head>
@@ -43,6 +49,15 @@ LAYOUTS = {
     "wrapping_form": f"<form><ul>{LINKS}</ul><div>{BODY}</div></form>",
     "own_header": f"<article><header><h1>Title</h1></header><p>{FIRST} {SECOND} {THIRD}</article>",
     "line_breaks": f"<ul>{LINKS}</ul><div>Title<br>{FIRST}<br><br>{SECOND}<br/>{THIRD}</div>",
+    "boxes_as_paragraphs": f"""<article><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div>
+        <div>{THIRD}</div></article>""",
+    "second_level_title": f"""<div><h1><a href=/>Site</a></h1></div><div><h2>Title</h2>
+        <div><p>{FIRST}<p>{SECOND}<p>{THIRD}</div></div>""",
+    "listed_comments": f"{UNTITLED}<ol>{thread('<li><b>user</b><p>{}')}</ol>",
+    "comments_with_reply_links": f"{UNTITLED}<div>{thread('<div><p>{}</p><a>Reply</a></div>')}",
+    "comments_after_names": f"{UNTITLED}<div>{thread('<div><p><a>user</a> {}</div>')}",
+    "unnamed_advert": f"""<div><h1>Title</h1><p>{FIRST}</p><div>{prose(32, 20)} <a>Buy</a></div>
+        <p>{SECOND}<p>{THIRD}</div><ul>{LINKS}</ul>""",
 }
 
 
@@ -51,6 +66,18 @@ def test_article_is_found_whole_and_alone(layout):
     assert article_text(LAYOUTS[layout]) == f"Title {FIRST} {SECOND} {THIRD}"
 
 
+def test_sections_that_open_with_a_short_paragraph_are_no_comments():
+    section = f"<section><div><p>{THIRD}</div><div><p>{FIRST}</div></section>"
+    page = f"<article><h1>Title</h1><div>{section * 2}</div></article>"
+    assert article_text(page) == f"Title {THIRD} {FIRST} {THIRD} {FIRST}"
+
+
+def test_list_of_terms_stays_in_its_article():
+    terms = f"<li><b>Term</b> {SECOND}" * 3
+    page = f"<div><h1>Title</h1><ul>{terms}</ul></div><div><p>{SMALL}</div><ul>{LINKS}</ul>"
+    assert article_text(page) == "Title" + f" Term {SECOND}" * 3
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

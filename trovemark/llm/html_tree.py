@@ -55,7 +55,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
-    paragraphs: int = 0  # only its own children that are blocks of text
+    paragraphs: int = 0  # only its own children that are ``p`` elements
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -96,7 +96,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         node = self._add(Node(tag, self._current, hidden=tag in _NOT_PROSE))
-        node.parent.paragraphs += tag in BLOCKS and tag not in CONTAINERS
+        node.parent.paragraphs += tag == "p"
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 node.names += f" {value}"

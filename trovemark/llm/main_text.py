@@ -5,14 +5,16 @@ the node whose children's densities have the greatest sum is the heart of the ar
 density on the path from there to the body is the threshold for what else belongs to it.
 
 Density cannot tell an article from a long reader comment or a wordy notice. So whatever the markup
-shows to be page furniture is set aside first, and prose under the headline has an advantage.
+shows to be page furniture is set aside first, what only looks like a row of comments counts for
+less, and prose under the headline has an advantage.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ _FURNITURE_NAMES = set(
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _ARTICLE_TAGS = {"article", "main"}
+# Blocks that belong to the article whatever their density, if they stand under its headline.
+_UNDER_HEADLINE = TEXT_BLOCKS | {"table"}
 
 # A block below the threshold is a list of links if they make up this share of its characters.
 _LINK_LIST_SHARE = 0.5
@@ -44,6 +48,10 @@ _CONTINUATION_SHARE = 0.6
 _HEADLINE_SHARE = 0.25
 # The most characters of an author's name or a date beside a comment.
 _LABEL_CHARS = 60
+# The most characters of an unmarked advert within an article.
+_ADVERT_CHARS = 160
+# What the densities in a likely row of comments or teasers count for in the density sums.
+_ROW_WEIGHT = 0.1
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:
@@ -57,17 +65,46 @@ def _furniture_marks(node: Node) -> set[str]:
     return _FURNITURE_NAMES.intersection(map(str.lower, words)) | (_FURNITURE_TAGS & {node.tag})
 
 
+def _worded_children(node: Node) -> list[Node]:
+    return [child for child in node.children if child.chars and not child.hidden]
+
+
+def _parts(node: Node) -> list[Node]:
+    """The children with text, of the node or of what it merely wraps."""
+    parts = [node]
+    while len(parts) == 1 and parts[0].children:
+        parts = _worded_children(parts[0])
+    return parts
+
+
+def _are_twins(one: Node, other: Node) -> bool:
+    return (one.tag, one.names) == (other.tag, other.names)
+
+
 def _is_comment(node: Node) -> bool:
     """Whether a box begins with a short label that is neither a heading nor a plain paragraph."""
-    label, *rest = [child for child in node.children if child.chars] or [node]
-    plain = label.tag in TEXT_BLOCKS and not label.tags
-    return node.tag in CONTAINERS and bool(rest) and label.chars <= _LABEL_CHARS and not plain
+    label, *rest = _worded_children(node) or [node]
+    if node.tag not in CONTAINERS or not rest or label.chars > _LABEL_CHARS:
+        return False
+    like_the_next = _are_twins(label, rest[0]) and 2 * label.link_chars < label.chars
+    return not (like_the_next or label.tag in TEXT_BLOCKS and not label.tags)
 
 
-def _is_thread(node: Node) -> bool:
-    """Whether an element consists of several comments or teasers, but for a caption."""
-    comments = [child.chars for child in node.children if _is_comment(child)]
-    return len(comments) > 1 and node.chars - sum(comments) <= _LABEL_CHARS
+def _may_be_comment(node: Node) -> bool:
+    """Whether a box or list item begins with a short name in markup, or ends with a short link."""
+    if node.tag not in CONTAINERS and node.tag != "li" or len(parts := _parts(node)) < 2:
+        return False
+    first, last = parts[0], parts[-1]
+    named = first.tag != TEXT and (first.tag not in BLOCKS or first.link_chars > 0)
+    return named and first.chars <= _LABEL_CHARS or last.link_chars == last.chars <= _LABEL_CHARS
+
+
+def _is_row(node: Node, is_entry: Callable[[Node], bool]) -> bool:
+    """Whether an element consists of several such entries, but for a caption."""
+    if node.tags < 2 or len(children := _worded_children(node)) < 2:
+        return False
+    entries = [child.chars for child in children if is_entry(child)]
+    return len(entries) > 1 and node.chars - sum(entries) <= _LABEL_CHARS
 
 
 def _hide_furniture(nodes: list[Node]) -> None:
@@ -88,7 +125,7 @@ def _hide_furniture(nodes: list[Node]) -> None:
             title = marks == {"header"} and node in in_article and node in around_article
             node.hidden |= not (wrapper or whole_page or title)
         elif body in around_article and node not in around_article and node.tag != "article":
-            node.hidden |= _is_thread(node)
+            node.hidden |= _is_row(node, _is_comment)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -105,53 +142,103 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(plainness, base)
 
 
-def _peak(nodes: list[Node]) -> Node:
-    """The node with the greatest density sum, the innermost among equals."""
-    return max(reversed(nodes), key=lambda node: node.density_sum)
+def _sum_densities(shown: list[Node]) -> None:
+    body, in_row = shown[0], set()
+    body.density = composite_density(body, body)
+    for node in shown[1:]:
+        node.density = composite_density(node, body)
+        if node.parent in in_row or _is_row(node, _may_be_comment):
+            in_row.add(node)
+        node.parent.density_sum += node.density * (_ROW_WEIGHT if node in in_row else 1)
+
+
+def _peaks(shown: list[Node]) -> dict[Node, Node]:
+    """For each subtree its node with the greatest density sum, the innermost among equals."""
+    peaks = {node: node for node in shown}
+    for node in reversed(shown[1:]):
+        if peaks[node].density_sum >= peaks[node.parent].density_sum:
+            peaks[node.parent] = peaks[node]
+    return peaks
+
+
+def _headed_by(heading: Node) -> Node | None:
+    """The smallest subtree that holds a heading and some prose, unless that is the body."""
+    wider = (n for n in _path_to_body(heading) if n.chars - n.link_chars > heading.chars)
+    return next((node for node in wider if node.parent), None)
+
+
+def _scope(shown: list[Node], peaks: dict[Node, Node]) -> Node:
+    """The subtree of the highest heading that stands over enough prose, or else the body."""
+    body = shown[0]
+    for tag in ("h1", "h2"):
+        headed = filter(None, (_headed_by(n) for n in shown if n.tag == tag and n.chars))
+        scope = max(headed, key=lambda node: peaks[node].density_sum, default=None)
+        if scope and peaks[scope].density_sum >= _HEADLINE_SHARE * peaks[body].density_sum:
+            return scope
+    return body
+
 
+def _is_paragraph(node: Node) -> bool:
+    """Whether a node holds one block of text, whatever its tags are."""
+    return node.chars > 0 and not any(part.tag in BLOCKS for part in _parts(node))
 
-def _under_headline(shown: list[Node]) -> list[Node]:
-    """The smallest subtree that holds the last headline and some prose, unless that is the body."""
-    headline = next((node for node in reversed(shown) if node.tag == "h1"), None)
-    wider = (n for n in _path_to_body(headline) if n.chars - n.link_chars > headline.chars)
-    subtree = {next(wider, shown[0])} - {shown[0]}
-    for node in shown:
-        if node.parent in subtree:
-            subtree.add(node)
-    return [node for node in shown if node in subtree]
+
+def _heart(peak: Node) -> Node:
+    """The box around the peak, or around it and its twins if each is only one paragraph."""
+    box = next(node for node in _path_to_body(peak) if node.tag in CONTAINERS)
+    if box.tag == "div" and box.parent.parent and _is_paragraph(box):
+        twins = (n for n in box.parent.children if n is not box and _are_twins(n, box))
+        if any(map(_is_paragraph, twins)):
+            return box.parent
+    return box
 
 
 def _select(shown: list[Node]) -> tuple[set[Node], float]:
     """The subtrees that hold the article, and the density threshold."""
-    peak, headed = _peak(shown), _under_headline(shown)
-    within = set(shown)
-    if headed and _peak(headed).density_sum >= _HEADLINE_SHARE * peak.density_sum:
-        peak, within = _peak(headed), set(headed)
-    path = list(_path_to_body(next(n for n in _path_to_body(peak) if n.tag in CONTAINERS)))
+    peaks = _peaks(shown)
+    scope = _scope(shown, peaks)
+    peak = peaks[scope]
+    path = list(_path_to_body(_heart(peak)))
     threshold = min(node.density for node in path)
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}, threshold
 
-    chosen = {path[0]}
+    chosen, beyond_scope = {path[0]}, set(_path_to_body(scope.parent))
     for inner, outer in zip(path, path[1:]):
         for other in outer.children:
-            twin = (other.tag, other.names) == (inner.tag, inner.names)
-            same_series = twin and (other.names or other.tag == "section")
+            same_series = _are_twins(other, inner) and (other.names or other.tag == "section")
             weighty = other.density_sum >= _CONTINUATION_SHARE * peak.density_sum
-            continues = (weighty or other.tag in TEXT_BLOCKS) and other.density >= threshold
-            belongs = same_series or other in within and (continues or other.tag == "h1")
+            textual = other.tag in TEXT_BLOCKS and not _is_row(other, _may_be_comment)
+            continues = (weighty or textual) and other.density >= threshold
+            headed = other.tag in (_UNDER_HEADLINE if scope.parent else ("h1",))
+            belongs = same_series or outer not in beyond_scope and (continues or headed)
             if belongs and other is not inner:
                 chosen.add(other)
     return chosen, threshold
 
 
+def _is_bare(node: Node) -> bool:
+    """Whether a box has no paragraph, list, table or other such block of its own."""
+    return all(child.tag not in BLOCKS or child.tag in CONTAINERS for child in node.children)
+
+
 def _is_noise(node: Node, threshold: float) -> bool:
-    """Whether a block below the threshold is a list of links, or a box between paragraphs."""
+    """Whether a block below the threshold is a list of links, or a bare box between paragraphs."""
     if node.tag not in CONTAINERS and node.tag not in ("ul", "ol") or node.density >= threshold:
         return False
     if node.link_chars > _LINK_LIST_SHARE * node.chars:
         return True
-    return node.tag == "div" and node.parent.paragraphs > 0 and not node.paragraphs
+    return node.tag == "div" and node.parent.paragraphs > 0 and _is_bare(node)
+
+
+def _hide_adverts(parent: Node) -> None:
+    """Hide the short bare boxes that end in a link, unless the prose is set in their like."""
+    kinds = Counter((child.tag, child.names) for child in parent.children)
+    for box in _worded_children(parent):
+        if box.tag == "div" and box.chars <= min(_ADVERT_CHARS, parent.chars / 2):
+            last, alone = _parts(box)[-1], kinds[box.tag, box.names] == 1
+            unlike_the_prose = _is_bare(box) and (alone or parent.paragraphs > 0)
+            box.hidden |= unlike_the_prose and last.link_chars == last.chars
 
 
 def _text_of(body: Node, chosen: set[Node], threshold: float) -> str:
@@ -166,6 +253,8 @@ def _text_of(body: Node, chosen: set[Node], threshold: float) -> str:
         inside |= node in chosen
         if inside:
             parts.append(node.text)
+            if node.link_tags:
+                _hide_adverts(node)
         if node.tag in BLOCKS:
             pending.append((None, False))
         pending.extend((child, inside) for child in reversed(node.children))
@@ -182,10 +271,7 @@ def article_text(html: str) -> str:
     body = shown[0]
     if body.chars == body.link_chars:
         return ""
-    for node in shown:
-        node.density = composite_density(node, body)
-        if node.parent:
-            node.parent.density_sum += node.density
+    _sum_densities(shown)
     return _text_of(body, *_select(shown))
 
 
