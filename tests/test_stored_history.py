@@ -14,6 +14,7 @@ from tests.support import add_file, assert_same_rows, at, query, stored, tuples
 from trovemark.jobs import JOBS
 from trovemark.plans.history.compaction import compact_in_place, history_compaction
 from trovemark.plans.history.retention import history_retention_archive
+from trovemark.plans.marts import build
 from trovemark.plans.marts.fact import portfolio_fact
 from trovemark.plans.marts.publication import mart_atomic_publish, open_marts
 from trovemark.plans.producer.audit import inventory_audit_trail
@@ -89,6 +90,25 @@ def test_stopped_build_leaves_the_published_marts(spark, tables, out, monkeypatc
     assert ids(opened) == [[("a",)]] * 2 and stored(spark, out, "test_report").count() == 8
 
 
+def test_rebuild_that_fails_in_the_valuation_leaves_both_marts(spark, tables, out, monkeypatch):
+    first, second = ({"asset_id": name, "item_id": "Axe", "last_updated": MONDAY} for name in "ab")
+
+    def ids() -> list[list[tuple]]:
+        marts = (stored(spark, out, name) for name in ("dim_assets", "fct_portfolio"))
+        return [tuples(mart, "asset_id") for mart in marts]
+
+    folder = tables(assets_history=[first])
+    build.fct_portfolio_build(spark, folder, out)
+    add_file(folder, ASSETS_HISTORY, [second])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        failing = "string(raise_error('stopped on purpose')) AS asset_id"
+        patch.setattr(build, "value_assets", lambda assets, *_: assets.selectExpr(failing))
+        build.fct_portfolio_build(spark, folder, out)
+    assert ids() == [[("a",)]] * 2
+    build.fct_portfolio_build(spark, folder, out)
+    assert ids() == [[("a",), ("b",)]] * 2
+
+
 def test_retention_spares_the_marts_and_archives_no_row_twice(spark, rough, tmp_path):
     kept, again, archive = (str(tmp_path / name) for name in ("kept", "again", "archive"))
     history_retention_archive(spark, rough, kept, archive, keep_days=20)

@@ -14,8 +14,9 @@ from trovemark.plans.marts.fact import FCT_PORTFOLIO, portfolio_fact, value_asse
 from trovemark.plans.marts.latest import newest_prices, newest_rates
 from trovemark.plans.marts.staging import offer_view, stage_assets, stage_prices, stage_rates
 from trovemark.runtime import materialise, output_folder, run_together
+from trovemark.sources import folders
 from trovemark.sources.sinks import replace_table, write_report
-from trovemark.sources.tables import ASSETS_HISTORY, Histories
+from trovemark.sources.tables import ASSETS_HISTORY, Histories, table_path
 
 TEST_REPORT = "test_report"
 
@@ -49,7 +50,8 @@ def _report(tests: DataFrame, folder: str, strict: bool) -> DataFrame:
 def write_marts(histories: Histories, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the dimension and the fact in ``folder``, and offer every model as a view.
 
-    The three histories are reduced side by side.
+    The three histories are reduced side by side. Earlier marts are not touched until both new
+    ones are computed and on shared storage, so a build that fails on its input leaves them whole.
     """
     offer_view(stage_assets(histories.assets), "stg_assets")
     offer_view(stage_prices(histories.prices), "stg_prices")
@@ -57,13 +59,20 @@ def write_marts(histories: Histories, folder: str) -> tuple[DataFrame, DataFrame
     prices = offer_view(newest_prices(histories.prices), "latest_prices")
     rates = offer_view(newest_rates(histories.rates), "latest_exchange_rates")
 
+    spark = prices.sparkSession
+    write_dimension = partial(replace_table, folder=folder, name=DIM_ASSETS)
+    rebuilding = folders.exists(spark, table_path(folder, DIM_ASSETS))
     dimension, prices, rates = run_together(
-        prices.sparkSession,
-        partial(replace_table, asset_dimension(histories.assets), folder, DIM_ASSETS),
+        spark,
+        partial(materialise if rebuilding else write_dimension, asset_dimension(histories.assets)),
         partial(materialise, prices),
         partial(materialise, rates),
     )
-    fact = replace_table(value_assets(dimension, prices, rates), folder, FCT_PORTFOLIO)
+    fact = value_assets(dimension, prices, rates)
+    if rebuilding:
+        fact = materialise(fact)
+        dimension = write_dimension(dimension)
+    fact = replace_table(fact, folder, FCT_PORTFOLIO)
     return offer_view(dimension, DIM_ASSETS), offer_view(fact, FCT_PORTFOLIO)
 
 
