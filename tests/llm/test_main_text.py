@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +97,25 @@ def test_text_rules(page, text):
     assert article_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("opening", "nested", "later"),
+    [
+        ("<ul><li><ul>", "<span>", "<li>word</li>"),
+        ("<b><div>", "<span>word ", "</b>"),
+        ("<a><div>", "<font>word <a>link</a>", ""),
+        ("", "<div><h2><a>teaser</a></h2>", "</div>"),
+    ],
+)
+def test_deep_nesting_costs_no_more_than_a_flat_page(opening, nested, later):
+    def seconds(page: str) -> float:
+        started = time.thread_time()
+        article_text(f"<p>{FIRST}</p>{page}")
+        return time.thread_time() - started
+
+    flat = "<div><h2><a>teaser</a></h2></div>" * 20_000
+    assert seconds(opening + nested * 20_000 + later * 20_000) < 5 * seconds(flat)
+
+
 def test_density_follows_the_formula():
     nodes = parse("<div><p>" + "x" * 90 + "</p><a>" + "y" * 10 + "</a></div><a>" + "z" * 100)
     count(nodes)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -64,25 +65,25 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body", None)]
-        self._current = self.nodes[0]
-        self._open: Counter[str] = Counter()
+        # The open elements from the body down, and the places on that path by tag.
+        self._path = self.nodes[:]
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
 
     def _add(self, node: Node) -> Node:
-        self._current.children.append(node)
+        node.parent.children.append(node)
         self.nodes.append(node)
         return node
 
-    def _close(self, tags: set[str], within: set[str] | tuple = ()) -> None:
-        if not any(self._open[tag] for tag in tags):
-            return
-        target = self._current
-        while target.tag not in tags:
-            if target.tag in within:
-                return
-            target = target.parent
-        while self._current is not target.parent:
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the last open element with one of these tags, or 0."""
+        return max([self._open[tag][-1] for tag in tags if self._open[tag]], default=0)
+
+    def _close(self, tags: Iterable[str], within: Iterable[str] = ()) -> None:
+        """End the innermost of ``tags`` with all inside it, unless one of ``within`` is there."""
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._path) - 1 or depth >= self._innermost(within)):
+            while len(self._path) > depth:
+                self._open[self._path.pop().tag].pop()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a browser does. The base class fails on keywords it does not know."""
@@ -95,7 +96,7 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"})
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        node = self._add(Node(tag, self._current, hidden=tag in _NOT_PROSE))
+        node = self._add(Node(tag, self._path[-1], hidden=tag in _NOT_PROSE))
         node.parent.paragraphs += tag == "p"
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
@@ -103,19 +104,19 @@ class _TreeBuilder(HTMLParser):
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 node.hidden = True
         if tag not in _VOID:
-            self._current = node
-            self._open[tag] += 1
+            self._open[tag].append(len(self._path))
+            self._path.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
             self._close({tag}, () if tag in BLOCKS or tag in _NOT_PROSE else CONTAINERS)
         elif tag in ("p", "br"):
-            self._add(Node("br", self._current))
+            self._add(Node("br", self._path[-1]))
 
     def handle_data(self, data: str) -> None:
         chars = len(data.strip())
         linked = chars if self._open["a"] else 0
-        self._add(Node(TEXT, self._current, text=data, chars=chars, link_chars=linked))
+        self._add(Node(TEXT, self._path[-1], text=data, chars=chars, link_chars=linked))
 
 
 def parse(html: str) -> list[Node]:

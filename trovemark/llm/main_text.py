@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -161,18 +162,24 @@ def _peaks(shown: list[Node]) -> dict[Node, Node]:
     return peaks
 
 
-def _headed_by(heading: Node) -> Node | None:
-    """The smallest subtree that holds a heading and some prose, unless that is the body."""
-    wider = (n for n in _path_to_body(heading) if n.chars - n.link_chars > heading.chars)
-    return next((node for node in wider if node.parent), None)
+def _headed_by(tag: str, shown: list[Node]) -> Iterator[Node]:
+    """For each such heading, the smallest subtree below the body that holds it and some prose."""
+    path = shown[:1]
+    for node in shown[1:]:
+        while path[-1] is not node.parent:
+            path.pop()
+        path.append(node)
+        if node.tag == tag and node.chars:
+            wider = bisect_left(path, -node.chars, key=lambda above: above.link_chars - above.chars)
+            if wider > 1:
+                yield path[wider - 1]
 
 
 def _scope(shown: list[Node], peaks: dict[Node, Node]) -> Node:
     """The subtree of the highest heading that stands over enough prose, or else the body."""
     body = shown[0]
     for tag in ("h1", "h2"):
-        headed = filter(None, (_headed_by(n) for n in shown if n.tag == tag and n.chars))
-        scope = max(headed, key=lambda node: peaks[node].density_sum, default=None)
+        scope = max(_headed_by(tag, shown), key=lambda node: peaks[node].density_sum, default=None)
         if scope and peaks[scope].density_sum >= _HEADLINE_SHARE * peaks[body].density_sum:
             return scope
     return body
