@@ -17,9 +17,9 @@ Rows = list[tuple[int | None, str | None]]
 _SYLLABLES = [first + second for first in "bdfklmnrst" for second in "aeiouäé"]
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-# Names that the operators use for results and on the way there.
+# Names that the operators use for results and on the way there, and names that need quoting.
 CLASHING = """text_key original their_id kept keep_id score count node size token units removed ids
-    length label host path row_no digest any""".split()
+    length label host path row_no digest any SimHash meta.url back`tick""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -39,6 +39,13 @@ def test_fingerprints_are_the_weighted_votes(spark):
     assert tally(found, "doc_id", "score") == Counter((n, brute_force(text)) for n, text in rows)
 
 
+def test_other_columns_pass_through_unless_a_result_has_their_name(spark):
+    docs = documents(spark, [(1, "word")])
+    (found,) = fingerprint(docs, simhash="text").collect()
+    others = docs.drop("text", "SimHash").first().asDict()
+    assert found.asDict() == {**others, "simhash": brute_force("word")}
+
+
 def test_likeness_falls_as_a_text_changes(spark):
     text = prose(1, 600)
     pairs = [(text, other) for other in (text, edited(text, 1, 30), prose(2, 600))]

@@ -28,6 +28,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def quoted(name: str) -> str:
+    """A column's name as an identifier, whatever dots and backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def id_rank() -> Column:
     """Orders documents by id, with those that have none last."""
     return F.coalesce("doc_id", F.lit(LAST_ID))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trovemark.llm.corpus import LAST_ID, ROW, carried, join_rows, keyed_texts, or_empty
+from trovemark.llm.corpus import LAST_ID, ROW, carried, join_rows, keyed_texts, or_empty, quoted
 from trovemark.llm.slabs import (
     Columns,
     as_lists,
@@ -203,5 +203,5 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def strip_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """``docs`` with all their columns, and with the ``text`` that ``remove_repeats`` leaves."""
-    columns = ["text" if name == "text" else f"original.`{name}`" for name in docs.columns]
+    columns = ["text" if name == "text" else f"original.{quoted(name)}" for name in docs.columns]
     return _without_repeats(docs, repeats).select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from trovemark.llm.corpus import or_empty
+from trovemark.llm.corpus import or_empty, quoted
 from trovemark.llm.links import REPORTS, link_classes, report, report_columns, tiles
 from trovemark.llm.slabs import Columns, from_lists, map_partitions, map_slabs, to_numpy
 from trovemark.llm.words import hash_strings, split_words
@@ -50,17 +50,21 @@ def fingerprint(rows: DataFrame, **columns: str) -> DataFrame:
     Its weight is 1 + floor(log2(count)) times its length, since short words are common ones. That
     needs no corpus statistics, so fingerprints from different runs can be compared. A tied vote
     gives 0, and so a null, empty or blank text has the fingerprint 0. Other columns pass through,
-    unless they have the name of a result.
+    unless they have the name of a result, in whichever case.
     """
-    others = [f for f in rows.schema if f.name not in {*columns, *columns.values()}]
-    schema = StructType(others + [StructField(name, LongType()) for name in columns])
+    replaced = {name.lower() for name in (*columns, *columns.values())}
+    others = [name for name in rows.columns if name.lower() not in replaced]
+    # Spark cannot hand a column with a dot in its name to Python, so numbers stand in.
+    inputs = rows.select(*map(quoted, others), *map(or_empty, columns.values()))
+    inputs = inputs.toDF(*(f"column_{place}" for place in range(len(inputs.columns))))
+    passed, hashed = inputs.schema.fields[: len(others)], inputs.columns[len(others) :]
+    schema = StructType(passed + [StructField(name, LongType()) for name in hashed])
 
     def work(slab: pa.RecordBatch) -> Columns:
         parts = [slab.slice(at, _TEXTS_AT_ONCE) for at in range(0, len(slab), _TEXTS_AT_ONCE)]
-        return {name: np.concatenate([_simhash(p[name]) for p in parts]) for name in columns}
+        return {name: np.concatenate([_simhash(p[name]) for p in parts]) for name in hashed}
 
-    wanted = [or_empty(text).alias(name) for name, text in columns.items()]
-    return map_slabs(rows.select(*(f"`{f.name}`" for f in others), *wanted), work, schema.toDDL())
+    return map_slabs(inputs, work, schema.toDDL()).toDF(*others, *columns)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
