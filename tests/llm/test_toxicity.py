@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import data_dir
 from trovemark.llm.corpus import LABELS
 from trovemark.llm.queries import toxicity_scores
@@ -64,6 +64,16 @@ def test_insults_are_found_anywhere_in_a_long_text(model):
     assert (model.score(pa.array(texts)) >= 0.7).all()
 
 
+def test_crowd_of_toxic_copies_does_not_taint_their_harmless_words(spark):
+    rows = [(n, prose(n, 20 + n % 90) if n % 5 else insulting(n)) for n in range(400)]
+    harmless = prose(2000, 300)
+    rows += [(5 * n, edited(f"{harmless} wozzock chumpy", n, n % 2)) for n in range(80, 280)]
+    labels = spark.createDataFrame([(n, 1, int(n % 5 == 0)) for n, _ in rows], LABELS.schema)
+    crowded = train_toxicity_model(documents(spark, rows), labels)
+    assert crowded.score(pa.array([harmless]))[0] < 0.7
+    assert (crowded.score(pa.array(map(insulting, range(1000, 1040)))) >= 0.7).all()
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     scores = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trovemark.llm.corpus import known_labels, texts
 from trovemark.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
+from trovemark.llm.shingles import Similarity, shingle_sets
 from trovemark.llm.slabs import Columns, PerWorker, map_slabs
 from trovemark.llm.word_inputs import (
     EMBEDDING,
@@ -153,6 +154,17 @@ class _Trainer:
         return ToxicityModel(self.weights, self.embeddings, statistics)
 
 
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """One text of each label and least shingle hash, which copies and most near copies share.
+
+    Copies would vouch for each other's harmless words, and crowd the others out of the batches.
+    """
+    sets = shingle_sets(sample["text"].combine_chunks(), Similarity().words)
+    kinds = zip(sample["label"].to_pylist(), (shingles[:1].tobytes() for shingles in sets))
+    rows = {kind: row for row, kind in enumerate(kinds)}
+    return sample.take(np.array(sorted(rows.values()), np.int64))
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -165,8 +177,8 @@ def train_toxicity_model(
 
     The sample has at most ``texts_per_label`` clean and as many toxic texts, picked by a hash of
     their ids, and none of more than ``longest_text`` characters. Null and conflicting labels are
-    ignored, and repeated rows count once. Unless both labels occur, the model gives every text
-    with words the smoothed share of toxic labels.
+    ignored, and repeated rows and copies count once. Unless both labels occur, the model gives
+    every text with words the smoothed share of toxic labels.
     """
     known, by_chance = known_labels(labels, "toxic"), [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (
@@ -176,7 +188,8 @@ def train_toxicity_model(
     chosen = broadcast_if_few(clean.union(toxic), 2 * texts_per_label)
     labelled = texts(docs).join(chosen, "doc_id")
     rows = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    sample = rows.where(F.length("text") <= longest_text).toArrow().sort_by("doc_id")
+    drawn = rows.where(F.length("text") <= longest_text).toArrow().sort_by("doc_id")
+    sample = _without_copies(drawn)
     return _Trainer(sample["text"].combine_chunks(), sample["label"].to_numpy(), hidden).fit(steps)
 
 
