@@ -42,6 +42,20 @@ def test_sites_that_differ_only_by_chance_change_little(spark):
     assert all(abs(row.score - 0.5) < 0.1 for row in found)
 
 
+def test_crowd_of_copies_sways_neither_its_site_nor_the_classifier(spark):
+    rows = [(n, prose(n, 30 + n) if n % 4 else "BUY NOW $$$ " * (n + 9)) for n in range(60)]
+
+    def scores(copies: int) -> dict[int, float]:
+        crowded = rows + [(60 * n, rows[0][1]) for n in range(1, copies)]
+        labels = [(n, int(n % 4 > 0), 0) for n, _ in crowded]
+        labelled = spark.createDataFrame(labels, LABELS.schema)
+        judged = judge_by_source(documents(spark, crowded), labelled).collect()
+        assert len(judged) == len(crowded)
+        return {row.doc_id: row.score for row in judged if row.doc_id < 60}
+
+    assert scores(500) == pytest.approx(scores(1))
+
+
 def test_held_out_accuracy(spark, sample):
     labels = LABELS.read(spark, sample)
     judged = judge_by_source(DOCUMENTS.read(spark, sample), labels.where("doc_id % 2 = 0"))

@@ -53,9 +53,10 @@ def _fit(measured: DataFrame, labels: DataFrame, most_rows: int) -> SignalClassi
     chosen = known_labels(labels, "quality").orderBy(*by_chance).limit(most_rows)
     labelled = measured.join(broadcast_if_few(chosen, most_rows), "doc_id")
     rows = labelled.groupBy("doc_id", "label").agg(F.max("signals").alias("signals"))
-    sample = rows.toArrow().sort_by("doc_id")
-    signals = _matrix(sample["signals"].combine_chunks())
-    return SignalClassifier.fit(signals, sample["label"].to_numpy())
+    sample = rows.toArrow()
+    signals, marks = _matrix(sample["signals"].combine_chunks()), sample["label"].to_numpy()
+    _, distinct = np.unique(np.column_stack([signals, marks]), axis=0, return_index=True)
+    return SignalClassifier.fit(signals[distinct], marks[distinct])
 
 
 def _totals(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
@@ -91,14 +92,16 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def shrink_by_site(judged: DataFrame) -> DataFrame:
+def shrink_by_site(judged: DataFrame, copy_key: str | None = None) -> DataFrame:
     """Add the posteriors and the ``score`` to stored rows of ``host``, ``path`` and ``evidence``.
 
     ``evidence`` is a classifier's log odds. None of it counts twice: a path's prior comes from
-    the host's other paths, and a document's prior from the path's other documents.
+    the host's other paths, and a document's prior from the path's other documents. The rows of a
+    path that agree in the column ``copy_key`` are one document.
     """
     judged = judged.withColumn("document_score", _chance(F.col("evidence")))
-    each = judged.withColumns({"docs": F.lit(1), "good": F.col("document_score")})
+    distinct = judged.dropDuplicates(["host", "path", copy_key]) if copy_key else judged
+    each = distinct.withColumns({"docs": F.lit(1), "good": F.col("document_score")})
     paths = materialise(_totals(each, "", "host", "path"))
     count, docs, good = paths.agg(F.count("*"), F.sum("docs"), F.sum("good")).first()
     sites = lookup(paths, _totals(paths, "host_", "host"), ["host"])
@@ -136,7 +139,8 @@ def classify_quality(
     The classifier is fitted to at most ``most_training_rows`` documents with a ``quality`` label,
     picked by a hash of their ids; the posteriors cover all rows. Null and conflicting labels are
     ignored, and without any label all texts with words are kept. A null, empty or blank text
-    scores 0. Null is a host or path like any other, and repeated rows each count.
+    scores 0. Null is a host or path like any other. Repeated rows and exact copies each get a
+    result, but count once in the sample and in their path, so no single text can sway a site.
     """
     placed = keyed_texts(docs, host=F.xxhash64(host), path=F.xxhash64(path))
     measured = materialise(map_slabs(placed, _measure, f"{_PLACED}, signals array<float>"))
@@ -149,7 +153,7 @@ def classify_quality(
     judged = materialise(map_slabs(measured.where(worded), judge, f"{_PLACED}, evidence double"))
     blank = measured.where(~worded).withColumns({"score": F.lit(0.0), "document_score": F.lit(0.0)})
     return (
-        shrink_by_site(judged)
+        shrink_by_site(judged, "text_key")
         .unionByName(blank, allowMissingColumns=True)
         .select(
             *("doc_id", "score", (F.col("score") >= threshold).alias("kept")),
