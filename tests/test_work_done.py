@@ -27,8 +27,9 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context.statusStore()
     jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
     stages = {stage for job in jobs for stage in job.stageIds()}
-    known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    # Spark can forget a skipped stage at any moment, so each one is looked up only once.
+    attempts = [store.stageData(stage, False, None, False, None) for stage in stages]
+    return sum(tries.last().shuffleWriteRecords() for tries in attempts if tries.nonEmpty())
 
 
 def one_run(number: int) -> list[tuple]:
