@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -13,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLAB_BYTES = 3 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch with the row that passes the limit, so the limit leaves room for that row.
+_BATCH_BYTES = SLAB_BYTES * 3 // 4
 
 Columns = Mapping[str, Any]
 
@@ -25,19 +30,30 @@ def _halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or a reused worker would stay as large as its largest task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Hand the slabs of each partition to ``work``, which yields columns of ``schema`` by name.
 
-    A row is never cut: one that is larger than a slab is a slab of its own.
+    A row is never cut: one that is larger than a slab is a slab of its own. A batch is buffered
+    several times outside the heap on its way to Python, so a session that has set no limit on
+    the bytes of Arrow batches gets one that fits a slab.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(slab for batch in batches for slab in _halved(batch)):
             yield pa.record_batch([columns[name] for name in fields.names], schema=fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
