@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemark.operators.joins import lookup
-from trovemark.runtime import materialise
+from trovemark.runtime import materialise, spool
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by the ones that they were merged into, if any."""
-    merged = lookup(rows, merges.toDF(column, "_merged"), [column])
+    merged = lookup(rows, merges.toDF(column, "_merged").hint("merge"), [column])
     return merged.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
@@ -27,8 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the member of its neighbourhood that a fresh hash ranks
     first. That shrinks the graph by a constant share on average whatever its shape, so even a
     long chain takes a logarithmic number of passes. Finished components drop out as they go.
+
+    Nothing piles up from pass to pass. No join broadcasts, and the edges are kept as Parquet: a
+    checkpoint inherits the size estimate of its joins, whose digits would triple in every pass.
     """
-    edges = materialise(_both_ways(edges))
+    edges = spool(_both_ways(edges))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         seed = F.lit(len(passes))
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = materialise(edges.groupBy("a").agg(leader.alias("b")))
         passes.append(merges)
         merged = _relabel(_relabel(edges, "a", merges), "b", merges)
-        edges = materialise(merged.where(F.col("a") != F.col("b")).distinct())
+        edges = spool(merged.where(F.col("a") != F.col("b")).distinct())
 
     labels = edges
     for merges in reversed(passes):

@@ -59,6 +59,14 @@ def _two_gap_keys(texts: DataFrame) -> DataFrame:
     )
 
 
+def _matching(pieces: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``pieces`` of texts that ``table`` has a row for, joined without a broadcast.
+
+    Spark takes exploded rows to be as few as the texts, and would broadcast all of them.
+    """
+    return lookup(pieces, table.hint("merge"), keys, "inner")
+
+
 def links_within_one_edit(texts: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` between numbers that connect all texts at most one edit apart.
 
@@ -70,7 +78,7 @@ def links_within_one_edit(texts: DataFrame) -> DataFrame:
         .agg(F.min("number").alias("a"), F.max("number").alias("last"))
         .where(F.col("a") != F.col("last"))
     )
-    return lookup(keys, hubs, _KEY, "inner").select("a", F.col("number").alias("b"))
+    return _matching(keys, hubs, _KEY).select("a", F.col("number").alias("b"))
 
 
 def _with_forks(texts: DataFrame) -> DataFrame:
@@ -101,7 +109,7 @@ def _with_forks(texts: DataFrame) -> DataFrame:
     is_fork = (F.min("beyond") != F.max("beyond")) & (F.min("known") != F.max("known"))
     forks = affixes.groupBy("affix").agg(is_fork.alias("is_fork")).where("is_fork")
     cuts = (
-        lookup(affixes, forks, ["affix"], "inner")
+        _matching(affixes, forks, ["affix"])
         .groupBy("number")
         .agg(
             F.collect_list(F.when(F.col("is_prefix"), cut)).alias("starts"),
@@ -141,7 +149,7 @@ def nearest_within_two_edits(texts: DataFrame) -> DataFrame:
         .where("nearest is not null and not unwanted")
     )
     return (
-        lookup(_keys_by_distance(forked.where("not known")), offers, _KEY, "inner")
+        _matching(_keys_by_distance(forked.where("not known")), offers, _KEY)
         .groupBy("number")
         .agg(F.min(F.struct("distance", "nearest")).alias("best"))
         .select("number", "best.*")
