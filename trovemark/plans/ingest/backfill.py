@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
+from trovemark.operators.sieve import sift_copies
 from trovemark.runtime import cached, materialise, output_folder, run_together
 from trovemark.sources.events import (
     EVENT_TIME,
@@ -44,8 +45,12 @@ def mark_present(replayed: DataFrame, history: DataFrame) -> DataFrame:
 def _insert_missing(
     replayed: DataFrame, history: DataFrame, kind: EventKind, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the replayed rows that ``history`` lacks. Returns them, and one row of counts."""
-    marked = materialise(mark_present(replayed, history))
+    """Append the replayed rows that ``history`` lacks. Returns them, and one row of counts.
+
+    Only stored rows that may equal a replayed one are compared, so no task holds whole days.
+    """
+    doubtful, _ = sift_copies(history, replayed, kind.history.time)
+    marked = materialise(mark_present(replayed, doubtful))
     missing = marked.where(~F.col("present")).drop("present")
     counts = marked.agg(
         F.lit(kind.history.name).alias("target"),
