@@ -5,34 +5,108 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
-from trovemark.runtime import default_settings, output_folder, run_together
+from trovemark.operators.joins import broadcast_if_few
+from trovemark.operators.sieve import with_may_match
+from trovemark.runtime import default_settings, materialise, output_folder, run_together, tasks_for
 from trovemark.sources import folders
 from trovemark.sources.sinks import (
     COMPLETE_MARK,
+    DENSE_FILES,
     SMALL_TASKS,
     overwrite,
     read_like,
     replace_partitions,
     uncompacted_path,
+    write_partitions,
 )
 from trovemark.sources.tables import BATCH, HISTORIES, HISTORY_DAY, History, no_rows, table_path
 
 # The folder of a store in which the days that are being replaced lie safe meanwhile.
 _IN_TRANSIT = "_compacting"
 
+_ROWS_PER_TASK = 500_000
+_DIGESTS_PER_TASK = 1_000_000
+
+# A file's rows of one day are a tidy stretch if they are so many, such a share of the file, and
+# distinct to such a degree.
+_TIDY_ROWS = 10_000
+_TIDY_SHARE = 0.1
+_TIDY_DISTINCT = 0.75
+
+# A task has rows of few days, so it keeps a file open for each instead of sorting them.
+_WRITE_SETTINGS = DENSE_FILES | {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def _filed(rows: DataFrame, history: History) -> DataFrame:
     return rows.withColumns({HISTORY_DAY: day_of(history.time), BATCH: F.lit("compacted")})
 
 
+def _distinct_by_time(rows: DataFrame, history: History) -> DataFrame:
+    """The distinct rows, in tasks of bounded size that each hold one stretch of time.
+
+    One shuffle brings both equal rows and days together. Days stay whole, and so get one file
+    each, unless one of them is too large for a task.
+    """
+    dated = rows.withColumn(HISTORY_DAY, day_of(history.time))
+    sizes = dated.groupBy(HISTORY_DAY).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    within_day = [history.time, history.columns[0]] if largest > _ROWS_PER_TASK else []
+    tasks = tasks_for(rows.sparkSession, total, _ROWS_PER_TASK)
+    return dated.repartitionByRange(tasks, HISTORY_DAY, *within_day).distinct().drop(HISTORY_DAY)
+
+
+def _tidy_stretches(marked: DataFrame) -> DataFrame:
+    """The number of ``rows`` in each ``_stretch`` that makes a good file as it is."""
+    rows = F.col("rows")
+    return (
+        marked.groupBy("_file", "_stretch")
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct("_digest").alias("different"))
+        .withColumn("share", rows / F.sum(rows).over(Window.partitionBy("_file")))
+        .where((rows >= _TIDY_ROWS) & (F.col("share") >= _TIDY_SHARE))
+        .where(F.col("different") >= _TIDY_DISTINCT * rows)
+        .select("_stretch", "rows")
+    )
+
+
+def _without_repeats(rows: DataFrame, history: History) -> DataFrame:
+    """The distinct ``rows`` of a scan, with few days in each task.
+
+    Appended files mostly hold one day each, and few repeats. Their rows stay in the task that
+    reads them if a shuffle of hashes proves them single. All others are compared whole.
+    """
+    total = rows.count()
+    if total < _TIDY_ROWS:
+        return _distinct_by_time(rows, history)
+
+    file = F.xxhash64("_metadata.file_path")
+    marked = rows.select(
+        *history.columns,
+        file.alias("_file"),
+        F.xxhash64(file, day_of(history.time)).alias("_stretch"),
+        F.xxhash64(*history.columns).alias("_digest"),
+    )
+    tidy = materialise(_tidy_stretches(marked))
+    stretches, tidy_rows = tidy.agg(F.count("*"), F.sum("rows")).fillna(0).first()
+    if 2 * tidy_rows < total:
+        return _distinct_by_time(rows, history)
+
+    tasks = tasks_for(rows.sparkSession, total, _DIGESTS_PER_TASK)
+    digests = marked.select("_digest").repartition(tasks, "_digest").groupBy("_digest").count()
+    marked = with_may_match(marked, digests.where("count > 1").select("_digest"), "_repeated")
+    marked = marked.join(broadcast_if_few(tidy, stretches), "_stretch", "left")
+    stays = F.col("rows").isNotNull() & ~F.col("_repeated")
+    compared = _distinct_by_time(marked.where(~stays).select(history.columns), history)
+    return marked.where(stays).select(history.columns).union(compared)
+
+
 def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
-    """Write the distinct rows with one folder per day, and count each day before and after."""
-    compacted = _filed(rows.distinct(), history)
-    replace_partitions(compacted, folder, history.name, HISTORY_DAY, BATCH)
+    """Write the distinct rows of a scan with a folder per day; count each day before and after."""
+    compacted = _filed(_without_repeats(rows, history), history)
+    write_partitions(compacted, folder, history.name, HISTORY_DAY, BATCH)
     before = rows.select(day_of(history.time).alias(HISTORY_DAY), F.lit(False).alias("written"))
     after = read_like(compacted, folder, history.name).select(HISTORY_DAY, F.lit(True)).dropna()
     return (
@@ -96,5 +170,5 @@ def history_compaction(
         partial(compact, history.read_days(spark, data_dir, first_day, last_day), history, folder)
         for history in HISTORIES
     ]
-    with default_settings(spark, SMALL_TASKS):
+    with default_settings(spark, _WRITE_SETTINGS):
         return reduce(DataFrame.union, run_together(spark, *jobs))

@@ -54,6 +54,11 @@ def deal_out(rows: DataFrame, key: str, count: int, per_task: int) -> DataFrame:
     return rows.repartition(min(count // per_task + 1, shuffle_width(rows.sparkSession)), key)
 
 
+def tasks_for(spark: SparkSession, count: int, per_task: int) -> int:
+    """Enough tasks to give each at most ``per_task`` of ``count`` rows, and every core one."""
+    return max(count // per_task + 1, spark.sparkContext.defaultParallelism)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -12,6 +12,8 @@ from trovemark.sources.tables import BATCH, HISTORY_DAY, History, no_rows, table
 
 COMPLETE_MARK = "_SUCCESS"
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Histories are mostly ids and names, which this codec packs twice as tightly as the default one.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 _LOG = logging.getLogger(__name__)
 
