@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
 from trovemark.operators.joins import broadcast_if_few
-from trovemark.operators.sieve import with_may_match
+from trovemark.operators.sieve import sift_copies, with_may_match
 from trovemark.runtime import default_settings, materialise, output_folder, run_together, tasks_for
 from trovemark.sources import folders
 from trovemark.sources.sinks import (
     COMPLETE_MARK,
     DENSE_FILES,
-    SMALL_TASKS,
     overwrite,
     read_like,
-    replace_partitions,
     uncompacted_path,
     write_partitions,
 )
@@ -28,6 +26,7 @@ from trovemark.sources.tables import BATCH, HISTORIES, HISTORY_DAY, History, no_
 # The folder of a store in which the days that are being replaced lie safe meanwhile.
 _IN_TRANSIT = "_compacting"
 
+_COMPACTED = "compacted"
 _ROWS_PER_TASK = 500_000
 _DIGESTS_PER_TASK = 1_000_000
 
@@ -40,9 +39,12 @@ _TIDY_DISTINCT = 0.75
 # A task has rows of few days, so it keeps a file open for each instead of sorting them.
 _WRITE_SETTINGS = DENSE_FILES | {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
+# Compacted files below this size are merged with new rows, so that small ones do not pile up.
+_SMALL_FILE_BYTES = 2**20
+
 
 def _filed(rows: DataFrame, history: History) -> DataFrame:
-    return rows.withColumns({HISTORY_DAY: day_of(history.time), BATCH: F.lit("compacted")})
+    return rows.withColumns({HISTORY_DAY: day_of(history.time), BATCH: F.lit(_COMPACTED)})
 
 
 def _distinct_by_time(rows: DataFrame, history: History) -> DataFrame:
@@ -120,21 +122,34 @@ def compact(rows: DataFrame, history: History, folder: str) -> DataFrame:
     )
 
 
+def _merged(rows: DataFrame, new: DataFrame, history: History) -> DataFrame:
+    """The distinct ``rows`` of some stored days, among which are the ``new`` ones.
+
+    Compacted rows differ from each other. Those of large files are shuffled only if a new row may
+    repeat them, so a few late events do not send whole days through a shuffle.
+    """
+    compacted = F.col("_metadata.file_path").rlike(f"/{BATCH}={_COMPACTED}/[^/]*$")
+    settled = compacted & (F.col("_metadata.file_size") >= _SMALL_FILE_BYTES)
+    doubtful, single = sift_copies(rows.where(settled), new, history.time)
+    compared = materialise(doubtful).union(rows.where(~settled))
+    return single.union(_distinct_by_time(compared, history))
+
+
 def _absorb_batches(spark: SparkSession, store: str, history: History) -> None:
     transit, appended = f"{store}/{_IN_TRANSIT}", uncompacted_path(store, history)
     saved = table_path(transit, history.name)
 
     def replace_saved_days() -> None:
         rows = history.read(spark, transit)
-        replace_partitions(_filed(rows, history), store, history.name, HISTORY_DAY, BATCH)
+        write_partitions(_filed(rows, history), store, history.name, HISTORY_DAY, BATCH)
         overwrite(no_rows(spark, history.schema), saved)
 
     if folders.exists(spark, f"{saved}/{COMPLETE_MARK}"):
         replace_saved_days()
     if files := folders.matches(spark, appended, "*/*"):
-        new = spark.read.schema(history.schema).parquet(appended)
+        new = spark.read.schema(history.schema).parquet(appended).select(history.columns)
         days = new.agg(F.collect_set(day_of(history.time))).first()[0]
-        overwrite(history.read_on(spark, store, days).distinct(), saved)
+        overwrite(_merged(history.read_on(spark, store, days), new, history), saved)
         replace_saved_days()
         if folders.matches(spark, appended, "*/*") == files:
             overwrite(_filed(no_rows(spark, history.schema), history), appended, BATCH)
@@ -146,7 +161,7 @@ def compact_in_place(spark: SparkSession, store: str) -> None:
     Only the days that got rows are rewritten. They are saved first, and the batches go last, so
     the next run completes one that was stopped. Run it between loads, not beside a consumer.
     """
-    with default_settings(spark, SMALL_TASKS):
+    with default_settings(spark, _WRITE_SETTINGS):
         run_together(spark, *(partial(_absorb_batches, spark, store, one) for one in HISTORIES))
 
 
