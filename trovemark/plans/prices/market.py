@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.quantiles import estimated_quantiles
 from trovemark.functions.times import month_of
+from trovemark.operators.counts import unfold
 from trovemark.operators.joins import lookup, lookup_day
 from trovemark.operators.neighbours import nearest_by_cosine
 from trovemark.plans.marts.dimension import asset_dimension, item_categories
@@ -35,12 +36,22 @@ def category_indices(dimension: DataFrame, prices_history: DataFrame) -> DataFra
 
 
 def category_price_bands(dimension: DataFrame, prices_history: DataFrame) -> DataFrame:
-    """Estimated low, middle and high price of each category per month, over every usable row."""
+    """Estimated low, middle and high price of each category per month, over every usable row.
+
+    Equal quotes pass the join as one counted row, and are dealt out evenly to the sketches after
+    it. As single rows they compress so well that a popular item would stay in one task.
+    """
     prices = usable_prices(prices_history).select(
         "item_id", month_of("fetched_at").alias("price_month"), F.col("price_usd").cast("double")
     )
+    per_item = prices.groupBy(prices.columns).count()
+    per_category = (
+        lookup(per_item, item_categories(dimension), ["item_id"], "inner")
+        .groupBy("category", "price_month", "price_usd")
+        .agg(F.sum("count").alias("count"))
+    )
     return (
-        lookup(prices, item_categories(dimension), ["item_id"], "inner")
+        unfold(per_category, "count")
         .groupBy("category", "price_month")
         .agg(
             F.count("*").alias("quotes"),
