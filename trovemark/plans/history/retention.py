@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from trovemark.functions.times import day_of
 from trovemark.operators.joins import among, lookup
+from trovemark.operators.sieve import sift
 from trovemark.plans.marts.latest import PAIR
-from trovemark.runtime import materialise, output_folder, run_together
-from trovemark.sources.sinks import append_batch, read_like, replace_table
+from trovemark.runtime import default_settings, materialise, output_folder, run_together
+from trovemark.sources.sinks import DENSE_FILES, append_batch, read_like, replace_table
 from trovemark.sources.tables import (
     ASSETS_HISTORY,
     EXCHANGE_RATES,
@@ -30,18 +31,21 @@ def retire(rows: DataFrame, history: History, cutoff: date, folder: str, archive
 
     An archived row remembers the file that it came from. That tells a repeated row, which must be
     archived again, from one that an earlier pass or try has archived already.
+
+    Of the old rows, only those that may be their key's newest are shuffled to find out.
     """
     keys, recent = _KEYS[history], day_of(history.time) >= cutoff
     newest = rows.groupBy(*keys).agg(F.max(history.time).alias(history.time))
     lasting = materialise(newest.where(~recent))
-    old = partial(lookup, rows.where(~recent), lasting, [*keys, history.time], nulls_match=True)
+    doubtful, superseded = sift(rows.where(~recent), lasting)
+    old = partial(lookup, doubtful, lasting, [*keys, history.time], nulls_match=True)
     staying = rows.where(recent).union(old("left_semi")).select(history.columns)
     kept = replace_table(staying, folder, history.name)
 
     def archived() -> DataFrame:
         return among(read_like(rows, archive, history.name), rows.select("origin"))
 
-    leaving, earlier = old("left_anti"), archived()
+    leaving, earlier = superseded.union(old("left_anti")), archived()
     if not earlier.isEmpty():
         leaving = leaving.exceptAll(earlier)
     append_batch(leaving, archive, history.name, f"pass-{uuid.uuid4()}")
@@ -76,4 +80,5 @@ def history_retention_archive(
         partial(retire, history.read_with_origin(spark, data_dir), history, cutoff, folder, archive)
         for history in _KEYS
     ]
-    return reduce(DataFrame.union, run_together(spark, *passes))
+    with default_settings(spark, DENSE_FILES):
+        return reduce(DataFrame.union, run_together(spark, *passes))
